@@ -1,0 +1,86 @@
+"""Fits that Spark ML spreads over the cluster."""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickloom.models.recipes import PENALTIES, Recipe
+from tickloom.models.trees import NODE_TYPES, TreeModel, nodes_from_arrow
+from tickloom.sources.workspace import cached, temporary_folder
+
+CELLS_PER_PARTITION = 1_000_000
+MAX_PARTITIONS = 20_000
+SPARK_MAX_DEPTH = 30
+CERTAIN_LOG_ODDS = 700.0
+
+
+def supported(recipe: Recipe) -> Recipe:
+    """The recipe without the penalties that Spark ML's boosting lacks."""
+    return replace(recipe, **dict.fromkeys(PENALTIES)) if recipe.name == "boosted" else recipe
+
+
+def _examples(rows: DataFrame, identity: Sequence[str], cells: int) -> DataFrame:
+    """Vectors and labels. Spark ML draws rows by their position, so that is made to depend on the data alone."""
+    partitions = min(math.ceil(cells / CELLS_PER_PARTITION), MAX_PARTITIONS)
+    ordered = rows.repartition(partitions, *identity).sortWithinPartitions(*identity)
+    return ordered.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
+
+
+def fit_trees(rows: DataFrame, identity: Sequence[str], size: int, features: Sequence[str], recipe: Recipe) -> TreeModel:
+    """Fit on ``size`` rows that have a ``features`` array and a ``label``."""
+    spark, depth = rows.sparkSession, min(recipe.depth or SPARK_MAX_DEPTH, SPARK_MAX_DEPTH)
+    common = {"maxDepth": depth, "seed": recipe.seed, "checkpointInterval": 10}
+    if recipe.name == "forest":
+        learner = RandomForestClassifier(
+            numTrees=recipe.trees, minInstancesPerNode=recipe.min_leaf, featureSubsetStrategy=recipe.features, **common
+        )
+    else:
+        learner = GBTClassifier(
+            maxIter=recipe.trees,
+            stepSize=recipe.learning_rate,
+            subsamplingRate=recipe.row_share,
+            featureSubsetStrategy=str(float(recipe.feature_share)),
+            **common,
+        )
+    path = f"{temporary_folder(spark)}/model"
+    with cached(_examples(rows, identity, size * len(features))) as examples:
+        fitted = learner.fit(examples)
+    fitted.save(path)
+
+    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
+    if recipe.name == "forest":
+        value = F.expr("coalesce(try_divide(get(impurityStats, 1), impurityStats[0] + get(impurityStats, 1)), 0D)")
+    else:
+        # Spark ML's margin is half the log-odds.
+        value = 2 * F.lit(fitted.treeWeights)[F.col("treeID")] * F.col("prediction")
+    fields = {
+        "is_root": "id = 0",
+        "feature": "greatest(split.featureIndex, 0)",
+        "threshold": "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
+        "left": "greatest(leftChild - id, 0)",
+        "right": "greatest(rightChild - id, 0)",
+        "value": "value",
+        "size": "rawCount",
+        "gain": "IF(leftChild < 0, 0D, gain * rawCount)",
+    }
+    typed = [f"CAST({fields[name]} AS {kind}) AS `{name}`" for name, kind in NODE_TYPES.items()]
+    nodes = saved.withColumn("value", value).selectExpr("treeID", "id", *typed).toArrow()
+    return TreeModel(supported(recipe), features, nodes_from_arrow(nodes, "treeID", "id"))
+
+
+def fit_logistic(rows: DataFrame, identity: Sequence[str], width: int) -> list[float] | None:
+    """The constant and weights of a logistic regression with a unit L2 penalty, or None without rows."""
+    size = rows.count()
+    if not size:
+        return None
+    learner = LogisticRegression(family="binomial", regParam=1 / size, standardization=False)
+    fitted = learner.fit(_examples(rows, identity, size * width))
+    # With one class only, Spark ML's constant is infinite.
+    return [min(max(fitted.intercept, -CERTAIN_LOG_ODDS), CERTAIN_LOG_ODDS), *fitted.coefficients.toArray().tolist()]
