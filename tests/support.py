@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources.tables import SCHEMAS
 from tickloom.specifications import specification
@@ -62,6 +63,18 @@ def daily_rows(ticker: str, closes: Sequence[float | None], first_id: int = 0, *
     return rows
 
 
+@contextmanager
+def size_limits(spark: SparkSession, **limits: int) -> Iterator[None]:
+    """Lower the library's size thresholds, so that small tables take the ways meant for large ones."""
+    for name, limit in limits.items():
+        spark.conf.set(f"spark.tickloom.{name}", str(limit))
+    try:
+        yield
+    finally:
+        for name in limits:
+            spark.conf.unset(f"spark.tickloom.{name}")
+
+
 def sql(data_dir: str, query: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:

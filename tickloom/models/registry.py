@@ -8,7 +8,6 @@ from dataclasses import asdict
 from functools import cache
 from typing import Any
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.arrow import local_table

@@ -11,10 +11,11 @@ from tickloom.functions.formulas import derive, number, ratio, summarize
 from tickloom.operators import replay
 from tickloom.operators.bars import canonical_bars, tradable
 from tickloom.operators.cleaning import fill_forward
+from tickloom.operators.replay import RUN
 from tickloom.operators.series import Series
 from tickloom.operators.strategy import Strategy
 
-RUN = ["model_name", "ticker"]
+PREDICTION_KEYS = ["ticker", "model_name", "bar_date"]
 MEASURES = ("final_value", "total_return", "max_drawdown", "total_trades", "winning_trades", "losing_trades", "win_rate")
 EXIT_REASONS = ("stop_loss", "take_profit", "reversal", "max_hold")
 
@@ -46,7 +47,7 @@ def prediction_feed(bars: DataFrame, predictions: DataFrame, runs: DataFrame | N
     Runs are the (model, ticker) pairs among the predictions unless given. No table may repeat a key.
     """
     runs = predictions.select(*RUN).distinct() if runs is None else runs
-    return trading_bars(bars).join(runs, "ticker").join(predictions, [*RUN, "bar_date"], "left")
+    return trading_bars(bars).join(runs, "ticker").join(predictions, PREDICTION_KEYS, "left")
 
 
 def summarize_accounts(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -77,19 +78,19 @@ def with_results(runs: DataFrame, accounts: DataFrame, rules: Strategy) -> DataF
     return results.fillna({**dict.fromkeys(MEASURES, 0), "final_value": float(rules.initial_capital)})
 
 
-def run_accounts(feed: DataFrame, rules: Strategy, keys: Sequence[str] = tuple(RUN)) -> DataFrame:
+def run_accounts(feed: DataFrame, rules: Strategy) -> DataFrame:
     """Each run's account on each of its bars under one strategy."""
-    return replay.accounts(feed, keys, {0: rules}).drop("variant")
+    return replay.accounts(feed, {0: rules}).drop("variant")
 
 
 def run_variants(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
     """The results of each run under each strategy, whose number is in ``variant``."""
-    return summarize_accounts(replay.accounts(feed, RUN, strategies), [*RUN, "variant"])
+    return summarize_accounts(replay.accounts(feed, strategies), [*RUN, "variant"])
 
 
 def cut_into_periods(feed: DataFrame, warm_up: int, period_bars: int) -> DataFrame:
     """The bars of each run's full periods after the warm-up, numbered in ``period``; a bar must follow a period."""
-    series = Series(feed, RUN, ["bar_date"])
+    series = Series(feed, ["ticker", "model_name"], ["bar_date"])
     series = series.add(_offset=f"{series.position} - 1 - {warm_up}", _room=f"{series.length} - {warm_up}")
     rows = series.add(period=f"_offset DIV {period_bars}").rows
     return rows.where(f"_offset >= 0 AND (period + 1) * {period_bars} < _room").drop("_offset", "_room")

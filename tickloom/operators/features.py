@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.formulas import flag, number, ratio
+from tickloom.functions.formulas import all_present, flag, number, ratio
 from tickloom.operators import indicators
 from tickloom.operators.bars import OHLCV
 from tickloom.operators.cleaning import fill_backward, fill_gaps
@@ -21,6 +21,7 @@ INTERACTION_PAIRS = (
     ("volatility_20d", "return_5d"),
 )
 LABEL_THRESHOLD = 0.01
+NEXT_BAR = indicators.Indicators(["next_rose"], lookback=0, derived={"next_rose": "lead(price) {over} > price"})
 
 # Calendar names of the basic feature set's periods, and their lengths in trading days.
 CALENDAR_PERIODS = {"1w": 5, "1m": 21, "3m": 63, "6m": 126, "1y": 252}
@@ -106,9 +107,10 @@ def technical_features(bars: Series, feature_set: FeatureSet = FeatureSet()) ->
     closes = [name for name in ("adj_close", "close_price") if name in bars.rows.columns]
     series = fill_gaps(bars, list(dict.fromkeys([*OHLCV, *closes])), feature_set.fill_method)
     series = indicators.add_on_balance_volume(series.add(price=f"coalesce({', '.join(closes)})"))
-    series = indicators.add_macd(series.add(label=flag(f"{series.lead('price')} > price")))
-    series = indicators.add_indicators(series, *feature_set.families).add(**feature_set.interactions)
-    return series.result(*bars.keys, *bars.order, *feature_set.names, "label").dropna(subset=feature_set.names)
+    families = [*feature_set.families, NEXT_BAR]
+    series = indicators.add_macd(series).trim(max(family.lookback for family in families))
+    series = indicators.add_indicators(series, *families).add(**feature_set.interactions, label=flag("next_rose"))
+    return series.result(*bars.keys, *bars.order, *feature_set.names, "label").where(all_present(feature_set.names))
 
 
 def daily_features(bars: DataFrame, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
@@ -120,7 +122,7 @@ def basic_features(bars: DataFrame) -> DataFrame:
     """The 21 ``BASIC_FEATURES`` of daily bars without repeated dates, for bars whose next bar gives them a label."""
     columns = ["open_price", "high_price", "low_price", "adj_close", "volume"]
     series = fill_backward(Series(bars, ["ticker"], ["bar_date"]), columns).add(price="adj_close")
-    series = indicators.add_macd(series.add(label=f"int({series.lead('price')} > price)"))
-    series = indicators.add_indicators(series, indicators.average_family((5, 10, 20)), indicators.volume_family())
+    families = [indicators.average_family((5, 10, 20)), indicators.volume_family(), NEXT_BAR]
+    series = indicators.add_indicators(indicators.add_macd(series), *families)
     named = [f"double({source}) AS {name}" for name, source in BASIC_FEATURES.items()]
-    return series.result("ticker", "bar_date", *named, "label").dropna()
+    return series.result("ticker", "bar_date", *named, "int(next_rose) AS label").dropna()

@@ -31,14 +31,14 @@ MACD_STATE = ("bars_seen", "fast_lag", "slow_lag", "signal_level")
 
 @dataclass(frozen=True)
 class Indicators:
-    """A family of indicators in three steps: values per bar, their trailing statistics, and formulas on those.
+    """A family of indicators in three steps: inputs per bar, their trailing statistics, and all other formulas.
 
-    In ``per_bar``, ``{over}`` stands for the series' window. Families that are added together share each step's pass.
+    In a formula, ``{over}`` stands for the series' window. Families that are added together share each step's passes.
     """
 
     columns: Sequence[str]
     lookback: int
-    per_bar: dict[str, str] = field(default_factory=dict)
+    inputs: dict[str, str] = field(default_factory=dict)
     means: dict[str, Trailing] = field(default_factory=dict)
     deviations: dict[str, Trailing] = field(default_factory=dict)
     derived: dict[str, str] = field(default_factory=dict)
@@ -46,13 +46,13 @@ class Indicators:
 
 def add_indicators(series: Series, *families: Indicators) -> Series:
     """Add the columns of the given families."""
-    per_bar, means, deviations, derived = {}, {}, {}, {}
+    inputs, means, deviations, derived = {}, {}, {}, {}
     for family in families:
-        per_bar |= {name: formula.format(over=series.over()) for name, formula in family.per_bar.items()}
+        inputs |= {name: formula.format(over=series.over()) for name, formula in family.inputs.items()}
         means |= family.means
         deviations |= family.deviations
-        derived |= family.derived
-    return add_rolling(series.add(**per_bar), means, deviations).add(**derived)
+        derived |= {name: formula.format(over=series.over()) for name, formula in family.derived.items()}
+    return add_rolling(series.add(**inputs), means, deviations).add(**derived)
 
 
 def _earlier(column: str, bars: int = 1) -> str:
@@ -82,22 +82,22 @@ def average_family(periods: Sequence[int] = AVERAGE_PERIODS) -> Indicators:
 def volume_family(periods: Sequence[int] = VOLUME_PERIODS) -> Indicators:
     """Logarithmic changes of the volume, their variability, and the volume relative to its average."""
     traded, average = "IF(volume > 0, double(volume), NULL)", f"vol_ma_{VOLUME_AVERAGE_PERIOD}"
-    deviations = {f"vol_std_{bars}d": ("vol_1d", bars) for bars in periods if bars > 1}
+    changes = {f"vol_{bars}d": f"ln({traded} / {_earlier(traded, bars)})" for bars in (1, *periods)}
     names = [name for bars in periods for name in (f"vol_{bars}d", f"vol_std_{bars}d") if name != "vol_std_1d"]
     return Indicators(
         columns=[*names, average, "vol_ratio"],
         lookback=max(*periods, VOLUME_AVERAGE_PERIOD),
-        per_bar={f"vol_{bars}d": f"ln({traded} / {_earlier(traded, bars)})" for bars in (1, *periods)},
+        inputs={"vol_1d": changes.pop("vol_1d")},
         means={average: ("volume", VOLUME_AVERAGE_PERIOD)},
-        deviations=deviations,
-        derived={"vol_ratio": ratio("volume", average)},
+        deviations={f"vol_std_{bars}d": ("vol_1d", bars) for bars in periods if bars > 1},
+        derived={**changes, "vol_ratio": ratio("volume", average)},
     )
 
 
 def price_family(periods: Sequence[int] = RETURN_PERIODS) -> Indicators:
     """Returns, the spreads within a bar, the close's position in the bar's range, and opening gaps."""
     previous = _earlier("close_price")
-    per_bar = {
+    formulas = {
         **{f"return_{bars}d": _price_return(bars) for bars in periods},
         "hl_spread": ratio("high_price - low_price", "close_price"),
         "oc_spread": ratio("close_price - open_price", "open_price"),
@@ -105,7 +105,7 @@ def price_family(periods: Sequence[int] = RETURN_PERIODS) -> Indicators:
         "gap_up": flag(f"{ratio(f'open_price - {previous}', previous)} > {number(GAP_SIZE)}"),
         "gap_down": flag(f"{ratio(f'{previous} - open_price', previous)} > {number(GAP_SIZE)}"),
     }
-    return Indicators(columns=list(per_bar), lookback=max(periods), per_bar=per_bar)
+    return Indicators(columns=list(formulas), lookback=max(periods), derived=formulas)
 
 
 def volatility_family(periods: Sequence[int] = VOLATILITY_PERIODS) -> Indicators:
@@ -116,7 +116,7 @@ def volatility_family(periods: Sequence[int] = VOLATILITY_PERIODS) -> Indicators
     return Indicators(
         columns=[*(f"volatility_{bars}d" for bars in periods), "bb_upper", "bb_lower", "bb_position", "tr", "atr"],
         lookback=max(*periods, BAND_PERIOD, TRUE_RANGE_PERIOD),
-        per_bar={
+        inputs={
             "return_1d": _price_return(1),
             "tr": f"IF(high_price IS NULL OR low_price IS NULL OR {previous} IS NULL, NULL, {widest})",
         },
@@ -126,9 +126,14 @@ def volatility_family(periods: Sequence[int] = VOLATILITY_PERIODS) -> Indicators
     )
 
 
+def _with_changes(series: Series) -> Series:
+    """Add ``_change`` of the price and the row numbers, once for all indicators that start from them."""
+    return series if "_change" in series.rows.columns else series.with_row_numbers(_change=f"price - {series.lag('price')}")
+
+
 def add_on_balance_volume(series: Series) -> Series:
     """Add ``obv``: the running sum of the volume, counted up where the price rose and down on every other bar."""
-    series = series.add(_flow=f"IF(price > {series.lag('price')}, 1, -1) * double(volume)")
+    series = _with_changes(series).add(_flow="IF(_change > 0, 1, -1) * double(volume)")
     return series.add_running_total("obv", "_flow").add(obv="IF(volume IS NULL, NULL, obv)").drop("_flow")
 
 
@@ -148,20 +153,18 @@ def add_macd(series: Series, resume: bool = False) -> Series:
     if not resume:
         series = series.add(bars_seen="bigint(NULL)", **dict.fromkeys(MACD_STATE[1:], "double(NULL)"))
     fast, slow, signal = _decay(FAST_SPAN), _decay(SLOW_SPAN), _decay(SIGNAL_SPAN)
-    series = series.add(
-        _fall=f"{series.lag('price')} - price",
-        bars_seen=f"coalesce(first(bars_seen) {series.over(SO_FAR)} - 1, 0) + row_number() {series.over()}",
-    )
+    seen_before = f"coalesce(first(bars_seen) {series.over(SO_FAR)} - 1, 0)" if resume else "0L"
+    series = _with_changes(series).add(bars_seen=f"{seen_before} + _row")
     series = add_decayed_sums(
         series,
-        fast_lag=(f"coalesce(fast_lag, {number(fast)} * _fall)", fast),
-        slow_lag=(f"coalesce(slow_lag, {number(slow)} * _fall)", slow),
+        fast_lag=(f"coalesce(fast_lag, {number(-fast)} * _change)", fast),
+        slow_lag=(f"coalesce(slow_lag, {number(-slow)} * _change)", slow),
     )
     series = series.add(macd=f"IF(bars_seen >= {SLOW_SPAN}, fast_lag - slow_lag, NULL)")
     pull = f"IF(bars_seen = {SLOW_SPAN}, 1D, {number(1 - signal)}) * macd"
     series = add_decayed_sums(series, signal_level=(f"coalesce(signal_level, {pull})", signal))
     shown = f"IF(bars_seen >= {SLOW_SPAN + SIGNAL_SPAN - 1}, signal_level, NULL)"
-    return series.drop("_fall").add(
+    return series.add(
         **{f"ema_{FAST_SPAN}": f"IF(bars_seen >= {FAST_SPAN}, price + fast_lag, NULL)"},
         **{f"ema_{SLOW_SPAN}": f"IF(bars_seen >= {SLOW_SPAN}, price + slow_lag, NULL)"},
         macd_signal=shown,
@@ -178,13 +181,12 @@ def strength_lookback(period: int = STRENGTH_PERIOD) -> int:
 def add_relative_strength(series: Series, period: int = STRENGTH_PERIOD) -> Series:
     """Add Wilder's ``avg_gain``, ``avg_loss`` and ``rsi_<period>``. The averages start as plain means."""
     decay, first_shown = 1 - 1 / period, period + 1
-    series = series.add(_change=f"price - {series.lag('price')}", _bar=f"row_number() {series.over()}")
     # Early changes are scaled up by the decay that they undergo until the first shown bar, where they weigh alike.
-    share = f"IF(_bar < {first_shown}, pow({number(decay)}, _bar - {first_shown}), 1D) / {period}"
+    share = f"IF(_row < {first_shown}, pow({number(decay)}, _row - {first_shown}), 1D) / {period}"
     series = add_decayed_sums(
-        series,
+        _with_changes(series),
         avg_gain=(f"greatest(_change, 0D) * {share}", decay),
         avg_loss=(f"greatest(-_change, 0D) * {share}", decay),
     )
-    series = series.add(**{name: f"IF(_bar >= {first_shown}, {name}, NULL)" for name in ("avg_gain", "avg_loss")})
-    return series.add(**{f"rsi_{period}": f"100 * {ratio('avg_gain', 'avg_gain + avg_loss')}"}).drop("_change", "_bar")
+    series = series.add(**{name: f"IF(_row >= {first_shown}, {name}, NULL)" for name in ("avg_gain", "avg_loss")})
+    return series.add(**{f"rsi_{period}": f"100 * {ratio('avg_gain', 'avg_gain + avg_loss')}"})

@@ -40,7 +40,7 @@ def _walker(bars: pa.Table, rules: Strategy) -> Callable[[int], tuple[list[Trade
     start, end = int(owned[0]), int(owned[-1]) + 1
     candidates = np.where(bars["entry"].to_numpy()[:end], np.arange(end), end)
     next_entry = memoryview(np.minimum.accumulate(candidates[::-1])[::-1])
-    exit_of = cache(lambda entry: find_exit(closes, reversals, entry, rules))
+    exit_of = cache(lambda entry: find_exit(closes, reversals, entry, len(closes), rules))
 
     def walk(blocked: int) -> tuple[list[Trade], int]:
         trades, flat_from = [], start + blocked
@@ -89,7 +89,7 @@ def intraday_trades(bars: DataFrame, signal: SignalRule, lookback: int, rules: S
         f"{rules.exit_formula} AS reversal",
     )
     if series.is_cut:
-        beginnings = _beginnings(series.only_cut(signals), ["ticker"], rules)
+        beginnings = _beginnings(signals.where(series.cut_keys), ["ticker"], rules)
         signals = signals.join(F.broadcast(beginnings), series.segment_keys, "left")
 
     def list_trades(segment: pa.Table) -> pa.Table:

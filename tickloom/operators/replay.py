@@ -1,13 +1,15 @@
 """The one step of a backtest that cannot be stated as a set operation: whether a run may enter depends on its exits.
 
-Spark prepares the signals and hands each *run* (the daily bars of one value of the keys, bounded by the calendar) to
+Spark prepares the signals and hands each *run* (one model's daily bars of one ticker, bounded by the calendar) to
 a task as Arrow columns. Several strategies are replayed in the same visit, so a grid costs no further shuffle.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,16 +17,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.functions.arrow import key_schema, with_keys
-from tickloom.functions.formulas import derive, ratio
+from tickloom.functions.formulas import derive, number, ratio
 from tickloom.operators.strategy import Strategy
 
+RUN = ["model_name", "ticker"]
 TRADE_RETURN = "(exit_close - entry_close) / entry_close"
 
 
 class Run(NamedTuple):
-    """A run's bars in date order, with one strategy's signals."""
+    """A run's bars in date order, with one strategy's signals. Each of its periods starts flat, with fresh capital."""
 
-    dates: pa.ChunkedArray
+    bars: pa.Table
+    periods: list[range]
     opens: list[float]
     closes: list[float]
     volumes: list[float] | None
@@ -49,13 +53,13 @@ class Order(NamedTuple):
 
 
 def find_exit(
-    closes: Sequence[float], reversals: Sequence[bool], entry: int, rules: Strategy
+    closes: Sequence[float], reversals: Sequence[bool], entry: int, end: int, rules: Strategy
 ) -> tuple[int, str] | tuple[None, None]:
-    """The first bar after an entry on which a rule says to leave, and that rule."""
+    """The first bar after ``entry`` and before ``end`` on which a rule says to leave, and that rule."""
     stop = -math.inf if rules.stop_loss_pct is None else closes[entry] * (1 - rules.stop_loss_pct)
     target = math.inf if rules.take_profit_pct is None else closes[entry] * (1 + rules.take_profit_pct)
-    deadline = entry + (rules.max_hold_period or len(closes))
-    for bar in range(entry + 1, len(closes)):
+    deadline = entry + (rules.max_hold_period or end)
+    for bar in range(entry + 1, end):
         if closes[bar] <= stop:
             return bar, "stop_loss"
         if closes[bar] >= target:
@@ -71,10 +75,10 @@ def _price_pressure(run: Run, bar: int, shares: float, rules: Strategy) -> float
     return 1 + rules.market_impact * math.sqrt(abs(shares) / run.volumes[bar]) if rules.market_impact else 1.0
 
 
-def _orders(run: Run, rules: Strategy) -> Iterator[Order]:
-    cash, flat_from, last = float(rules.initial_capital), 0, len(run.closes) - 1
+def _orders(run: Run, period: range, rules: Strategy) -> Iterator[Order]:
+    cash, flat_from, last = float(rules.initial_capital), period[0], period[-1]
     slippage, by_stake = rules.slippage_bps / 10_000, rules.sizing != "one_share"
-    for entry in run.entries:
+    for entry in run.entries[bisect_left(run.entries, period.start) : bisect_left(run.entries, period.stop)]:
         if entry < flat_from or (by_stake and not run.stakes[entry]):
             continue
         if rules.min_cash is not None and cash <= rules.min_cash:
@@ -89,7 +93,7 @@ def _orders(run: Run, rules: Strategy) -> Iterator[Order]:
             yield Order(entry, refused=True)
             continue
         cash -= cost
-        leave, reason = find_exit(run.closes, run.reversals, entry, rules)
+        leave, reason = find_exit(run.closes, run.reversals, entry, period.stop, rules)
         if leave is None or leave == last:
             yield Order(entry, False, shares, buy_price, cash, leave, reason)
             return
@@ -100,27 +104,26 @@ def _orders(run: Run, rules: Strategy) -> Iterator[Order]:
 
 
 def _trade_columns(run: Run, rules: Strategy) -> dict[str, pa.Array]:
-    trades = [order for order in _orders(run, rules) if not order.refused]
+    trades = [order for period in run.periods for order in _orders(run, period, rules) if not order.refused]
 
     def column(value: Callable[[Order], object], kind: pa.DataType = pa.float64()) -> pa.Array:
         return pa.array([value(trade) for trade in trades], kind)
 
     entries, exits = column(lambda t: t.entry_bar, pa.int32()), column(lambda t: t.exit_bar, pa.int32())
-    closes = pa.array(run.closes)
+    dates, closes = run.bars["bar_date"], run.bars["close_price"]
     return {
         "trade_no": pa.array(np.arange(1, len(trades) + 1)),
-        "entry_date": run.dates.take(entries),
+        "entry_date": dates.take(entries),
         "entry_close": closes.take(entries),
-        "exit_date": run.dates.take(exits),
+        "exit_date": dates.take(exits),
         "exit_close": closes.take(exits),
         "exit_reason": column(lambda t: t.exit_reason, pa.string()),
         "bars_held": column(lambda t: None if t.exit_bar is None else t.exit_bar - t.entry_bar, pa.int32()),
-        "buy_date": run.dates.take(column(lambda t: None if t.buy_price is None else t.entry_bar + 1, pa.int32())),
+        "buy_date": dates.take(column(lambda t: None if t.buy_price is None else t.entry_bar + 1, pa.int32())),
         "buy_price": column(lambda t: t.buy_price),
         "shares": column(lambda t: t.shares),
-        "sell_date": run.dates.take(column(lambda t: None if t.sell_price is None else t.exit_bar + 1, pa.int32())),
+        "sell_date": dates.take(column(lambda t: None if t.sell_price is None else t.exit_bar + 1, pa.int32())),
         "sell_price": column(lambda t: t.sell_price),
-        "commission_rate": column(lambda _: rules.commission),
         "net_profit": column(lambda t: t.net_profit),
         "cash_after": column(lambda t: t.cash_holding if t.cash_sold is None else t.cash_sold),
     }
@@ -129,26 +132,33 @@ def _trade_columns(run: Run, rules: Strategy) -> dict[str, pa.Array]:
 def _account_columns(run: Run, rules: Strategy) -> dict[str, pa.Array]:
     bars = len(run.closes)
     bought, refused, net_profit = np.zeros(bars, bool), np.zeros(bars, bool), np.full(bars, np.nan)
-    holdings = [(0, float(rules.initial_capital), 0.0)]
-    for order in _orders(run, rules):
-        refused[order.entry_bar] = order.refused
-        if order.buy_price is not None:
-            bought[order.entry_bar + 1] = True
-            holdings.append((order.entry_bar + 1, order.cash_holding, order.shares))
-        if order.sell_price is not None:
-            net_profit[order.exit_bar + 1] = order.net_profit
-            holdings.append((order.exit_bar + 1, order.cash_sold, 0.0))
+    holdings = []
+    for period in run.periods:
+        holdings.append((period.start, float(rules.initial_capital), 0.0))
+        for order in _orders(run, period, rules):
+            refused[order.entry_bar] = order.refused
+            if order.buy_price is not None:
+                bought[order.entry_bar + 1] = True
+                holdings.append((order.entry_bar + 1, order.cash_holding, order.shares))
+            if order.sell_price is not None:
+                net_profit[order.exit_bar + 1] = order.net_profit
+                holdings.append((order.exit_bar + 1, order.cash_sold, 0.0))
     since, cash, shares = zip(*holdings)
     lasting = np.diff([*since, bars])
     cash, shares = np.repeat(cash, lasting), np.repeat(shares, lasting)
     equity = cash + shares * run.closes
+    previous, peak = np.concatenate([equity[:1], equity[:-1]]), np.empty(bars)
+    for period in run.periods:
+        previous[period.start] = equity[period.start]
+        peak[period.start : period.stop] = np.maximum.accumulate(equity[period.start : period.stop])
     return {
-        "bar_date": run.dates,
+        "period": run.bars["period"],
+        "bar_date": run.bars["bar_date"],
         "cash": cash,
         "shares": shares,
         "equity": equity,
-        "previous_equity": np.concatenate([equity[:1], equity[:-1]]),
-        "peak": np.maximum.accumulate(equity),
+        "previous_equity": previous,
+        "peak": peak,
         "bought": bought,
         "refused": refused,
         "net_profit": pa.array(net_profit, from_pandas=True),
@@ -156,19 +166,17 @@ def _account_columns(run: Run, rules: Strategy) -> dict[str, pa.Array]:
 
 
 def _replay(
-    feed: DataFrame,
-    keys: Sequence[str],
-    strategies: Mapping[int, Strategy],
-    columns: Callable[[Run, Strategy], dict[str, pa.Array]],
-    schema: str,
+    feed: DataFrame, strategies: Mapping[int, Strategy], tabulate: Callable[[Run, Strategy], dict], schema: str
 ) -> DataFrame:
-    keys = list(keys)
-    formulas = [f for rules in strategies.values() for f in (rules.entry_formula, rules.exit_formula, rules.stake_formula)]
-    signal = {formula: f"signal_{index}" for index, formula in enumerate(dict.fromkeys(formulas))}
+    signal = {}
+    for rules in strategies.values():
+        for formula in (rules.entry_formula, rules.exit_formula, rules.stake_formula):
+            signal.setdefault(formula, f"signal_{len(signal)}")
     needs_volume = any(rules.market_impact for rules in strategies.values())
     inputs = feed.selectExpr(
-        *keys,
+        *RUN,
         "bar_date",
+        "int(period) AS period" if "period" in feed.columns else "0 AS period",
         "double(open_price) AS open_price",
         "double(close_price) AS close_price",
         *(["liquidity"] if needs_volume else []),
@@ -179,37 +187,43 @@ def _replay(
         bars = bars.sort_by("bar_date")
         opens, closes = bars["open_price"].to_numpy().tolist(), bars["close_price"].to_numpy().tolist()
         volumes = bars["liquidity"].to_numpy().tolist() if needs_volume else None
-        results = []
+        restarts = (np.flatnonzero(np.diff(bars["period"].to_numpy())) + 1).tolist()
+        periods, results = [range(*ends) for ends in pairwise([0, *restarts, len(bars)])], []
         for rules in strategies.values():
             entries = np.flatnonzero(bars[signal[rules.entry_formula]].to_numpy()).tolist()
             reversals = bars[signal[rules.exit_formula]].to_numpy().tolist()
             stakes = bars[signal[rules.stake_formula]].to_numpy().tolist()
-            run = Run(bars["bar_date"], opens, closes, volumes, entries, reversals, stakes)
-            results.append(pa.table(columns(run, rules)))
+            run = Run(bars, periods, opens, closes, volumes, entries, reversals, stakes)
+            results.append(pa.table(tabulate(run, rules)))
         variants = np.repeat(np.array(list(strategies), np.int32), [len(result) for result in results])
-        return with_keys(bars, keys, pa.concat_tables(results).add_column(0, "variant", pa.array(variants)))
+        return with_keys(bars, RUN, pa.concat_tables(results).add_column(0, "variant", pa.array(variants)))
 
-    return inputs.groupBy(*keys).applyInArrow(replay_run, f"{key_schema(feed, keys)}, variant int, {schema}")
+    # Spark sorts fastest when the first key tells most rows apart.
+    runs = inputs.groupBy("ticker", "model_name")
+    return runs.applyInArrow(replay_run, f"{key_schema(feed, RUN)}, variant int, {schema}")
 
 
-def trades(feed: DataFrame, keys: Sequence[str], strategies: Mapping[int, Strategy]) -> DataFrame:
-    """Every trade of every run, with its signals and fills; ``variant`` is the number of its strategy."""
+def trades(feed: DataFrame, rules: Strategy) -> DataFrame:
+    """Every trade of every run, with its signals and fills."""
     schema = """trade_no bigint, entry_date date, entry_close double, exit_date date, exit_close double,
         exit_reason string, bars_held int, buy_date date, buy_price double, shares double, sell_date date,
-        sell_price double, commission_rate double, net_profit double, cash_after double"""
+        sell_price double, net_profit double, cash_after double"""
     return derive(
-        _replay(feed, keys, strategies, _trade_columns, schema),
+        _replay(feed, {0: rules}, _trade_columns, schema).drop("variant"),
         trade_return=TRADE_RETURN,
-        commission="commission_rate * shares * (buy_price + coalesce(sell_price, 0D))",
+        commission=f"{number(rules.commission)} * shares * (buy_price + coalesce(sell_price, 0D))",
     )
 
 
-def accounts(feed: DataFrame, keys: Sequence[str], strategies: Mapping[int, Strategy]) -> DataFrame:
-    """The holdings, value and orders of every run on each of its bars; ``variant`` is the number of the strategy."""
-    schema = """bar_date date, cash double, shares double, equity double, previous_equity double, peak double,
-        bought boolean, refused boolean, net_profit double"""
+def accounts(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
+    """The holdings, value and orders of every run on each of its bars; ``variant`` is the number of the strategy.
+
+    If the feed has a ``period`` column, a run starts afresh wherever it changes.
+    """
+    schema = """period int, bar_date date, cash double, shares double, equity double, previous_equity double,
+        peak double, bought boolean, refused boolean, net_profit double"""
     return derive(
-        _replay(feed, keys, strategies, _account_columns, schema),
+        _replay(feed, strategies, _account_columns, schema),
         daily_return=f"{ratio('equity', 'previous_equity')} - 1",
         drawdown="(equity - peak) / peak",
     ).drop("previous_equity", "peak")

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -16,9 +17,11 @@ from tickloom.operators.series import SO_FAR, Series
 
 # A column and a number of rows.
 Trailing = tuple[str, int]
+# The offsets and widths of the narrower windows that tile a window, newest first.
+Parts = list[tuple[int, int]]
 WindowRule = Callable[[Column], Column]
 
-WIDEST_FRAME = 24
+MOST_PARTS = 7
 LONGEST_STRETCH = 2048
 # exp(-745) is the smallest positive double; weights within exp(±230) leave ample room for the values they scale.
 UNDERFLOW_EXPONENT = 745
@@ -30,60 +33,69 @@ def add_rolling(
 ) -> Series:
     """Add trailing means and sample standard deviations, null for windows that are short or hold a null.
 
-    Spark evaluates a sliding frame anew for every row. Wide windows are therefore put together from the moments of
-    narrow frames at earlier rows: 252 rows cost one frame of 21 and eleven look-ups. Unlike differences of running
-    sums, this loses no precision, and equal values give a deviation of exactly 0.
+    Spark evaluates a sliding frame anew for every row. Here a window is merged from a few narrower ones that end at
+    earlier rows, and those from narrower ones still, so 252 rows cost about a dozen look-ups. Unlike differences of
+    running sums, merging loses no precision, and equal values give a deviation of exactly 0.
     """
     means, deviations = means or {}, deviations or {}
-    wanted = [(window, ["avg"]) for window in means.values()]
-    wanted += [(window, ["avg", "var_pop"]) for window in deviations.values()]
-    frames, earlier = {}, {}
-    for (column, width), moments in wanted:
-        for offset, size in _parts(width):
-            over = series.trailing(size)
-            for moment in moments:
-                frame = _moment(moment, column, size, 0)
-                frames[frame] = f"IF(count({column}) {over} = {size}, {moment}({column}) {over}, NULL)"
-                if offset:
-                    earlier[_moment(moment, column, size, offset)] = series.lag(frame, offset)
-    pooled = {name: _pooled_mean(*window) for name, window in means.items()}
-    pooled |= {name: _pooled_deviation(*window) for name, window in deviations.items()}
-    return series.add(**frames).add(**earlier).add(**pooled).drop(*frames, *earlier)
-
-
-def _parts(width: int) -> list[tuple[int, int]]:
-    """Offsets and sizes of narrow frames that tile a window, all of one size where the width allows it."""
-    if width < 1:
-        raise ValueError(f"A window needs at least one row, not {width}")
-    sizes = range(min(width, WIDEST_FRAME), WIDEST_FRAME // 3, -1)
-    size = next((size for size in sizes if width % size == 0), min(width, WIDEST_FRAME))
-    return [(offset, min(size, width - offset)) for offset in range(0, width, size)]
-
-
-def _moment(moment: str, column: str, size: int, offset: int) -> str:
-    return f"_{moment}_{column}_{size}_{offset}"
-
-
-def _shifts(column: str, width: int) -> tuple[str, list[tuple[int, str]]]:
-    """The newest frame's mean, and the size and difference from it of each other frame."""
-    (_, newest_size), *older = _parts(width)
-    newest = _moment("avg", column, newest_size, 0)
-    return newest, [(size, f"({_moment('avg', column, size, offset)} - {newest})") for offset, size in older]
-
-
-def _pooled_mean(column: str, width: int) -> str:
-    newest, shifts = _shifts(column, width)
-    return f"{newest} + ({' + '.join(f'{size} * {shift}' for size, shift in shifts)}) / {width}" if shifts else newest
-
-
-def _pooled_deviation(column: str, width: int) -> str:
-    _, shifts = _shifts(column, width)
-    squares = " + ".join(f"{size} * {_moment('var_pop', column, size, offset)}" for offset, size in _parts(width))
-    if shifts:
-        total = " + ".join(f"{size} * {shift}" for size, shift in shifts)
-        squares += "".join(f" + {size} * {shift} * {shift}" for size, shift in shifts)
-        squares += f" - ({total}) * ({total}) / {width}"
-    return f"sqrt(try_divide({squares}, {width - 1}))"
+    spread, helpers = {column for column, _ in deviations.values()}, []
+    for level in _levels([*means.values(), *deviations.values()]):
+        earlier, merged = {}, {}
+        for (column, width), parts in level.items():
+            for offset, size in parts[1:]:
+                earlier[_mean(column, size, offset)] = series.lag(_mean(column, size), offset)
+                if column in spread and size > 1:
+                    earlier[_squares(column, size, offset)] = series.lag(_squares(column, size), offset)
+            merged |= _merge(column, width, parts, column in spread)
+        series = series.add(**earlier).add(**merged).drop(*earlier)
+        helpers += merged
+    results = {name: _mean(*window) for name, window in means.items()}
+    results |= {name: f"sqrt(try_divide({_squares(*window)}, {window[1] - 1}))" for name, window in deviations.items()}
+    return series.add(**results).drop(*helpers)
+
+
+def _levels(windows: Sequence[Trailing]) -> list[dict[Trailing, Parts]]:
+    """The windows and the narrower ones that they need, in levels of which each builds on those before it."""
+    levels, level_of = defaultdict(dict), {}
+
+    def place(column: str, width: int) -> int:
+        if width > 1 and (column, width) not in level_of:
+            narrowest = math.ceil(width / MOST_PARTS)
+            divisors = [size for size in range(narrowest, width) if width % size == 0]
+            size = min(divisors, key=lambda size: (column, size) not in level_of, default=narrowest)
+            parts = [(offset, min(size, width - offset)) for offset in range(0, width, size)]
+            level_of[column, width] = 1 + max(place(column, size) for _, size in parts)
+            levels[level_of[column, width]][column, width] = parts
+        return level_of.get((column, width), 0)
+
+    for column, width in sorted(windows):
+        if width < 1:
+            raise ValueError(f"A window needs at least one row, not {width}")
+        place(column, width)
+    return [levels[level] for level in sorted(levels)]
+
+
+def _mean(column: str, width: int, offset: int = 0) -> str:
+    return f"double({column})" if (width, offset) == (1, 0) else f"_mean_{column}_{width}_{offset}"
+
+
+def _squares(column: str, width: int, offset: int = 0) -> str:
+    """The summed squared distances from the window's mean."""
+    return "0D" if width == 1 else f"_squares_{column}_{width}_{offset}"
+
+
+def _merge(column: str, width: int, parts: Parts, with_squares: bool) -> dict[str, str]:
+    """A window's moments from those of its parts, measured from the newest part's mean to keep the terms small."""
+    newest = _mean(column, parts[0][1])
+    shifts = [(size, f"({_mean(column, size, offset)} - {newest})") for offset, size in parts[1:]]
+    weighted = [shift if size == 1 else f"{size} * {shift}" for size, shift in shifts]
+    total = f"({' + '.join(weighted)})"
+    merged = {_mean(column, width): f"{newest} + {total} / {width}"}
+    if with_squares:
+        within = [_squares(column, size, offset) for offset, size in parts if size > 1]
+        between = [f"{term} * {shift}" for term, (_, shift) in zip(weighted, shifts)]
+        merged[_squares(column, width)] = f"{' + '.join([*within, *between])} - {total} * {total} / {width}"
+    return merged
 
 
 def memory_of(decay: float) -> int:
@@ -102,10 +114,10 @@ def add_decayed_sums(series: Series, /, **sums: tuple[str, float]) -> Series:
     length = max(1, min(LONGEST_STRETCH, int(2 * WEIGHT_EXPONENT / -math.log(fastest))))
     stretch, step = f"_stretch_{length}", f"_step_{length}"
     if stretch not in series.order:
-        series = series.add(_row=f"row_number() {series.over()} - 1")
-        series = series.add(**{stretch: f"_row DIV {length}", step: f"_row - _row DIV {length} * {length}"})
+        series = series.with_row_numbers()
+        series = series.add(**{stretch: f"(_row - 1) DIV {length}", step: f"pmod(_row - 1, {length})"})
         # With the stretch leading the order, windows within and across stretches share one sort.
-        series = replace(series.drop("_row"), order=[stretch, *series.order])
+        series = replace(series, order=[stretch, *series.order])
     within = Series(series.rows, [*series.segment_keys, stretch], [name for name in series.order if name != stretch])
 
     weights, partial, whole = {}, {}, {}

@@ -17,7 +17,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import derive, summarize
@@ -39,13 +39,15 @@ WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 class Series:
     """Rows that form one series per value of ``keys``, in which no value of ``order`` comes twice.
 
-    Build it directly for series of bounded length and through ``cut_series`` for all others.
+    Build it directly for series of bounded length and through ``cut_series`` for all others. Rows on which the formula
+    ``owned`` is false only feed the windows of other rows and are left out of the result.
     """
 
     rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    cut_keys: DataFrame | None = None
+    owned: str = "true"
+    cut_keys: Column | None = None
 
     @property
     def is_cut(self) -> bool:
@@ -57,11 +59,6 @@ class Series:
         """The columns that identify the rows one task sees together."""
         return [*self.keys, "_segment"] if self.is_cut else list(self.keys)
 
-    @property
-    def owned(self) -> str:
-        """Formula: false on rows that the segment has only borrowed."""
-        return "_owned" if self.is_cut else "true"
-
     @property
     def position(self) -> str:
         """Formula: the row's place in its whole series, from 1."""
@@ -98,6 +95,18 @@ class Series:
         """Remove columns."""
         return replace(self, rows=self.rows.drop(*columns)) if columns else self
 
+    def with_row_numbers(self, /, **formulas: str) -> Series:
+        """``add`` the formulas and, unless it is there already, ``_row``: the row's place in its segment, from 1."""
+        missing = {} if "_row" in self.rows.columns else {"_row": f"row_number() {self.over()}"}
+        return self.add(**missing, **formulas)
+
+    def trim(self, lookback: int) -> Series:
+        """Let go of the rows that lie more than ``lookback`` before the owned ones."""
+        if self.owned == "true":
+            return self
+        near = f"bool_or({self.owned}) {self.over(f'ROWS BETWEEN UNBOUNDED PRECEDING AND {lookback} FOLLOWING')}"
+        return replace(self, rows=derive(self.rows, _near=near).where("_near").drop("_near"))
+
     def add_running_total(self, name: str, value: str, total: str | None = None) -> Series:
         """Add the sum of a column from the start of the series and, as ``total``, its sum over the whole series."""
         running, whole = f"sum({value}) {self.over(SO_FAR)}", f"sum({value}) {self.over(WHOLE)}"
@@ -136,14 +145,10 @@ class Series:
 
     def result(self, *columns: str) -> DataFrame:
         """Every row once, with the given columns or formulas."""
-        return (self.rows.where("_owned") if self.is_cut else self.rows).selectExpr(*columns)
-
-    def only_cut(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows whose series was cut. Spark moves this restriction down to the scan."""
-        return rows.join(F.broadcast(self.cut_keys), list(self.keys), "semi")
+        return self.rows.where(self.owned).selectExpr(*columns)
 
     def _cells(self, **aggregates: str) -> Series:
-        summaries = summarize(self.only_cut(self.rows).where("_owned"), [*self.keys, "_cell"], **aggregates)
+        summaries = summarize(self.rows.where(self.cut_keys).where("_owned"), [*self.keys, "_cell"], **aggregates)
         return Series(summaries, self.keys, ["_cell"])
 
     def _carry(self, cells: Series, formulas: Mapping[str, str]) -> Series:
@@ -160,14 +165,19 @@ def cut_series(
     """
     keys = list(keys)
     spacing = max(1, size_limit(rows.sparkSession, "segmentRows", SEGMENT_ROWS) // CELLS_PER_SEGMENT)
-    counted = summarize(_marks(rows, keys, order, spacing), keys, marks="count(1)")
-    total, longest = counted.where(f"marks > {LONG_SERIES_MARKS}").selectExpr("sum(marks)", "max(marks)").first()
-    if not total:
+    max_marks = size_limit(rows.sparkSession, "maxMarks", MAX_MARKS)
+    counted = summarize(_marks(rows, keys, order, spacing), keys, marks="count(1)").where(f"marks > {LONG_SERIES_MARKS}")
+    # A series beyond these is no longer than a segment of theirs, and stays whole.
+    longest = counted.orderBy(F.desc("marks")).head(math.ceil(max_marks / LONG_SERIES_MARKS))
+    if not longest:
         return Series(rows, keys, order)
 
-    spacing *= math.ceil(total / size_limit(rows.sparkSession, "maxMarks", MAX_MARKS))
-    depth = (longest + 1).bit_length()
-    layout = materialize(_layout(_count_cells(rows, keys, order, spacing, depth), keys, lookback, lookahead))
+    # As a list of values, the restriction of the extra passes to the long series reaches the scan.
+    cut_keys = F.col(keys[0]).isin(sorted({series[0] for series in longest}))
+    spacing *= math.ceil(sum(series.marks for series in longest) / max_marks)
+    depth = (longest[0].marks + 1).bit_length()
+    cells = _count_cells(rows.where(cut_keys), keys, order, spacing, depth)
+    layout = materialize(_layout(cells, keys, lookback, lookahead))
     located = _locate(rows.join(F.broadcast(layout), keys, "left"), "_starts", order, depth)
     located = derive(located, _cell="greatest(_cell - 1, 0)")
     copies = located.selectExpr(
@@ -177,7 +187,7 @@ def cut_series(
         "coalesce(get(_cells, _cell).rows_before, 0) AS _rows_before",
         "explode(coalesce(get(_cells, _cell).segments, array(0))) AS _segment",
     )
-    return Series(derive(copies, _owned=f"_segment = _cell DIV {CELLS_PER_SEGMENT}"), keys, order, layout.select(*keys))
+    return Series(derive(copies, _owned=f"_segment = _cell DIV {CELLS_PER_SEGMENT}"), keys, order, "_owned", cut_keys)
 
 
 def _place(order: Sequence[str]) -> str:
@@ -200,8 +210,8 @@ def _locate(rows: DataFrame, bounds: str, order: Sequence[str], depth: int) -> D
 def _count_cells(rows: DataFrame, keys: list[str], order: Sequence[str], spacing: int, depth: int) -> DataFrame:
     """The first row and the exact size of each cell of the long series."""
     marks = summarize(_marks(rows, keys, order, spacing), keys, _marks=f"sort_array(collect_list({_place(order)}))")
-    marks = F.broadcast(materialize(marks.where(f"size(_marks) > {LONG_SERIES_MARKS}")))
-    located = _locate(rows.join(marks, keys, "semi").join(marks, keys), "_marks", order, depth)
+    marks = F.broadcast(marks.where(f"size(_marks) > {LONG_SERIES_MARKS}"))
+    located = _locate(rows.join(marks, keys), "_marks", order, depth)
     return summarize(located, [*keys, "_cell"], _start=f"min({_place(order)})", _size="count(1)")
 
 

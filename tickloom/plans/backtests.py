@@ -14,14 +14,14 @@ from tickloom.functions.formatting import formatted
 from tickloom.functions.formulas import derive, month_start, number, summarize
 from tickloom.operators import backtest, replay, risk
 from tickloom.operators.backtest import MEASURES, RUN
-from tickloom.operators.bars import OHLCV, first_daily_bars, first_delivery, first_intraday_bars, tradable
+from tickloom.operators.bars import OHLCV, tradable
 from tickloom.operators.intraday_replay import SignalRule, intraday_trades, momentum
 from tickloom.operators.reports import PERCENTAGES, as_metrics
 from tickloom.operators.series import Series
 from tickloom.operators.strategy import ONE_SHARE, Strategy, strategy_grid
-from tickloom.plans.risk import PORTFOLIO_SHEET, benchmark_returns
+from tickloom.plans import inputs
+from tickloom.plans.risk import PORTFOLIO_SHEET
 from tickloom.sources.results import save_result
-from tickloom.sources.tables import read_table
 from tickloom.sources.workspace import output_folder
 
 DEFAULT_GRID = {"stop_loss_pct": (0.02, 0.05), "take_profit_pct": (0.05, 0.10)}
@@ -31,24 +31,9 @@ MOMENTUM_BARS = 5
 RETURN_TIE = 1e-12
 
 
-def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each ticker's bar for each date."""
-    return first_daily_bars(read_table(spark, data_dir, "daily_bars"))
-
-
-def outside_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first delivery of each run's prediction for each date."""
-    first = first_delivery(read_table(spark, data_dir, "signal_feed"), [*RUN, "bar_date"], "row_id")
-    return first.select(*RUN, "bar_date", "prediction", "prediction_proba")
-
-
-def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return backtest.prediction_feed(daily_bars(spark, data_dir), outside_predictions(spark, data_dir))
-
-
 def replayed_accounts(spark: SparkSession, data_dir: str, rules: Strategy) -> DataFrame:
     """Every run's account on each bar of its ticker."""
-    return backtest.run_accounts(_feed(spark, data_dir), rules)
+    return backtest.run_accounts(inputs.outside_feed(spark, data_dir), rules)
 
 
 def _per_variant(values: Mapping[int, Any]) -> Column:
@@ -57,7 +42,7 @@ def _per_variant(values: Mapping[int, Any]) -> Column:
 
 def join_predictions(spark: SparkSession, data_dir: str, rules: Strategy = Strategy()) -> DataFrame:
     """The feed that a backtest reads: each run's bars with its predictions, flagged where an entry is allowed."""
-    return _feed(spark, data_dir).selectExpr(
+    return inputs.outside_feed(spark, data_dir).selectExpr(
         *RUN,
         "bar_date",
         *OHLCV,
@@ -70,8 +55,8 @@ def join_predictions(spark: SparkSession, data_dir: str, rules: Strategy = Strat
 
 def signal_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars on which a model changes its mind, as buy (1) and sell (-1) points for price charts."""
-    stances = outside_predictions(spark, data_dir).where("prediction IN (0, 1)")
-    series = Series(stances.join(tradable(daily_bars(spark, data_dir)), ["ticker", "bar_date"]), RUN, ["bar_date"])
+    stances = inputs.outside_predictions(spark, data_dir).where("prediction IN (0, 1)")
+    series = Series(stances.join(tradable(inputs.daily_bars(spark, data_dir)), ["ticker", "bar_date"]), RUN, ["bar_date"])
     series = series.add(signal=f"prediction - coalesce({series.lag('prediction')}, 0)")
     return series.result(*RUN, "bar_date", "signal", "close_price").where("signal != 0")
 
@@ -80,19 +65,19 @@ def position_sizes(spark: SparkSession, data_dir: str, rules: Strategy = Strateg
     """The shares that the starting capital would buy on each bar under fixed, volatility and Kelly sizing."""
     cash = number(rules.initial_capital)
     sizes = [f"{rules.sized_by(name).stake_formula} * {cash} / close_price AS shares_{name}" for name in STAKED_SIZINGS]
-    return backtest.trading_bars(daily_bars(spark, data_dir)).selectExpr("ticker", "bar_date", "volatility", *sizes)
+    return backtest.trading_bars(inputs.daily_bars(spark, data_dir)).selectExpr("ticker", "bar_date", "volatility", *sizes)
 
 
 def trade_ledger(spark: SparkSession, data_dir: str, rules: Strategy = Strategy()) -> DataFrame:
     """Every trade of every run, from its entry signal to the stop, target, reversal or holding limit that ends it."""
     signals = ["entry_date", "entry_close", "exit_date", "exit_close", "exit_reason", "bars_held", "trade_return"]
-    return replay.trades(_feed(spark, data_dir), RUN, {0: rules}).select(*RUN, "trade_no", *signals)
+    return replay.trades(inputs.outside_feed(spark, data_dir), rules).select(*RUN, "trade_no", *signals)
 
 
 def trade_fills(spark: SparkSession, data_dir: str, rules: Strategy = Strategy()) -> DataFrame:
     """Every trade priced at the opens after its signals, with commission and the cash that it leaves."""
     fills = ["buy_date", "buy_price", "shares", "sell_date", "sell_price", "commission", "net_profit", "cash_after"]
-    trades = replay.trades(_feed(spark, data_dir), RUN, {0: rules})
+    trades = replay.trades(inputs.outside_feed(spark, data_dir), rules)
     return trades.where("buy_date IS NOT NULL").select(*RUN, "trade_no", *fills)
 
 
@@ -138,7 +123,7 @@ def compare_strategies(
 ) -> DataFrame:
     """Named strategies, by default the three sizing methods, side by side for every run and formatted for people."""
     strategies = strategies or {name: Strategy().sized_by(name) for name in STAKED_SIZINGS}
-    results = backtest.run_variants(_feed(spark, data_dir), dict(enumerate(strategies.values())))
+    results = backtest.run_variants(inputs.outside_feed(spark, data_dir), dict(enumerate(strategies.values())))
     return results.withColumn("strategy", _per_variant(dict(enumerate(strategies)))).selectExpr(
         *RUN,
         "strategy",
@@ -153,7 +138,7 @@ def strategy_grid_search(
 ) -> DataFrame:
     """Backtest every combination of the grid's strategy settings and mark each run's best by total return."""
     strategies = strategy_grid(rules, grid)
-    results = backtest.run_variants(_feed(spark, data_dir), strategies).withColumns(
+    results = backtest.run_variants(inputs.outside_feed(spark, data_dir), strategies).withColumns(
         {name: _per_variant({key: getattr(variant, name) for key, variant in strategies.items()}) for name in grid}
     )
     run = f"OVER (PARTITION BY {', '.join(RUN)})"
@@ -167,7 +152,7 @@ def slippage_sensitivity(
 ) -> DataFrame:
     """How each run's result decays when fills are so many basis points worse than the open."""
     strategies = {level: replace(rules, slippage_bps=level) for level in levels_bps}
-    results = backtest.run_variants(_feed(spark, data_dir), strategies)
+    results = backtest.run_variants(inputs.outside_feed(spark, data_dir), strategies)
     return results.selectExpr(*RUN, "variant AS slippage_bps", *MEASURES)
 
 
@@ -184,7 +169,7 @@ def market_impact_backtest(
     """
     rules = replace(rules, refuse_uncovered=True, market_impact=0.0)
     moved = [replace(rules, initial_capital=capital, market_impact=market_impact) for capital in capitals]
-    results = backtest.run_variants(_feed(spark, data_dir), dict(enumerate([rules, *moved])))
+    results = backtest.run_variants(inputs.outside_feed(spark, data_dir), dict(enumerate([rules, *moved])))
     unmoved = f"max(IF(variant = 0, total_return, NULL)) OVER (PARTITION BY {', '.join(RUN)})"
     results = derive(results, return_without_impact=unmoved).where("variant > 0")
     drag = "return_without_impact - total_return AS impact_drag"
@@ -204,11 +189,11 @@ def walk_forward_backtest(
     Writes ``daily_returns``, one dated series per run, and ``periods`` with each period's dates and result.
     """
     output, keys = output_folder(spark, output_dir, "walk_forward_backtest"), [*RUN, "period"]
-    in_periods = backtest.cut_into_periods(_feed(spark, data_dir), warm_up, period_bars)
-    accounts = save_result(backtest.run_accounts(in_periods, rules, keys), output, "daily_returns")
+    in_periods = backtest.cut_into_periods(inputs.outside_feed(spark, data_dir), warm_up, period_bars)
+    accounts = save_result(backtest.run_accounts(in_periods, rules), output, "daily_returns")
     periods = save_result(backtest.summarize_accounts(accounts, keys), output, "periods")
-    traded = tradable(daily_bars(spark, data_dir)).select("ticker").distinct()
-    runs = outside_predictions(spark, data_dir).select(*RUN).distinct().join(traded, "ticker")
+    traded = tradable(inputs.daily_bars(spark, data_dir)).select("ticker").distinct()
+    runs = inputs.outside_predictions(spark, data_dir).select(*RUN).distinct().join(traded, "ticker")
     return backtest.compound_periods(runs.join(periods, RUN, "left"))
 
 
@@ -220,7 +205,7 @@ def intraday_trade_ledger(
     rules: Strategy = Strategy(prob_threshold=None),
 ) -> DataFrame:
     """Every trade that a signal, by default five-bar momentum, makes over each ticker's whole intraday history."""
-    bars = first_intraday_bars(read_table(spark, data_dir, "intraday_bars")).where("close_price > 0")
+    bars = inputs.intraday_bars(spark, data_dir).where("close_price > 0")
     return intraday_trades(bars, signal, signal_lookback, rules)
 
 
@@ -232,7 +217,7 @@ def backtest_risk_stats(spark: SparkSession, data_dir: str, rules: Strategy = St
     """The volatility, Sharpe ratio, tail loss and market beta of every run's daily returns."""
     names = ["n_days", "volatility", "sharpe_strict", "var_5", "cvar_5", "beta"]
     returns = _as_returns(replayed_accounts(spark, data_dir, rules))
-    return risk.statistics(returns, RUN, names, benchmark_returns(spark, data_dir))
+    return risk.statistics(returns, RUN, names, inputs.benchmark_returns(spark, data_dir))
 
 
 def performance_tear_sheet(

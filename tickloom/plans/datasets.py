@@ -13,8 +13,9 @@ from tickloom.operators import scaling, splits
 from tickloom.operators.bars import first_daily_bars, select_bars
 from tickloom.operators.features import BASIC_FEATURES, FeatureSet, basic_features, daily_features
 from tickloom.operators.series import Series, cut_series
-from tickloom.plans.features import SCREEN_END, SCREEN_START, feature_matrix
-from tickloom.plans.loading import listed_tickers
+from tickloom.plans import inputs
+from tickloom.plans.features import feature_matrix
+from tickloom.plans.inputs import SCREEN_END, SCREEN_START
 from tickloom.sources.results import save_result
 from tickloom.sources.tables import FACTOR_FEATURES, read_raw, read_table
 from tickloom.sources.workspace import materialize, output_folder
@@ -64,12 +65,6 @@ def prepare_training_data(
     )
 
 
-def screen_bars(spark: SparkSession, data_dir: str, universe: DataFrame, start: str, end: str) -> DataFrame:
-    """One bar per date in the range for each ticker of a universe."""
-    bars = first_daily_bars(select_bars(read_table(spark, data_dir, "daily_bars"), start, end))
-    return bars.join(universe, "ticker", "semi")
-
-
 def scaled_basic_features(bars: DataFrame) -> DataFrame:
     """The basic features, each scaled to the range 0 to 1 within its ticker."""
     return scaling.scale_per_ticker(basic_features(bars), list(BASIC_FEATURES))
@@ -79,8 +74,8 @@ def pooled_training_set(
     spark: SparkSession, data_dir: str, list_name: str = "core", start: str = SCREEN_START, end: str = SCREEN_END
 ) -> DataFrame:
     """One training set from all tickers of a list; scaling each on its own makes their features comparable."""
-    universe = listed_tickers(spark, data_dir, list_name)
-    return scaled_basic_features(screen_bars(spark, data_dir, universe, start, end))
+    universe = inputs.listed_tickers(spark, data_dir, list_name)
+    return scaled_basic_features(inputs.daily_bars(spark, data_dir, start, end).join(universe, "ticker", "semi"))
 
 
 def _scale_samples(spark: SparkSession, data_dir: str, method: str, folder: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import indicators
-from tickloom.operators.bars import first_daily_bars, first_intraday_bars, select_bars, with_price
+from tickloom.operators.bars import with_price
 from tickloom.operators.features import (
     FeatureSet,
     add_future_return,
@@ -19,10 +19,8 @@ from tickloom.operators.features import (
 )
 from tickloom.operators.rolling import WindowRule, add_rolling, add_window_rules
 from tickloom.operators.series import Series, cut_series
-from tickloom.sources.tables import read_table
-
-# The default date range of the universe screens; the end is not included.
-SCREEN_START, SCREEN_END = "2000-01-01", "2021-11-12"
+from tickloom.plans import inputs
+from tickloom.plans.inputs import SCREEN_END, SCREEN_START
 
 DEFAULT_WINDOW_RULES = {
     "rose": (2, lambda prices: prices[1] > prices[0]),
@@ -30,14 +28,14 @@ DEFAULT_WINDOW_RULES = {
 }
 
 
-def priced_intraday_bars(spark: SparkSession, data_dir: str, lookback: int = 0, lookahead: int = 0) -> Series:
+def _priced_bars(spark: SparkSession, data_dir: str, lookback: int = 0, lookahead: int = 0) -> Series:
     """Each ticker's intraday bars that have a positive close, ready for windows of the given reach."""
-    bars = first_intraday_bars(read_table(spark, data_dir, "intraday_bars")).where("close_price > 0")
+    bars = inputs.intraday_bars(spark, data_dir).where("close_price > 0")
     return cut_series(bars, ["ticker"], ["ts"], lookback, lookahead).add(price="close_price")
 
 
 def _intraday_family(spark: SparkSession, data_dir: str, family: indicators.Indicators) -> DataFrame:
-    series = priced_intraday_bars(spark, data_dir, family.lookback)
+    series = _priced_bars(spark, data_dir, family.lookback)
     return indicators.add_indicators(series, family).result("ticker", "ts", *family.columns)
 
 
@@ -65,19 +63,19 @@ def volume_features(
 ) -> DataFrame:
     """Changes of the volume, their variability, relative volume and on-balance volume, for every intraday bar."""
     family = indicators.volume_family(periods)
-    series = indicators.add_on_balance_volume(priced_intraday_bars(spark, data_dir, family.lookback))
+    series = indicators.add_on_balance_volume(_priced_bars(spark, data_dir, family.lookback))
     return indicators.add_indicators(series, family).result("ticker", "ts", *family.columns, "obv")
 
 
 def macd_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exponential averages over a ticker's whole history and the MACD built from them, for every intraday bar."""
-    series = indicators.add_macd(priced_intraday_bars(spark, data_dir, indicators.MACD_LOOKBACK))
+    series = indicators.add_macd(_priced_bars(spark, data_dir, indicators.MACD_LOOKBACK))
     return series.result("ticker", "ts", "ema_12", "ema_26", *indicators.MACD_COLUMNS)
 
 
 def relative_strength(spark: SparkSession, data_dir: str, period: int = indicators.STRENGTH_PERIOD) -> DataFrame:
     """The relative strength index and the average gain and loss behind it, for every intraday bar."""
-    series = priced_intraday_bars(spark, data_dir, indicators.strength_lookback(period))
+    series = _priced_bars(spark, data_dir, indicators.strength_lookback(period))
     series = indicators.add_relative_strength(series, period)
     return series.result("ticker", "ts", "avg_gain", "avg_loss", f"rsi_{period}")
 
@@ -87,7 +85,7 @@ def forward_labels(
 ) -> DataFrame:
     """The return that follows each intraday bar, and one label per method made from it."""
     labels = [f"{label_formula(method)} AS label_{method}" for method in methods]
-    series = add_future_return(priced_intraday_bars(spark, data_dir, lookahead=lookahead), lookahead)
+    series = add_future_return(_priced_bars(spark, data_dir, lookahead=lookahead), lookahead)
     return series.result("ticker", "ts", "future_return", *labels)
 
 
@@ -95,30 +93,30 @@ def rolling_custom_statistic(
     spark: SparkSession, data_dir: str, rules: Mapping[str, tuple[int, WindowRule]] = DEFAULT_WINDOW_RULES
 ) -> DataFrame:
     """The caller's own statistics of the trailing closes, given as ``name: (bars, rule)``, for every intraday bar."""
-    series = priced_intraday_bars(spark, data_dir, max(width for width, _ in rules.values()))
+    series = _priced_bars(spark, data_dir, max(width for width, _ in rules.values()))
     return add_window_rules(series, "close_price", rules).result("ticker", "ts", *rules)
 
 
 def intraday_feature_matrix(spark: SparkSession, data_dir: str, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
     """The full feature table and next-bar label of the intraday feed; busy instruments are spread over many tasks."""
-    bars = first_intraday_bars(read_table(spark, data_dir, "intraday_bars"))
+    bars = inputs.intraday_bars(spark, data_dir)
     return technical_features(cut_series(bars, ["ticker"], ["ts"], feature_set.lookback, lookahead=1), feature_set)
 
 
 def feature_matrix(spark: SparkSession, data_dir: str, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
     """The 54 technical features and the next-day label of every daily bar past its ticker's warm-up."""
-    return daily_features(first_daily_bars(read_table(spark, data_dir, "daily_bars")), feature_set)
+    return daily_features(inputs.daily_bars(spark, data_dir), feature_set)
 
 
 def basic_feature_matrix(
     spark: SparkSession, data_dir: str, start: str = SCREEN_START, end: str = SCREEN_END
 ) -> DataFrame:
     """The 21 features and the next-day label that the universe screens work with."""
-    return basic_features(first_daily_bars(select_bars(read_table(spark, data_dir, "daily_bars"), start, end)))
+    return basic_features(inputs.daily_bars(spark, data_dir, start, end))
 
 
 def price_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close, 20- and 50-day averages and volume for price charts. Nothing is filled, so gaps stay visible."""
-    bars = with_price(first_daily_bars(read_table(spark, data_dir, "daily_bars")))
+    bars = with_price(inputs.daily_bars(spark, data_dir))
     series = add_rolling(Series(bars, ["ticker"], ["bar_date"]), {"ma_20": ("price", 20), "ma_50": ("price", 50)})
     return series.result("ticker", "bar_date", "close_price", "ma_20", "ma_50", "volume")

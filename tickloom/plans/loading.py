@@ -6,12 +6,12 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import summarize
 from tickloom.operators.bars import DAILY_VALUES, first_daily_bars, select_bars
 from tickloom.operators.indicators import VOLUME_PERIODS
-from tickloom.plans.features import SCREEN_END, SCREEN_START
+from tickloom.plans import inputs
+from tickloom.plans.inputs import SCREEN_END, SCREEN_START
 from tickloom.sources import csv_files
 from tickloom.sources.results import load_result, save_per_ticker, save_result
 from tickloom.sources.tables import read_raw, read_table
@@ -20,28 +20,12 @@ from tickloom.sources.workspace import cached, output_folder
 log = logging.getLogger(__name__)
 
 WARM_UP_BARS = max(VOLUME_PERIODS)
-NAMES_PER_WARNING = 20
 
 
 def _files(spark: SparkSession, data_dir: str, table: str, folder: str | None) -> DataFrame:
     return csv_files.read_folder(spark, folder) if folder else read_raw(spark, data_dir, table)
 
 
-def warn_of_tickers(tickers: DataFrame, problem: str) -> None:
-    """Log a warning that names the first few of the given tickers, if there are any."""
-    names = [name for (name,) in tickers.select("ticker").orderBy("ticker").head(NAMES_PER_WARNING + 1)]
-    if names:
-        log.warning("%s: %s%s", problem, names[:NAMES_PER_WARNING], " and more" if names[NAMES_PER_WARNING:] else "")
-
-
-def listed_tickers(spark: SparkSession, data_dir: str, list_name: str, max_stocks: int | None = None) -> DataFrame:
-    """The distinct tickers among a list's first ``max_stocks`` entries (0 or None: all), with their first entry."""
-    entries = read_raw(spark, data_dir, "ticker_lists").where(F.col("list_name") == list_name)
-    if max_stocks:
-        entries = entries.orderBy("entry_id").limit(max_stocks)
-    return summarize(entries.where("ticker IS NOT NULL"), ["ticker"], entry_id="min(entry_id)")
-
-
 def ingest_bar_files(
     spark: SparkSession, data_dir: str, folder: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
@@ -84,10 +68,10 @@ def universe_bars(
     end: str = SCREEN_END,
 ) -> DataFrame:
     """The unchanged trading columns of a list's first ``max_stocks`` tickers (0 or None: all) over a date range."""
-    universe = listed_tickers(spark, data_dir, list_name, max_stocks)
+    universe = inputs.listed_tickers(spark, data_dir, list_name, max_stocks)
     bars = select_bars(read_raw(spark, data_dir, "daily_bars"), start, end)
     bars = first_daily_bars(bars).join(universe, "ticker", "semi")
-    warn_of_tickers(universe.join(bars.select("ticker").distinct(), "ticker", "anti"), "No bars found for")
+    inputs.warn_of_tickers(universe.join(bars.select("ticker").distinct(), "ticker", "anti"), "No bars found for")
     return bars.select("ticker", "bar_date", "high_price", "low_price", "open_price", "close_price", "volume")
 
 
@@ -122,7 +106,7 @@ def snapshot_bars(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Save a date range of daily bars as ``snapshot.csv``, one file per ticker, and return them as read back."""
-    bars = first_daily_bars(select_bars(read_table(spark, data_dir, "daily_bars"), start, end, tickers))
+    bars = inputs.daily_bars(spark, data_dir, start, end, tickers)
     output = output_folder(spark, output_dir, "snapshot_bars")
     return save_per_ticker(bars.select("ticker", "bar_date", *DAILY_VALUES), output, "snapshot.csv", ["bar_date"])
 

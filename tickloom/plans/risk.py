@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import number, summarize
 from tickloom.operators import risk
-from tickloom.operators.bars import first_intraday_bars, tradable
+from tickloom.operators.bars import tradable
 from tickloom.operators.joins import join_summary
+from tickloom.plans import inputs
 from tickloom.sources.tables import read_table
 from tickloom.sources.workspace import materialize
 
@@ -36,22 +36,9 @@ PORTFOLIO_SHEET = (
 )
 
 
-def _returns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "strategy_returns").where("ret IS NOT NULL").distinct()
-
-
-def _factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "factor_returns").where("ret IS NOT NULL")
-
-
-def benchmark_returns(spark: SparkSession, data_dir: str, factor: str = "market") -> DataFrame:
-    """The dated returns of one factor."""
-    return _factors(spark, data_dir).where(F.col("factor") == factor).drop("factor")
-
-
 def portfolio_stats(spark: SparkSession, data_dir: str, risk_free_rate: float = risk.RISK_FREE_RATE) -> DataFrame:
     """The full sheet of 16 performance and risk figures for every return series."""
-    return risk.statistics(_returns(spark, data_dir), SERIES, PORTFOLIO_SHEET, risk_free_rate=risk_free_rate)
+    return risk.statistics(inputs.strategy_returns(spark, data_dir), SERIES, PORTFOLIO_SHEET, risk_free_rate=risk_free_rate)
 
 
 def risk_ratios(
@@ -59,47 +46,47 @@ def risk_ratios(
 ) -> DataFrame:
     """Sharpe, Sortino, Calmar and Omega ratios per return series; reward without risk gives infinity."""
     names = ["sharpe", "sharpe_strict", "sortino", "max_drawdown", "calmar", "omega"]
-    returns = _returns(spark, data_dir)
+    returns = inputs.strategy_returns(spark, data_dir)
     return risk.statistics(returns, SERIES, names, risk_free_rate=risk_free_rate, omega_threshold=omega_threshold)
 
 
 def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact historical 5% value at risk per return series, and the mean return at or below it."""
-    return risk.statistics(_returns(spark, data_dir), SERIES, ["n_days", "var_5", "cvar_5", "tail_days"])
+    return risk.statistics(inputs.strategy_returns(spark, data_dir), SERIES, ["n_days", "var_5", "cvar_5", "tail_days"])
 
 
 def benchmark_stats(spark: SparkSession, data_dir: str, factor: str = "market") -> DataFrame:
     """Beta, alpha and information ratio of every return series against a factor."""
     names = ["matched_days", "beta", "alpha", "information_ratio"]
-    return risk.statistics(_returns(spark, data_dir), SERIES, names, benchmark_returns(spark, data_dir, factor))
+    return risk.statistics(inputs.strategy_returns(spark, data_dir), SERIES, names, inputs.benchmark_returns(spark, data_dir, factor))
 
 
 def growth_and_drawdown(spark: SparkSession, data_dir: str, factor: str = "market") -> DataFrame:
     """For every day of every return series: its growth, peak and drawdown, and a factor's growth over the same time."""
-    grown = risk.with_growth(_returns(spark, data_dir), SERIES).drop("ret")
-    return risk.with_benchmark_growth(grown, SERIES, benchmark_returns(spark, data_dir, factor))
+    grown = risk.with_growth(inputs.strategy_returns(spark, data_dir), SERIES).drop("ret")
+    return risk.with_benchmark_growth(grown, SERIES, inputs.benchmark_returns(spark, data_dir, factor))
 
 
 def monthly_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' compounded monthly returns as a table of years by months."""
-    return risk.monthly_matrix(_returns(spark, data_dir), SERIES)
+    return risk.monthly_matrix(inputs.strategy_returns(spark, data_dir), SERIES)
 
 
 def rolling_sharpe(spark: SparkSession, data_dir: str, days: int = risk.TRADING_DAYS) -> DataFrame:
     """The trailing Sharpe ratio for every day of every return series."""
-    return risk.with_rolling_risk(_returns(spark, data_dir), SERIES, days).select(*SERIES, "ret_date", "rolling_sharpe")
+    return risk.with_rolling_risk(inputs.strategy_returns(spark, data_dir), SERIES, days).select(*SERIES, "ret_date", "rolling_sharpe")
 
 
 def factor_correlations(
     spark: SparkSession, data_dir: str, factors: Sequence[str] = ("market", "volatility", "gold")
 ) -> DataFrame:
     """The correlation matrix of each return series and the factors, one row per pair."""
-    return risk.factor_correlation_matrix(_returns(spark, data_dir), SERIES, _factors(spark, data_dir), factors)
+    return risk.factor_correlation_matrix(inputs.strategy_returns(spark, data_dir), SERIES, inputs.factor_returns(spark, data_dir), factors)
 
 
 def return_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
     """The distribution of each series' returns in equal bins, with densities."""
-    return risk.histogram(_returns(spark, data_dir), SERIES, bins)
+    return risk.histogram(inputs.strategy_returns(spark, data_dir), SERIES, bins)
 
 
 def equity_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +103,7 @@ def equity_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_intraday_var(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
     """Each ticker's 5% value at risk over its intraday bars, within ``1/accuracy`` of its rank, and the tail's mean."""
-    bars = tradable(first_intraday_bars(read_table(spark, data_dir, "intraday_bars")))
+    bars = tradable(inputs.intraday_bars(spark, data_dir))
     returns = materialize(bars.selectExpr("ticker", "ts", "(close_price - open_price) / open_price AS ret"))
     quantile = f"percentile_approx(ret, {number(risk.TAIL_SHARE)}, {accuracy})"
     estimates = summarize(returns, ["ticker"], n_bars="count(1)", worst_return="min(ret)", var_5=quantile)

@@ -1,4 +1,4 @@
--- Every indicator that is a plain window over a ticker's bars.
+-- Every indicator that is a plain window over a ticker's bars. The mean of equal prices is that price, exactly.
 WITH per_bar AS (
     SELECT *, lag(close_price) OVER w AS p, lag(c) OVER w AS previous_c, lead(c) OVER w AS next_c,
            c / nullif(lag(c, 1) OVER w, 0) - 1 AS return_1d,
@@ -20,11 +20,11 @@ WITH per_bar AS (
     FROM per_bar
 ), rolled AS (
     SELECT *,
-           if(count(c) OVER w5 = 5, avg(c) OVER w5, NULL) AS ma_5,
-           if(count(c) OVER w10 = 10, avg(c) OVER w10, NULL) AS ma_10,
-           if(count(c) OVER w20 = 20, avg(c) OVER w20, NULL) AS ma_20,
-           if(count(c) OVER w50 = 50, avg(c) OVER w50, NULL) AS ma_50,
-           if(count(c) OVER w200 = 200, avg(c) OVER w200, NULL) AS ma_200,
+           if(count(c) OVER w5 = 5, if(min(c) OVER w5 = max(c) OVER w5, c, avg(c) OVER w5), NULL) AS ma_5,
+           if(count(c) OVER w10 = 10, if(min(c) OVER w10 = max(c) OVER w10, c, avg(c) OVER w10), NULL) AS ma_10,
+           if(count(c) OVER w20 = 20, if(min(c) OVER w20 = max(c) OVER w20, c, avg(c) OVER w20), NULL) AS ma_20,
+           if(count(c) OVER w50 = 50, if(min(c) OVER w50 = max(c) OVER w50, c, avg(c) OVER w50), NULL) AS ma_50,
+           if(count(c) OVER w200 = 200, if(min(c) OVER w200 = max(c) OVER w200, c, avg(c) OVER w200), NULL) AS ma_200,
            if(count(vol_1d) OVER w5 = 5, stddev_samp(vol_1d) OVER w5, NULL) AS vol_std_5d,
            if(count(vol_1d) OVER w21 = 21, stddev_samp(vol_1d) OVER w21, NULL) AS vol_std_21d,
            if(count(vol_1d) OVER w63 = 63, stddev_samp(vol_1d) OVER w63, NULL) AS vol_std_63d,

@@ -11,6 +11,10 @@ DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A feature table compiles to more classes than the default cache holds, and batches reuse them.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # The JVM does not compile longer methods to machine code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

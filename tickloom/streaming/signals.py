@@ -8,16 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.formulas import derive, month_start, number, summarize
 from tickloom.operators import backtest, evaluation, replay, risk
-from tickloom.operators.backtest import RUN
+from tickloom.operators.backtest import PREDICTION_KEYS, RUN
 from tickloom.operators.bars import tradable
 from tickloom.operators.strategy import Strategy
-from tickloom.plans.backtests import daily_bars
+from tickloom.plans import inputs
 from tickloom.sources.store import Store, by_bucket, by_months
 from tickloom.sources.tables import PRICES, SCHEMAS, stream_table
 from tickloom.sources.workspace import materialize, output_folder
 from tickloom.streaming.runner import Pace, run_batches
 
-BAR_KEYS, PREDICTION_KEYS = ["ticker", "bar_date"], [*RUN, "bar_date"]
+BAR_KEYS = ["ticker", "bar_date"]
 BAR_SCHEMA = f"ticker string, bar_date date, row_id bigint, {PRICES}, volume bigint"
 PREDICTION_SCHEMA = "model_name string, ticker string, bar_date date, row_id bigint, prediction int"
 PARTITION_MONTHS = 3
@@ -47,7 +47,7 @@ def entry_candidates(bars: DataFrame, predictions: DataFrame, rules: Strategy) -
     target = None if rules.take_profit_pct is None else 1 + rules.take_profit_pct
     allowed = predictions.join(tradable(bars), BAR_KEYS).where(rules.entry_formula)
     levels = [f"close_price * {number(stop)} AS stop_price", f"close_price * {number(target)} AS target_price"]
-    return allowed.selectExpr(*PREDICTION_KEYS, "prediction_proba", "close_price", *levels)
+    return allowed.selectExpr(*RUN, "bar_date", "prediction_proba", "close_price", *levels)
 
 
 def stream_entry_signals(
@@ -71,7 +71,7 @@ def stream_entry_signals(
 def current_positions(feed: DataFrame, rules: Strategy) -> DataFrame:
     """Where each run of a feed stands after its latest bar."""
     trades = summarize(
-        replay.trades(feed, RUN, {0: rules}),
+        replay.trades(feed, rules),
         RUN,
         closed_trades="count(exit_date)",
         last_exit_reason="max_by(exit_reason, exit_date)",
@@ -121,7 +121,7 @@ def stream_model_accuracy(
     month is taken up again.
     """
     output = output_folder(spark, output_dir, "stream_model_accuracy")
-    labels = materialize(evaluation.next_day_labels(daily_bars(spark, data_dir)))
+    labels = materialize(evaluation.next_day_labels(inputs.daily_bars(spark, data_dir)))
     predictions = Store(spark, f"{output}/predictions", PREDICTION_SCHEMA, BY_DATE)
     schema = "model_name string, month_start date, scored bigint, correct bigint, predicted_up bigint, accuracy double"
     accuracy = Store(spark, f"{output}/accuracy", schema, "year(month_start)")
