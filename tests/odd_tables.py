@@ -15,10 +15,11 @@ MISSING = [None, None, math.nan, math.inf, -math.inf]
 PRICES = ["open_price", "high_price", "low_price", "close_price"]
 
 
-def _bars(chance: random.Random, count: int, start: float = 50, swing: float = 0.03, faults: float = 0.02) -> list[dict]:
+def _bars(chance: random.Random, count: int, start=50.0, swing=0.03, faults=0.02) -> list[dict]:
     bars, close = [], start
     for _ in range(count):
-        opening, close = close * math.exp(chance.gauss(0, swing / 2)), round(close * math.exp(chance.gauss(0, swing)), 2)
+        opening = close * math.exp(chance.gauss(0, swing / 2))
+        close = round(close * math.exp(chance.gauss(0, swing)), 2)
         prices = [opening, max(opening, close) * 1.01, min(opening, close) * 0.99, close]
         bar = dict(zip(PRICES, prices), adj_close=close * 0.9, volume=chance.randint(1, 50) * 100)
         for name in bar:
@@ -34,7 +35,7 @@ def _daily_bars(chance: random.Random) -> list[dict]:
         "^ODD=.X é": _bars(chance, 300, start=9_800, swing=0.01),
         "NO_ADJ": [bar | {"adj_close": None} for bar in _bars(chance, 280)],
         "FROZEN": [bar | {"close_price": 7.1, "adj_close": 7.1} for bar in _bars(chance, 275, start=7.1, swing=0)],
-        "GAPS": [{} if index < 5 or 260 < index < 280 or index > 290 else bar for index, bar in enumerate(_bars(chance, 295))],
+        "GAPS": [{} if i < 5 or 260 < i < 280 or i > 290 else bar for i, bar in enumerate(_bars(chance, 295))],
         "THIN": [bar | {"volume": chance.choice([0, -100, 100])} for bar in _bars(chance, 40)],
         "BLANK": [{}] * 3,
         "long": _bars(chance, 1, faults=0),
@@ -95,7 +96,10 @@ def _signal_feed(chance: random.Random) -> list[dict]:
 
 def _strategy_returns(chance: random.Random) -> list[dict]:
     def noise(count: int) -> list[float | None]:
-        return [round(chance.gauss(0.001, 0.02), 3) if chance.random() < 0.97 else chance.choice(MISSING) for _ in range(count)]
+        return [
+            round(chance.gauss(0.001, 0.02), 3) if chance.random() < 0.97 else chance.choice(MISSING)
+            for _ in range(count)
+        ]
 
     series = [
         noise(400),
@@ -154,8 +158,8 @@ def _training_rows(chance: random.Random) -> list[dict]:
             label = int(values[0] - values[1] * 0.8 + chance.gauss(0, 0.5) > 0) if chance.random() < 0.98 else None
             values = [value if chance.random() < 0.995 else chance.choice(MISSING) for value in values]
             features = {f"feature_{index}": value for index, value in enumerate(values)}
-            date = day(chance.randint(0, 200))
-            rows.append({"sample_id": 2**45 + 8 * len(rows), "ticker": ticker, "bar_date": date, "label": label} | features)
+            place = {"sample_id": 2**45 + 8 * len(rows), "ticker": ticker, "bar_date": day(chance.randint(0, 200))}
+            rows.append(place | features | {"label": label})
     return rows
 
 

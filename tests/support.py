@@ -63,6 +63,11 @@ def daily_rows(ticker: str, closes: Sequence[float | None], first_id: int = 0, *
     return rows
 
 
+def intraday_rows(ticker: str, closes: Sequence[float]) -> list[dict]:
+    """Messages for consecutive minutes that have only a close."""
+    return [dict(msg_id=index, ticker=ticker, ts=minute(index), close_price=c) for index, c in enumerate(closes)]
+
+
 @contextmanager
 def size_limits(spark: SparkSession, **limits: int) -> Iterator[None]:
     """Lower the library's size thresholds, so that small tables take the ways meant for large ones."""
@@ -104,7 +109,5 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, to
             equal = pc.equal(left, right).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~equal | (left.is_null().to_numpy() != right.is_null().to_numpy()))
         shown = list(dict.fromkeys([*actual.column_names[:3], field.name]))
-        assert not len(wrong), (
-            f"{field.name} differs in {len(wrong)} rows, first: "
-            f"{actual.select(shown).take(wrong[:1]).to_pylist()} != {expected.select(shown).take(wrong[:1]).to_pylist()}"
-        )
+        found, wanted = (rows.select(shown).take(wrong[:1]).to_pylist() for rows in (actual, expected))
+        assert not len(wrong), f"{field.name} differs in {len(wrong)} rows, first: {found} != {wanted}"

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from tests.support import as_table, daily_rows, land, minute
+from tests.support import as_table, daily_rows, intraday_rows, land
 from tickloom.operators.bars import canonical_bars, has_trading_data
 from tickloom.operators.features import FeatureSet, daily_features
 from tickloom.plans import backtests, datasets, features, quality
@@ -42,7 +42,7 @@ def test_only_the_needed_columns_are_read(spark, sample_dir, capsys):
 
 def test_labels_look_as_far_ahead_as_asked(spark, tmp_path):
     closes = [100.0, 50.0, 100.5, 40.0, 103.0]
-    land(tmp_path, "intraday_bars", [dict(msg_id=i, ticker="A", ts=minute(i), close_price=c) for i, c in enumerate(closes)])
+    land(tmp_path, "intraday_bars", intraday_rows("A", closes))
     rows = features.forward_labels(spark, str(tmp_path), lookahead=2).orderBy("ts").collect()
     assert [(row.label_binary, row.label_threshold) for row in rows] == [(1, 0), (0, -1), (1, 1), (0, 0), (0, 0)]
     with pytest.raises(ValueError, match="Unknown labelling method"):

@@ -13,9 +13,9 @@ from tickloom.sources.results import load_per_ticker, load_result, next_version,
 HEADER = "Date,Open,High,Low,Close,Volume\n"
 # These files, damaged ones included, are made up for the test.
 BAR_FILES = {
-    "^A=X b.csv": '﻿VOLUME,"Date",close,low,high,open,Note,Open\r\n1200.0,3/8/2019,4,3,2,1,"a, ""b""",9\r\n\r\n'
+    "^A=X b.csv": '\ufeffVOLUME,"Date",close,low,high,open,Note,Open\r\n1200.0,3/8/2019,4,3,2,1,"a, ""b""",9\r\n\r\n'
     ',2019-03-09 00:00:00-05:00,null,NaN,N/A,"-1.5e2",,x\r\n',
-    "BAD.csv": HEADER + "2019-02-30,1,1,1,1,1\n2019-01-01,#ERR,1,1,1,1\n2019-01-01,1,1\n" + HEADER + "2019-01-02, 1,1,1,1,1",
+    "BAD.csv": f"{HEADER}2019-02-30,1,1,1,1,1\n2019-01-01,#ERR,1,1,1,1\n2019-01-01,1,1\n{HEADER}2019-01-02, 1,1,1,1,1",
     "NO_VOLUME.csv": "Date,Open,High,Low,Close\n2019-01-01,1,1,1,1\n",
     "LEFTOVER.csv.tmp": HEADER + "2019-01-01,1,1,1,1,1\n",
     "HEADER_ONLY.csv": HEADER,
@@ -33,7 +33,7 @@ def folder_of(tmp_path, files):
 
 def packed_files(data_dir, table):
     for file in sql(data_dir, f"FROM {table}").to_pylist():
-        yield file["file_name"], re.split("\r?\n", (file["content"] or "").removeprefix("﻿"))
+        yield file["file_name"], re.split("\r?\n", (file["content"] or "").removeprefix("\ufeff"))
 
 
 def fields(line):
@@ -72,7 +72,8 @@ def test_the_archive_is_read_as_a_line_by_line_reader_would(spark, larger_sample
     for name, lines in packed_files(larger_sample_dir, "bar_files"):
         header, data_lines = fields(lines[0].lower()), sum(map(bool, lines[1:]))
         missing = ",".join(column for column in trading if column not in header)
-        checks.append((name, missing, "date" in header, "adj close" in header, data_lines, not missing and data_lines > 0))
+        is_valid = not missing and data_lines > 0
+        checks.append((name, missing, "date" in header, "adj close" in header, data_lines, is_valid))
         if missing or "date" not in header or not name.endswith(".csv"):
             continue
         for line_no, line in enumerate(lines, start=1):
@@ -99,7 +100,11 @@ def test_lists_are_read_as_a_line_by_line_reader_would(spark, larger_sample_dir)
 
 def test_each_list_is_read_by_its_own_header(spark, tmp_path):
     long_name = "x, " * 20_000
-    files = {"a": f'\nSymbol,Name,Ticker\nS,"{long_name}"," t""é "\nS\n', "b": "Code,ticker\r\nC,t\r\n", "c": "Ticker\n"}
+    files = {
+        "a": f'\nSymbol,Name,Ticker\nS,"{long_name}"," t""é "\nS\n',
+        "b": "Code,ticker\r\nC,t\r\n",
+        "c": "Ticker\n",
+    }
     lists = loading.load_ticker_lists(spark, "", folder_of(tmp_path, files))
     assert rows_of(lists) == [("a", 1, "Ticker", ' t"é '), ("a", 2, "Ticker", None), ("b", 1, "Code", "C")]
 
@@ -132,7 +137,7 @@ def test_a_new_snapshot_replaces_the_earlier_one(spark, tmp_path):
     tickers = ["A", "a", "001", "../%41 +*é"]
     rows = [row for number, name in enumerate(tickers) for row in daily_rows(name, [0.1 + 0.2, None, 3.0], 10 * number)]
     data_dir, output = land(tmp_path, "daily_bars", rows[::-1]), str(tmp_path / "output")
-    assert sorted({row.ticker for row in loading.snapshot_bars(spark, data_dir, output_dir=output).collect()}) == sorted(tickers)
+    assert {row.ticker for row in loading.snapshot_bars(spark, data_dir, output_dir=output).collect()} == set(tickers)
     assert load_per_ticker(spark, output, "snapshot.csv", tickers[3]).count() == 3
 
     loading.snapshot_bars(spark, data_dir, ["A"], end=str(day(2)), output_dir=output)

@@ -26,7 +26,8 @@ def test_estimated_fences_are_close_and_their_counts_exact(spark, data_dir):
         values = groups.get_group((row.ticker, row.column_name)).to_numpy()
         assert holds_place(values, row.q1, 0.25, 0.01) and holds_place(values, row.q3, 0.75, 0.01)
         assert row.upper_fence == row.q3 + 1.5 * (row.q3 - row.q1)
-        assert (row.n_values, row.outliers) == (len(values), ((values < row.lower_fence) | (values > row.upper_fence)).sum())
+        outside = (values < row.lower_fence) | (values > row.upper_fence)
+        assert (row.n_values, row.outliers) == (len(values), outside.sum())
 
 
 def test_the_estimated_value_at_risk_is_close_and_its_tail_exact(spark, data_dir):

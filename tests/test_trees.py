@@ -52,11 +52,14 @@ def test_boosting_equals_an_exhaustive_search_alone_and_in_company(sizes):
         margin = np.full(len(labels), math.log(labels.mean() / (1 - labels.mean())))
         for _ in range(recipe.trees):
             guess = logistic(margin)
-            margin += recipe.learning_rate * exhaustive_tree(matrix, labels - guess, guess * (1 - guess), recipe, recipe.depth)
+            step = exhaustive_tree(matrix, labels - guess, guess * (1 - guess), recipe, recipe.depth)
+            margin += recipe.learning_rate * step
         assert_allclose(TreeModel(recipe, range(5), nodes).probability(matrix), logistic(margin), atol=1e-5)
 
 
-@pytest.mark.parametrize("recipe", [Forest(40), Forest(40, None, features="all"), Forest(40, features="log2"), Boosted(80)])
+@pytest.mark.parametrize(
+    "recipe", [Forest(40), Forest(40, None, features="all"), Forest(40, features="log2"), Boosted(80)]
+)
 def test_models_learn_a_planted_rule_and_repeat_themselves(recipe):
     (matrix, labels), (unseen, truth) = examples(3000), examples(2000, seed=1)
     model = fitted(matrix, labels, recipe)
@@ -94,7 +97,8 @@ def test_trials_are_distinct_lie_in_the_space_and_share_their_fits(base):
     for parameters in (json.loads(parameters_json(trial)) for trial in trials):
         assert parameters.keys() == SEARCH_SPACE[base.name].keys()
         for name, allowed in SEARCH_SPACE[base.name].items():
-            assert parameters[name] in allowed if isinstance(allowed, list) else allowed[0] <= parameters[name] <= allowed[1]
+            value = parameters[name]
+            assert value in allowed if isinstance(allowed, list) else allowed[0] <= value <= allowed[1]
     with pytest.raises(ValueError, match="Unknown model"):
         recipe_for("oracle")
 

@@ -61,6 +61,11 @@ def names_where(conditions: Mapping[str, str]) -> str:
     return f"concat_ws(',', {names})"
 
 
+def bounded_mean(value: str) -> str:
+    """Aggregate: the mean, which rounding cannot push outside the range of the values."""
+    return f"greatest(min({value}), least(avg({value}), max({value})))"
+
+
 def deviation(value: str, population: bool = False) -> str:
     """Aggregate: the standard deviation, exactly 0 for equal values however the partial results were merged."""
     function, fewest = ("stddev_pop", 1) if population else ("stddev_samp", 2)

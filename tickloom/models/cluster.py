@@ -33,7 +33,9 @@ def _examples(rows: DataFrame, identity: Sequence[str], cells: int) -> DataFrame
     return ordered.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
 
 
-def fit_trees(rows: DataFrame, identity: Sequence[str], size: int, features: Sequence[str], recipe: Recipe) -> TreeModel:
+def fit_trees(
+    rows: DataFrame, identity: Sequence[str], size: int, features: Sequence[str], recipe: Recipe
+) -> TreeModel:
     """Fit on ``size`` rows that have a ``features`` array and a ``label``."""
     spark, depth = rows.sparkSession, min(recipe.depth or SPARK_MAX_DEPTH, SPARK_MAX_DEPTH)
     common = {"maxDepth": depth, "seed": recipe.seed, "checkpointInterval": 10}

@@ -117,7 +117,7 @@ def _score_schema(rows: DataFrame, keep: Sequence[str]) -> str:
     return f"{key_schema(rows, keep)}, recipe int, probability double, importances array<double>"
 
 
-def _test_scores(test: pa.Table, keep: Sequence[str], members: Mapping[int, Recipe], nodes: Nodes) -> Iterator[pa.Table]:
+def _test_scores(test: pa.Table, keep: list[str], members: dict[int, Recipe], nodes: Nodes) -> Iterator[pa.Table]:
     matrix = to_matrix(test["features"])
     for position, recipe in members.items():
         model = TreeModel(recipe, range(matrix.shape[1]), nodes)
@@ -170,13 +170,12 @@ def _validate_in_tasks(
         scores = [table for test, nodes in grown if nodes is not None for table in _test_scores(*test, nodes)]
         return pa.concat_tables(scores).combine_chunks() if scores else pa.table({})
 
-    return tasks.select(*dict.fromkeys([*keys, *keep, "bundle", "split", "features"])).groupBy(*keys).applyInArrow(
-        validate, schema
-    )
+    needed = dict.fromkeys([*keys, *keep, "bundle", "split", "features"])
+    return tasks.select(*needed).groupBy(*keys).applyInArrow(validate, schema)
 
 
 def validate_per_ticker(folds: DataFrame, recipes: Sequence[Recipe], skip_failures: bool = False) -> DataFrame:
-    """Like ``validate_pooled``, but each ticker's daily rows, with their ``features`` array, get models of their own."""
+    """Like ``validate_pooled``, with models of its own for each ticker; the daily rows bring a ``features`` array."""
     bundles = [[family for family in families(recipes) if family[0].name == name] for name in RECIPES]
     bundles = [bundle for bundle in bundles if bundle]
     keys = ["ticker", "bundle"]

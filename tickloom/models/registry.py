@@ -29,9 +29,14 @@ def save_models(spark: SparkSession, folder: str, models: Mapping[str, Model]) -
             if id(part) not in tables:
                 tables[id(part)] = f"trees_{len(tables)}"
                 spark.createDataFrame(nodes_to_arrow(part.nodes)).write.parquet(f"{path}/{tables[id(part)]}")
-            importances = dict(zip(part.features, part.importances().tolist()))
-            settings = asdict(part.recipe)
-            parts.append({"kind": part.recipe.name, "settings": settings, "importances": importances, "table": tables[id(part)]})
+            parts.append(
+                {
+                    "kind": part.recipe.name,
+                    "settings": asdict(part.recipe),
+                    "importances": dict(zip(part.features, part.importances().tolist())),
+                    "table": tables[id(part)],
+                }
+            )
         weights = list(model.weights) if isinstance(model, StackedModel) else None
         catalogue[name] = {"features": list(model.features), "parts": parts, "weights": weights}
     results.complete_version(spark, path, catalogue)

@@ -11,14 +11,18 @@ from tickloom.functions.formulas import derive, number, ratio, summarize
 from tickloom.operators import replay
 from tickloom.operators.bars import canonical_bars, tradable
 from tickloom.operators.cleaning import fill_forward
+from tickloom.operators.joins import salted_join
 from tickloom.operators.replay import RUN
 from tickloom.operators.series import Series
 from tickloom.operators.strategy import Strategy
 
 PREDICTION_KEYS = ["ticker", "model_name", "bar_date"]
-MEASURES = ("final_value", "total_return", "max_drawdown", "total_trades", "winning_trades", "losing_trades", "win_rate")
+TRADE_COUNTS = ("total_trades", "winning_trades", "losing_trades")
+MEASURES = ("final_value", "total_return", "max_drawdown", *TRADE_COUNTS, "win_rate")
 EXIT_REASONS = ("stop_loss", "take_profit", "reversal", "max_hold")
 
+# The bars of a ticker that very many models follow are copied for them in so many tasks.
+RUN_SALTS = 16
 VOLATILITY_BARS = 20
 ASSUMED_VOLATILITY = 0.02
 # A trade that loses less than this has broken even but for rounding.
@@ -32,9 +36,9 @@ def trading_bars(bars: DataFrame) -> DataFrame:
     was reported. Spark prunes either when a strategy does not use it.
     """
     series = Series(tradable(canonical_bars(bars)), ["ticker"], ["bar_date"])
-    series = series.add(_return=f"close_price / {series.lag('close_price')} - 1", liquidity="IF(volume > 0, volume, NULL)")
+    series = series.add(_return=f"close_price / {series.lag('close_price')} - 1")
     preceding = series.over(f"ROWS BETWEEN {VOLATILITY_BARS} PRECEDING AND 1 PRECEDING")
-    series = fill_forward(series, ["liquidity"]).add(
+    series = fill_forward(series.add(liquidity="IF(volume > 0, volume, NULL)"), ["liquidity"]).add(
         volatility=f"coalesce(stddev_samp(_return) {preceding}, {number(ASSUMED_VOLATILITY)})",
         liquidity="coalesce(double(liquidity), 1D)",
     )
@@ -47,7 +51,8 @@ def prediction_feed(bars: DataFrame, predictions: DataFrame, runs: DataFrame | N
     Runs are the (model, ticker) pairs among the predictions unless given. No table may repeat a key.
     """
     runs = predictions.select(*RUN).distinct() if runs is None else runs
-    return trading_bars(bars).join(runs, "ticker").join(predictions, PREDICTION_KEYS, "left")
+    run_bars = salted_join(trading_bars(bars), runs, ["ticker"], ["bar_date"], RUN_SALTS)
+    return run_bars.join(predictions, PREDICTION_KEYS, "left")
 
 
 def summarize_accounts(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,7 +27,7 @@ def label_predictions(predictions: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classification_metrics(scored: DataFrame, keys: Sequence[str], **extra: str) -> DataFrame:
-    """Confusion counts, ``QUALITY_METRICS`` weighted by class size, the precision of class 1 and ``extra`` aggregates."""
+    """Confusion counts, ``QUALITY_METRICS`` weighted by class size, class 1's precision, and ``extra`` aggregates."""
     cells = {"tp": (1, 1), "fp": (1, 0), "fn": (0, 1), "tn": (0, 0)}
     counts = {name: f"count_if(prediction = {said} AND label = {true})" for name, (said, true) in cells.items()}
 

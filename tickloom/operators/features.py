@@ -102,15 +102,20 @@ def label_formula(method: str, threshold: float = LABEL_THRESHOLD) -> str:
     return formulas[method]
 
 
-def technical_features(bars: Series, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
-    """The features of every bar that has them all, with ``label`` 1 if the next bar's price is higher."""
+def add_features(bars: Series, feature_set: FeatureSet) -> Series:
+    """Fill the bars' gaps, and add their features and a ``label`` that is 1 if the next bar's price is higher."""
     closes = [name for name in ("adj_close", "close_price") if name in bars.rows.columns]
     series = fill_gaps(bars, list(dict.fromkeys([*OHLCV, *closes])), feature_set.fill_method)
     series = indicators.add_on_balance_volume(series.add(price=f"coalesce({', '.join(closes)})"))
     families = [*feature_set.families, NEXT_BAR]
     series = indicators.add_macd(series).trim(max(family.lookback for family in families))
-    series = indicators.add_indicators(series, *families).add(**feature_set.interactions, label=flag("next_rose"))
-    return series.result(*bars.keys, *bars.order, *feature_set.names, "label").where(all_present(feature_set.names))
+    return indicators.add_indicators(series, *families).add(**feature_set.interactions, label=flag("next_rose"))
+
+
+def technical_features(bars: Series, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
+    """The features and label of every bar that has all features."""
+    rows = add_features(bars, feature_set).result(*bars.keys, *bars.order, *feature_set.names, "label")
+    return rows.where(all_present(feature_set.names))
 
 
 def daily_features(bars: DataFrame, feature_set: FeatureSet = FeatureSet()) -> DataFrame:

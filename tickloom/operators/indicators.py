@@ -128,7 +128,9 @@ def volatility_family(periods: Sequence[int] = VOLATILITY_PERIODS) -> Indicators
 
 def _with_changes(series: Series) -> Series:
     """Add ``_change`` of the price and the row numbers, once for all indicators that start from them."""
-    return series if "_change" in series.rows.columns else series.with_row_numbers(_change=f"price - {series.lag('price')}")
+    if "_change" in series.rows.columns:
+        return series
+    return series.with_row_numbers(_change=f"price - {series.lag('price')}")
 
 
 def add_on_balance_volume(series: Series) -> Series:

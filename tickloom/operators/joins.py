@@ -1,4 +1,4 @@
-"""Joining per-key summaries back to rows when one key may hold much of the table."""
+"""Joins in which one key may hold much of a table."""
 
 from __future__ import annotations
 
@@ -18,12 +18,21 @@ SALTS = 128
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join of distinct rows with a narrow table of one row per key.
 
-    The summary is broadcast if a count shows it to be small. Otherwise the rows of every key are dealt out over
-    ``SALTS`` tasks by their content, which a retried task repeats exactly.
+    The summary is broadcast if a count shows it to be small, and joined with salt otherwise.
     """
     summary = materialize(summary)
     if summary.count() <= size_limit(rows.sparkSession, "broadcastRows", BROADCAST_ROWS):
         return rows.join(F.broadcast(summary), list(keys))
-    dealt = derive(rows, _salt=f"pmod(xxhash64({', '.join(rows.columns)}), {SALTS})")
-    copies = derive(summary, _salt=f"explode(sequence(0L, {SALTS - 1}L))")
+    return salted_join(rows, summary, keys, rows.columns, SALTS)
+
+
+def salted_join(
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: int
+) -> DataFrame:
+    """Inner join that deals each key's rows out over several tasks, each with a copy of the key's few partners.
+
+    Rows are dealt by the content of the ``spread_by`` columns, which a retried task repeats exactly.
+    """
+    dealt = derive(rows, _salt=f"pmod(xxhash64({', '.join(spread_by)}), {salts})")
+    copies = derive(few, _salt=f"explode(sequence(0L, {salts - 1}L))")
     return dealt.join(copies, [*keys, "_salt"]).drop("_salt")

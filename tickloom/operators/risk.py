@@ -14,7 +14,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.formulas import INFINITY, correlation, derive, deviation, number, ratio, summarize
+from tickloom.functions.formulas import INFINITY, bounded_mean, correlation, derive, deviation, number, ratio, summarize
 from tickloom.operators.rolling import add_rolling
 from tickloom.operators.series import EARLIER, SO_FAR, WHOLE, Series
 
@@ -24,6 +24,25 @@ TAIL_SHARE = 0.05
 # Below this deviation the strict Sharpe ratio takes a series for flat.
 FLAT_DEVIATION = 1e-8
 
+PORTFOLIO_SHEET = (
+    "n_days",
+    "total_return",
+    "annual_return",
+    "volatility",
+    "sharpe",
+    "sortino",
+    "calmar",
+    "max_drawdown",
+    "var_5",
+    "cvar_5",
+    "skewness",
+    "kurtosis",
+    "best_day",
+    "worst_day",
+    "positive_days",
+    "average_win",
+    "average_loss",
+)
 ANNUAL = number(math.sqrt(TRADING_DAYS))
 
 
@@ -81,7 +100,7 @@ def _formulas(risk_free_rate: float, omega_threshold: float) -> dict[str, str]:
         "calmar": _unbounded_ratio(annual, "abs(min(drawdown))", neither=0),
         "omega": _unbounded_ratio(f"sum(greatest({beyond}, 0D))", f"sum(greatest(-{beyond}, 0D))", neither=1),
         "var_5": "max(value_at_risk)",
-        "cvar_5": f"greatest(min(ret), least(avg({tail}), max({tail})))",
+        "cvar_5": bounded_mean(tail),
         "tail_days": f"count({tail})",
         "skewness": f"CASE WHEN {n} >= 3 THEN IF({varies}, {skewness}, 0D) END",
         "kurtosis": f"CASE WHEN {n} >= 4 THEN IF({varies}, {kurtosis}, 0D) END",

@@ -166,28 +166,30 @@ def cut_series(
     keys = list(keys)
     spacing = max(1, size_limit(rows.sparkSession, "segmentRows", SEGMENT_ROWS) // CELLS_PER_SEGMENT)
     max_marks = size_limit(rows.sparkSession, "maxMarks", MAX_MARKS)
-    counted = summarize(_marks(rows, keys, order, spacing), keys, marks="count(1)").where(f"marks > {LONG_SERIES_MARKS}")
-    # A series beyond these is no longer than a segment of theirs, and stays whole.
-    longest = counted.orderBy(F.desc("marks")).head(math.ceil(max_marks / LONG_SERIES_MARKS))
+    counted = summarize(_marks(rows, keys, order, spacing), keys, marks="count(1)")
+    long_series = counted.where(f"marks > {LONG_SERIES_MARKS}").orderBy(F.desc("marks"))
+    # A series beyond these is about as long as one of their segments at most, and stays whole.
+    longest = long_series.head(math.ceil(max_marks / LONG_SERIES_MARKS))
     if not longest:
         return Series(rows, keys, order)
 
     # As a list of values, the restriction of the extra passes to the long series reaches the scan.
     cut_keys = F.col(keys[0]).isin(sorted({series[0] for series in longest}))
     spacing *= math.ceil(sum(series.marks for series in longest) / max_marks)
-    depth = (longest[0].marks + 1).bit_length()
+    depth = (min(longest[0].marks, 2 * max_marks) + 1).bit_length()
     cells = _count_cells(rows.where(cut_keys), keys, order, spacing, depth)
     layout = materialize(_layout(cells, keys, lookback, lookahead))
     located = _locate(rows.join(F.broadcast(layout), keys, "left"), "_starts", order, depth)
-    located = derive(located, _cell="greatest(_cell - 1, 0)")
-    copies = located.selectExpr(
-        *(f"`{name}`" for name in rows.columns),
-        "_cell",
-        "_length",
-        "coalesce(get(_cells, _cell).rows_before, 0) AS _rows_before",
-        "explode(coalesce(get(_cells, _cell).segments, array(0))) AS _segment",
-    )
-    return Series(derive(copies, _owned=f"_segment = _cell DIV {CELLS_PER_SEGMENT}"), keys, order, "_owned", cut_keys)
+    # The cell leaves through the generator, so that the optimizer never expands the bisection into one huge formula.
+    whole = f"array({_copy(cell='0', segment='0', rows_before='0L', length='bigint(NULL)')})"
+    copies = f"inline(coalesce(get(_copies, _cell - 1), {whole}))"
+    return Series(located.selectExpr(*(f"`{name}`" for name in rows.columns), copies), keys, order, "_owned", cut_keys)
+
+
+def _copy(cell: str, segment: str, rows_before: str, length: str) -> str:
+    """What a row's copy in a segment knows about its place."""
+    owned = f"{segment} = {cell} DIV {CELLS_PER_SEGMENT}"
+    return f"struct({cell} _cell, {segment} _segment, {owned} _owned, {rows_before} _rows_before, {length} _length)"
 
 
 def _place(order: Sequence[str]) -> str:
@@ -216,13 +218,14 @@ def _count_cells(rows: DataFrame, keys: list[str], order: Sequence[str], spacing
 
 
 def _layout(cells: DataFrame, keys: list[str], lookback: int, lookahead: int) -> DataFrame:
-    """Per long series: where its cells start, how many rows precede each, and which segments need it."""
+    """Per long series: where its cells start, and for each the copies that segments need of its rows."""
     series = Series(cells, keys, ["_start"])
     series = series.add(
         _cell=f"row_number() {series.over()} - 1",
         _last_cell=f"count(1) {series.over(WHOLE)} - 1",
         _before=f"coalesce(sum(_size) {series.over(EARLIER)}, 0)",
         _through=f"sum(_size) {series.over(SO_FAR)}",
+        _length=f"sum(_size) {series.over(WHOLE)}",
     )
     # A cell is needed by another one if fewer rows lie between them than the windows reach.
     window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY"
@@ -233,12 +236,12 @@ def _layout(cells: DataFrame, keys: list[str], lookback: int, lookahead: int) ->
         frame = f"RANGE BETWEEN CURRENT ROW AND {lookback - 1} FOLLOWING"
         last_user = f"least(max(_cell) {window} _through {frame}) + 1, _last_cell)"
     series = series.add(
-        _segments=f"sequence(int({first_user} DIV {CELLS_PER_SEGMENT}), int({last_user} DIV {CELLS_PER_SEGMENT}))"
+        _first=f"int({first_user} DIV {CELLS_PER_SEGMENT})", _last=f"int({last_user} DIV {CELLS_PER_SEGMENT})"
     )
+    copies = f"transform(sequence(_first, _last), segment -> {_copy('_cell', 'segment', '_before', '_length')})"
     return summarize(
-        series.rows,
+        series.add(_copies=copies).rows,
         keys,
         _starts="sort_array(collect_list(_start))",
-        _cells="sort_array(collect_list(struct(_before AS rows_before, _segments AS segments)))",
-        _length="sum(_size)",
+        _copies="sort_array(collect_list(_copies))",
     )

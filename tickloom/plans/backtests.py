@@ -4,24 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
-from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.formatting import formatted
-from tickloom.functions.formulas import derive, month_start, number, summarize
+from tickloom.functions.formulas import derive, month_start, number, ratio, summarize
 from tickloom.operators import backtest, replay, risk
 from tickloom.operators.backtest import MEASURES, RUN
 from tickloom.operators.bars import OHLCV, tradable
 from tickloom.operators.intraday_replay import SignalRule, intraday_trades, momentum
-from tickloom.operators.reports import PERCENTAGES, as_metrics
+from tickloom.operators.reports import PERCENTAGES, tear_sheet
 from tickloom.operators.series import Series
-from tickloom.operators.strategy import ONE_SHARE, Strategy, strategy_grid
+from tickloom.operators.strategy import KELLY_CAP, ONE_SHARE, Strategy, strategy_grid
 from tickloom.plans import inputs
-from tickloom.plans.risk import PORTFOLIO_SHEET
 from tickloom.sources.results import save_result
+from tickloom.sources.tables import read_table
 from tickloom.sources.workspace import output_folder
 
 DEFAULT_GRID = {"stop_loss_pct": (0.02, 0.05), "take_profit_pct": (0.05, 0.10)}
@@ -56,7 +55,8 @@ def join_predictions(spark: SparkSession, data_dir: str, rules: Strategy = Strat
 def signal_markers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars on which a model changes its mind, as buy (1) and sell (-1) points for price charts."""
     stances = inputs.outside_predictions(spark, data_dir).where("prediction IN (0, 1)")
-    series = Series(stances.join(tradable(inputs.daily_bars(spark, data_dir)), ["ticker", "bar_date"]), RUN, ["bar_date"])
+    bars = tradable(inputs.daily_bars(spark, data_dir))
+    series = Series(stances.join(bars, ["ticker", "bar_date"]), RUN, ["bar_date"])
     series = series.add(signal=f"prediction - coalesce({series.lag('prediction')}, 0)")
     return series.result(*RUN, "bar_date", "signal", "close_price").where("signal != 0")
 
@@ -65,7 +65,8 @@ def position_sizes(spark: SparkSession, data_dir: str, rules: Strategy = Strateg
     """The shares that the starting capital would buy on each bar under fixed, volatility and Kelly sizing."""
     cash = number(rules.initial_capital)
     sizes = [f"{rules.sized_by(name).stake_formula} * {cash} / close_price AS shares_{name}" for name in STAKED_SIZINGS]
-    return backtest.trading_bars(inputs.daily_bars(spark, data_dir)).selectExpr("ticker", "bar_date", "volatility", *sizes)
+    bars = backtest.trading_bars(inputs.daily_bars(spark, data_dir))
+    return bars.selectExpr("ticker", "bar_date", "volatility", *sizes)
 
 
 def trade_ledger(spark: SparkSession, data_dir: str, rules: Strategy = Strategy()) -> DataFrame:
@@ -235,30 +236,39 @@ def performance_tear_sheet(
     """
     output = output_folder(spark, output_dir, "performance_tear_sheet")
     returns = save_result(_as_returns(replayed_accounts(spark, data_dir, rules)), output, "daily_returns")
-    returns = returns.repartition(*RUN)
-
-    def section(name: str, rows: DataFrame, metrics: Sequence[str], item="'all'", start="NULL", end="NULL") -> DataFrame:
-        labels = [f"'{name}' section", f"string({item}) item", f"date({start}) start_date", f"date({end}) end_date"]
-        return rows.selectExpr(*RUN, *labels, as_metrics(metrics))
-
-    figures, rolling = [*PORTFOLIO_SHEET, "omega"], ["rolling_volatility", "rolling_sharpe"]
-    trailing = risk.with_rolling_risk(returns, RUN, rolling_days).where("rolling_volatility IS NOT NULL")
-    month_ends = summarize(
-        derive(trailing, period_start=month_start("ret_date")),
-        [*RUN, "period_start"],
-        as_of="max(ret_date)",
-        **{name: f"max_by({name}, ret_date)" for name in rolling},
+    return tear_sheet(returns, RUN, worst_episodes, rolling_days)
+
+
+def kelly_stakes(spark: SparkSession, data_dir: str, rules: Strategy = Strategy()) -> DataFrame:
+    """The Kelly stake that each run's own closed trades support, to use in place of the assumed odds."""
+    odds = summarize(
+        trade_ledger(spark, data_dir, rules).where("trade_return != 0"),
+        RUN,
+        decided_trades="count(1)",
+        win_rate="count_if(trade_return > 0) / count(1)",
+        average_win="avg(IF(trade_return > 0, trade_return, NULL))",
+        average_loss="avg(IF(trade_return < 0, -trade_return, NULL))",
     )
-    episodes = risk.drawdown_episodes(returns, RUN).where(f"place <= {worst_episodes}")
-    episodes = derive(episodes, recovered="int(recovery_date IS NOT NULL)")
-    months, years = (risk.period_returns(returns, RUN, unit).withColumnRenamed("ret", "return") for unit in ("MM", "YY"))
-    month, year_end = "left(string(period_start), 7)", "make_date(year(period_start), 12, 31)"
-    sections = [
-        section("summary", risk.statistics(returns, RUN, figures), figures),
-        section("streaks", risk.streaks(returns, RUN), ["longest_winning_streak", "longest_losing_streak"]),
-        section("monthly_returns", months, ["return"], month, "period_start", "last_day(period_start)"),
-        section("yearly_returns", years, ["return"], "year(period_start)", "period_start", year_end),
-        section("worst_drawdowns", episodes, ["depth", "days", "recovered"], "place", "start_date", "end_date"),
-        section("rolling_risk", month_ends, rolling, month, end="as_of"),
-    ]
-    return reduce(DataFrame.unionByName, sections)
+    edge = "coalesce(win_rate - (1 - win_rate) * average_loss / average_win, win_rate)"
+    return derive(odds, kelly_stake=f"least(greatest({edge}, 0D), {number(KELLY_CAP)})")
+
+
+def sector_allocation(spark: SparkSession, data_dir: str, rules: Strategy = Strategy()) -> DataFrame:
+    """How each model's invested money was divided among sectors, month by month.
+
+    A ticker's sector is that of its earliest list entry that names one.
+    """
+    entries = read_table(spark, data_dir, "ticker_lists").dropna(subset=["ticker", "sector"])
+    sectors = summarize(entries, ["ticker"], sector="min_by(sector, entry_id)")
+    holding = derive(replayed_accounts(spark, data_dir, rules).where("shares > 0"), month_start=month_start("bar_date"))
+    invested = summarize(holding, [*RUN, "month_start"], days="count(1)", amount="sum(equity - cash)")
+    keys = ["model_name", "month_start", "sector"]
+    totals = summarize(
+        invested.join(sectors, "ticker", "left").fillna("unknown", "sector"),
+        keys,
+        tickers_held="count(1)",
+        position_days="sum(days)",
+        amount="sum(amount)",
+    )
+    share = ratio("amount", "sum(amount) OVER (PARTITION BY model_name, month_start)")
+    return derive(totals, allocation=share).drop("amount")

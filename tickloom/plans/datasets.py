@@ -56,7 +56,8 @@ def prepare_training_data(
         "last_train_date": "max(IF(split = 'train', bar_date, NULL))",
         "first_test_date": "min(IF(split = 'test', bar_date, NULL))",
     }
-    history = bars.select("ticker").distinct().join(summarize(in_range, ["ticker"], bar_count="count(1)"), "ticker", "left")
+    bar_counts = summarize(in_range, ["ticker"], bar_count="count(1)")
+    history = bars.select("ticker").distinct().join(bar_counts, "ticker", "left")
     return history.join(summarize(rows, ["ticker"], **counts, **dates), "ticker", "left").selectExpr(
         "ticker",
         "CASE WHEN train_rows > 0 THEN 'ok' WHEN bar_count > 0 THEN 'too_short' ELSE 'no_data' END AS status",
@@ -102,7 +103,7 @@ def sample_rows(spark: SparkSession, data_dir: str, size: int = 1000, seed: int
 def split_random(
     spark: SparkSession, data_dir: str, train_share: float = splits.RANDOM_TRAIN_SHARE, seed: int = splits.SEED
 ) -> DataFrame:
-    """Split each ticker's rows at random, repeatably and in exact proportion. Unlike a split in time, it looks ahead."""
+    """Split each ticker's rows at random, repeatably and in exact proportion. It lets training see the future."""
     rows = splits.random_split(read_raw(spark, data_dir, "training_rows"), ["ticker"], ["sample_id"], train_share, seed)
     return rows.selectExpr("sample_id", "ticker", "bar_date", "group_rows AS ticker_rows", "split")
 

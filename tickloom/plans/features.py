@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.operators import indicators
-from tickloom.operators.bars import with_price
+from tickloom.operators.bars import PRICE_COLUMNS, with_price
 from tickloom.operators.features import (
     FeatureSet,
+    add_features,
     add_future_return,
     basic_features,
     daily_features,
@@ -108,6 +109,13 @@ def feature_matrix(spark: SparkSession, data_dir: str, feature_set: FeatureSet =
     return daily_features(inputs.daily_bars(spark, data_dir), feature_set)
 
 
+def technical_indicators(spark: SparkSession, data_dir: str, feature_set: FeatureSet = FeatureSet()) -> DataFrame:
+    """Every daily bar, with its gaps filled, beside its indicators; those still warming up are null."""
+    series = add_features(Series(inputs.daily_bars(spark, data_dir), ["ticker"], ["bar_date"]), feature_set)
+    bar = ["ticker", "bar_date", *PRICE_COLUMNS, "price", "double(volume) AS volume"]
+    return series.result(*bar, *feature_set.indicator_names)
+
+
 def basic_feature_matrix(
     spark: SparkSession, data_dir: str, start: str = SCREEN_START, end: str = SCREEN_END
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.formulas import number, summarize
+from tickloom.functions.formulas import bounded_mean, number, summarize
 from tickloom.operators import risk
 from tickloom.operators.bars import tradable
 from tickloom.operators.joins import join_summary
@@ -15,30 +15,12 @@ from tickloom.sources.tables import read_table
 from tickloom.sources.workspace import materialize
 
 SERIES = ["series_id"]
-PORTFOLIO_SHEET = (
-    "n_days",
-    "total_return",
-    "annual_return",
-    "volatility",
-    "sharpe",
-    "sortino",
-    "calmar",
-    "max_drawdown",
-    "var_5",
-    "cvar_5",
-    "skewness",
-    "kurtosis",
-    "best_day",
-    "worst_day",
-    "positive_days",
-    "average_win",
-    "average_loss",
-)
 
 
 def portfolio_stats(spark: SparkSession, data_dir: str, risk_free_rate: float = risk.RISK_FREE_RATE) -> DataFrame:
     """The full sheet of 16 performance and risk figures for every return series."""
-    return risk.statistics(inputs.strategy_returns(spark, data_dir), SERIES, PORTFOLIO_SHEET, risk_free_rate=risk_free_rate)
+    returns = inputs.strategy_returns(spark, data_dir)
+    return risk.statistics(returns, SERIES, risk.PORTFOLIO_SHEET, risk_free_rate=risk_free_rate)
 
 
 def risk_ratios(
@@ -58,7 +40,8 @@ def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_stats(spark: SparkSession, data_dir: str, factor: str = "market") -> DataFrame:
     """Beta, alpha and information ratio of every return series against a factor."""
     names = ["matched_days", "beta", "alpha", "information_ratio"]
-    return risk.statistics(inputs.strategy_returns(spark, data_dir), SERIES, names, inputs.benchmark_returns(spark, data_dir, factor))
+    benchmark = inputs.benchmark_returns(spark, data_dir, factor)
+    return risk.statistics(inputs.strategy_returns(spark, data_dir), SERIES, names, benchmark)
 
 
 def growth_and_drawdown(spark: SparkSession, data_dir: str, factor: str = "market") -> DataFrame:
@@ -74,14 +57,16 @@ def monthly_return_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_sharpe(spark: SparkSession, data_dir: str, days: int = risk.TRADING_DAYS) -> DataFrame:
     """The trailing Sharpe ratio for every day of every return series."""
-    return risk.with_rolling_risk(inputs.strategy_returns(spark, data_dir), SERIES, days).select(*SERIES, "ret_date", "rolling_sharpe")
+    trailing = risk.with_rolling_risk(inputs.strategy_returns(spark, data_dir), SERIES, days)
+    return trailing.select(*SERIES, "ret_date", "rolling_sharpe")
 
 
 def factor_correlations(
     spark: SparkSession, data_dir: str, factors: Sequence[str] = ("market", "volatility", "gold")
 ) -> DataFrame:
     """The correlation matrix of each return series and the factors, one row per pair."""
-    return risk.factor_correlation_matrix(inputs.strategy_returns(spark, data_dir), SERIES, inputs.factor_returns(spark, data_dir), factors)
+    returns = inputs.strategy_returns(spark, data_dir)
+    return risk.factor_correlation_matrix(returns, SERIES, inputs.factor_returns(spark, data_dir), factors)
 
 
 def return_histogram(spark: SparkSession, data_dir: str, bins: int = 50) -> DataFrame:
@@ -108,4 +93,4 @@ def approx_intraday_var(spark: SparkSession, data_dir: str, accuracy: int = 10_0
     quantile = f"percentile_approx(ret, {number(risk.TAIL_SHARE)}, {accuracy})"
     estimates = summarize(returns, ["ticker"], n_bars="count(1)", worst_return="min(ret)", var_5=quantile)
     tail = join_summary(returns, estimates, ["ticker"]).where("ret <= var_5")
-    return summarize(tail, estimates.columns, cvar_5="greatest(min(ret), least(avg(ret), max(ret)))", tail_bars="count(1)")
+    return summarize(tail, estimates.columns, cvar_5=bounded_mean("ret"), tail_bars="count(1)")

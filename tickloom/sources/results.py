@@ -64,7 +64,8 @@ def _format_of(name: str) -> str:
 
 
 def _read(spark: SparkSession, path: str, file_format: str, schema: StructType) -> DataFrame:
-    rows = spark.read.load(path, format=file_format, schema=schema, **FORMAT_OPTIONS[file_format])
+    # With a marker for null that never occurs, a bare empty CSV field is null and a quoted one stays empty text.
+    rows = spark.read.load(path, format=file_format, schema=schema, nullValue="\0", **FORMAT_OPTIONS[file_format])
     return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 

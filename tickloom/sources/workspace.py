@@ -19,12 +19,13 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may do without the setting."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tickloom-"))
-    return context.getCheckpointDir()
+    if not root:
+        if context.master != "local" and not context.master.startswith("local["):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
+        root = tempfile.mkdtemp(prefix="tickloom-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
+    return root.rstrip("/")
 
 
 def _unused_folder(spark: SparkSession, name: str) -> str:

@@ -29,7 +29,7 @@ def stream_bar_ingest(
     pace: Pace = Pace(),
     partition_hours: int = PARTITION_HOURS,
 ) -> DataFrame:
-    """Land the first good message per ticker and time in ``bars``, and each bad one with its reason in ``quarantine``."""
+    """Land the first good message per ticker and time in ``bars``, and bad ones with the reason in ``quarantine``."""
     output, partition = output_folder(spark, output_dir, "stream_bar_ingest"), by_hours("ts", partition_hours)
     bars = Store(spark, f"{output}/bars", BAR_SCHEMA, partition)
     quarantine = Store(spark, f"{output}/quarantine", f"{BAR_SCHEMA}, reason string", partition)
@@ -90,7 +90,7 @@ def stream_hourly_bars(
 def advance_macd(messages: DataFrame, state: DataFrame) -> DataFrame:
     """Carry each ticker's MACD from its ``state`` over new messages, skipping those that do not move time forward.
 
-    Gives the bars on which the lines cross, with their ``signal``, and each ticker's latest bar, which is its new state.
+    Gives the bars on which the lines cross, with their ``signal``, and each ticker's latest bar as its new state.
     """
     fresh = first_intraday_bars(messages.where("close_price > 0").select("ticker", "ts", "msg_id", "close_price"))
     rows = materialize(fresh.unionByName(derive(state, msg_id=BEFORE_ALL_MESSAGES), allowMissingColumns=True))

@@ -47,7 +47,9 @@ def stream_model_scoring(
     )
     missing = names_where({name: f"{name} IS NULL" for name in model.features})
     set_aside = rows.where(f"NOT {complete}").selectExpr(*identity, f"{missing} AS missing_features")
+    set_aside = derive(set_aside, status="'set_aside'")
     # One file sink takes both kinds of row, so its log commits them together and exactly once.
-    both = derive(scored, status="'scored'").unionByName(derive(set_aside, status="'set_aside'"), allowMissingColumns=True)
-    run_writer(both.writeStream.format("parquet").partitionBy("status").option("path", f"{output}/scores"), output, pace)
+    both = derive(scored, status="'scored'").unionByName(set_aside, allowMissingColumns=True)
+    writer = both.writeStream.format("parquet").partitionBy("status").option("path", f"{output}/scores")
+    run_writer(writer, output, pace)
     return spark.read.schema(both.schema).parquet(f"{output}/scores").where("status = 'scored'").select(*scored.columns)
