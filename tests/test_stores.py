@@ -2,9 +2,10 @@ import pytest
 
 from tests.support import assert_same, daily_rows, day, land, specified
 from tickloom.plans import stores
-from tickloom.sources import results
+from tickloom.sources import filesystem, results
 from tickloom.sources.store import Store
 from tickloom.sources.tables import read_table
+from tickloom.sources.workspace import materialize, temporary_scope
 
 # An archive file made up for the test; its first date comes twice.
 ARCHIVE = "Date,Open,High,Low,Close,Volume\n2018-12-31,1e999,1,1,1,5\n2018-12-31,2,2,2,2,5\n2019-01-01,3,3,3,3,5\n"
@@ -60,6 +61,14 @@ def test_a_batch_rewrites_only_its_partitions_and_can_empty_them(spark, tmp_path
         Store(spark, str(tmp_path), "name string", "0")
 
 
+def test_intermediate_tables_go_with_their_scope(spark):
+    kept = materialize(spark.range(3))
+    with temporary_scope():
+        (file,) = materialize(spark.range(3).coalesce(1)).inputFiles()
+        assert filesystem.exists(spark, file)
+    assert not filesystem.exists(spark, file) and kept.count() == 3
+
+
 def test_late_bars_bring_the_stored_features_to_those_of_all_bars(spark, odd_dir, tmp_path):
     store, bars = stores.FeatureStore(spark, str(tmp_path)), read_table(spark, odd_dir, "daily_bars")
     # The late bars end a run of blank ones, whose filled values and labels they change.

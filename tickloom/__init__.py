@@ -7,4 +7,5 @@ from pyspark import cloudpickle
 __version__ = "0.1.0"
 
 # The few functions that run in Python workers travel with their tasks, so executors need no copy of this package.
+# They should name the functions and constants that they use, not whole modules, which would travel too.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -31,12 +31,6 @@ def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
 
 
-def from_matrix(matrix: np.ndarray) -> pa.Array:
-    """A matrix as a column with one array per row."""
-    rows, width = matrix.shape
-    return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
-
-
 def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: StructType | str) -> DataFrame:
     """A few rows as a table that Spark holds in its plan, so that using it starts no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema

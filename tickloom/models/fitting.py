@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 from functools import reduce
 
@@ -12,17 +13,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrow import from_matrix, key_schema, local_table, to_matrix, with_keys
+from tickloom.functions.arrow import key_schema, local_table, to_matrix, with_keys
 from tickloom.functions.formulas import derive, flag, summarize
 from tickloom.models import cluster
 from tickloom.models.growing import Fit, grow
 from tickloom.models.recipes import RECIPES, Recipe, families
 from tickloom.models.trees import NODE_SCHEMA, Model, Nodes, TreeModel, nodes_from_arrow, nodes_to_arrow
+from tickloom.operators.splits import FOLD_ROLES, copy_into_folds
 from tickloom.session import size_limit
-from tickloom.sources.workspace import materialize
+from tickloom.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -78,15 +80,33 @@ class TrainingSet:
         self.size = rows.count()
         self.on_cluster = needs_cluster(rows, self.size, len(features))
 
-    def fit(self, recipes: Sequence[Recipe], features: Sequence[str] | None = None) -> list[TreeModel]:
-        """Fit each recipe on all rows, with all features or the given ones."""
+    def fit(self, recipes: Sequence[Recipe]) -> list[TreeModel]:
+        """Fit each recipe on all rows."""
+        return self._fit(self._prepared(recipes), recipes, range(len(self.features)))
+
+    @contextmanager
+    def refitting(self, recipe: Recipe) -> Iterator[Callable[[Sequence[int]], TreeModel]]:
+        """Keep the rows at hand for many fits of one recipe, each on the features at the given positions."""
+        with cached(self._prepared([recipe])) as rows:
+            yield lambda positions: self._fit(rows, [recipe], positions)[0]
+
+    def _prepared(self, recipes: Sequence[Recipe]) -> DataFrame:
+        """The rows; of a small set, one copy for each task that will grow a model or a share of a forest."""
         if not self.size:
             raise ValueError("There are no training rows")
-        features = list(features or self.features)
-        rows = with_vectors(self.rows, features).select(*self.identity, "features", "label")
+        rows = self.rows.select(*self.identity, *self.features, "label")
+        if self.on_cluster:
+            return rows
+        parts = len(_parts(recipes))
+        copies = derive(with_vectors(rows, self.features), part=f"explode(sequence(0, {parts - 1}))")
+        return copies.drop(*self.features).repartitionById(parts, "part")
+
+    def _fit(self, rows: DataFrame, recipes: Sequence[Recipe], positions: Sequence[int]) -> list[TreeModel]:
+        features = [self.features[position] for position in positions]
         if self.on_cluster:
+            rows = with_vectors(rows, features)
             return [cluster.fit_trees(rows, self.identity, self.size, features, recipe) for recipe in recipes]
-        grown = _fit_in_tasks(rows, self.identity, recipes)
+        grown = _fit_in_tasks(rows, self.identity, recipes, list(positions))
         return [TreeModel(recipe, features, nodes) for recipe, nodes in zip(recipes, grown)]
 
 
@@ -94,27 +114,31 @@ def _in_order(rows: pa.Table, identity: Sequence[str]) -> pa.Table:
     return rows.sort_by([(name, "ascending") for name in identity])
 
 
-def _fit_in_tasks(rows: DataFrame, identity: Sequence[str], recipes: Sequence[Recipe]) -> list[Nodes]:
-    """Give each of a few tasks a copy of a small training set and a model, or a share of a forest's trees, to grow."""
+def _parts(recipes: Sequence[Recipe]) -> list[tuple[int, Recipe, int]]:
+    """Per task: the position of its recipe, what it grows, and which share of the model that is."""
     parts = []
     for position, recipe in enumerate(recipes):
         shares = min(FOREST_SHARES, recipe.trees) if recipe.name == "forest" else 1
         parts += [(position, replace(recipe, trees=len(range(s, recipe.trees, shares))), s) for s in range(shares)]
+    return parts
+
+
+def _fit_in_tasks(copies: DataFrame, identity: list[str], recipes: Sequence[Recipe], columns: list[int]) -> list[Nodes]:
+    parts = _parts(recipes)
 
-    def grow_part(copy: pa.Table) -> pa.Table:
+    def grow_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        copy = _in_order(pa.Table.from_batches(batches), identity)
         position, recipe, share = parts[copy["part"][0].as_py()]
-        copy = _in_order(copy, identity)
-        (nodes,) = grow([Fit(to_matrix(copy["features"]), copy["label"].to_numpy(), recipe, share)])
-        return with_keys(pa.table({"model": [position], "share": [share]}), ["model", "share"], nodes_to_arrow(nodes))
+        (nodes,) = grow([Fit(to_matrix(copy["features"])[:, columns], copy["label"].to_numpy(), recipe, share)])
+        owner = pa.table({"model": [position], "share": [share]})
+        yield from with_keys(owner, owner.column_names, nodes_to_arrow(nodes)).to_batches()
 
-    copies = derive(rows, part=f"explode(sequence(0, {len(parts) - 1}))").repartitionById(len(parts), "part")
-    schema = f"model bigint, share bigint, node bigint, {NODE_SCHEMA}"
-    grown = copies.groupBy("part").applyInArrow(grow_part, schema).toArrow()
+    grown = copies.mapInArrow(grow_part, f"model bigint, share bigint, node bigint, {NODE_SCHEMA}").toArrow()
     return [nodes_from_arrow(grown.filter(pc.field("model") == i), "share", "node") for i in range(len(recipes))]
 
 
 def _score_schema(rows: DataFrame, keep: Sequence[str]) -> str:
-    return f"{key_schema(rows, keep)}, recipe int, probability double, importances array<double>"
+    return f"fold int, {key_schema(rows, keep)}, recipe int, probability double, importances array<double>"
 
 
 def _test_scores(test: pa.Table, keep: list[str], members: dict[int, Recipe], nodes: Nodes) -> Iterator[pa.Table]:
@@ -122,9 +146,12 @@ def _test_scores(test: pa.Table, keep: list[str], members: dict[int, Recipe], no
     for position, recipe in members.items():
         model = TreeModel(recipe, range(matrix.shape[1]), nodes)
         first_only = pa.array(np.zeros(len(test), np.int32), mask=np.arange(len(test)) > 0)
-        scores = test.select(keep).append_column("recipe", [np.full(len(test), position, np.int32)])
-        scores = scores.append_column("probability", [model.probability(matrix)])
-        yield scores.append_column("importances", from_matrix(model.importances()[None]).take(first_only))
+        scores = {
+            "recipe": np.full(len(test), position, np.int32),
+            "probability": model.probability(matrix),
+            "importances": pa.array([model.importances()]).take(first_only),
+        }
+        yield pa.table({"fold": test["tested_in"], **{name: test[name] for name in keep}, **scores})
 
 
 def _grow_or_skip(fits: Sequence[Fit], skip_failures: bool) -> Iterator[Nodes | None]:
@@ -146,64 +173,65 @@ def _grow_or_skip(fits: Sequence[Fit], skip_failures: bool) -> Iterator[Nodes |
 
 
 def _validate_in_tasks(
-    tasks: DataFrame,
-    keys: Sequence[str],
-    identity: Sequence[str],
-    bundles: Sequence[Sequence[Family]],
-    skip_failures: bool,
+    groups: GroupedData, schema: str, identity: list[str], bundles: Sequence[Sequence[Family]], skip_failures: bool
 ) -> DataFrame:
-    """Per value of the keys, fit the families of its ``bundle`` on each of its folds and score their test rows."""
-    keep = ["fold", *identity, "label"]
-    schema = _score_schema(tasks, keep)
+    """Per group, fit the families of its ``bundle`` on each fold that tests any of its rows, and score those rows."""
 
     def validate(group: pa.Table) -> pa.Table:
         group, fits, tests = _in_order(group, identity), [], []
-        folds, training = group["fold"].to_numpy(), pc.equal(group["split"], "train").to_numpy()
-        for fold in np.unique(folds):
-            train, test = (group.filter((folds == fold) & side) for side in (training, ~training))
-            if len(train) and len(test):
+        for fold in sorted(group["tested_in"].drop_null().unique().to_pylist()):
+            train = group.filter((group["trains_from"].to_numpy() <= fold) & (fold <= group["trains_to"].to_numpy()))
+            if len(train):
                 matrix, labels = to_matrix(train["features"]), train["label"].to_numpy()
+                test = group.filter(pc.equal(group["tested_in"], fold))
                 for largest, members in bundles[group["bundle"][0].as_py()]:
                     fits.append(Fit(matrix, labels, largest))
-                    tests.append((test, keep, members))
+                    tests.append((test, [*identity, "label"], members))
         grown = zip(tests, _grow_or_skip(fits, skip_failures))
         scores = [table for test, nodes in grown if nodes is not None for table in _test_scores(*test, nodes)]
         return pa.concat_tables(scores).combine_chunks() if scores else pa.table({})
 
-    needed = dict.fromkeys([*keys, *keep, "bundle", "split", "features"])
-    return tasks.select(*needed).groupBy(*keys).applyInArrow(validate, schema)
+    return groups.applyInArrow(validate, schema)
+
+
+def _for_each_bundle(folds: DataFrame, identity: Sequence[str], bundles: Sequence) -> DataFrame:
+    copies = f"explode(sequence(0, {len(bundles) - 1})) AS bundle"
+    return folds.selectExpr(*identity, "label", "features", *FOLD_ROLES, copies)
 
 
 def validate_per_ticker(folds: DataFrame, recipes: Sequence[Recipe], skip_failures: bool = False) -> DataFrame:
     """Like ``validate_pooled``, with models of its own for each ticker; the daily rows bring a ``features`` array."""
     bundles = [[family for family in families(recipes) if family[0].name == name] for name in RECIPES]
     bundles = [bundle for bundle in bundles if bundle]
-    keys = ["ticker", "bundle"]
-    tasks = spread_groups(derive(folds, bundle=f"explode(sequence(0, {len(bundles) - 1}))"), keys)
-    return _validate_in_tasks(tasks, keys, ["ticker", "bar_date"], bundles, skip_failures)
+    identity, keys = ["ticker", "bar_date"], ["ticker", "bundle"]
+    groups = spread_groups(_for_each_bundle(folds, identity, bundles), keys).groupBy(*keys)
+    return _validate_in_tasks(groups, _score_schema(folds, [*identity, "label"]), identity, bundles, skip_failures)
 
 
 def validate_pooled(
     folds: DataFrame,
-    identity: Sequence[str],
+    identity: list[str],
     features: Sequence[str],
     recipes: Sequence[Recipe],
     skip_failures: bool = False,
 ) -> DataFrame:
-    """Fit each recipe on the rows of each ``fold`` whose ``split`` is train, and score the fold's other rows.
+    """Fit each recipe on each fold's training rows and score its test rows, as the rows' ``FOLD_ROLES`` say.
 
     Gives ``fold``, the identity, ``label``, the ``recipe``'s position and its ``probability``. One row of each fit also
     holds its feature ``importances``. With ``skip_failures``, a fit that fails is logged and gives no rows.
     """
-    sizes = dict(summarize(folds, ["fold"], size="count(1)").collect())
+    sizes = dict(summarize(copy_into_folds(folds), ["fold"], size="count(1)").collect())
     if needs_cluster(folds, max(sizes.values(), default=0), len(features)):
         return _validate_on_cluster(folds, sizes, identity, features, recipes, skip_failures)
     bundles = [[family] for family in families(recipes)]
-    copies = derive(with_vectors(folds, features), bundle=f"explode(sequence(0, {len(bundles) - 1}))")
-    # Later folds are never smaller, so they start first.
-    copies = derive(copies, task=f"({max(sizes, default=0)} - fold) * {len(bundles)} + bundle")
-    tasks = copies.repartitionById(max(1, len(sizes) * len(bundles)), "task")
-    return _validate_in_tasks(tasks, ["task"], identity, bundles, skip_failures)
+    copies = derive(
+        copy_into_folds(_for_each_bundle(with_vectors(folds, features), identity, bundles)),
+        tested_in="IF(split = 'test', fold, NULL)",
+        # Later folds tend to be larger, so they start first.
+        task=f"({max(sizes, default=0)} - fold) * {len(bundles)} + bundle",
+    )
+    groups = copies.repartitionById(max(1, len(sizes) * len(bundles)), "task").groupBy("task")
+    return _validate_in_tasks(groups, _score_schema(folds, [*identity, "label"]), identity, bundles, skip_failures)
 
 
 def _validate_on_cluster(
@@ -215,13 +243,14 @@ def _validate_on_cluster(
     skip_failures: bool,
 ) -> DataFrame:
     keep = ["fold", *identity, "label"]
-    parts = [local_table(folds.sparkSession, [], _score_schema(folds, keep))]
+    parts = [local_table(folds.sparkSession, [], _score_schema(folds, keep[1:]))]
     for fold, size in sorted(sizes.items()):
-        train, test = (folds.where(f"fold = {fold} AND split = '{side}'") for side in ("train", "test"))
+        train = with_vectors(folds.where(f"{fold} BETWEEN trains_from AND trains_to"), features)
+        test = derive(folds.where(f"tested_in = {fold}"), fold="tested_in")
         is_first = F.struct(*identity) == test.select(F.min(F.struct(*identity))).scalar()
         for largest, members in families(recipes):
             try:
-                grown = cluster.fit_trees(with_vectors(train, features), identity, size, features, largest)
+                grown = cluster.fit_trees(train, identity, size, features, largest)
             except (Py4JJavaError, PySparkException, TypeError, ValueError):
                 if not skip_failures:
                     raise

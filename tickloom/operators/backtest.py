@@ -133,11 +133,9 @@ def summarize_trades(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def best_two_tickers(results: DataFrame, tie_break: str) -> DataFrame:
-    """Per model, the two tickers with the highest ``final_value``, side by side."""
-    ranked = derive(
-        results, place=f"row_number() OVER (PARTITION BY model_name ORDER BY round(final_value, 8) DESC, {tie_break})"
-    )
+def best_two_tickers(results: DataFrame, order: str) -> DataFrame:
+    """Per model, its first two tickers in the given order and their ``final_value``, side by side."""
+    ranked = derive(results, place=f"row_number() OVER (PARTITION BY model_name ORDER BY {order})")
     # With this filter Spark keeps just two rows per model and task ahead of the shuffle.
     return summarize(
         ranked.where("place <= 2"),

@@ -17,6 +17,8 @@ RANDOM_TRAIN_SHARE = 0.6
 FOLDS = 3
 # A walk-forward test trains on a trading year and tests on the following month.
 WINDOW_ROWS, STEP_ROWS = 252, 21
+# A row is tested in at most one fold and trains the folds that follow it, up to a last one.
+FOLD_ROLES = ("tested_in", "trains_from", "trains_to")
 
 
 def numbered(series: Series) -> DataFrame:
@@ -61,22 +63,34 @@ def uniform_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: in
 
 
 def expanding_folds(rows: DataFrame, size: str, folds: int = FOLDS) -> DataFrame:
-    """Copy numbered rows into the folds of a time-ordered cross-validation; column ``size`` counts their group.
+    """Give numbered rows their ``FOLD_ROLES`` in a time-ordered cross-validation; column ``size`` counts their group.
 
     The last ``folds`` equal blocks of a group are each tested once, after training on all rows before them.
     """
     block = f"({size} DIV {folds + 1})"
-    train_end = f"({size} - ({folds + 1} - fold) * {block})"
-    copies = derive(rows.where(f"{block} > 0"), fold=f"explode(sequence(1, {folds}))")
-    return derive(copies.where(f"row_no <= {train_end} + {block}"), split=f"IF(row_no <= {train_end}, 'train', 'test')")
+    own_fold = f"greatest(int({folds} - ({size} - row_no) DIV greatest({block}, 1)), 0)"
+    roles = [f"nullif({own_fold}, 0)", f"{own_fold} + 1", str(folds)]
+    return derive(rows.where(f"{block} > 0"), **dict(zip(FOLD_ROLES, roles)))
 
 
 def sliding_folds(rows: DataFrame, window: int = WINDOW_ROWS, step: int = STEP_ROWS) -> DataFrame:
-    """Copy numbered rows into walk-forward folds.
+    """Give numbered rows their ``FOLD_ROLES`` in a walk-forward test.
 
     Fold k, from 0, trains on ``window`` rows from row ``k * step`` on and tests on up to ``step`` rows after them.
     """
-    first = f"greatest(int(floor((row_no - 1 - {window}) / {step})), 0)"
-    last = f"int(least(row_no - 1, group_rows - 1 - {window}) DIV {step})"
-    copies = derive(rows.where(f"group_rows > {window}"), fold=f"explode(sequence({first}, {last}))")
-    return derive(copies, split=f"IF(row_no <= fold * {step} + {window}, 'train', 'test')")
+    own_fold = f"greatest(int(floor((row_no - 1 - {window}) / {step})), -1)"
+    last_fold = f"int(least(row_no - 1, group_rows - 1 - {window}) DIV {step})"
+    roles = [f"nullif({own_fold}, -1)", f"{own_fold} + 1", last_fold]
+    return derive(rows.where(f"group_rows > {window}"), **dict(zip(FOLD_ROLES, roles)))
+
+
+def single_fold(rows: DataFrame) -> DataFrame:
+    """Give rows the ``FOLD_ROLES`` that their ``split`` stands for, in fold 0."""
+    roles = ["IF(split = 'test', 0, NULL)", "IF(split = 'test', 1, 0)", "0"]
+    return derive(rows, **dict(zip(FOLD_ROLES, roles)))
+
+
+def copy_into_folds(rows: DataFrame) -> DataFrame:
+    """Each row once per ``fold`` that its ``FOLD_ROLES`` name, with its ``split`` there."""
+    folds = "sequence(coalesce(tested_in, trains_from), greatest(tested_in, trains_to))"
+    return derive(derive(rows, fold=f"explode({folds})"), split="IF(fold = tested_in, 'test', 'train')")

@@ -18,7 +18,7 @@ from tickloom.plans.features import feature_matrix
 from tickloom.plans.inputs import SCREEN_END, SCREEN_START
 from tickloom.sources.results import save_result
 from tickloom.sources.tables import FACTOR_FEATURES, read_raw, read_table
-from tickloom.sources.workspace import materialize, output_folder
+from tickloom.sources.workspace import output_folder
 
 
 def samples_in_time(rows: DataFrame) -> Series:
@@ -111,9 +111,10 @@ def split_random(
 def split_rolling_origin(spark: SparkSession, data_dir: str, folds: int = splits.FOLDS) -> DataFrame:
     """Assign each ticker's rows to expanding folds, for cross-validation that never trains on the future."""
     rows = splits.numbered(samples_in_time(read_raw(spark, data_dir, "training_rows")))
-    return splits.expanding_folds(rows, "group_rows", folds).select("fold", "sample_id", "ticker", "bar_date", "split")
+    copies = splits.copy_into_folds(splits.expanding_folds(rows, "group_rows", folds))
+    return copies.select("fold", "sample_id", "ticker", "bar_date", "split")
 
 
 def drop_correlated_features(spark: SparkSession, data_dir: str, limit: float = 0.95) -> DataFrame:
     """Find the technical features that are redundant, by their correlation over the whole universe."""
-    return find_redundant(materialize(feature_matrix(spark, data_dir)), FeatureSet().names, limit)
+    return find_redundant(feature_matrix(spark, data_dir), FeatureSet().names, limit)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import SparkSession
 
 
@@ -53,10 +55,16 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"Could not create {path}")
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet and that is removed when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a folder that must not exist yet. It is removed by the returned function or when the application ends."""
     system, location = _open(spark, path)
     if system.exists(location):
         raise FileExistsError(f"{path} exists already")
     system.mkdirs(location)
     system.deleteOnExit(location)
+
+    def remove() -> None:
+        system.delete(location, True)
+        system.cancelDeleteOnExit(location)
+
+    return remove

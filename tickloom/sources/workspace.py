@@ -6,13 +6,15 @@ import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.sources import filesystem
 
 log = logging.getLogger(__name__)
+_scope: ContextVar[ExitStack | None] = ContextVar("temporary_scope", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -39,15 +41,25 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_scope() -> Iterator[None]:
+    """On leaving, remove the temporary folders made inside, so that endless batches do not pile them up."""
+    with ExitStack() as removals:
+        removals.callback(_scope.reset, _scope.set(removals))
+        yield
+
+
 def temporary_folder(spark: SparkSession) -> str:
-    """A new shared folder that is removed when the application ends."""
+    """A new shared folder that lasts until the enclosing ``temporary_scope``, or else the application, ends."""
     folder = _unused_folder(spark, "intermediate")
-    filesystem.make_temporary_folder(spark, folder)
+    remove = filesystem.make_temporary_folder(spark, folder)
+    if removals := _scope.get():
+        removals.callback(remove)
     return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, as a Parquet table that lasts until the application ends."""
+    """Compute rows once and cut their lineage, as a Parquet table in a temporary folder."""
     path = f"{temporary_folder(rows.sparkSession)}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -10,7 +10,7 @@ from tickloom.operators.bars import OHLCV, PRICE_COLUMNS, first_intraday_bars
 from tickloom.operators.quality import BAR_RULES
 from tickloom.operators.rolling import add_rolling
 from tickloom.operators.series import Series, cut_series
-from tickloom.sources.store import Store, by_bucket, by_hours
+from tickloom.sources.store import Store, by_bucket, by_hours, by_months
 from tickloom.sources.tables import PRICES, stream_table
 from tickloom.sources.workspace import materialize, output_folder
 from tickloom.streaming.runner import Pace, run_batches
@@ -70,18 +70,21 @@ def stream_hourly_bars(
     output = output_folder(spark, output_dir, "stream_hourly_bars")
     bars = Store(spark, f"{output}/bars", BAR_SCHEMA, by_hours("ts", partition_hours))
     schema = f"ticker string, hour_start timestamp_ntz, {PRICES}, volume bigint, bar_count bigint"
-    candles = Store(spark, f"{output}/candles", f"{schema}, ma_5 double, ma_20 double", by_bucket(spark, "ticker"))
+    candles = Store(spark, f"{output}/candles", f"{schema}, ma_5 double, ma_20 double", by_months("hour_start", 1))
 
     def apply(messages: DataFrame, _: int) -> None:
         bars.upsert(messages, ["ticker", "ts"], "msg_id")
-        hours = messages.selectExpr("ticker", f"{hour_start('ts')} AS hour_start").distinct()
-        tickers = hours.select("ticker").distinct()
+        hours = materialize(messages.selectExpr("ticker", f"{hour_start('ts')} AS hour_start").distinct())
         nearby = derive(bars.read_near(messages), hour_start=hour_start("ts"))
         rebuilt = hourly_candles(nearby).join(hours, hours.columns, "semi")
-        unchanged = candles.read_near(tickers).join(tickers, "ticker", "semi").join(hours, hours.columns, "anti")
-        # The clock bounds a ticker's candles, so its averages are simply taken again.
-        series = Series(rebuilt.unionByName(unchanged.drop("ma_5", "ma_20")), ["ticker"], ["hour_start"])
-        candles.replace(tickers, add_rolling(series, {f"ma_{n}": ("close_price", n) for n in (5, 20)}).rows)
+        unchanged = candles.read().drop("ma_5", "ma_20").join(hours, hours.columns, "anti")
+
+        # From a ticker's earliest touched hour on, its averages may change. The clock bounds its candles.
+        earliest, affected = summarize(hours, ["ticker"], earliest="min(hour_start)"), "hour_start >= earliest"
+        series = Series(rebuilt.unionByName(unchanged).join(earliest, "ticker"), ["ticker"], ["hour_start"], affected)
+        series = add_rolling(series, {f"ma_{length}": ("close_price", length) for length in (5, 20)})
+        later = candles.read().join(earliest, "ticker").where(affected).select(*hours.columns)
+        candles.replace(hours.unionByName(later), series.result("*"))
 
     run_batches(stream_table(spark, data_dir, "intraday_bars", pace.files_per_batch), apply, output, pace)
     return candles.read()

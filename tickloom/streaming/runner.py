@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from tickloom.sources.workspace import temporary_scope
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -29,4 +31,4 @@ def run_writer(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
 
 def run_batches(rows: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
     """Hand each micro-batch and its number to ``apply``."""
-    run_writer(rows.writeStream.foreachBatch(apply), folder, pace)
+    run_writer(rows.writeStream.foreachBatch(temporary_scope()(apply)), folder, pace)

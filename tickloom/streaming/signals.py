@@ -14,7 +14,7 @@ from tickloom.operators.strategy import Strategy
 from tickloom.plans import inputs
 from tickloom.sources.store import Store, by_bucket, by_months
 from tickloom.sources.tables import PRICES, SCHEMAS, stream_table
-from tickloom.sources.workspace import materialize, output_folder
+from tickloom.sources.workspace import output_folder, temporary_folder
 from tickloom.streaming.runner import Pace, run_batches
 
 BAR_KEYS = ["ticker", "bar_date"]
@@ -121,7 +121,8 @@ def stream_model_accuracy(
     month is taken up again.
     """
     output = output_folder(spark, output_dir, "stream_model_accuracy")
-    labels = materialize(evaluation.next_day_labels(inputs.daily_bars(spark, data_dir)))
+    labels = Store(spark, temporary_folder(spark), "ticker string, bar_date date, label int", BY_DATE)
+    labels.append(evaluation.next_day_labels(inputs.daily_bars(spark, data_dir)))
     predictions = Store(spark, f"{output}/predictions", PREDICTION_SCHEMA, BY_DATE)
     schema = "model_name string, month_start date, scored bigint, correct bigint, predicted_up bigint, accuracy double"
     accuracy = Store(spark, f"{output}/accuracy", schema, "year(month_start)")
@@ -131,7 +132,7 @@ def stream_model_accuracy(
         months = arrivals.selectExpr(f"{month_start('bar_date')} AS month_start").distinct()
         nearby = derive(predictions.read_near(arrivals), month_start=month_start("bar_date"))
         counted = summarize(
-            evaluation.label_predictions(nearby, labels),
+            evaluation.label_predictions(nearby, labels.read_near(arrivals)),
             ["model_name", "month_start"],
             scored="count(1)",
             correct="count_if(prediction = label)",
