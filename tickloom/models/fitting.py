@@ -17,11 +17,20 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrow import key_schema, local_table, to_matrix, with_keys
-from tickloom.functions.formulas import derive, flag, summarize
+from tickloom.functions.formulas import derive, flag, number, summarize
 from tickloom.models import cluster
 from tickloom.models.growing import Fit, grow
 from tickloom.models.recipes import RECIPES, Recipe, families
-from tickloom.models.trees import NODE_SCHEMA, Model, Nodes, TreeModel, nodes_from_arrow, nodes_to_arrow
+from tickloom.models.trees import (
+    NODE_SCHEMA,
+    Model,
+    Nodes,
+    StackedModel,
+    TreeModel,
+    nodes_from_arrow,
+    nodes_to_arrow,
+    tree_models,
+)
 from tickloom.operators.splits import FOLD_ROLES, copy_into_folds
 from tickloom.session import size_limit
 from tickloom.sources.workspace import cached, materialize
@@ -55,7 +64,20 @@ def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add each model's probability of class 1 under its name. Rows, of a batch or a stream, need all its features."""
-    return rows.withColumns({name: _scorer(model)(F.array(*model.features)) for name, model in models.items()})
+    # Trees that several models share are applied once.
+    trees = {id(part): part for model in models.values() for part in tree_models(model)}
+    columns = {key: f"_score_{index}" for index, key in enumerate(trees)}
+    scored = rows.withColumns({columns[key]: _scorer(part)(F.array(*part.features)) for key, part in trees.items()})
+    formulas = {}
+    for name, model in models.items():
+        parts = [columns[id(part)] for part in tree_models(model)]
+        formulas[name] = _logistic_formula(model.weights, parts) if isinstance(model, StackedModel) else parts[0]
+    return derive(scored, **formulas).drop(*columns.values())
+
+
+def _logistic_formula(weights: Sequence[float], inputs: Sequence[str]) -> str:
+    margin = " + ".join(f"{number(weight)} * {term}" for weight, term in zip(weights, ["1", *inputs]))
+    return f"1 / (1 + exp(-({margin})))"
 
 
 def _scorer(model: Model) -> Callable:

@@ -12,12 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.arrow import local_table
 from tickloom.models.recipes import parameters_json, recipe_for
-from tickloom.models.trees import NODE_SCHEMA, Model, Nodes, StackedModel, TreeModel, nodes_from_arrow, nodes_to_arrow
+from tickloom.models.trees import (
+    NODE_SCHEMA,
+    Model,
+    Nodes,
+    StackedModel,
+    TreeModel,
+    nodes_from_arrow,
+    nodes_to_arrow,
+    tree_models,
+)
 from tickloom.sources import results
 
-
-def _trees_of(model: Model) -> Sequence[TreeModel]:
-    return model.bases if isinstance(model, StackedModel) else [model]
+FILES_PER_MODEL = 32
 
 
 def save_models(spark: SparkSession, folder: str, models: Mapping[str, Model]) -> None:
@@ -25,10 +32,11 @@ def save_models(spark: SparkSession, folder: str, models: Mapping[str, Model]) -
     path, tables, catalogue = results.next_version(spark, f"{folder}/models"), {}, {}
     for name, model in models.items():
         parts = []
-        for part in _trees_of(model):
+        for part in tree_models(model):
             if id(part) not in tables:
                 tables[id(part)] = f"trees_{len(tables)}"
-                spark.createDataFrame(nodes_to_arrow(part.nodes)).write.parquet(f"{path}/{tables[id(part)]}")
+                nodes = spark.createDataFrame(nodes_to_arrow(part.nodes))
+                nodes.coalesce(FILES_PER_MODEL).write.parquet(f"{path}/{tables[id(part)]}")
             parts.append(
                 {
                     "kind": part.recipe.name,

@@ -118,3 +118,8 @@ class StackedModel:
 
 
 Model = TreeModel | StackedModel
+
+
+def tree_models(model: Model) -> Sequence[TreeModel]:
+    """The model itself, or the base models of a stack."""
+    return model.bases if isinstance(model, StackedModel) else [model]
