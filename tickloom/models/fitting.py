@@ -32,7 +32,7 @@ from tickloom.models.trees import (
     tree_models,
 )
 from tickloom.operators.splits import FOLD_ROLES, copy_into_folds
-from tickloom.session import size_limit
+from tickloom.session import shuffle_partitions, size_limit
 from tickloom.sources.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
@@ -57,9 +57,7 @@ def needs_cluster(rows: DataFrame, size: int, width: int) -> bool:
 
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition small groups that take long to process. Left alone, Spark would merge them into few tasks by size."""
-    spark = rows.sparkSession
-    tasks = max(3 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession, per_core=3), *keys)
 
 
 def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:

@@ -13,6 +13,7 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A feature table compiles to more classes than the default cache holds, and batches reuse them.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # The JVM does not compile longer methods to machine code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -28,3 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def size_limit(spark: SparkSession, name: str, default: int) -> int:
     """A size threshold that the session may override as ``spark.tickloom.<name>``."""
     return int(spark.conf.get(f"spark.tickloom.{name}", str(default)))
+
+
+def shuffle_partitions(spark: SparkSession, per_core: int = 1) -> int:
+    """The session's number of shuffle partitions, but at least so many per core."""
+    return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

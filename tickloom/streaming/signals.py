@@ -20,8 +20,7 @@ from tickloom.streaming.runner import Pace, run_batches
 BAR_KEYS = ["ticker", "bar_date"]
 BAR_SCHEMA = f"ticker string, bar_date date, row_id bigint, {PRICES}, volume bigint"
 PREDICTION_SCHEMA = "model_name string, ticker string, bar_date date, row_id bigint, prediction int"
-PARTITION_MONTHS = 3
-BY_DATE = by_months("bar_date", PARTITION_MONTHS)
+BY_DATE = by_months("bar_date")
 
 
 def _follow_bars_and_predictions(
@@ -150,7 +149,7 @@ def stream_drawdown_monitor(
 ) -> DataFrame:
     """Keep every account's current and worst drawdown in ``accounts``; a late mark takes its place by date."""
     output = output_folder(spark, output_dir, "stream_drawdown_monitor")
-    marks = Store(spark, f"{output}/marks", SCHEMAS["account_equity"], by_months("mark_date", PARTITION_MONTHS))
+    marks = Store(spark, f"{output}/marks", SCHEMAS["account_equity"], by_months("mark_date"))
     schema = """account_id bigint, n_marks bigint, last_date date, last_equity double, peak_equity double,
         current_drawdown double, max_drawdown double"""
     accounts = Store(spark, f"{output}/accounts", schema, by_bucket(spark, "account_id"))
