@@ -12,21 +12,18 @@ from tickloom.operators import replay
 from tickloom.operators.bars import canonical_bars, tradable
 from tickloom.operators.cleaning import fill_forward
 from tickloom.operators.joins import salted_join
-from tickloom.operators.replay import RUN
+from tickloom.operators.replay import BREAK_EVEN, RUN, RUN_BY_TICKER
 from tickloom.operators.series import Series
-from tickloom.operators.strategy import Strategy
+from tickloom.operators.strategy import EXIT_REASONS, Strategy
 
 PREDICTION_KEYS = ["ticker", "model_name", "bar_date"]
 TRADE_COUNTS = ("total_trades", "winning_trades", "losing_trades")
 MEASURES = ("final_value", "total_return", "max_drawdown", *TRADE_COUNTS, "win_rate")
-EXIT_REASONS = ("stop_loss", "take_profit", "reversal", "max_hold")
 
 # The bars of a ticker that very many models follow are copied for them in so many tasks.
 RUN_SALTS = 16
 VOLATILITY_BARS = 20
 ASSUMED_VOLATILITY = 0.02
-# A trade that loses less than this has broken even but for rounding.
-BREAK_EVEN = -1e-9
 
 
 def trading_bars(bars: DataFrame) -> DataFrame:
@@ -66,10 +63,14 @@ def summarize_accounts(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:
         final_value="max_by(equity, bar_date)",
         max_drawdown="min(drawdown)",
         total_trades="count_if(bought)",
-        winning_trades=f"count_if(net_profit >= {number(BREAK_EVEN)})",
-        losing_trades=f"count_if(net_profit < {number(BREAK_EVEN)})",
+        winning_trades=f"count_if(net_profit >= {BREAK_EVEN})",
+        losing_trades=f"count_if(net_profit < {BREAK_EVEN})",
         refused_orders="count_if(refused)",
     )
+    return _with_rates(totals)
+
+
+def _with_rates(totals: DataFrame) -> DataFrame:
     return derive(
         totals,
         total_return="(final_value - initial_capital) / initial_capital",
@@ -90,12 +91,17 @@ def run_accounts(feed: DataFrame, rules: Strategy) -> DataFrame:
 
 def run_variants(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
     """The results of each run under each strategy, whose number is in ``variant``."""
-    return summarize_accounts(replay.accounts(feed, strategies), [*RUN, "variant"])
+    return _with_rates(replay.totals(feed, strategies))
+
+
+def run_results(feed: DataFrame, rules: Strategy) -> DataFrame:
+    """The results of each run under one strategy."""
+    return run_variants(feed, {0: rules}).drop("variant")
 
 
 def cut_into_periods(feed: DataFrame, warm_up: int, period_bars: int) -> DataFrame:
     """The bars of each run's full periods after the warm-up, numbered in ``period``; a bar must follow a period."""
-    series = Series(feed, ["ticker", "model_name"], ["bar_date"])
+    series = Series(feed, RUN_BY_TICKER, ["bar_date"])
     series = series.add(_offset=f"{series.position} - 1 - {warm_up}", _room=f"{series.length} - {warm_up}")
     rows = series.add(period=f"_offset DIV {period_bars}").rows
     return rows.where(f"_offset >= 0 AND (period + 1) * {period_bars} < _room").drop("_offset", "_room")

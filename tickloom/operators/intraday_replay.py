@@ -9,23 +9,22 @@ begins, and all segments then list their trades side by side.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrow import key_schema, with_keys
-from tickloom.functions.formulas import derive
-from tickloom.operators.replay import TRADE_RETURN, find_exit
-from tickloom.operators.series import Series, cut_series
-from tickloom.operators.strategy import Strategy
+from tickloom.functions.folds import State, Transition
+from tickloom.functions.formulas import derive, number, summarize
+from tickloom.operators.replay import TRADE_RETURN
+from tickloom.operators.series import SO_FAR, Series, cut_series
+from tickloom.operators.strategy import Strategy, exit_reason, exit_rule
 
 # Turns a series of bars into the formula of its prediction: 1 for up, 0 for down.
 SignalRule = Callable[[Series], str]
-Trade = tuple[int, int | None, str | None]
+
+# The latest entry or exit of a segment, and how many trades the segment has entered by then.
+MOVE = State(holding="boolean", trades="bigint", bar_no="int", ts="timestamp_ntz", close="double", exit_rule="int")
+BEGINNING = State(_segment="int", blocked="int", trades_before="bigint")
 
 
 def momentum(bars: int) -> SignalRule:
@@ -33,46 +32,63 @@ def momentum(bars: int) -> SignalRule:
     return lambda series: f"IF(close_price > {series.lag('close_price', bars)}, 1, 0)"
 
 
-def _walker(bars: pa.Table, rules: Strategy) -> Callable[[int], tuple[list[Trade], int]]:
-    """For a segment in time order: from the number of blocked bars to its trades and the bars it blocks in turn."""
-    closes, reversals = memoryview(bars["close_price"].to_numpy()), memoryview(bars["reversal"].to_numpy())
-    owned = np.flatnonzero(bars["owned"].to_numpy())
-    start, end = int(owned[0]), int(owned[-1]) + 1
-    candidates = np.where(bars["entry"].to_numpy()[:end], np.arange(end), end)
-    next_entry = memoryview(np.minimum.accumulate(candidates[::-1])[::-1])
-    exit_of = cache(lambda entry: find_exit(closes, reversals, entry, len(closes), rules))
-
-    def walk(blocked: int) -> tuple[list[Trade], int]:
-        trades, flat_from = [], start + blocked
-        while flat_from < end and (entry := next_entry[flat_from]) < end:
-            leave, reason = exit_of(entry)
-            trades.append((entry, leave, reason))
-            flat_from = len(closes) if leave is None else leave + 1
-        return trades, max(flat_from - end, 0)
-
-    return walk
-
-
-def _beginnings(signals: DataFrame, keys: list[str], rules: Strategy) -> DataFrame:
-    """Per segment of the long histories: its blocked bars and the number of trades before it."""
-    segment = [*keys, "_segment"]
-
-    def outcomes(bars: pa.Table) -> pa.Table:
-        walk = _walker(bars.sort_by("ts"), rules)
-        counts, blocks = zip(*((len(found), after) for found, after in map(walk, range(rules.max_hold_period + 1))))
-        return with_keys(bars, segment, pa.table({"trades": [counts], "blocks": [blocks]}))
+def _flat_after(bar_no: str) -> str:
+    """The move that a walk starts from: as if a trade had ended on the last of the blocked bars."""
+    return MOVE.of(holding="false", trades="0", bar_no=bar_no)
+
+
+def _moves(rules: Strategy) -> Transition:
+    def next_move(last: str) -> tuple[str, str]:
+        rule = exit_rule(
+            close="step.close",
+            entry_close=f"{last}.close",
+            reversal="step.reversal",
+            bars_held=f"step.bar_no - {last}.bar_no",
+            setting=lambda name: number(getattr(rules, name)),
+        )
+        bar = {name: f"step.{name}" for name in ("bar_no", "ts", "close")}
+        leaving = MOVE.of(holding="false", trades=f"{last}.trades", exit_rule=rule, **bar)
+        entering = MOVE.of(holding="true", trades=f"{last}.trades + 1", **bar)
+        enters = f"step.entry AND step.bar_no > {last}.bar_no"
+        return f"IF({last}.holding, {rule} IS NOT NULL, {enters})", f"IF({last}.holding, {leaving}, {entering})"
+
+    return next_move
+
+
+def _packed_segments(series: Series, rules: Strategy) -> DataFrame:
+    """Per segment: the number of its ``own_bars``, and as ``bars`` those and the later ones that may end a trade."""
+    # Borrowed bars ahead of the segment's own get no number and drop out.
+    first_own = f"first(IF({series.owned}, _row, NULL), true) {series.over(SO_FAR)}" if series.is_cut else "1"
+    rows = series.add(bar_no=f"_row - {first_own} + 1").rows.where("bar_no IS NOT NULL")
+    signals = f"{series.owned} AND {rules.entry_formula} AS entry, {rules.exit_formula} AS reversal"
+    bar = f"struct(bar_no, ts, double(close_price) AS close, {signals})"
+    packed = {"own_bars": f"count_if({series.owned})", "bars": f"sort_array(collect_list({bar}))"}
+    return summarize(rows, series.segment_keys, **packed)
+
+
+def _beginnings(segments: DataFrame, rules: Strategy) -> DataFrame:
+    """The ``BEGINNING`` of each segment of the long histories."""
+    # After a reversal that allows no entry, a run is flat however it began. The bars beyond it are walked only once.
+    settles = f"transform(bars, bar -> bar.bar_no > {rules.max_hold_period} AND bar.reversal AND NOT bar.entry)"
+    segments = derive(segments, settled=f"int(array_position(array_append({settles}, true), true))")
+    head = MOVE.last("slice(bars, 1, settled)", _flat_after("blocked"), _moves(rules))
+    segments = derive(
+        segments,
+        heads=f"transform(sequence(0, {rules.max_hold_period}), blocked -> {head})",
+        tail=MOVE.last("slice(bars, settled + 1, size(bars))", _flat_after("0"), _moves(rules)),
+    )
+    flat_from = "IF(head.holding OR tail.holding, size(bars), greatest(head.bar_no, tail.bar_no))"
+    outcome = f"struct(head.trades + tail.trades AS trades, int(greatest({flat_from} - own_bars, 0)) AS blocks)"
+    segments = derive(segments, outcomes=f"transform(heads, head -> {outcome})")
+    histories = summarize(segments, ["ticker"], segments="sort_array(collect_list(struct(_segment, outcomes)))")
 
-    def chain(segments: pa.Table) -> pa.Table:
-        segments = segments.sort_by("_segment")
-        blocked, before = [0], [0]
-        for trades, blocks in zip(segments["trades"].to_pylist(), segments["blocks"].to_pylist()):
-            before.append(before[-1] + trades[blocked[-1]])
-            blocked.append(blocks[blocked[-1]])
-        return segments.select(segment).append_column("blocked", [blocked[:-1]]).append_column("before", [before[:-1]])
+    def next_beginning(last: str) -> tuple[str, str]:
+        outcome = f"step.outcomes[{last}.blocked]"
+        trades = f"{last}.trades_before + {outcome}.trades"
+        return "true", BEGINNING.of(_segment="step._segment + 1", blocked=f"{outcome}.blocks", trades_before=trades)
 
-    schema = key_schema(signals, segment)
-    tables = signals.groupBy(*segment).applyInArrow(outcomes, f"{schema}, trades array<bigint>, blocks array<bigint>")
-    return tables.groupBy(*keys).applyInArrow(chain, f"{schema}, blocked bigint, before bigint")
+    first = BEGINNING.of(_segment="0", blocked="0", trades_before="0")
+    return histories.selectExpr("ticker", f"inline({BEGINNING.history('segments', first, next_beginning)})")
 
 
 def intraday_trades(bars: DataFrame, signal: SignalRule, lookback: int, rules: Strategy) -> DataFrame:
@@ -80,34 +96,25 @@ def intraday_trades(bars: DataFrame, signal: SignalRule, lookback: int, rules: S
     if rules.max_hold_period is None:
         raise ValueError("An intraday replay needs a holding limit")
     series = cut_series(bars, ["ticker"], ["ts"], lookback, lookahead=rules.max_hold_period)
-    signals = series.add(prediction=signal(series)).rows.selectExpr(
-        *series.segment_keys,
-        "ts",
-        "double(close_price) AS close_price",
-        f"{series.owned} AS owned",
-        f"{rules.entry_formula} AS entry",
-        f"{rules.exit_formula} AS reversal",
-    )
+    segments = _packed_segments(series.with_row_numbers(prediction=signal(series)), rules)
     if series.is_cut:
-        beginnings = _beginnings(signals.where(series.cut_keys), ["ticker"], rules)
-        signals = signals.join(F.broadcast(beginnings), series.segment_keys, "left")
-
-    def list_trades(segment: pa.Table) -> pa.Table:
-        segment = segment.sort_by("ts")
-        (beginning,) = segment.slice(0, 1).drop_columns("ts").to_pylist()
-        found, _ = _walker(segment, rules)(beginning.get("blocked") or 0)
-        entries, exits = (pa.array([trade[side] for trade in found], pa.int32()) for side in (0, 1))
-        columns = {
-            "trade_no": np.arange(1, len(found) + 1) + (beginning.get("before") or 0),
-            "entry_ts": segment["ts"].take(entries),
-            "entry_close": segment["close_price"].take(entries),
-            "exit_ts": segment["ts"].take(exits),
-            "exit_close": segment["close_price"].take(exits),
-            "exit_reason": pa.array([reason for _, _, reason in found], pa.string()),
-            "bars_held": pc.subtract(exits, entries),
-        }
-        return with_keys(segment, ["ticker"], pa.table(columns))
-
-    schema = """ticker string, trade_no bigint, entry_ts timestamp_ntz, entry_close double, exit_ts timestamp_ntz,
-        exit_close double, exit_reason string, bars_held int"""
-    return derive(signals.groupBy(*series.segment_keys).applyInArrow(list_trades, schema), trade_return=TRADE_RETURN)
+        # There is one beginning per segment, and ``cut_series`` bounds the number of those.
+        beginnings = F.broadcast(_beginnings(segments.where(series.cut_keys), rules))
+        segments = segments.join(beginnings, series.segment_keys, "left").fillna(0, ["blocked", "trades_before"])
+    else:
+        segments = derive(segments, blocked="0", trades_before="0L")
+
+    moves = derive(segments, entry=MOVE.history("bars", _flat_after("blocked"), _moves(rules)))
+    moves = derive(moves, exit="slice(entry, 2, size(entry))")
+    pairs = moves.selectExpr("ticker", "trades_before", "inline(arrays_zip(entry, exit))").where("entry.holding")
+    trades = pairs.selectExpr(
+        "ticker",
+        "trades_before + entry.trades AS trade_no",
+        "entry.ts AS entry_ts",
+        "entry.close AS entry_close",
+        "exit.ts AS exit_ts",
+        "exit.close AS exit_close",
+        f"{exit_reason('exit.exit_rule')} AS exit_reason",
+        "exit.bar_no - entry.bar_no AS bars_held",
+    )
+    return derive(trades, trade_return=TRADE_RETURN)

@@ -1,229 +1,263 @@
-"""The one step of a backtest that cannot be stated as a set operation: whether a run may enter depends on its exits.
+"""The one step of a backtest that is no set operation: whether a run may enter depends on its exits and its cash.
 
-Spark prepares the signals and hands each *run* (one model's daily bars of one ticker, bounded by the calendar) to
-a task as Arrow columns. Several strategies are replayed in the same visit, so a grid costs no further shuffle.
+A *run* is one model's daily bars of one ticker, so the calendar bounds it. Its bars are packed into an array and folded
+into the *orders* that it places, without leaving the JVM. Trades, daily accounts and open positions are all read off
+those orders. Several strategies fold the same packed bars, so a grid costs no further shuffle.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
-from typing import NamedTuple
+from collections import defaultdict
+from collections.abc import Callable, Mapping
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tickloom.functions.arrow import key_schema, with_keys
-from tickloom.functions.formulas import derive, number, ratio
-from tickloom.operators.strategy import Strategy
+from tickloom.functions.folds import State
+from tickloom.functions.formulas import derive, number, ratio, summarize
+from tickloom.operators.series import SO_FAR, Series
+from tickloom.operators.strategy import Strategy, exit_reason, exit_rule
 
 RUN = ["model_name", "ticker"]
+# Spark sorts fastest when the first key tells most rows apart.
+RUN_BY_TICKER = ["ticker", "model_name"]
 TRADE_RETURN = "(exit_close - entry_close) / entry_close"
+# A trade that loses less than this has broken even but for rounding.
+BREAK_EVEN = number(-1e-9)
+
+# A purchase, refusal or sale: the bar that signals it, its fill at the next bar, and the account after that.
+# ``balance`` is what the trade has added to the cash so far, and thus a sale's net profit.
+ORDER = State(
+    buys="boolean",
+    refused="boolean",
+    exit_rule="int",
+    trade_no="bigint",
+    bar_no="int",
+    bar_date="date",
+    close_price="double",
+    fill_date="date",
+    fill_price="double",
+    shares="double",
+    cash="double",
+    balance="double",
+)
+# Each order beside the bars whose holdings it sets: from the one after its own through that of the next order.
+HOLDINGS = """transform(orders, (placed, place) -> struct(
+    placed,
+    slice(bars, placed.bar_no + 1, coalesce(get(orders, place + 1).bar_no, size(bars)) - placed.bar_no) AS lasting
+))"""
+# The highest equity so far, and the deepest fall from it.
+FALL = State(peak="double", drawdown="double")
+
+
+class _Variants:
+    """Turns the settings of several strategies, numbered in ``variant``, into one set of formulas."""
+
+    def __init__(self, strategies: Mapping[int, Strategy]):
+        self.strategies, self.signals = strategies, {}
+        for rules in strategies.values():
+            for formula in (rules.entry_formula, rules.exit_formula, rules.stake_formula):
+                self.signals.setdefault(formula, f"signal_{len(self.signals)}")
+
+    def choose(self, formula_of: Callable[[Strategy], str]) -> str:
+        """The formula that belongs to the row's variant."""
+        users = defaultdict(list)
+        for variant, rules in self.strategies.items():
+            users[formula_of(rules)].append(str(variant))
+        *others, last = users
+        branches = " ".join(f"WHEN variant IN ({', '.join(users[formula])}) THEN {formula}" for formula in others)
+        return f"CASE {branches} ELSE {last} END" if others else f"({last})"
+
+    def setting(self, name: str) -> str:
+        """A numeric setting of the row's variant; null where the rule is off."""
+        return self.choose(lambda rules: number(getattr(rules, name)))
+
+    def signal(self, name: str) -> str:
+        """What one of the variant's formulas over the feed gave on the current bar."""
+        return self.choose(lambda rules: f"step.bar.{self.signals[getattr(rules, name)]}")
+
+    def price_pressure(self, shares: str) -> str:
+        """The factor by which an order of that size moves the price against itself."""
+        moved = f"1 + {{}} * sqrt(abs({shares}) / step.next.liquidity)"
+        return self.choose(lambda rules: moved.format(number(rules.market_impact)) if rules.market_impact else "1D")
+
+
+def _order(**fields: str) -> str:
+    """An order that the current bar signals. On a run's last bar, all that depends on the fill is null."""
+    bar = {"bar_no": "step.bar_no", "bar_date": "step.bar.bar_date", "close_price": "step.bar.close_price"}
+    return ORDER.of(**bar, fill_date="step.next.bar_date", **fields)
+
+
+def _purchase(last: str, variants: _Variants) -> tuple[str, str]:
+    """Whether a run that its ``last`` order left flat orders shares on the current bar, and that order."""
+    cash, stake = f"{last}.cash", variants.signal("stake_formula")
+    staked = f"{stake} * {cash} / step.bar.close_price"
+    shares = variants.choose(lambda rules: "1D" if rules.sizing == "one_share" else staked)
+    price = f"step.next.open_price * (1 + {variants.setting('slippage')}) * {variants.price_pressure(shares)}"
+    cost = f"({shares} * ({price}) * (1 + {variants.setting('commission')}))"
+    wanted = [
+        variants.signal("entry_formula"),
+        variants.choose(lambda rules: "true" if rules.sizing == "one_share" else f"{stake} != 0"),
+        f"coalesce({cash} > {variants.setting('min_cash')}, true)",
+    ]
+    uncovered = variants.choose(lambda rules: f"{cost} > {cash}" if rules.refuse_uncovered else "false")
+    refusal = _order(refused="true", trade_no=f"{last}.trade_no", shares="0", cash=cash)
+    purchase = _order(
+        buys="true",
+        trade_no=f"{last}.trade_no + 1",
+        fill_price=price,
+        shares=shares,
+        cash=f"{cash} - {cost}",
+        balance=f"-{cost}",
+    )
+    return " AND ".join(wanted), f"IF({uncovered}, {refusal}, {purchase})"
 
 
-class Run(NamedTuple):
-    """A run's bars in date order, with one strategy's signals. Each of its periods starts flat, with fresh capital."""
-
-    bars: pa.Table
-    periods: list[range]
-    opens: list[float]
-    closes: list[float]
-    volumes: list[float] | None
-    entries: list[int]
-    reversals: list[bool]
-    stakes: list[float]
-
-
-class Order(NamedTuple):
-    """An entry signal and what came of it. Bars are positions in the run; what never happened is None."""
-
-    entry_bar: int
-    refused: bool = False
-    shares: float | None = None
-    buy_price: float | None = None
-    cash_holding: float | None = None
-    exit_bar: int | None = None
-    exit_reason: str | None = None
-    sell_price: float | None = None
-    cash_sold: float | None = None
-    net_profit: float | None = None
-
-
-def find_exit(
-    closes: Sequence[float], reversals: Sequence[bool], entry: int, end: int, rules: Strategy
-) -> tuple[int, str] | tuple[None, None]:
-    """The first bar after ``entry`` and before ``end`` on which a rule says to leave, and that rule."""
-    stop = -math.inf if rules.stop_loss_pct is None else closes[entry] * (1 - rules.stop_loss_pct)
-    target = math.inf if rules.take_profit_pct is None else closes[entry] * (1 + rules.take_profit_pct)
-    deadline = entry + (rules.max_hold_period or end)
-    for bar in range(entry + 1, end):
-        if closes[bar] <= stop:
-            return bar, "stop_loss"
-        if closes[bar] >= target:
-            return bar, "take_profit"
-        if reversals[bar]:
-            return bar, "reversal"
-        if bar >= deadline:
-            return bar, "max_hold"
-    return None, None
-
-
-def _price_pressure(run: Run, bar: int, shares: float, rules: Strategy) -> float:
-    return 1 + rules.market_impact * math.sqrt(abs(shares) / run.volumes[bar]) if rules.market_impact else 1.0
-
-
-def _orders(run: Run, period: range, rules: Strategy) -> Iterator[Order]:
-    cash, flat_from, last = float(rules.initial_capital), period[0], period[-1]
-    slippage, by_stake = rules.slippage_bps / 10_000, rules.sizing != "one_share"
-    for entry in run.entries[bisect_left(run.entries, period.start) : bisect_left(run.entries, period.stop)]:
-        if entry < flat_from or (by_stake and not run.stakes[entry]):
-            continue
-        if rules.min_cash is not None and cash <= rules.min_cash:
-            return
-        if entry == last:
-            yield Order(entry)
-            return
-        shares = run.stakes[entry] * cash / run.closes[entry] if by_stake else 1.0
-        buy_price = run.opens[entry + 1] * (1 + slippage) * _price_pressure(run, entry + 1, shares, rules)
-        cost = shares * buy_price * (1 + rules.commission)
-        if rules.refuse_uncovered and cost > cash:
-            yield Order(entry, refused=True)
-            continue
-        cash -= cost
-        leave, reason = find_exit(run.closes, run.reversals, entry, period.stop, rules)
-        if leave is None or leave == last:
-            yield Order(entry, False, shares, buy_price, cash, leave, reason)
-            return
-        sell_price = run.opens[leave + 1] * (1 - slippage) / _price_pressure(run, leave + 1, shares, rules)
-        proceeds = shares * sell_price * (1 - rules.commission)
-        yield Order(entry, False, shares, buy_price, cash, leave, reason, sell_price, cash + proceeds, proceeds - cost)
-        cash, flat_from = cash + proceeds, leave + 1
-
-
-def _trade_columns(run: Run, rules: Strategy) -> dict[str, pa.Array]:
-    trades = [order for period in run.periods for order in _orders(run, period, rules) if not order.refused]
-
-    def column(value: Callable[[Order], object], kind: pa.DataType = pa.float64()) -> pa.Array:
-        return pa.array([value(trade) for trade in trades], kind)
-
-    entries, exits = column(lambda t: t.entry_bar, pa.int32()), column(lambda t: t.exit_bar, pa.int32())
-    dates, closes = run.bars["bar_date"], run.bars["close_price"]
-    return {
-        "trade_no": pa.array(np.arange(1, len(trades) + 1)),
-        "entry_date": dates.take(entries),
-        "entry_close": closes.take(entries),
-        "exit_date": dates.take(exits),
-        "exit_close": closes.take(exits),
-        "exit_reason": column(lambda t: t.exit_reason, pa.string()),
-        "bars_held": column(lambda t: None if t.exit_bar is None else t.exit_bar - t.entry_bar, pa.int32()),
-        "buy_date": dates.take(column(lambda t: None if t.buy_price is None else t.entry_bar + 1, pa.int32())),
-        "buy_price": column(lambda t: t.buy_price),
-        "shares": column(lambda t: t.shares),
-        "sell_date": dates.take(column(lambda t: None if t.sell_price is None else t.exit_bar + 1, pa.int32())),
-        "sell_price": column(lambda t: t.sell_price),
-        "net_profit": column(lambda t: t.net_profit),
-        "cash_after": column(lambda t: t.cash_holding if t.cash_sold is None else t.cash_sold),
-    }
-
-
-def _account_columns(run: Run, rules: Strategy) -> dict[str, pa.Array]:
-    bars = len(run.closes)
-    bought, refused, net_profit = np.zeros(bars, bool), np.zeros(bars, bool), np.full(bars, np.nan)
-    holdings = []
-    for period in run.periods:
-        holdings.append((period.start, float(rules.initial_capital), 0.0))
-        for order in _orders(run, period, rules):
-            refused[order.entry_bar] = order.refused
-            if order.buy_price is not None:
-                bought[order.entry_bar + 1] = True
-                holdings.append((order.entry_bar + 1, order.cash_holding, order.shares))
-            if order.sell_price is not None:
-                net_profit[order.exit_bar + 1] = order.net_profit
-                holdings.append((order.exit_bar + 1, order.cash_sold, 0.0))
-    since, cash, shares = zip(*holdings)
-    lasting = np.diff([*since, bars])
-    cash, shares = np.repeat(cash, lasting), np.repeat(shares, lasting)
-    equity = cash + shares * run.closes
-    previous, peak = np.concatenate([equity[:1], equity[:-1]]), np.empty(bars)
-    for period in run.periods:
-        previous[period.start] = equity[period.start]
-        peak[period.start : period.stop] = np.maximum.accumulate(equity[period.start : period.stop])
-    return {
-        "period": run.bars["period"],
-        "bar_date": run.bars["bar_date"],
-        "cash": cash,
-        "shares": shares,
-        "equity": equity,
-        "previous_equity": previous,
-        "peak": peak,
-        "bought": bought,
-        "refused": refused,
-        "net_profit": pa.array(net_profit, from_pandas=True),
-    }
-
-
-def _replay(
-    feed: DataFrame, strategies: Mapping[int, Strategy], tabulate: Callable[[Run, Strategy], dict], schema: str
-) -> DataFrame:
-    signal = {}
-    for rules in strategies.values():
-        for formula in (rules.entry_formula, rules.exit_formula, rules.stake_formula):
-            signal.setdefault(formula, f"signal_{len(signal)}")
-    needs_volume = any(rules.market_impact for rules in strategies.values())
-    inputs = feed.selectExpr(
-        *RUN,
-        "bar_date",
-        "int(period) AS period" if "period" in feed.columns else "0 AS period",
-        "double(open_price) AS open_price",
-        "double(close_price) AS close_price",
-        *(["liquidity"] if needs_volume else []),
-        *(f"{formula} AS {name}" for formula, name in signal.items()),
+def _sale(last: str, variants: _Variants) -> tuple[str, str]:
+    """Whether a run sells the shares of its ``last`` order on the current bar, and that order."""
+    rule = exit_rule(
+        close="step.bar.close_price",
+        entry_close=f"{last}.close_price",
+        reversal=variants.signal("exit_formula"),
+        bars_held=f"step.bar_no - {last}.bar_no",
+        setting=variants.setting,
+    )
+    shares = f"{last}.shares"
+    price = f"step.next.open_price * (1 - {variants.setting('slippage')}) / {variants.price_pressure(shares)}"
+    proceeds = f"{shares} * ({price}) * (1 - {variants.setting('commission')})"
+    return f"{rule} IS NOT NULL", _order(
+        exit_rule=rule,
+        trade_no=f"{last}.trade_no",
+        fill_price=price,
+        shares="0",
+        cash=f"{last}.cash + {proceeds}",
+        balance=f"{last}.balance + {proceeds}",
     )
 
-    def replay_run(bars: pa.Table) -> pa.Table:
-        bars = bars.sort_by("bar_date")
-        opens, closes = bars["open_price"].to_numpy().tolist(), bars["close_price"].to_numpy().tolist()
-        volumes = bars["liquidity"].to_numpy().tolist() if needs_volume else None
-        restarts = (np.flatnonzero(np.diff(bars["period"].to_numpy())) + 1).tolist()
-        periods, results = [range(*ends) for ends in pairwise([0, *restarts, len(bars)])], []
-        for rules in strategies.values():
-            entries = np.flatnonzero(bars[signal[rules.entry_formula]].to_numpy()).tolist()
-            reversals = bars[signal[rules.exit_formula]].to_numpy().tolist()
-            stakes = bars[signal[rules.stake_formula]].to_numpy().tolist()
-            run = Run(bars, periods, opens, closes, volumes, entries, reversals, stakes)
-            results.append(pa.table(tabulate(run, rules)))
-        variants = np.repeat(np.array(list(strategies), np.int32), [len(result) for result in results])
-        return with_keys(bars, RUN, pa.concat_tables(results).add_column(0, "variant", pa.array(variants)))
 
-    # Spark sorts fastest when the first key tells most rows apart.
-    runs = inputs.groupBy("ticker", "model_name")
-    return runs.applyInArrow(replay_run, f"{key_schema(feed, RUN)}, variant int, {schema}")
+def _replayed(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
+    """Per run, ``period`` and ``variant``: its ``bars`` and its ``orders``, of which the first pays in the capital."""
+    variants = _Variants(strategies)
+    fields = [
+        "bar_date",
+        "double(open_price) AS open_price",
+        "double(close_price) AS close_price",
+        *(["liquidity"] if any(rules.market_impact for rules in strategies.values()) else []),
+        *(f"{formula} AS {name}" for formula, name in variants.signals.items()),
+    ]
+    keys = [*RUN_BY_TICKER, "period"] if "period" in feed.columns else RUN_BY_TICKER
+    # Packing saves no bytes ahead of the shuffle, and this partitioning also serves all that follows per run.
+    bars = feed.selectExpr(*keys, f"struct({', '.join(fields)}) AS bar").repartition(*RUN_BY_TICKER)
+    runs = summarize(bars, keys, bars="sort_array(collect_list(bar))")
+    runs = derive(runs, bar_no="sequence(1, size(bars))", bar="bars", next="slice(bars, 2, size(bars))")
+    runs = derive(runs, steps="arrays_zip(bar_no, bar, next)", period="int(period)" if "period" in keys else "0")
+    runs = derive(runs, variant=f"explode(array({', '.join(map(str, strategies))}))")
+
+    def next_order(last: str) -> tuple[str, str]:
+        (buys, purchase), (sells, sale) = _purchase(last, variants), _sale(last, variants)
+        return f"IF({last}.buys, {sells}, {buys})", f"IF({last}.buys, {sale}, {purchase})"
+
+    deposit = ORDER.of(trade_no="0", bar_no="0", shares="0", cash=variants.setting("initial_capital"))
+    orders = ORDER.history("steps", deposit, next_order)
+    return runs.selectExpr(*RUN, "variant", "period", "bars", f"{orders} AS orders")
 
 
 def trades(feed: DataFrame, rules: Strategy) -> DataFrame:
     """Every trade of every run, with its signals and fills."""
-    schema = """trade_no bigint, entry_date date, entry_close double, exit_date date, exit_close double,
-        exit_reason string, bars_held int, buy_date date, buy_price double, shares double, sell_date date,
-        sell_price double, net_profit double, cash_after double"""
-    return derive(
-        _replay(feed, {0: rules}, _trade_columns, schema).drop("variant"),
-        trade_return=TRADE_RETURN,
-        commission=f"{number(rules.commission)} * shares * (buy_price + coalesce(sell_price, 0D))",
+    orders = derive(_replayed(feed, {0: rules}), buy="orders", sale="slice(orders, 2, size(orders))")
+    pairs = orders.selectExpr(*RUN, "inline(arrays_zip(buy, sale))").where("buy.buys")
+    listed = pairs.selectExpr(
+        *RUN,
+        "buy.trade_no",
+        "buy.bar_date AS entry_date",
+        "buy.close_price AS entry_close",
+        "sale.bar_date AS exit_date",
+        "sale.close_price AS exit_close",
+        f"{exit_reason('sale.exit_rule')} AS exit_reason",
+        "sale.bar_no - buy.bar_no AS bars_held",
+        "buy.fill_date AS buy_date",
+        "buy.fill_price AS buy_price",
+        "IF(buy.fill_date IS NULL, NULL, buy.shares) AS shares",
+        "sale.fill_date AS sell_date",
+        "sale.fill_price AS sell_price",
+        "sale.balance AS net_profit",
+        "coalesce(sale.cash, buy.cash) AS cash_after",
     )
+    commission = f"{number(rules.commission)} * shares * (buy_price + coalesce(sell_price, 0D))"
+    return derive(listed, trade_return=TRADE_RETURN, commission=commission)
 
 
 def accounts(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
-    """The holdings, value and orders of every run on each of its bars; ``variant`` is the number of the strategy.
+    """The holdings, value and fills of every run on each of its bars; ``variant`` is the number of the strategy.
 
-    If the feed has a ``period`` column, a run starts afresh wherever it changes.
+    If the feed has a ``period`` column, each period of a run starts flat, with fresh capital.
     """
-    schema = """period int, bar_date date, cash double, shares double, equity double, previous_equity double,
-        peak double, bought boolean, refused boolean, net_profit double"""
+    keys = [*RUN_BY_TICKER, "period", "variant"]
+    holdings = _replayed(feed, strategies).selectExpr(*keys, f"inline({HOLDINGS})")
+    days = holdings.selectExpr(*keys, "placed.*", "posexplode(lasting) AS (age, bar)").selectExpr(
+        *RUN,
+        "variant",
+        "period",
+        "bar.bar_date",
+        "cash",
+        "shares",
+        "cash + shares * bar.close_price AS equity",
+        "age = 0 AND buys IS TRUE AS bought",
+        "age = 0 AND refused IS TRUE AS refused",
+        "IF(age = 0 AND exit_rule IS NOT NULL, balance, NULL) AS net_profit",
+    )
+    series = Series(days, keys, ["bar_date"])
+    series = series.add(_previous=series.lag("equity"), _peak=f"max(equity) {series.over(SO_FAR)}")
     return derive(
-        _replay(feed, strategies, _account_columns, schema),
-        daily_return=f"{ratio('equity', 'previous_equity')} - 1",
-        drawdown="(equity - peak) / peak",
-    ).drop("previous_equity", "peak")
+        series.rows,
+        daily_return=f"{ratio('equity', 'coalesce(_previous, equity)')} - 1",
+        drawdown="(equity - _peak) / _peak",
+    ).drop("_previous", "_peak")
+
+
+def totals(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
+    """What each run's ``accounts`` come to, found without making a row of every bar."""
+
+    def next_fall(last: str) -> tuple[str, str]:
+        peak = f"greatest({last}.peak, step)"
+        return "true", FALL.of(peak=peak, drawdown=f"least({last}.drawdown, (step - {peak}) / {peak})")
+
+    def counted(condition: str) -> str:
+        return f"bigint(size(filter(orders, placed -> placed.fill_date IS NOT NULL AND {condition})))"
+
+    # While a run is flat its equity stays the same, so one bar stands for all.
+    valued = "IF(held.placed.buys, held.lasting, slice(held.lasting, 1, 1))"
+    equity = f"transform({valued}, bar -> held.placed.cash + held.placed.shares * bar.close_price)"
+    runs = derive(_replayed(feed, strategies), equities=f"flatten(transform({HOLDINGS}, held -> {equity}))")
+    return runs.selectExpr(
+        *RUN,
+        "variant",
+        "equities[0] AS initial_capital",
+        "element_at(equities, -1) AS final_value",
+        f"{FALL.last('equities', FALL.of(), next_fall)}.drawdown AS max_drawdown",
+        f"{counted('placed.buys')} AS total_trades",
+        f"{counted(f'placed.exit_rule IS NOT NULL AND placed.balance >= {BREAK_EVEN}')} AS winning_trades",
+        f"{counted(f'placed.exit_rule IS NOT NULL AND placed.balance < {BREAK_EVEN}')} AS losing_trades",
+        f"{counted('placed.refused')} AS refused_orders",
+    )
+
+
+def positions(feed: DataFrame, rules: Strategy) -> DataFrame:
+    """Where every run stands after its latest bar: its closed trades and, if it has one, its open trade."""
+    latest = derive(
+        _replayed(feed, {0: rules}),
+        bar="element_at(bars, -1)",
+        sales="filter(orders, placed -> placed.exit_rule IS NOT NULL)",
+        entry="IF(element_at(orders, -1).buys, element_at(orders, -1), NULL)",
+    )
+    return latest.selectExpr(
+        *RUN,
+        "bar.bar_date AS last_date",
+        "bar.close_price AS last_close",
+        "bigint(size(sales)) AS closed_trades",
+        f"{exit_reason('try_element_at(sales, -1).exit_rule')} AS last_exit_reason",
+        "entry IS NOT NULL AS in_position",
+        "entry.bar_date AS entry_date",
+        "entry.close_price AS entry_close",
+        "size(bars) - entry.bar_no AS bars_held",
+        "(bar.close_price - entry.close_price) / entry.close_price AS open_return",
+    )

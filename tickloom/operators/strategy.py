@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 from typing import Any
@@ -13,6 +13,7 @@ from tickloom.functions.formulas import number, ratio
 log = logging.getLogger(__name__)
 
 SIZING_METHODS = ("fixed", "volatility", "kelly", "one_share")
+EXIT_REASONS = ("stop_loss", "take_profit", "reversal", "max_hold")
 KELLY_CAP = 0.25
 
 
@@ -58,6 +59,21 @@ class Strategy:
             if getattr(self, name) is not None and not getattr(self, name) >= 0:
                 raise ValueError(f"{name} must not be negative")
 
+    @property
+    def stop_level(self) -> float | None:
+        """The close, as a multiple of the entry's, at or below which a trade is stopped."""
+        return None if self.stop_loss_pct is None else 1 - self.stop_loss_pct
+
+    @property
+    def target_level(self) -> float | None:
+        """The close, as a multiple of the entry's, at or above which the profit is taken."""
+        return None if self.take_profit_pct is None else 1 + self.take_profit_pct
+
+    @property
+    def slippage(self) -> float:
+        """The share of the price by which fills are worse than the open."""
+        return self.slippage_bps / 10_000
+
     @property
     def entry_formula(self) -> str:
         """True on the bars of a feed where a flat run enters."""
@@ -81,6 +97,26 @@ class Strategy:
         return replace(self, sizing=sizing, refuse_uncovered=sizing != "fixed")
 
 
+def exit_rule(close: str, entry_close: str, reversal: str, bars_held: str, setting: Callable[[str], str]) -> str:
+    """Formula: the place among ``EXIT_REASONS`` of the first rule that ends a trade on a bar, or null.
+
+    ``setting`` gives the formula of a strategy's setting by its name.
+    """
+    rules = {
+        "stop_loss": f"{close} <= {entry_close} * {setting('stop_level')}",
+        "take_profit": f"{close} >= {entry_close} * {setting('target_level')}",
+        "reversal": reversal,
+        "max_hold": f"{bars_held} >= int({setting('max_hold_period')})",
+    }
+    branches = (f"WHEN {rules[name]} THEN {place}" for place, name in enumerate(EXIT_REASONS))
+    return f"CASE {' '.join(branches)} END"
+
+
+def exit_reason(rule: str) -> str:
+    """Formula: the name of an ``exit_rule``."""
+    return f"get(array{EXIT_REASONS}, {rule})"
+
+
 ONE_SHARE = Strategy(
     prob_threshold=None, stop_loss_pct=None, take_profit_pct=None, max_hold_period=None, min_cash=100.0
 ).sized_by("one_share")

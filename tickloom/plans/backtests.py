@@ -104,13 +104,13 @@ def backtest_summary(
 
 def volatility_sized_backtest(spark: SparkSession, data_dir: str, rules: Strategy = Strategy()) -> DataFrame:
     """Backtest with stakes that shrink as recent volatility grows; orders beyond the cash are refused."""
-    accounts = replayed_accounts(spark, data_dir, rules.sized_by("volatility"))
-    return backtest.summarize_accounts(accounts, RUN).select(*RUN, *MEASURES, "refused_orders")
+    results = backtest.run_results(inputs.outside_feed(spark, data_dir), rules.sized_by("volatility"))
+    return results.select(*RUN, *MEASURES, "refused_orders")
 
 
 def long_flat_backtest(spark: SparkSession, data_dir: str, rules: Strategy = ONE_SHARE) -> DataFrame:
     """Replay the simplest strategy: buy one share on an up prediction and sell it on a down prediction."""
-    return backtest.summarize_accounts(replayed_accounts(spark, data_dir, rules), RUN).selectExpr(
+    return backtest.run_results(inputs.outside_feed(spark, data_dir), rules).selectExpr(
         *RUN,
         "total_trades AS buys",
         "winning_trades + losing_trades AS sells",

@@ -42,10 +42,9 @@ def _follow_bars_and_predictions(
 
 def entry_candidates(bars: DataFrame, predictions: DataFrame, rules: Strategy) -> DataFrame:
     """The predictions that allow an entry on a tradable bar, with the stop and target that it would have."""
-    stop = None if rules.stop_loss_pct is None else 1 - rules.stop_loss_pct
-    target = None if rules.take_profit_pct is None else 1 + rules.take_profit_pct
+    stop, target = number(rules.stop_level), number(rules.target_level)
     allowed = predictions.join(tradable(bars), BAR_KEYS).where(rules.entry_formula)
-    levels = [f"close_price * {number(stop)} AS stop_price", f"close_price * {number(target)} AS target_price"]
+    levels = [f"close_price * {stop} AS stop_price", f"close_price * {target} AS target_price"]
     return allowed.selectExpr(*RUN, "bar_date", "prediction_proba", "close_price", *levels)
 
 
@@ -67,31 +66,6 @@ def stream_entry_signals(
     return candidates.read()
 
 
-def current_positions(feed: DataFrame, rules: Strategy) -> DataFrame:
-    """Where each run of a feed stands after its latest bar."""
-    trades = summarize(
-        replay.trades(feed, rules),
-        RUN,
-        closed_trades="count(exit_date)",
-        last_exit_reason="max_by(exit_reason, exit_date)",
-        entry_date="max(IF(exit_date IS NULL, entry_date, NULL))",
-        entry_close="max(IF(exit_date IS NULL, entry_close, NULL))",
-    )
-    latest = summarize(
-        feed.join(trades, RUN, "left"),
-        trades.columns,
-        last_date="max(bar_date)",
-        last_close="max_by(close_price, bar_date)",
-        bars_held="int(sum(int(bar_date > entry_date)))",
-    )
-    return derive(
-        latest,
-        closed_trades="coalesce(closed_trades, 0)",
-        in_position="entry_date IS NOT NULL",
-        open_return="(last_close - entry_close) / entry_close",
-    )
-
-
 def stream_open_positions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), rules: Strategy = Strategy()
 ) -> DataFrame:
@@ -105,7 +79,7 @@ def stream_open_positions(
     def refresh(arrivals: DataFrame, bars: Store, predictions: Store) -> None:
         tickers = arrivals.select("ticker").distinct()
         history = (table.read().drop("row_id").join(tickers, "ticker", "semi") for table in (bars, predictions))
-        positions.replace(tickers, current_positions(backtest.prediction_feed(*history), rules))
+        positions.replace(tickers, replay.positions(backtest.prediction_feed(*history), rules))
 
     _follow_bars_and_predictions(spark, data_dir, output, pace, refresh)
     return positions.read()
