@@ -24,6 +24,11 @@ def with_keys(group: pa.Table, keys: Sequence[str], result: pa.Table) -> pa.Tabl
     return pa.table([*repeated.columns, *result.columns], names=[*keys, *result.column_names])
 
 
+def in_order(rows: pa.Table, columns: Sequence[str]) -> pa.Table:
+    """The rows sorted by some of their columns."""
+    return rows.sort_by([(name, "ascending") for name in columns])
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty column of equally long arrays as a matrix."""
     if isinstance(vectors, pa.ChunkedArray):

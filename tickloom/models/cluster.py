@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.models.recipes import PENALTIES, Recipe
 from tickloom.models.trees import NODE_TYPES, TreeModel, nodes_from_arrow
-from tickloom.sources.workspace import cached, temporary_folder
+from tickloom.session import size_limit
+from tickloom.sources.workspace import cached, temporary_folder, temporary_scope
 
-CELLS_PER_PARTITION = 1_000_000
-MAX_PARTITIONS = 20_000
+# Every partition sends a histogram for every open node through a shuffle, so partitions should be few and large.
+CELLS_PER_PARTITION = 16_000_000
+MIN_PARTITIONS, MAX_PARTITIONS = 8, 20_000
+# A model is sent to every executor that scores with it. This admits 300 full trees of depth 15.
+MODEL_NODES = 20_000_000
 SPARK_MAX_DEPTH = 30
 CERTAIN_LOG_ODDS = 700.0
 
@@ -26,34 +31,52 @@ def supported(recipe: Recipe) -> Recipe:
     return replace(recipe, **dict.fromkeys(PENALTIES)) if recipe.name == "boosted" else recipe
 
 
-def _examples(rows: DataFrame, identity: Sequence[str], cells: int) -> DataFrame:
-    """Vectors and labels. Spark ML draws rows by their position, so that is made to depend on the data alone."""
-    partitions = min(math.ceil(cells / CELLS_PER_PARTITION), MAX_PARTITIONS)
+def is_too_large(spark: SparkSession, recipe: Recipe, size: int) -> bool:
+    """Whether a model fitted on so many rows could have more nodes than ``spark.tickloom.modelNodes`` allows."""
+    leaves = min(2 ** _depth(recipe), size // getattr(recipe, "min_leaf", 1))
+    return 2 * leaves * recipe.trees > size_limit(spark, "modelNodes", MODEL_NODES)
+
+
+@contextmanager
+def examples_of(rows: DataFrame, identity: Sequence[str], cells: int) -> Iterator[DataFrame]:
+    """Keep rows with a ``features`` array and a ``label`` at hand in the form that Spark ML fits on.
+
+    Spark ML draws rows by their position, so that is made to depend on the data alone.
+    """
+    partitions = min(max(math.ceil(cells / CELLS_PER_PARTITION), MIN_PARTITIONS), MAX_PARTITIONS)
     ordered = rows.repartition(partitions, *identity).sortWithinPartitions(*identity)
-    return ordered.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
+    with cached(ordered.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))) as ready:
+        yield ready
 
 
-def fit_trees(
-    rows: DataFrame, identity: Sequence[str], size: int, features: Sequence[str], recipe: Recipe
-) -> TreeModel:
-    """Fit on ``size`` rows that have a ``features`` array and a ``label``."""
-    spark, depth = rows.sparkSession, min(recipe.depth or SPARK_MAX_DEPTH, SPARK_MAX_DEPTH)
-    common = {"maxDepth": depth, "seed": recipe.seed, "checkpointInterval": 10}
+def _depth(recipe: Recipe) -> int:
+    return min(recipe.depth or SPARK_MAX_DEPTH, SPARK_MAX_DEPTH)
+
+
+def _learner(recipe: Recipe) -> RandomForestClassifier | GBTClassifier:
+    common = {"maxDepth": _depth(recipe), "seed": recipe.seed, "checkpointInterval": 10}
     if recipe.name == "forest":
-        learner = RandomForestClassifier(
+        return RandomForestClassifier(
             numTrees=recipe.trees, minInstancesPerNode=recipe.min_leaf, featureSubsetStrategy=recipe.features, **common
         )
-    else:
-        learner = GBTClassifier(
-            maxIter=recipe.trees,
-            stepSize=recipe.learning_rate,
-            subsamplingRate=recipe.row_share,
-            featureSubsetStrategy=str(float(recipe.feature_share)),
-            **common,
-        )
+    return GBTClassifier(
+        maxIter=recipe.trees,
+        stepSize=recipe.learning_rate,
+        subsamplingRate=recipe.row_share,
+        featureSubsetStrategy=str(float(recipe.feature_share)),
+        **common,
+    )
+
+
+@temporary_scope()
+def fit_trees(examples: DataFrame, size: int, features: Sequence[str], recipe: Recipe) -> TreeModel:
+    """Fit on ``size`` rows from ``examples_of``."""
+    spark = examples.sparkSession
+    if is_too_large(spark, recipe, size):
+        raise ValueError(f"On {size} rows, {recipe} could outgrow spark.tickloom.modelNodes; limit its depth")
+    # Saving is Spark ML's public way to give out the nodes of its trees.
     path = f"{temporary_folder(spark)}/model"
-    with cached(_examples(rows, identity, size * len(features))) as examples:
-        fitted = learner.fit(examples)
+    fitted = _learner(recipe).fit(examples)
     fitted.save(path)
 
     saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
@@ -83,6 +106,7 @@ def fit_logistic(rows: DataFrame, identity: Sequence[str], width: int) -> list[f
     if not size:
         return None
     learner = LogisticRegression(family="binomial", regParam=1 / size, standardization=False)
-    fitted = learner.fit(_examples(rows, identity, size * width))
+    with examples_of(rows, identity, size * width) as examples:
+        fitted = learner.fit(examples)
     # With one class only, Spark ML's constant is infinite.
     return [min(max(fitted.intercept, -CERTAIN_LOG_ODDS), CERTAIN_LOG_ODDS), *fitted.coefficients.toArray().tolist()]

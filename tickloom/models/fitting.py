@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
-from functools import reduce
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.arrow import key_schema, local_table, to_matrix, with_keys
-from tickloom.functions.formulas import derive, flag, number, summarize
+from tickloom.functions.arrow import in_order, to_matrix, with_keys
+from tickloom.functions.formulas import derive, flag, number
 from tickloom.models import cluster
 from tickloom.models.growing import Fit, grow
-from tickloom.models.recipes import RECIPES, Recipe, families
+from tickloom.models.recipes import Recipe
 from tickloom.models.trees import (
     NODE_SCHEMA,
     Model,
@@ -31,19 +27,14 @@ from tickloom.models.trees import (
     nodes_to_arrow,
     tree_models,
 )
-from tickloom.operators.splits import FOLD_ROLES, copy_into_folds
-from tickloom.session import shuffle_partitions, size_limit
-from tickloom.sources.workspace import cached, materialize
-
-log = logging.getLogger(__name__)
+from tickloom.session import shuffle_partitions, side_by_side, size_limit
+from tickloom.sources.workspace import cached
 
 # Rows times features up to which one task may hold a training set: 64 MB, half an ordinary partition.
 TASK_CELLS = 8_000_000
 FOREST_SHARES = 8
 PREDICTION = flag("probability > 0.5")
 
-Family = tuple[Recipe, dict[int, Recipe]]
-
 
 def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the ``features`` array that models read."""
@@ -57,7 +48,7 @@ def needs_cluster(rows: DataFrame, size: int, width: int) -> bool:
 
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition small groups that take long to process. Left alone, Spark would merge them into few tasks by size."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession, per_core=3), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession, per_core=8), *keys)
 
 
 def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
@@ -124,16 +115,13 @@ class TrainingSet:
     def _fit(self, rows: DataFrame, recipes: Sequence[Recipe], positions: Sequence[int]) -> list[TreeModel]:
         features = [self.features[position] for position in positions]
         if self.on_cluster:
-            rows = with_vectors(rows, features)
-            return [cluster.fit_trees(rows, self.identity, self.size, features, recipe) for recipe in recipes]
+            with cluster.examples_of(with_vectors(rows, features), self.identity, self.size * len(features)) as ready:
+                fits = (partial(cluster.fit_trees, ready, self.size, features, recipe) for recipe in recipes)
+                return side_by_side(rows.sparkSession, fits)
         grown = _fit_in_tasks(rows, self.identity, recipes, list(positions))
         return [TreeModel(recipe, features, nodes) for recipe, nodes in zip(recipes, grown)]
 
 
-def _in_order(rows: pa.Table, identity: Sequence[str]) -> pa.Table:
-    return rows.sort_by([(name, "ascending") for name in identity])
-
-
 def _parts(recipes: Sequence[Recipe]) -> list[tuple[int, Recipe, int]]:
     """Per task: the position of its recipe, what it grows, and which share of the model that is."""
     parts = []
@@ -147,7 +135,7 @@ def _fit_in_tasks(copies: DataFrame, identity: list[str], recipes: Sequence[Reci
     parts = _parts(recipes)
 
     def grow_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy = _in_order(pa.Table.from_batches(batches), identity)
+        copy = in_order(pa.Table.from_batches(batches), identity)
         position, recipe, share = parts[copy["part"][0].as_py()]
         (nodes,) = grow([Fit(to_matrix(copy["features"])[:, columns], copy["label"].to_numpy(), recipe, share)])
         owner = pa.table({"model": [position], "share": [share]})
@@ -155,129 +143,3 @@ def _fit_in_tasks(copies: DataFrame, identity: list[str], recipes: Sequence[Reci
 
     grown = copies.mapInArrow(grow_part, f"model bigint, share bigint, node bigint, {NODE_SCHEMA}").toArrow()
     return [nodes_from_arrow(grown.filter(pc.field("model") == i), "share", "node") for i in range(len(recipes))]
-
-
-def _score_schema(rows: DataFrame, keep: Sequence[str]) -> str:
-    return f"fold int, {key_schema(rows, keep)}, recipe int, probability double, importances array<double>"
-
-
-def _test_scores(test: pa.Table, keep: list[str], members: dict[int, Recipe], nodes: Nodes) -> Iterator[pa.Table]:
-    matrix = to_matrix(test["features"])
-    for position, recipe in members.items():
-        model = TreeModel(recipe, range(matrix.shape[1]), nodes)
-        first_only = pa.array(np.zeros(len(test), np.int32), mask=np.arange(len(test)) > 0)
-        scores = {
-            "recipe": np.full(len(test), position, np.int32),
-            "probability": model.probability(matrix),
-            "importances": pa.array([model.importances()]).take(first_only),
-        }
-        yield pa.table({"fold": test["tested_in"], **{name: test[name] for name in keep}, **scores})
-
-
-def _grow_or_skip(fits: Sequence[Fit], skip_failures: bool) -> Iterator[Nodes | None]:
-    """The nodes of each fit. If they fail together they are tried alone, and None stands for one that fails again."""
-    done = 0
-    try:
-        for nodes in grow(fits):
-            done += 1
-            yield nodes
-    except (ArithmeticError, LookupError, MemoryError, TypeError, ValueError):
-        if not skip_failures:
-            raise
-        if len(fits) == 1:
-            log.exception("Skipping %s", fits[0].recipe)
-            yield None
-            return
-        for fit in fits[done:]:
-            yield from _grow_or_skip([fit], skip_failures)
-
-
-def _validate_in_tasks(
-    groups: GroupedData, schema: str, identity: list[str], bundles: Sequence[Sequence[Family]], skip_failures: bool
-) -> DataFrame:
-    """Per group, fit the families of its ``bundle`` on each fold that tests any of its rows, and score those rows."""
-
-    def validate(group: pa.Table) -> pa.Table:
-        group, fits, tests = _in_order(group, identity), [], []
-        for fold in sorted(group["tested_in"].drop_null().unique().to_pylist()):
-            train = group.filter((group["trains_from"].to_numpy() <= fold) & (fold <= group["trains_to"].to_numpy()))
-            if len(train):
-                matrix, labels = to_matrix(train["features"]), train["label"].to_numpy()
-                test = group.filter(pc.equal(group["tested_in"], fold))
-                for largest, members in bundles[group["bundle"][0].as_py()]:
-                    fits.append(Fit(matrix, labels, largest))
-                    tests.append((test, [*identity, "label"], members))
-        grown = zip(tests, _grow_or_skip(fits, skip_failures))
-        scores = [table for test, nodes in grown if nodes is not None for table in _test_scores(*test, nodes)]
-        return pa.concat_tables(scores).combine_chunks() if scores else pa.table({})
-
-    return groups.applyInArrow(validate, schema)
-
-
-def _for_each_bundle(folds: DataFrame, identity: Sequence[str], bundles: Sequence) -> DataFrame:
-    copies = f"explode(sequence(0, {len(bundles) - 1})) AS bundle"
-    return folds.selectExpr(*identity, "label", "features", *FOLD_ROLES, copies)
-
-
-def validate_per_ticker(folds: DataFrame, recipes: Sequence[Recipe], skip_failures: bool = False) -> DataFrame:
-    """Like ``validate_pooled``, with models of its own for each ticker; the daily rows bring a ``features`` array."""
-    bundles = [[family for family in families(recipes) if family[0].name == name] for name in RECIPES]
-    bundles = [bundle for bundle in bundles if bundle]
-    identity, keys = ["ticker", "bar_date"], ["ticker", "bundle"]
-    groups = spread_groups(_for_each_bundle(folds, identity, bundles), keys).groupBy(*keys)
-    return _validate_in_tasks(groups, _score_schema(folds, [*identity, "label"]), identity, bundles, skip_failures)
-
-
-def validate_pooled(
-    folds: DataFrame,
-    identity: list[str],
-    features: Sequence[str],
-    recipes: Sequence[Recipe],
-    skip_failures: bool = False,
-) -> DataFrame:
-    """Fit each recipe on each fold's training rows and score its test rows, as the rows' ``FOLD_ROLES`` say.
-
-    Gives ``fold``, the identity, ``label``, the ``recipe``'s position and its ``probability``. One row of each fit also
-    holds its feature ``importances``. With ``skip_failures``, a fit that fails is logged and gives no rows.
-    """
-    sizes = dict(summarize(copy_into_folds(folds), ["fold"], size="count(1)").collect())
-    if needs_cluster(folds, max(sizes.values(), default=0), len(features)):
-        return _validate_on_cluster(folds, sizes, identity, features, recipes, skip_failures)
-    bundles = [[family] for family in families(recipes)]
-    copies = derive(
-        copy_into_folds(_for_each_bundle(with_vectors(folds, features), identity, bundles)),
-        tested_in="IF(split = 'test', fold, NULL)",
-        # Later folds tend to be larger, so they start first.
-        task=f"({max(sizes, default=0)} - fold) * {len(bundles)} + bundle",
-    )
-    groups = copies.repartitionById(max(1, len(sizes) * len(bundles)), "task").groupBy("task")
-    return _validate_in_tasks(groups, _score_schema(folds, [*identity, "label"]), identity, bundles, skip_failures)
-
-
-def _validate_on_cluster(
-    folds: DataFrame,
-    sizes: Mapping[int, int],
-    identity: Sequence[str],
-    features: Sequence[str],
-    recipes: Sequence[Recipe],
-    skip_failures: bool,
-) -> DataFrame:
-    keep = ["fold", *identity, "label"]
-    parts = [local_table(folds.sparkSession, [], _score_schema(folds, keep[1:]))]
-    for fold, size in sorted(sizes.items()):
-        train = with_vectors(folds.where(f"{fold} BETWEEN trains_from AND trains_to"), features)
-        test = derive(folds.where(f"tested_in = {fold}"), fold="tested_in")
-        is_first = F.struct(*identity) == test.select(F.min(F.struct(*identity))).scalar()
-        for largest, members in families(recipes):
-            try:
-                grown = cluster.fit_trees(train, identity, size, features, largest)
-            except (Py4JJavaError, PySparkException, TypeError, ValueError):
-                if not skip_failures:
-                    raise
-                log.exception("Skipping %s on fold %d", largest, fold)
-                continue
-            models = {str(position): replace(grown, recipe=recipe) for position, recipe in members.items()}
-            importances = F.when(is_first, F.lit(grown.importances().tolist())).alias("importances")
-            position = F.col("model_name").cast("int").alias("recipe")
-            parts.append(materialize(predict(test, models, keep).select(*keep, position, "probability", importances)))
-    return reduce(DataFrame.unionByName, parts)

@@ -47,6 +47,8 @@ class Boosted:
 
 
 Recipe = Forest | Boosted
+# What to grow, and the recipes, by their position in a list, that are cut from it.
+Family = tuple[Recipe, dict[int, Recipe]]
 RECIPES = {kind.name: kind for kind in (Forest, Boosted)}
 PENALTIES = ("min_gain", "l1", "l2")
 
@@ -87,8 +89,8 @@ def parameters_json(recipe: Recipe) -> str:
     return json.dumps({name: value for name, value in used.items() if name != "seed"})
 
 
-def families(recipes: Sequence[Recipe]) -> list[tuple[Recipe, dict[int, Recipe]]]:
-    """The fits that the recipes need: for each, what to grow and the recipes, by position, that are cut from it."""
+def families(recipes: Sequence[Recipe]) -> list[Family]:
+    """The fits that the recipes need."""
     related: dict[Recipe, dict[int, Recipe]] = {}
     for position, recipe in enumerate(recipes):
         related.setdefault(replace(recipe, **dict.fromkeys(STOPPING_SETTINGS[recipe.name])), {})[position] = recipe

@@ -10,6 +10,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 
+from tickloom.functions.arrow import in_order
 from tickloom.models.recipes import Recipe
 
 # A row goes right if its feature exceeds the threshold. ``left`` and ``right`` say how many nodes further on the
@@ -37,6 +38,11 @@ def logistic(margin: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
+def shares_of(amounts: np.ndarray) -> np.ndarray:
+    """Each amount's share of their sum; all 0 if that is 0."""
+    return amounts / amounts.sum() if amounts.any() else amounts
+
+
 def nodes_to_arrow(nodes: Nodes) -> pa.Table:
     """Nodes as a table with ``NODE_SCHEMA``, preceded by each node's number."""
     columns = {name: nodes[name].astype(NUMPY_TYPES[kind]) for name, kind in NODE_TYPES.items()}
@@ -45,7 +51,7 @@ def nodes_to_arrow(nodes: Nodes) -> pa.Table:
 
 def nodes_from_arrow(table: pa.Table, *order: str) -> Nodes:
     """Nodes from a table in which the given columns order them."""
-    table = table.sort_by([(name, "ascending") for name in order])
+    table = in_order(table, order)
     return {name: table[name].to_numpy() for name in NODE_TYPES}
 
 
@@ -74,8 +80,7 @@ class TreeModel:
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the improvement that the splits achieve; all 0 for a model without splits."""
-        gains = np.bincount(self.nodes["feature"], self.nodes["gain"], len(self.features))
-        return gains / gains.sum() if gains.any() else gains
+        return shares_of(np.bincount(self.nodes["feature"], self.nodes["gain"], len(self.features)))
 
     def probability(self, matrix: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row; it does not depend on which other rows are scored with it."""

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
+CONCURRENT_JOBS = 4
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -18,6 +25,10 @@ DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # The JVM does not compile longer methods to machine code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Keeps the state of streams off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -36,3 +47,14 @@ def size_limit(spark: SparkSession, name: str, default: int) -> int:
 def shuffle_partitions(spark: SparkSession, per_core: int = 1) -> int:
     """The session's number of shuffle partitions, but at least so many per core."""
     return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+    """Run independent actions a few at a time, so that the cores which one leaves idle serve the others.
+
+    All actions have ended by the time their results are returned or the first one's error is raised.
+    """
+    actions = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(size_limit(spark, "concurrentJobs", CONCURRENT_JOBS)) as pool:
+        started = [pool.submit(copy_context().run, action) for action in actions]
+    return [action.result() for action in started]
