@@ -61,6 +61,24 @@ def test_a_batch_rewrites_only_its_partitions_and_can_empty_them(spark, tmp_path
         Store(spark, str(tmp_path), "name string", "0")
 
 
+def test_only_a_displaced_row_makes_its_partition_be_written_anew(spark, tmp_path):
+    store = Store(spark, str(tmp_path), "id bigint, arrival int", "id DIV 10")
+    for first, end, arrival in [(0, 15, 5), (8, 18, 6), (9, 10, 4)]:
+        store.upsert(spark.range(first, end).selectExpr("id", f"{arrival} AS arrival"), ["id"], "arrival")
+    assert dict(store.read().collect()) == {**dict.fromkeys(range(15), 5), **dict.fromkeys(range(15, 18), 6), 9: 4}
+    assert [spark.read.parquet(str(version)).count() for version in sorted(tmp_path.iterdir())] == [15, 3, 10]
+    assert store.superseded_folders() == [f"{tmp_path}/v00000001/part=0"]
+
+
+def test_a_partition_that_many_batches_added_to_is_gathered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tickloom.sources.store.VERSIONS_PER_PARTITION", 2)
+    store = Store(spark, str(tmp_path), "id bigint", "id DIV 10")
+    for first in (0, 1, 2, 10):
+        store.append(spark.range(first, first + 1))
+    assert sorted(row.id for row in store.read().collect()) == [0, 1, 2, 10]
+    assert len(store.read().inputFiles()) == len(store.superseded_folders()) == 2
+
+
 def test_intermediate_tables_go_with_their_scope(spark):
     kept = materialize(spark.range(3))
     with temporary_scope():

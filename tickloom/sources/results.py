@@ -35,14 +35,15 @@ FORMAT_OPTIONS = {
 }
 
 
-def _versions(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in filesystem.children(spark, folder) if re.fullmatch(r"v\d{8}", name)]
+def versions(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of all complete and abandoned versions, oldest first."""
+    return [f"{folder}/{name}" for name in filesystem.children(spark, folder) if re.fullmatch(r"v\d{8}", name)]
 
 
 def next_version(spark: SparkSession, folder: str) -> str:
-    """The path for a new version, after all complete and abandoned ones."""
-    versions = _versions(spark, folder)
-    return f"{folder}/v{int(versions[-1][1:]) + 1 if versions else 1:08d}"
+    """The path for a new version, after all others."""
+    highest = max((int(path[-8:]) for path in versions(spark, folder)), default=0)
+    return f"{folder}/v{highest + 1:08d}"
 
 
 def complete_version(spark: SparkSession, path: str, manifest: Mapping[str, Any]) -> None:
@@ -52,8 +53,7 @@ def complete_version(spark: SparkSession, path: str, manifest: Mapping[str, Any]
 
 def newest_version(spark: SparkSession, folder: str) -> tuple[str, dict[str, Any]] | None:
     """The path and manifest of the newest complete version, if there is one."""
-    for version in reversed(_versions(spark, folder)):
-        path = f"{folder}/{version}"
+    for path in reversed(versions(spark, folder)):
         if filesystem.exists(spark, f"{path}/{MANIFEST}"):
             return path, json.loads(filesystem.read_text(spark, f"{path}/{MANIFEST}"))
     return None

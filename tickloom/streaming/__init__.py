@@ -1,8 +1,8 @@
 """Streaming jobs.
 
-Market data is corrected days after the fact and every late row counts, so no watermark could ever release state. The
-jobs therefore keep their state in written tables and bring them up to date once per micro-batch. Each update can be
-repeated without effect, which together with Spark's stream checkpoint makes a restart safe at any point.
+Market data is corrected days after the fact and every late row counts, so no watermark could ever release state. State
+that grows with the feed is therefore kept in written tables, which are brought up to date once per micro-batch. Each
+update can be repeated without effect, which together with Spark's stream checkpoint makes a restart safe at any point.
 
 A job works through the files that have arrived and returns its table. Run it again with the same ``output_dir`` to go
 on, or give it a ``Pace`` with ``poll_seconds`` to keep it running.

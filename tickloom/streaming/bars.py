@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.formulas import derive, hour_start, names_where, summarize
@@ -10,13 +12,14 @@ from tickloom.operators.bars import OHLCV, PRICE_COLUMNS, first_intraday_bars
 from tickloom.operators.quality import BAR_RULES
 from tickloom.operators.rolling import add_rolling
 from tickloom.operators.series import Series, cut_series
+from tickloom.session import side_by_side
 from tickloom.sources.store import Store, by_bucket, by_hours, by_months
 from tickloom.sources.tables import PRICES, stream_table
 from tickloom.sources.workspace import materialize, output_folder
 from tickloom.streaming.runner import Pace, run_batches
 
 BAR_SCHEMA = f"ticker string, ts timestamp_ntz, msg_id bigint, {PRICES}, volume bigint"
-# A batch rewrites the partitions that it touches; a dense feed wants a day or an hour in place of a week.
+# A batch reads the keys of the partitions that it touches; a dense feed wants a day or an hour in place of a week.
 PARTITION_HOURS = 7 * 24
 FIRST_SIGNAL_BAR = indicators.SLOW_SPAN + indicators.SIGNAL_SPAN
 BEFORE_ALL_MESSAGES = f"bigint('{-(2**63)}')"
@@ -37,8 +40,9 @@ def stream_bar_ingest(
 
     def apply(messages: DataFrame, _: int) -> None:
         checked = derive(messages, reason=names_where(faults))
-        bars.upsert(checked.where("reason = ''"), ["ticker", "ts"], "msg_id")
-        quarantine.upsert(checked.where("reason != ''"), ["ticker", "ts", "msg_id", "reason"], "msg_id")
+        land = partial(bars.upsert, checked.where("reason = ''"), ["ticker", "ts"], "msg_id")
+        bad = checked.where("reason != ''")
+        side_by_side(spark, [land, partial(quarantine.upsert, bad, ["ticker", "ts", "msg_id", "reason"], "msg_id")])
 
     run_batches(stream_table(spark, data_dir, "intraday_bars", pace.files_per_batch), apply, output, pace)
     return bars.read()

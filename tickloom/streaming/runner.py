@@ -30,5 +30,5 @@ def run_writer(writer: DataStreamWriter, folder: str, pace: Pace) -> None:
 
 
 def run_batches(rows: DataFrame, apply: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
-    """Hand each micro-batch and its number to ``apply``."""
-    run_writer(rows.writeStream.foreachBatch(temporary_scope()(apply)), folder, pace)
+    """Hand each micro-batch's new or changed rows and its number to ``apply``."""
+    run_writer(rows.writeStream.outputMode("update").foreachBatch(temporary_scope()(apply)), folder, pace)

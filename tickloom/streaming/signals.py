@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,9 +13,10 @@ from tickloom.operators.backtest import PREDICTION_KEYS, RUN
 from tickloom.operators.bars import tradable
 from tickloom.operators.strategy import Strategy
 from tickloom.plans import inputs
+from tickloom.session import side_by_side
 from tickloom.sources.store import Store, by_bucket, by_months
-from tickloom.sources.tables import PRICES, SCHEMAS, stream_table
-from tickloom.sources.workspace import output_folder, temporary_folder
+from tickloom.sources.tables import PRICES, stream_table
+from tickloom.sources.workspace import materialize, output_folder, temporary_folder
 from tickloom.streaming.runner import Pace, run_batches
 
 BAR_KEYS = ["ticker", "bar_date"]
@@ -31,8 +33,9 @@ def _follow_bars_and_predictions(
     predictions = Store(spark, f"{output}/predictions", f"{PREDICTION_SCHEMA}, prediction_proba double", BY_DATE)
 
     def apply(arrivals: DataFrame, _: int) -> None:
-        bars.upsert(arrivals.where("is_bar"), BAR_KEYS, "row_id")
-        predictions.upsert(arrivals.where("NOT is_bar"), PREDICTION_KEYS, "row_id")
+        keep_bars = partial(bars.upsert, arrivals.where("is_bar"), BAR_KEYS, "row_id")
+        keep_predictions = partial(predictions.upsert, arrivals.where("NOT is_bar"), PREDICTION_KEYS, "row_id")
+        side_by_side(spark, [keep_bars, keep_predictions])
         refresh(arrivals, bars, predictions)
 
     new_bars = derive(stream_table(spark, data_dir, "daily_bars", pace.files_per_batch), is_bar="true")
@@ -121,26 +124,29 @@ def stream_model_accuracy(
 def stream_drawdown_monitor(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
-    """Keep every account's current and worst drawdown in ``accounts``; a late mark takes its place by date."""
+    """Keep every account's current and worst drawdown in ``accounts``; a late mark takes its place by date.
+
+    Spark's state store holds each account's marks, one per date, so a batch looks up only the accounts that it touches.
+    """
     output = output_folder(spark, output_dir, "stream_drawdown_monitor")
-    marks = Store(spark, f"{output}/marks", SCHEMAS["account_equity"], by_months("mark_date"))
     schema = """account_id bigint, n_marks bigint, last_date date, last_equity double, peak_equity double,
         current_drawdown double, max_drawdown double"""
     accounts = Store(spark, f"{output}/accounts", schema, by_bucket(spark, "account_id"))
 
-    def apply(arrivals: DataFrame, _: int) -> None:
-        arrivals = arrivals.where("equity IS NOT NULL")
-        marks.upsert(arrivals, ["account_id", "mark_date"], "equity")
-        touched = arrivals.select("account_id").distinct()
+    def apply(changed: DataFrame, _: int) -> None:
         standing = derive(
-            risk.equity_drawdowns(marks.read().join(touched, "account_id", "semi")),
+            risk.equity_drawdowns(changed.selectExpr("account_id", "inline(marks)")),
             last_date="latest.mark_date",
             last_equity="latest.equity",
             peak_equity="latest.peak",
             current_drawdown="latest.drawdown",
             max_drawdown="deepest.drawdown",
         )
-        accounts.replace(touched, standing)
+        standing = materialize(standing)
+        accounts.replace(standing.select("account_id"), standing)
 
-    run_batches(stream_table(spark, data_dir, "account_equity", pace.files_per_batch), apply, output, pace)
+    marks = stream_table(spark, data_dir, "account_equity", pace.files_per_batch).where("equity IS NOT NULL")
+    # Adding zero makes a negative zero the same mark as a positive one.
+    histories = summarize(marks, ["account_id"], marks="collect_set(struct(mark_date, equity + 0D AS equity))")
+    run_batches(histories, apply, output, pace)
     return accounts.read()
