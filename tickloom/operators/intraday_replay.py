@@ -4,6 +4,9 @@ A segment cannot know whether it begins inside an earlier segment's trade. But t
 possibilities: at most that many of its first bars are *blocked*. Each segment of a long history therefore reports, for
 every possibility, how many bars it would block in turn. Chaining those small tables tells every segment how it really
 begins, and all segments then list their trades side by side.
+
+Within a segment, a reversal that allows no entry *settles* the run: it is flat there however it began. Segments are
+divided at such bars into short *stretches*, each of which is packed into an array and walked on its own.
 """
 
 from __future__ import annotations
@@ -16,14 +19,17 @@ from pyspark.sql import functions as F
 from tickloom.functions.folds import State, Transition
 from tickloom.functions.formulas import derive, number, summarize
 from tickloom.operators.replay import TRADE_RETURN
-from tickloom.operators.series import SO_FAR, Series, cut_series
+from tickloom.operators.series import EARLIER, SO_FAR, Series, cut_series
 from tickloom.operators.strategy import Strategy, exit_reason, exit_rule
 
 # Turns a series of bars into the formula of its prediction: 1 for up, 0 for down.
 SignalRule = Callable[[Series], str]
 
-# The latest entry or exit of a segment, and how many trades the segment has entered by then.
+STRETCH_BARS = 2048
+# The latest entry or exit of a stretch, and how many trades the stretch has entered by then.
 MOVE = State(holding="boolean", trades="bigint", bar_no="int", ts="timestamp_ntz", close="double", exit_rule="int")
+# A walk starts as if a trade had ended on the last of the segment's blocked bars.
+FIRST_MOVE = MOVE.of(holding="false", trades="0", bar_no="blocked")
 BEGINNING = State(_segment="int", blocked="int", trades_before="bigint")
 
 
@@ -32,11 +38,6 @@ def momentum(bars: int) -> SignalRule:
     return lambda series: f"IF(close_price > {series.lag('close_price', bars)}, 1, 0)"
 
 
-def _flat_after(bar_no: str) -> str:
-    """The move that a walk starts from: as if a trade had ended on the last of the blocked bars."""
-    return MOVE.of(holding="false", trades="0", bar_no=bar_no)
-
-
 def _moves(rules: Strategy) -> Transition:
     def next_move(last: str) -> tuple[str, str]:
         rule = exit_rule(
@@ -55,31 +56,40 @@ def _moves(rules: Strategy) -> Transition:
     return next_move
 
 
-def _packed_segments(series: Series, rules: Strategy) -> DataFrame:
-    """Per segment: the number of its ``own_bars``, and as ``bars`` those and the later ones that may end a trade."""
+def _stretches(series: Series, rules: Strategy) -> DataFrame:
+    """The ``bars`` of each stretch. A segment ends in borrowed bars, which may end its last trade but start none."""
     # Borrowed bars ahead of the segment's own get no number and drop out.
     first_own = f"first(IF({series.owned}, _row, NULL), true) {series.over(SO_FAR)}" if series.is_cut else "1"
-    rows = series.add(bar_no=f"_row - {first_own} + 1").rows.where("bar_no IS NOT NULL")
-    signals = f"{series.owned} AND {rules.entry_formula} AS entry, {rules.exit_formula} AS reversal"
-    bar = f"struct(bar_no, ts, double(close_price) AS close, {signals})"
-    packed = {"own_bars": f"count_if({series.owned})", "bars": f"sort_array(collect_list({bar}))"}
-    return summarize(rows, series.segment_keys, **packed)
+    series = series.add(
+        bar_no=f"_row - {first_own} + 1", entry=f"{series.owned} AND {rules.entry_formula}", reversal=rules.exit_formula
+    )
+    settling = f"IF(bar_no > {rules.max_hold_period} AND reversal AND NOT entry, bar_no, NULL)"
+    series = series.add(stretch=f"coalesce(max({settling}) {series.over(EARLIER)} DIV {STRETCH_BARS} + 1, 0)")
+    return summarize(
+        series.rows.where("bar_no IS NOT NULL"),
+        [*series.segment_keys, "stretch"],
+        own_bars=f"count_if({series.owned})",
+        bars="sort_array(collect_list(struct(bar_no, ts, double(close_price) AS close, entry, reversal)))",
+    )
 
 
-def _beginnings(segments: DataFrame, rules: Strategy) -> DataFrame:
+def _beginnings(stretches: DataFrame, rules: Strategy) -> DataFrame:
     """The ``BEGINNING`` of each segment of the long histories."""
-    # After a reversal that allows no entry, a run is flat however it began. The bars beyond it are walked only once.
-    settles = f"transform(bars, bar -> bar.bar_no > {rules.max_hold_period} AND bar.reversal AND NOT bar.entry)"
-    segments = derive(segments, settled=f"int(array_position(array_append({settles}, true), true))")
-    head = MOVE.last("slice(bars, 1, settled)", _flat_after("blocked"), _moves(rules))
-    segments = derive(
-        segments,
-        heads=f"transform(sequence(0, {rules.max_hold_period}), blocked -> {head})",
-        tail=MOVE.last("slice(bars, settled + 1, size(bars))", _flat_after("0"), _moves(rules)),
+    # Only a segment's first stretch depends on the blocked bars; one walk of any other stands for all.
+    possible, ending = f"sequence(0, {rules.max_hold_period})", MOVE.last("bars", FIRST_MOVE, _moves(rules))
+    walked = derive(
+        stretches,
+        endings=f"transform(IF(stretch = 0, {possible}, array(0)), blocked -> {ending})",
+        last_bar="element_at(bars, -1).bar_no",
+    )
+    outcomes = summarize(
+        derive(derive(walked, blocked=f"explode({possible})"), ending="endings[IF(stretch = 0, blocked, 0)]"),
+        ["ticker", "_segment", "blocked"],
+        trades="sum(ending.trades)",
+        blocks="int(greatest(max(IF(ending.holding, last_bar, ending.bar_no)) - sum(own_bars), 0))",
     )
-    flat_from = "IF(head.holding OR tail.holding, size(bars), greatest(head.bar_no, tail.bar_no))"
-    outcome = f"struct(head.trades + tail.trades AS trades, int(greatest({flat_from} - own_bars, 0)) AS blocks)"
-    segments = derive(segments, outcomes=f"transform(heads, head -> {outcome})")
+    by_blocked = "sort_array(collect_list(struct(blocked, trades, blocks)))"
+    segments = summarize(outcomes, ["ticker", "_segment"], outcomes=by_blocked)
     histories = summarize(segments, ["ticker"], segments="sort_array(collect_list(struct(_segment, outcomes)))")
 
     def next_beginning(last: str) -> tuple[str, str]:
@@ -96,20 +106,21 @@ def intraday_trades(bars: DataFrame, signal: SignalRule, lookback: int, rules: S
     if rules.max_hold_period is None:
         raise ValueError("An intraday replay needs a holding limit")
     series = cut_series(bars, ["ticker"], ["ts"], lookback, lookahead=rules.max_hold_period)
-    segments = _packed_segments(series.with_row_numbers(prediction=signal(series)), rules)
+    stretches = _stretches(series.with_row_numbers(prediction=signal(series)), rules)
     if series.is_cut:
         # There is one beginning per segment, and ``cut_series`` bounds the number of those.
-        beginnings = F.broadcast(_beginnings(segments.where(series.cut_keys), rules))
-        segments = segments.join(beginnings, series.segment_keys, "left").fillna(0, ["blocked", "trades_before"])
+        beginnings = F.broadcast(_beginnings(stretches.where(series.cut_keys), rules))
+        stretches = stretches.join(beginnings, series.segment_keys, "left").fillna(0, ["blocked", "trades_before"])
     else:
-        segments = derive(segments, blocked="0", trades_before="0L")
+        stretches = derive(stretches, blocked="0", trades_before="0L")
 
-    moves = derive(segments, entry=MOVE.history("bars", _flat_after("blocked"), _moves(rules)))
+    moves = derive(stretches, entry=MOVE.history("bars", FIRST_MOVE, _moves(rules)))
     moves = derive(moves, exit="slice(entry, 2, size(entry))")
-    pairs = moves.selectExpr("ticker", "trades_before", "inline(arrays_zip(entry, exit))").where("entry.holding")
-    trades = pairs.selectExpr(
+    pairs = moves.selectExpr(*series.segment_keys, "trades_before", "inline(arrays_zip(entry, exit))")
+    in_order = Series(pairs.where("entry.holding"), series.segment_keys, ["entry.bar_no"])
+    trades = in_order.result(
         "ticker",
-        "trades_before + entry.trades AS trade_no",
+        f"trades_before + {in_order.position} AS trade_no",
         "entry.ts AS entry_ts",
         "entry.close AS entry_close",
         "exit.ts AS exit_ts",
