@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 # From the formula of the state so far to two formulas over it and ``step``: whether it changes, and into what.
 Transition = Callable[[str], tuple[str, str]]
@@ -27,19 +27,23 @@ class State:
         changes, changed = transition("state")
         return f"aggregate({steps}, CAST({start} AS {self.type}), (state, step) -> IF({changes}, {changed}, state))"
 
-    def history(self, steps: str, start: str, transition: Transition, sizes: Sequence[int] = BLOCK_SIZES) -> str:
+    def history(self, steps: str, start: str, transition: Transition) -> str:
         """The array of all states that a walk along the non-empty array ``steps`` goes through, ``start`` included.
 
         Spark copies all that a fold has gathered on each of its steps. The walk therefore goes through blocks within
         blocks, which keeps that cost at a few states per step instead of letting it grow with the array.
         """
-        states, first = f"states_{len(sizes)}", f"CAST(array({start}) AS array<{self.type}>)"
-        latest = f"element_at({states}, -1)"
-        if not sizes:
-            changes, changed = transition(latest)
-            extended = f"IF({changes}, concat({states}, array({changed})), {states})"
-            return f"aggregate({steps}, {first}, ({states}, step) -> {extended})"
-        size, block = sizes[0], f"block_{len(sizes)}"
-        blocks = f"transform(sequence(1, size({steps}), {size}), place -> slice({steps}, place, {size}))"
-        added = f"slice({self.history(block, latest, transition, sizes[1:])}, 2, {size})"
-        return f"aggregate({blocks}, {first}, ({states}, {block}) -> concat({states}, {added}))"
+
+        def walk(first: str, length: str, seed: str, sizes: tuple[int, ...]) -> str:
+            states, place = f"states_{len(sizes)}", f"place_{len(sizes)}"
+            latest = f"element_at({states}, -1)"
+            if not sizes:
+                changes, changed = transition(latest)
+                extended = f"IF({changes}, concat({states}, array({changed})), {states})"
+                return f"aggregate(slice({steps}, {first}, {length}), {seed}, ({states}, step) -> {extended})"
+            places = f"sequence({first}, least({first} + {length} - 1, size({steps})), {sizes[0]})"
+            block = walk(place, str(sizes[0]), f"array({latest})", sizes[1:])
+            extended = f"concat({states}, slice({block}, 2, {sizes[0]}))"
+            return f"aggregate({places}, {seed}, ({states}, {place}) -> {extended})"
+
+        return walk("1", f"size({steps})", f"CAST(array({start}) AS array<{self.type}>)", BLOCK_SIZES)

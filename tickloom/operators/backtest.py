@@ -49,7 +49,10 @@ def prediction_feed(bars: DataFrame, predictions: DataFrame, runs: DataFrame | N
     """
     runs = predictions.select(*RUN).distinct() if runs is None else runs
     run_bars = salted_join(trading_bars(bars), runs, ["ticker"], ["bar_date"], RUN_SALTS)
-    return run_bars.join(predictions, PREDICTION_KEYS, "left")
+    # A left join would shuffle by date too, and a replay would then need a second shuffle to bring each run together.
+    both = derive(run_bars, _is_bar="true").unionByName(predictions, allowMissingColumns=True)
+    merged = {name: f"first(`{name}`, true)" for name in both.columns if name not in PREDICTION_KEYS}
+    return summarize(both.repartition(*RUN_BY_TICKER), PREDICTION_KEYS, **merged).where("_is_bar").drop("_is_bar")
 
 
 def summarize_accounts(accounts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,27 +12,32 @@ from tickloom.session import size_limit
 from tickloom.sources.workspace import materialize
 
 BROADCAST_ROWS = 500_000
-SALTS = 128
+# A key is busy if it holds one in so many of all rows, which only so many keys can do.
+BUSY_KEYS = 10_000
 
 
-def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of distinct rows with a narrow table of one row per key.
+def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Inner join of distinct rows with a narrow table of one row per key, whose column ``size`` counts the key's rows.
 
-    The summary is broadcast if a count shows it to be small, and joined with salt otherwise.
+    The summary is broadcast if a count shows it to be small. Otherwise busy keys are salted, each by its size.
     """
-    summary = materialize(summary)
-    if summary.count() <= size_limit(rows.sparkSession, "broadcastRows", BROADCAST_ROWS):
-        return rows.join(F.broadcast(summary), list(keys))
-    return salted_join(rows, summary, keys, rows.columns, SALTS)
+    summary, keys = materialize(summary), list(keys)
+    summarized, total = summary.selectExpr("count(1)", f"sum({size})").first()
+    if summarized <= size_limit(rows.sparkSession, "broadcastRows", BROADCAST_ROWS):
+        return rows.join(F.broadcast(summary), keys)
+    summary = derive(summary, _salts=f"1 + floor({size} / {total} * {BUSY_KEYS})")
+    marked = rows.join(F.broadcast(summary.where("_salts > 1").select(*keys, "_salts")), keys, "left")
+    return salted_join(marked, summary, keys, rows.columns, "coalesce(_salts, 1)").drop("_salts")
 
 
 def salted_join(
-    rows: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: int
+    rows: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str], salts: int | str
 ) -> DataFrame:
     """Inner join that deals each key's rows out over several tasks, each with a copy of the key's few partners.
 
-    Rows are dealt by the content of the ``spread_by`` columns, which a retried task repeats exactly.
+    ``salts`` is their number, or a formula that gives it alike on both sides. Rows are dealt by the content of the
+    ``spread_by`` columns, which a retried task repeats exactly.
     """
     dealt = derive(rows, _salt=f"pmod(xxhash64({', '.join(spread_by)}), {salts})")
-    copies = derive(few, _salt=f"explode(sequence(0L, {salts - 1}L))")
+    copies = derive(few, _salt=f"explode(sequence(0L, {salts} - 1L))")
     return dealt.join(copies, [*keys, "_salt"]).drop("_salt")

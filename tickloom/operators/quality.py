@@ -91,7 +91,7 @@ def exact_outliers(bars: DataFrame, columns: Sequence[str] = OHLCV) -> DataFrame
     quartiles = summarize(ranked, COLUMN_KEYS, n_values="max(n_values)", q1=quartile(1), q3=quartile(3))
     slack = number(FENCE_TOLERANCE)
     return summarize(
-        join_summary(counts, quartiles, COLUMN_KEYS),
+        join_summary(counts, quartiles, COLUMN_KEYS, "n_values"),
         quartiles.columns,
         outliers=_copies_where(f"value < {LOWER_FENCE} - {slack} OR value > {UPPER_FENCE} + {slack}"),
         negative_values=_copies_where("value < 0"),
@@ -110,5 +110,5 @@ def approximate_fences(bars: DataFrame, columns: Sequence[str] = OHLCV, accuracy
     quartiles = sketches.selectExpr("ticker", f"inline(array({', '.join(columns)}))").where("n_values > 0")
     quartiles = quartiles.selectExpr(*COLUMN_KEYS, "n_values", "quartiles[0] AS q1", "quartiles[1] AS q3")
     fences = derive(quartiles, lower_fence=LOWER_FENCE, upper_fence=UPPER_FENCE)
-    fenced = join_summary(_value_counts(bars, columns), fences, COLUMN_KEYS)
+    fenced = join_summary(_value_counts(bars, columns), fences, COLUMN_KEYS, "n_values")
     return summarize(fenced, fences.columns, outliers=_copies_where("value < lower_fence OR value > upper_fence"))

@@ -15,6 +15,7 @@ SEED = 42
 TRAIN_SHARE = 0.8
 RANDOM_TRAIN_SHARE = 0.6
 FOLDS = 3
+CANDIDATES_PER_PLACE = 64
 # A walk-forward test trains on a trading year and tests on the following month.
 WINDOW_ROWS, STEP_ROWS = 252, 21
 # A row is tested in at most one fold and trains the folds that follow it, up to a last one.
@@ -58,7 +59,12 @@ def random_split(
 
 def uniform_sample(rows: DataFrame, identity: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
     """So many rows, or all, drawn repeatably without replacement and numbered by identity in ``sample_no``."""
-    drawn = rows.orderBy(F.expr(_draw(identity, seed)), *identity).limit(size)
+    draw, total = _draw(identity, seed), rows.count()
+    if total > CANDIDATES_PER_PLACE * size:
+        # The lowest draws win. Without this bound, every partition would send its own lowest ones to a single task.
+        low = rows.where(f"{draw} <= {2**64 * CANDIDATES_PER_PLACE * size // total - 2**63}")
+        rows = low if low.count() >= size else rows
+    drawn = rows.orderBy(F.expr(draw), *identity).limit(size)
     return drawn.selectExpr(f"row_number() OVER (ORDER BY {', '.join(identity)}) AS sample_no", "*")
 
 

@@ -92,5 +92,5 @@ def approx_intraday_var(spark: SparkSession, data_dir: str, accuracy: int = 10_0
     returns = materialize(bars.selectExpr("ticker", "ts", "(close_price - open_price) / open_price AS ret"))
     quantile = f"percentile_approx(ret, {number(risk.TAIL_SHARE)}, {accuracy})"
     estimates = summarize(returns, ["ticker"], n_bars="count(1)", worst_return="min(ret)", var_5=quantile)
-    tail = join_summary(returns, estimates, ["ticker"]).where("ret <= var_5")
+    tail = join_summary(returns, estimates, ["ticker"], "n_bars").where("ret <= var_5")
     return summarize(tail, estimates.columns, cvar_5=bounded_mean("ret"), tail_bars="count(1)")

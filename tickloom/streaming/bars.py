@@ -128,7 +128,7 @@ def stream_macd_signals(
     averages = "bars_seen bigint, fast_lag double, slow_lag double, signal_level double"
     crossing = "signal int, close_price double, macd double, macd_signal double"
     state = Store(spark, f"{output}/state", f"{bar}, close_price double, {averages}", by_bucket(spark, "ticker"))
-    signals = Store(spark, f"{output}/signals", f"{bar}, {crossing}, batch bigint", "batch")
+    signals = Store(spark, f"{output}/signals", f"{bar}, {crossing}", by_months("ts", 1))
 
     def apply(messages: DataFrame, batch: int) -> None:
         # The state moves last, so a batch that was cut short starts again from the same state.
@@ -137,8 +137,8 @@ def stream_macd_signals(
         tickers = messages.select("ticker").distinct()
         advanced = materialize(advance_macd(messages, state.read_near(tickers).join(tickers, "ticker", "semi")))
         if signals.batches.get("stream", -1) < batch:
-            signals.append(derive(advanced.where("signal IS NOT NULL"), batch=f"{batch}L"), {"stream": batch})
+            signals.append(advanced.where("signal IS NOT NULL"), {"stream": batch})
         state.replace(tickers, advanced.where("is_latest"), {"stream": batch})
 
     run_batches(stream_table(spark, data_dir, "intraday_bars", pace.files_per_batch), apply, output, pace)
-    return signals.read().drop("batch")
+    return signals.read()
