@@ -83,11 +83,13 @@ class FeatureSet:
         return max(indicators.MACD_LOOKBACK, *(family.lookback for family in self.families))
 
 
-def add_future_return(series: Series, lookahead: int = 1) -> Series:
-    """Add ``future_return``: the return from this bar to the one ``lookahead`` bars on, null near the end."""
+def future_labels(bars: Series, lookahead: int, methods: Sequence[str]) -> DataFrame:
+    """Per bar: the ``future_return`` to the bar ``lookahead`` on, null near the end, and a label by each method."""
     if lookahead < 1:
         raise ValueError(f"The lookahead must be at least one bar, not {lookahead}")
-    return series.add(future_return=f"{ratio(series.lead('price', lookahead), 'price')} - 1")
+    labels = [f"{label_formula(method)} AS label_{method}" for method in methods]
+    series = bars.add(future_return=f"{ratio(bars.lead('price', lookahead), 'price')} - 1")
+    return series.result(*bars.keys, *bars.order, "future_return", *labels)
 
 
 def label_formula(method: str, threshold: float = LABEL_THRESHOLD) -> str:

@@ -12,10 +12,9 @@ from tickloom.operators.bars import PRICE_COLUMNS, with_price
 from tickloom.operators.features import (
     FeatureSet,
     add_features,
-    add_future_return,
     basic_features,
     daily_features,
-    label_formula,
+    future_labels,
     technical_features,
 )
 from tickloom.operators.rolling import WindowRule, add_rolling, add_window_rules
@@ -85,9 +84,15 @@ def forward_labels(
     spark: SparkSession, data_dir: str, lookahead: int = 1, methods: Sequence[str] = ("binary", "threshold")
 ) -> DataFrame:
     """The return that follows each intraday bar, and one label per method made from it."""
-    labels = [f"{label_formula(method)} AS label_{method}" for method in methods]
-    series = add_future_return(_priced_bars(spark, data_dir, lookahead=lookahead), lookahead)
-    return series.result("ticker", "ts", "future_return", *labels)
+    return future_labels(_priced_bars(spark, data_dir, lookahead=lookahead), lookahead, methods)
+
+
+def daily_labels(
+    spark: SparkSession, data_dir: str, lookahead: int = 1, methods: Sequence[str] = ("binary", "threshold")
+) -> DataFrame:
+    """The return of the adjusted price that follows each daily bar, and one label per method made from it."""
+    bars = with_price(inputs.daily_bars(spark, data_dir)).where("price > 0")
+    return future_labels(Series(bars, ["ticker"], ["bar_date"]), lookahead, methods)
 
 
 def rolling_custom_statistic(

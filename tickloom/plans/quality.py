@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.formulas import all_present, derive, month_start, summarize
 from tickloom.operators import cleaning, quality
-from tickloom.operators.bars import OHLCV
+from tickloom.operators.bars import DAILY_VALUES, OHLCV
 from tickloom.sources.results import save_result
 from tickloom.sources.tables import read_table
 from tickloom.sources.workspace import output_folder
@@ -34,6 +34,11 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.exact_outliers(read_table(spark, data_dir, "intraday_bars"))
 
 
+def daily_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count outliers by exact quartiles, negatives and zeros, per ticker and column of the daily downloads."""
+    return quality.exact_outliers(read_table(spark, data_dir, "daily_bars"), DAILY_VALUES)
+
+
 def approx_outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quartiles and outlier fences per ticker and column of the intraday feed, without sorting it."""
     return quality.approximate_fences(read_table(spark, data_dir, "intraday_bars"))
@@ -63,6 +68,12 @@ def clean_interpolate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_by_filling(read_table(spark, data_dir, "intraday_bars"), "interpolate")
 
 
+def clean_daily_bars(spark: SparkSession, data_dir: str, method: str = "forward_fill") -> DataFrame:
+    """One daily bar per ticker and date, with gaps closed by ``forward_fill``, ``backward_fill`` or ``interpolate``."""
+    bars = read_table(spark, data_dir, "daily_bars")
+    return cleaning.clean_by_filling(bars, method, time="bar_date", arrival="row_id", columns=DAILY_VALUES)
+
+
 def clean_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first complete daily bar per ticker and date."""
     return cleaning.drop_incomplete_bars(read_table(spark, data_dir, "daily_bars"))
