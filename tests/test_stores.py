@@ -3,7 +3,7 @@ import pytest
 from tests.support import assert_same, daily_rows, day, land, specified
 from tickloom.plans import stores
 from tickloom.sources import filesystem, results
-from tickloom.sources.store import Store
+from tickloom.sources.store import Store, open_store
 from tickloom.sources.tables import read_table
 from tickloom.sources.workspace import materialize, temporary_scope
 
@@ -79,6 +79,17 @@ def test_a_partition_that_many_batches_added_to_is_gathered(spark, tmp_path, mon
     assert len(store.read().inputFiles()) == len(store.superseded_folders()) == 2
 
 
+def test_a_table_can_be_read_by_its_path_alone(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="numbers"):
+        open_store(spark, f"{tmp_path}/numbers")
+    store = Store(spark, f"{tmp_path}/numbers", "id bigint", "id DIV 10")
+    store.append(spark.range(15))
+    store.append(spark.range(15, 30))
+    assert_same(open_store(spark, f"{tmp_path}/numbers").read(), spark.range(30))
+    with pytest.raises(ValueError, match="open_store"):
+        results.load_result(spark, str(tmp_path), "numbers")
+
+
 def test_intermediate_tables_go_with_their_scope(spark):
     kept = materialize(spark.range(3))
     with temporary_scope():

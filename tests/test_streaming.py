@@ -47,6 +47,15 @@ def test_a_stream_resumes_with_nothing_lost_or_counted_twice(spark, tmp_path, mo
     assert_same(job(spark, str(data_dir), output), specified(data_dir, job.__name__))
 
 
+def test_many_small_batches_in_any_order_land_the_same_bars(spark, tmp_path):
+    messages = odd_tables.build()["intraday_bars"]
+    for first in range(0, len(messages), 700):
+        data_dir = land(tmp_path, "intraday_bars", messages.slice(first, 700))
+    landed = bars.stream_bar_ingest(spark, data_dir, str(tmp_path / "output"), Pace(files_per_batch=1))
+    assert_same(landed, specified(data_dir, "stream_bar_ingest"))
+    assert len(results.versions(spark, str(tmp_path / "output/bars"))) == 5
+
+
 def test_macd_carries_on_from_a_cut_inside_its_warm_up_into_a_segmented_batch(spark, tmp_path):
     messages, output = odd_tables.build()["intraday_bars"].sort_by("msg_id"), str(tmp_path / "output")
     bars.stream_macd_signals(spark, land(tmp_path, "intraday_bars", messages.slice(0, 315)), output)

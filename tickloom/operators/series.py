@@ -148,7 +148,7 @@ class Series:
         return self.rows.where(self.owned).selectExpr(*columns)
 
     def _cells(self, **aggregates: str) -> Series:
-        summaries = summarize(self.rows.where(self.cut_keys).where("_owned"), [*self.keys, "_cell"], **aggregates)
+        summaries = summarize(self.rows.where(self.cut_keys).where("_owned"), ["_cell", *self.keys], **aggregates)
         return Series(summaries, self.keys, ["_cell"])
 
     def _carry(self, cells: Series, formulas: Mapping[str, str]) -> Series:
@@ -214,7 +214,7 @@ def _count_cells(rows: DataFrame, keys: list[str], order: Sequence[str], spacing
     marks = summarize(_marks(rows, keys, order, spacing), keys, _marks=f"sort_array(collect_list({_place(order)}))")
     marks = F.broadcast(marks.where(f"size(_marks) > {LONG_SERIES_MARKS}"))
     located = _locate(rows.join(marks, keys), "_marks", order, depth)
-    return summarize(located, [*keys, "_cell"], _start=f"min({_place(order)})", _size="count(1)")
+    return summarize(located, ["_cell", *keys], _start=f"min({_place(order)})", _size="count(1)")
 
 
 def _layout(cells: DataFrame, keys: list[str], lookback: int, lookahead: int) -> DataFrame:

@@ -13,7 +13,7 @@ from tickloom.operators.indicators import VOLUME_PERIODS
 from tickloom.plans import inputs
 from tickloom.plans.inputs import SCREEN_END, SCREEN_START
 from tickloom.sources import csv_files
-from tickloom.sources.results import load_result, save_per_ticker, save_result
+from tickloom.sources.results import load_per_ticker, load_result, save_per_ticker, save_result
 from tickloom.sources.tables import read_raw, read_table
 from tickloom.sources.workspace import cached, output_folder
 
@@ -108,7 +108,8 @@ def snapshot_bars(
     """Save a date range of daily bars as ``snapshot.csv``, one file per ticker, and return them as read back."""
     bars = inputs.daily_bars(spark, data_dir, start, end, tickers)
     output = output_folder(spark, output_dir, "snapshot_bars")
-    return save_per_ticker(bars.select("ticker", "bar_date", *DAILY_VALUES), output, "snapshot.csv", ["bar_date"])
+    save_per_ticker(bars.select("ticker", "bar_date", *DAILY_VALUES), output, "snapshot.csv", ["bar_date"])
+    return load_per_ticker(spark, output, "snapshot.csv")
 
 
 def results_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.formulas import derive
+from tickloom.session import shuffle_partitions
 from tickloom.sources import filesystem
 
 MANIFEST = "_manifest.json"
@@ -69,16 +70,20 @@ def _read(spark: SparkSession, path: str, file_format: str, schema: StructType)
     return rows.selectExpr(*(f"`{name}`" for name in schema.names))
 
 
+def _write(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str]) -> str:
+    spark, file_format = rows.sparkSession, _format_of(name)
+    path = next_version(spark, f"{folder}/{name}")
+    rows.write.save(path, format=file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS[file_format])
+    complete_version(spark, path, {"schema": rows.schema.jsonValue()})
+    return path
+
+
 def save_result(rows: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Save rows under a name, replacing what it stood for, and return them as read back.
 
     A name ending in ``.csv`` or ``.json`` gives that format, any other Parquet. Missing folders are created.
     """
-    spark, file_format = rows.sparkSession, _format_of(name)
-    path = next_version(spark, f"{folder}/{name}")
-    rows.write.save(path, format=file_format, partitionBy=list(partition_by), **FORMAT_OPTIONS[file_format])
-    complete_version(spark, path, {"schema": rows.schema.jsonValue()})
-    return _read(spark, path, file_format, rows.schema)
+    return _read(rows.sparkSession, _write(rows, folder, name, partition_by), _format_of(name), rows.schema)
 
 
 def load_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -87,6 +92,8 @@ def load_result(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if newest is None:
         raise FileNotFoundError(f"No saved result at {folder}/{name}")
     path, manifest = newest
+    if "parts" in manifest:
+        raise ValueError(f"{folder}/{name} is an incremental table; read it through open_store")
     return _read(spark, path, _format_of(name), StructType.fromJson(manifest["schema"]))
 
 
@@ -95,11 +102,13 @@ def export_ranking(ranking: DataFrame, folder: str, name: str, order: str) -> Da
     return save_result(ranking.repartition(1).sortWithinPartitions(order), folder, f"{name}.csv")
 
 
-def save_per_ticker(rows: DataFrame, folder: str, name: str, order: Sequence[str]) -> DataFrame:
-    """Save each ticker's rows, which must be bounded in number, as one ordered file; return them as read back."""
+def save_per_ticker(rows: DataFrame, folder: str, name: str, order: Sequence[str]) -> None:
+    """Save each ticker's rows, which must be bounded in number, as one ordered file."""
     # Encoding keeps any character of a ticker safe in a folder name.
-    encoded = derive(rows, ticker="url_encode(ticker)").repartition("ticker").sortWithinPartitions("ticker", *order)
-    return _decode_tickers(save_result(encoded, folder, name, ["ticker"]))
+    encoded = derive(rows, ticker="url_encode(ticker)")
+    # The work lies in the number of files. Going by bytes, Spark would leave thousands of them to one task.
+    spread = encoded.repartition(shuffle_partitions(rows.sparkSession), "ticker")
+    _write(spread.sortWithinPartitions("ticker", *order), folder, name, ["ticker"])
 
 
 def load_per_ticker(spark: SparkSession, folder: str, name: str, ticker: str | None = None) -> DataFrame:
