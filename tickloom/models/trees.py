@@ -71,8 +71,17 @@ class TreeModel:
         return (steps + np.arange(len(steps))[:, None]).ravel()
 
     @cached_property
-    def _roots(self) -> np.ndarray:
-        return np.flatnonzero(self.nodes["is_root"])[: self.recipe.trees, None]
+    def _descent(self) -> tuple[np.ndarray, list[int]]:
+        """The roots, deepest tree first, and per level how many trees still split there."""
+        roots = np.flatnonzero(self.nodes["is_root"])[: self.recipe.trees]
+        depths, reached, tree = np.zeros(len(roots), int), roots, np.arange(len(roots))
+        for level in count(1) if self.recipe.depth is None else range(1, self.recipe.depth + 1):
+            splits = np.flatnonzero(self._children.take(2 * reached) != reached)
+            if not len(splits):
+                break
+            depths[tree[splits]] = level
+            reached, tree = self._children.reshape(-1, 2).take(reached[splits], axis=0).ravel(), tree[splits].repeat(2)
+        return roots[(-depths).argsort(kind="stable")], [(depths > level).sum() for level in range(depths.max())]
 
     @cached_property
     def _split_features(self) -> np.ndarray:
@@ -84,20 +93,22 @@ class TreeModel:
 
     def probability(self, matrix: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row; it does not depend on which other rows are scored with it."""
-        block_rows, totals = max(1, SCORING_BLOCK // len(self._roots)), np.empty(len(matrix))
+        trees = len(self._descent[0])
+        block_rows, totals = max(1, SCORING_BLOCK // trees), np.empty(len(matrix))
         for start in range(0, len(matrix), block_rows):
             leaves = self._leaves(np.ascontiguousarray(matrix[start : start + block_rows]))
-            totals[start : start + block_rows] = np.ascontiguousarray(self.nodes["value"][leaves].T).sum(axis=1)
-        return totals / len(self._roots) if self.recipe.name == "forest" else logistic(totals)
+            totals[start : start + block_rows] = np.ascontiguousarray(self.nodes["value"].take(leaves).T).sum(axis=1)
+        return totals / trees if self.recipe.name == "forest" else logistic(totals)
 
     def _leaves(self, block: np.ndarray) -> np.ndarray:
         """The node at which each row ends in each tree."""
-        values, row_starts, reached = block.ravel(), np.arange(len(block)) * block.shape[1], self._roots
-        for level in count() if self.recipe.depth is None else range(self.recipe.depth):
-            goes_right = values[self._split_features[reached] + row_starts] > self.nodes["threshold"][reached]
-            reached, before = self._children[2 * reached + goes_right], reached
-            if level > 8 and (reached == before).all():
-                break
+        (roots, splitting), values = self._descent, block.ravel()
+        row_starts, reached = np.arange(len(block)) * block.shape[1], roots[:, None].repeat(len(block), axis=1)
+        for trees in splitting:
+            nodes = reached[:trees]
+            tested = values.take(self._split_features.take(nodes, mode="wrap") + row_starts, mode="wrap")
+            goes_right = tested > self.nodes["threshold"].take(nodes, mode="wrap")
+            self._children.take(2 * nodes + goes_right, out=nodes, mode="wrap")
         return reached
 
 

@@ -145,7 +145,7 @@ def _replayed(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
         *(f"{formula} AS {name}" for formula, name in variants.signals.items()),
     ]
     keys = [*RUN_BY_TICKER, "period"] if "period" in feed.columns else RUN_BY_TICKER
-    runs = summarize(feed, keys, bars=f"sort_array(collect_list(struct({', '.join(fields)})))")
+    runs = summarize(derive(feed, _bar=f"struct({', '.join(fields)})"), keys, bars="sort_array(collect_list(_bar))")
     runs = derive(runs, bar_no="sequence(1, size(bars))", bar="bars", next="slice(bars, 2, size(bars))")
     runs = derive(runs, steps="arrays_zip(bar_no, bar, next)", period="int(period)" if "period" in keys else "0")
     runs = derive(runs, variant=f"explode(array({', '.join(map(str, strategies))}))")

@@ -8,6 +8,9 @@ from dataclasses import dataclass, replace
 from itertools import product
 from typing import Any
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
+
 from tickloom.functions.formulas import number, ratio
 
 log = logging.getLogger(__name__)
@@ -122,14 +125,22 @@ ONE_SHARE = Strategy(
 ).sized_by("one_share")
 
 
-def strategy_grid(base: Strategy, grid: Mapping[str, Sequence[Any]]) -> dict[int, Strategy]:
-    """Every combination of the listed settings, numbered from 1. Invalid ones are reported and skipped."""
+def strategy_grid(
+    base: Strategy, grid: Mapping[str, Sequence[Any]], feed: DataFrame | None = None
+) -> dict[int, Strategy]:
+    """Every combination of the listed settings, numbered from 1.
+
+    Those that are invalid, or whose conditions do not fit the ``feed``, are reported and skipped.
+    """
     strategies = {}
     for params_id, values in enumerate(product(*grid.values()), start=1):
         settings = dict(zip(grid, values))
         try:
-            strategies[params_id] = replace(base, **settings)
-        except (TypeError, ValueError) as problem:
+            rules = replace(base, **settings)
+            if feed is not None:
+                feed.selectExpr(rules.entry_formula, rules.exit_formula)
+            strategies[params_id] = rules
+        except (AnalysisException, TypeError, ValueError) as problem:
             log.warning("Skipping combination %d %s: %s", params_id, settings, problem)
     if not strategies:
         raise ValueError("The grid holds no valid combination")

@@ -138,8 +138,9 @@ def strategy_grid_search(
     spark: SparkSession, data_dir: str, grid: Mapping[str, Sequence[Any]] = DEFAULT_GRID, rules: Strategy = Strategy()
 ) -> DataFrame:
     """Backtest every combination of the grid's strategy settings and mark each run's best by total return."""
-    strategies = strategy_grid(rules, grid)
-    results = backtest.run_variants(inputs.outside_feed(spark, data_dir), strategies).withColumns(
+    feed = inputs.outside_feed(spark, data_dir)
+    strategies = strategy_grid(rules, grid, feed)
+    results = backtest.run_variants(feed, strategies).withColumns(
         {name: _per_variant({key: getattr(variant, name) for key, variant in strategies.items()}) for name in grid}
     )
     run = f"OVER (PARTITION BY {', '.join(RUN)})"
