@@ -2,7 +2,7 @@
 
 A *run* is one model's daily bars of one ticker, so the calendar bounds it. Its bars are packed into an array and folded
 into the *orders* that it places, without leaving the JVM. Trades, daily accounts and open positions are all read off
-those orders. Several strategies fold the same packed bars, so a grid costs no further shuffle.
+those orders. Several strategies fold the same packed bars, so a grid reads and joins them only once.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from tickloom.functions.folds import State
 from tickloom.functions.formulas import derive, number, ratio, summarize
 from tickloom.operators.series import SO_FAR, Series
 from tickloom.operators.strategy import Strategy, exit_reason, exit_rule
+from tickloom.session import shuffle_partitions
 
 RUN = ["model_name", "ticker"]
 # Spark sorts fastest when the first key tells most rows apart.
@@ -23,6 +24,7 @@ RUN_BY_TICKER = ["ticker", "model_name"]
 TRADE_RETURN = "(exit_close - entry_close) / entry_close"
 # A trade that loses less than this has broken even but for rounding.
 BREAK_EVEN = number(-1e-9)
+FEW_STRATEGIES = 8
 
 # A purchase, refusal or sale: the bar that signals it, its fill at the next bar, and the account after that.
 # ``balance`` is what the trade has added to the cash so far, and thus a sale's net profit.
@@ -146,6 +148,9 @@ def _replayed(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
     ]
     keys = [*RUN_BY_TICKER, "period"] if "period" in feed.columns else RUN_BY_TICKER
     runs = summarize(derive(feed, _bar=f"struct({', '.join(fields)})"), keys, bars="sort_array(collect_list(_bar))")
+    if len(strategies) > FEW_STRATEGIES:
+        # Spark sizes tasks by their bytes, which would leave the work of a large grid to too few of them.
+        runs = runs.repartition(shuffle_partitions(feed.sparkSession, per_core=8), *RUN_BY_TICKER)
     runs = derive(runs, bar_no="sequence(1, size(bars))", bar="bars", next="slice(bars, 2, size(bars))")
     runs = derive(runs, steps="arrays_zip(bar_no, bar, next)", period="int(period)" if "period" in keys else "0")
     runs = derive(runs, variant=f"explode(array({', '.join(map(str, strategies))}))")
