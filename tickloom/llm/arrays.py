@@ -69,10 +69,18 @@ def run_bounds(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
-def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the runs of set flags start and end."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+def true_runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``flag_edges``, and for each run of flags the number of the part that holds it."""
+    starts, ends = flag_edges(flags, bounds)
+    return starts, ends, np.searchsorted(bounds, starts, "right") - 1
+
+
+def flag_edges(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of set flags start and end, none reaching over a bound."""
+    joined = np.zeros(len(flags) + 1, bool)
+    np.logical_and(flags[:-1], flags[1:], out=joined[1:-1])
+    joined[bounds] = False
+    return np.flatnonzero(flags > joined[:-1]), np.flatnonzero(flags > joined[1:]) + 1
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

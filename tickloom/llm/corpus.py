@@ -31,7 +31,8 @@ def documents(docs: DataFrame) -> DataFrame:
     if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         return docs
     rows = docs.select(F.struct("*").alias("row"))
-    order = Window.partitionBy("row.doc_id").orderBy(F.desc("row.text"), F.to_json("row").desc())
+    by_text = [F.desc("row.text")] if "text" in docs.columns else []
+    order = Window.partitionBy("row.doc_id").orderBy(*by_text, F.to_json("row").desc())
     return rows.withColumn("place", F.row_number().over(order)).where("place = 1").select("row.*")
 
 

@@ -5,6 +5,7 @@ A word is a run of characters other than the space and the controls U+0009 to U+
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -13,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from tickloom.llm.arrays import binary_column, bounds_of, flat, ranges
+from tickloom.llm.arrays import binary_column, bounds_of, flag_edges, flat, ranges
 
 WHITESPACE = b" \t\n\v\f\r"
 # The increment and the two multipliers of the SplitMix64 generator.
@@ -54,12 +55,12 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return hashes
 
 
-def gram_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+def gram_hashes(hashes: np.ndarray, width: int, combine: Callable = chain) -> np.ndarray:
     """A fingerprint of every ``width`` neighbouring values, by position of the first; made by doubling the width."""
     reach = 1
     while reach < width:
         step = min(reach, width - reach)
-        hashes, reach = chain(hashes[:-step], hashes[step:]), reach + step
+        hashes, reach = combine(hashes[:-step], hashes[step:]), reach + step
     return hashes
 
 
@@ -94,11 +95,7 @@ class Words:
     def of(cls, texts: pa.Array, lower: bool = False) -> Words:
         """Split texts, if ``lower`` after turning A to Z into lower case."""
         data, text_bounds = flat(pc.ascii_lower(texts) if lower else texts)
-        solid = (data > 32) | (data < 9) | ((data > 13) & (data < 32))
-        joined = np.zeros(len(data) + 1, bool)
-        np.logical_and(solid[:-1], solid[1:], out=joined[1:-1])
-        joined[text_bounds] = False
-        starts, ends = np.flatnonzero(solid > joined[:-1]), np.flatnonzero(solid > joined[1:]) + 1
+        starts, ends = flag_edges((data != 32) & ((data < 9) | (data > 13)), text_bounds)
         return cls(data, starts, ends, np.searchsorted(starts, text_bounds))
 
     @property
@@ -115,8 +112,12 @@ class Words:
         counts = np.maximum(self.counts - width + 1, 0)
         return ranges(self.bounds[:-1], counts), bounds_of(counts)
 
-    def joined(self, chosen: np.ndarray, bounds: np.ndarray) -> pa.Array:
-        """One string per run of chosen words, with single spaces between them."""
+    def numbers(self) -> np.ndarray:
+        """A number for each word that exactly the words with the same bytes share."""
         words_and_gaps = binary_column(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
-        words = words_and_gaps.take(2 * chosen).view(pa.string())
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), words), " ")
+        return words_and_gaps.take(2 * np.arange(len(self.starts))).dictionary_encode().indices.to_numpy()
+
+    def passages(self, firsts: np.ndarray, ends: np.ndarray) -> pa.Array:
+        """The text of some ranges of words, as it stands."""
+        spans = zip(self.starts[firsts].tolist(), self.ends[ends - 1].tolist())
+        return pa.array([self.data[start:end].tobytes() for start, end in spans], pa.binary()).view(pa.string())
