@@ -6,12 +6,12 @@ import json
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import binary_column, flat, text_slices
 from tickloom.llm.byte_network import CHUNK, ByteNetwork, Chunks, train
-from tickloom.llm.corpus import texts
+from tickloom.llm.corpus import documents, texts
 from tickloom.llm.parcels import Batches
 from tickloom.sources import filesystem
 
@@ -53,13 +53,21 @@ def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5)
     Every byte of a text is seen, and nothing is shuffled. A null or empty text is scored as one chunk of padding. Rows
     without an id are left out, a repeated id is one document, other columns are ignored, and no rows give no rows.
     """
+    scores = texts(docs).select("doc_id", _score(network).alias("score"))
+    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
-    def score(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
-            yield pa.record_batch({"doc_id": rows["doc_id"], "score": network.probabilities(Chunks.of(rows["text"]))})
 
-    scores = texts(docs).mapInArrow(score, "doc_id long, score double")
-    return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+def keep_good(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5) -> DataFrame:
+    """The documents that ``score_quality`` predicts to be good, with their columns unchanged and without a shuffle."""
+    return documents(docs).where(_score(network) >= threshold)
+
+
+def _score(network: ByteNetwork) -> Column:
+    def score(column: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": column})])
+        return pa.array(np.concatenate([[], *(network.probabilities(Chunks.of(rows["text"])) for rows in slices)]))
+
+    return F.arrow_udf(score, "double")(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def save_classifier(spark: SparkSession, network: ByteNetwork, path: str) -> None:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm import exact_dedup, packing, quality
+from tickloom.llm import exact_dedup, inverted_index, jaccard_join, line_dedup, mixing, packing, pii, quality, search
+from tickloom.llm.substrings import remove_repeated_passages
 from tickloom.llm.token_counts import count_tokens
 from tickloom.llm.tokenizing import tokenizer_path
 
@@ -31,19 +32,67 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.score_quality(docs, network).selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str, window: int = 35) -> DataFrame:
+    """How many words of every document lie in passages that repeat, with a digest of the words that are left."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir), window)
+    single_spaced = F.trim(F.regexp_replace("text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: counts and a digest of the pattern matches, and the list of all spans."""
+    found = pii.find_personal_data(read_documents(spark, data_dir), pii.fit_tagger())
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    return found.selectExpr("*", "filter(spans, span -> span.by_pattern) AS base").selectExpr(
+        "doc_id",
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in pii.PATTERN_KINDS),
+        f"sha2({listed.format('base')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+    )
+
+
+def tempered_mixture(docs: DataFrame, budget_share: float = 0.5, temperature: float = 2.0) -> DataFrame:
+    """Which documents to draw for a share of the words, with sources, languages and topics more even than they are."""
+    described = mixing.describe(docs)
+    return mixing.mix(described, mixing.tempered_targets(described, temperature=temperature), budget_share)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability in a tempered mixture of half the corpus, and whether it is drawn."""
+    drawn = tempered_mixture(read_documents(spark, data_dir))
+    return drawn.selectExpr("doc_id", *mixing.DIMENSIONS, "n_tokens", "rate AS probability", "copies > 0 AS sampled")
+
+
+def similar_documents(spark: SparkSession, data_dir: str, k: int = 10, every: int = 20) -> DataFrame:
+    """For each document whose id is divisible by ``every``, its best matches by BM25 among all, itself included."""
+    docs = read_documents(spark, data_dir)
+    return search.top_k(docs.where(F.col("doc_id") % every == 0), inverted_index.build_index(docs), k)
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, which of the documents with the same text but for white space stays."""
-    return exact_dedup.deduplicate_corpus(read_documents(spark, data_dir))
+    return exact_dedup.deduplicate_corpus(read_documents(spark, data_dir)).drop("history_id")
 
 
 def token_counts(
     spark: SparkSession, data_dir: str, limit: int = 1024, cache_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The bytes and tokens of every document, and whether it is longer than a model's context."""
-    counts = count_tokens(read_documents(spark, data_dir), tokenizer_path(COUNTING_VOCABULARY, tokenizer_dir), cache_dir)
+    vocabulary = tokenizer_path(COUNTING_VOCABULARY, tokenizer_dir)
+    counts = count_tokens(read_documents(spark, data_dir), vocabulary, cache_dir)
     return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its group of documents linked by sharing 85% of their four-word shingles."""
+    return jaccard_join.near_duplicates(read_documents(spark, data_dir), shingle_words=4, percent=85)
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that share 80% of their words with an earlier line."""
+    return line_dedup.remove_repeated_lines(read_documents(spark, data_dir)).drop("removed_lines")
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of some documents lies in sequences of 2,048 tokens, with a checksum in place of its ids."""
     pieces = packing.cut_pieces(docs, tokenizer_path(PACKING_VOCABULARY, tokenizer_dir), END_OF_DOCUMENT)
