@@ -2,6 +2,8 @@
 
 A text is covered by overlapping chunks. Bytes are embedded, filters slide over each chunk and are max-pooled, and a
 hidden layer turns each chunk's maxima into evidence. The mean over all chunks gives one probability.
+
+A filter cannot compare bytes with each other, so the input also marks the bytes that echo those just before them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ STRIDE = CHUNK - FILTER_WIDTH + 1
 EMBEDDING, FILTERS, HIDDEN = 8, 32, 16
 # UTF-8 has no use for this byte, so it can stand for the end of a text.
 PADDING = 0xFF
-CHUNKS_AT_ONCE = 16
+# A byte is an echo if it ends a run of four that also ended at most this far back.
+ECHO_REACH = 20
+CHUNKS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,17 @@ class Chunks:
         return Chunks(self.rows[self.bounds[texts][text] + (shares * available[text]).astype(np.int64)], bounds)
 
 
+def _symbols(rows: np.ndarray) -> np.ndarray:
+    """The bytes of some chunks, plus 256 where they are an echo."""
+    runs, echoes = rows.ravel().astype(np.uint32), np.zeros(rows.size, bool)
+    runs[1:] |= runs[:-1] << 8
+    runs[2:] |= runs[:-2] << 16
+    for distance in range(1, ECHO_REACH + 1):
+        echoes[distance:] |= runs[distance:] == runs[:-distance]
+    # The first bytes of a chunk have been compared with another chunk.
+    return rows + 256 * (echoes.reshape(rows.shape) & (np.arange(CHUNK) >= ECHO_REACH + 3))
+
+
 @dataclass(frozen=True)
 class ByteNetwork:
     """The weights by name; some twenty kilobytes."""
@@ -67,6 +82,7 @@ class ByteNetwork:
         """Random filters under an output layer of zeros, which gives every text 0.5."""
         weights = {
             "embedding": random.normal(0, 0.5, (256, EMBEDDING)),
+            "echo": random.normal(0, 0.5, EMBEDDING),
             "filters": random.normal(0, (FILTER_WIDTH * EMBEDDING) ** -0.5, (FILTERS, FILTER_WIDTH * EMBEDDING)),
             "filter_bias": np.full(FILTERS, -1.0),
             "hidden": random.normal(0, (2 / FILTERS) ** 0.5, (FILTERS, HIDDEN)),
@@ -76,9 +92,10 @@ class ByteNetwork:
         }
         return cls({name: values.astype(np.float32) for name, values in weights.items()})
 
-    def _convolve(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _convolve(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The embedded bytes under the filters by chunk and place, and the responses by chunk, filter and place."""
-        embedded = self.weights["embedding"].take(rows, axis=0).reshape(len(rows), -1)
+        table = np.concatenate([self.weights["embedding"], self.weights["embedding"] + self.weights["echo"]])
+        embedded = table.take(symbols, axis=0).reshape(len(symbols), -1)
         patches = np.ascontiguousarray(sliding_window_view(embedded, FILTER_WIDTH * EMBEDDING, axis=1)[:, ::EMBEDDING])
         return patches, self.weights["filters"] @ patches.transpose(0, 2, 1)
 
@@ -91,13 +108,14 @@ class ByteNetwork:
 
     def probabilities(self, chunks: Chunks) -> np.ndarray:
         """For each text, the probability of label 1."""
-        starts = range(0, len(chunks.rows), CHUNKS_AT_ONCE)
-        maxima = [self._convolve(chunks.rows[start : start + CHUNKS_AT_ONCE])[1].max(axis=2) for start in starts]
+        symbols, starts = _symbols(chunks.rows), range(0, len(chunks.rows), CHUNKS_AT_ONCE)
+        maxima = [self._convolve(symbols[start : start + CHUNKS_AT_ONCE])[1].max(axis=2) for start in starts]
         return self._combine(np.concatenate(maxima), chunks.bounds)[2]
 
     def gradients(self, chunks: Chunks, labels: np.ndarray) -> dict[str, np.ndarray]:
         """The gradient of the mean cross-entropy for each of the weights."""
-        patches, responses = self._convolve(chunks.rows)
+        symbols = _symbols(chunks.rows)
+        patches, responses = self._convolve(symbols)
         peaks, chunk = responses.argmax(axis=2), np.arange(len(chunks.rows))[:, None]
         pooled, hidden, probabilities = self._combine(responses[chunk, np.arange(FILTERS), peaks], chunks.bounds)
 
@@ -105,12 +123,14 @@ class ByteNetwork:
         by_hidden = np.outer(by_evidence, self.weights["output"]) * (hidden > 0)
         by_pooled = by_hidden @ self.weights["hidden"].T
         # Only the bytes under a filter's peak bear on the result.
-        peak_bytes = sliding_window_view(chunks.rows, FILTER_WIDTH, axis=1)[chunk, peaks].astype(np.int64)
         taps = FILTERS * FILTER_WIDTH
-        cells = peak_bytes.reshape(-1, taps) * taps + np.arange(taps)
-        by_byte_and_tap = np.bincount(cells.ravel(), np.repeat(by_pooled, FILTER_WIDTH), 256 * taps).reshape(256, taps)
+        under_peaks = sliding_window_view(symbols, FILTER_WIDTH, axis=1)[chunk, peaks].reshape(-1, taps)
+        cells = (under_peaks * taps + np.arange(taps)).ravel()
+        by_symbol_and_tap = np.bincount(cells, np.repeat(by_pooled, FILTER_WIDTH), 512 * taps).reshape(512, taps)
+        by_plain, by_echo = np.split(by_symbol_and_tap @ self.weights["filters"].reshape(taps, EMBEDDING), 2)
         return {
-            "embedding": by_byte_and_tap @ self.weights["filters"].reshape(taps, EMBEDDING),
+            "embedding": by_plain + by_echo,
+            "echo": by_echo.sum(axis=0),
             "filters": np.einsum("cf,cfp->fp", by_pooled.astype(patches.dtype), patches[chunk, peaks]),
             "filter_bias": by_pooled.sum(axis=0),
             "hidden": pooled.T @ by_hidden,
