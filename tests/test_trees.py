@@ -8,7 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tickloom.models.growing import Fit, fit_logistic, grow
-from tickloom.models.recipes import SEARCH_SPACE, Boosted, Forest, families, parameters_json, propose_trials, recipe_for
+from tickloom.models.recipes import SEARCH_SPACE, Boosted, Forest, parameters_json, propose_trials, recipe_for
 from tickloom.models.selection import eliminate
 from tickloom.models.shapley import contributions
 from tickloom.models.trees import TreeModel, logistic
@@ -48,7 +48,7 @@ def test_boosting_equals_an_exhaustive_search_alone_and_in_company(sizes):
     base = Boosted(trees=4, depth=3, learning_rate=0.3, row_share=1, feature_share=1, l1=0.2, l2=0.7)
     recipes = [base, replace(base, trees=3, depth=2, learning_rate=0.1, min_gain=2, l1=0)]
     fits = [Fit(*examples(size, seed=size), recipe) for size, recipe in zip(sizes, recipes)]
-    for (matrix, labels, recipe, _), nodes in zip(fits, grow(fits)):
+    for (matrix, labels, recipe), nodes in zip(fits, grow(fits)):
         margin = np.full(len(labels), math.log(labels.mean() / (1 - labels.mean())))
         for _ in range(recipe.trees):
             guess = logistic(margin)
@@ -72,13 +72,24 @@ def test_models_learn_a_planted_rule_and_repeat_themselves(recipe):
     assert importances.sum() == pytest.approx(1) and importances[:3].min() > importances[3] > importances[4] == 0
 
 
-def test_a_forest_keeps_to_its_limits_and_can_be_cut_back():
+def test_a_forest_keeps_to_its_limits():
     matrix, labels = examples(500)
     model = fitted(matrix, labels, Forest(trees=5, depth=None, min_split=20, min_leaf=6))
     assert model.nodes["size"].min() >= 6 and model.nodes["size"][model.nodes["left"] > 0].min() >= 20
     for changes, leaves in [({"depth": 1}, 2), ({"min_split": 500}, 2), ({"min_split": 501}, 1)]:
-        cut = replace(model, recipe=replace(model.recipe, trees=1, **changes))
-        assert len(set(cut.probability(matrix))) == leaves
+        stopped = fitted(matrix, labels, replace(model.recipe, trees=1, **changes))
+        assert len(set(stopped.probability(matrix))) == leaves
+
+
+@pytest.mark.parametrize("recipe", [Forest(20), Boosted(30)])
+def test_a_fit_is_the_same_whatever_is_fitted_beside_it(recipe):
+    chance = np.random.default_rng(2)
+    fits = [
+        Fit(chance.random((size, 12)), chance.integers(2, size=size), replace(recipe, trees=trees, depth=depth))
+        for size, trees, depth in [(252, 20, 6), (1_500, 30, 3), (90, 10, 8)]
+    ]
+    for fit, in_company in zip(fits, grow(fits)):
+        np.testing.assert_equal(*grow([fit]), in_company)
 
 
 @pytest.mark.parametrize("recipe", [Forest(5), Boosted(5)])
@@ -91,9 +102,11 @@ def test_a_model_that_saw_one_class_predicts_it(recipe, size, label):
 
 
 @pytest.mark.parametrize("base", [Forest(), Boosted()])
-def test_trials_are_distinct_lie_in_the_space_and_share_their_fits(base):
+def test_trials_are_distinct_and_cover_the_space(base):
     trials = propose_trials(base, 30)
-    assert trials == propose_trials(base, 30) and len(set(trials)) == 30 and len(families(trials)) <= 8
+    assert trials == propose_trials(base, 30) and len(set(trials)) == 30
+    for name, allowed in SEARCH_SPACE[base.name].items():
+        assert len({getattr(trial, name) for trial in trials}) == (len(allowed) if isinstance(allowed, list) else 30)
     for parameters in (json.loads(parameters_json(trial)) for trial in trials):
         assert parameters.keys() == SEARCH_SPACE[base.name].keys()
         for name, allowed in SEARCH_SPACE[base.name].items():

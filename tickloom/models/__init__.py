@@ -1,6 +1,6 @@
 """Classifiers: fitting, tuning, stacking, explaining and storing them.
 
-Spark parallelises fitting in one of two ways. Many fits on bounded groups (a ticker, a fold, a trial) run side by
-side, one per task. A fit on more rows than a task should hold is spread over the cluster by Spark ML. Either way the
-result is a ``TreeModel``, so everything after fitting is the same for both.
+What a job asks for decides how it is fitted, never the size of the data. A model of all rows together is fitted,
+stored and applied by Spark ML (``pooled``). The many small fits on bounded rows, those of one ticker or of the sample
+that a search tries its settings on, run side by side in tasks (``growing``).
 """

@@ -1,145 +1,23 @@
-"""Fitting and scoring on DataFrames. ``identity`` columns tell rows apart and fix their order, so fits repeat."""
+"""What all ways of fitting share."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import replace
-from functools import partial
+from collections.abc import Sequence
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tickloom.functions.arrow import in_order, to_matrix, with_keys
-from tickloom.functions.formulas import derive, flag, number
-from tickloom.models import cluster
-from tickloom.models.growing import Fit, grow
-from tickloom.models.recipes import Recipe
-from tickloom.models.trees import (
-    NODE_SCHEMA,
-    Model,
-    Nodes,
-    StackedModel,
-    TreeModel,
-    nodes_from_arrow,
-    nodes_to_arrow,
-    tree_models,
-)
-from tickloom.session import shuffle_partitions, side_by_side, size_limit
-from tickloom.sources.workspace import cached
+from tickloom.functions.formulas import derive, flag
+from tickloom.session import shuffle_partitions
 
-# Rows times features up to which one task may hold a training set: 64 MB, half an ordinary partition.
-TASK_CELLS = 8_000_000
-FOREST_SHARES = 8
 PREDICTION = flag("probability > 0.5")
+TASKS_PER_CORE = 8
 
 
 def with_vectors(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Add the ``features`` array that models read."""
+    """Add the ``features`` array that fits in tasks read."""
     return derive(rows, features=f"array({', '.join(f'double({name})' for name in features)})")
 
 
-def needs_cluster(rows: DataFrame, size: int, width: int) -> bool:
-    """Whether so many rows and features are too much for one task."""
-    return size * width > size_limit(rows.sparkSession, "taskCells", TASK_CELLS)
-
-
 def spread_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Partition small groups that take long to process. Left alone, Spark would merge them into few tasks by size."""
-    return rows.repartition(shuffle_partitions(rows.sparkSession, per_core=8), *keys)
-
-
-def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add each model's probability of class 1 under its name. Rows, of a batch or a stream, need all its features."""
-    # Trees that several models share are applied once.
-    trees = {id(part): part for model in models.values() for part in tree_models(model)}
-    columns = {key: f"_score_{index}" for index, key in enumerate(trees)}
-    scored = rows.withColumns({columns[key]: _scorer(part)(F.array(*part.features)) for key, part in trees.items()})
-    formulas = {}
-    for name, model in models.items():
-        parts = [columns[id(part)] for part in tree_models(model)]
-        formulas[name] = _logistic_formula(model.weights, parts) if isinstance(model, StackedModel) else parts[0]
-    return derive(scored, **formulas).drop(*columns.values())
-
-
-def _logistic_formula(weights: Sequence[float], inputs: Sequence[str]) -> str:
-    margin = " + ".join(f"{number(weight)} * {term}" for weight, term in zip(weights, ["1", *inputs]))
-    return f"1 / (1 + exp(-({margin})))"
-
-
-def _scorer(model: Model) -> Callable:
-    def probability(vectors: pa.Array) -> pa.Array:
-        return pa.array(model.probability(to_matrix(vectors)) if len(vectors) else [], pa.float64())
-
-    # Spark would otherwise call the model again for every formula that uses its result.
-    return F.arrow_udf(probability, "double").asNondeterministic()
-
-
-def predict(rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
-    """One row per row and model, with ``model_name``, the kept columns, ``probability`` and ``prediction``."""
-    scored = score(rows, models).unpivot(list(keep), list(models), "model_name", "probability")
-    return scored.selectExpr("model_name", *keep, "probability", f"{PREDICTION} AS prediction")
-
-
-class TrainingSet:
-    """Labelled rows to fit pooled models on. They are read once per fit and should come from a written table."""
-
-    def __init__(self, rows: DataFrame, identity: Sequence[str], features: Sequence[str]):
-        self.rows, self.identity, self.features = rows, list(identity), list(features)
-        self.size = rows.count()
-        self.on_cluster = needs_cluster(rows, self.size, len(features))
-
-    def fit(self, recipes: Sequence[Recipe]) -> list[TreeModel]:
-        """Fit each recipe on all rows."""
-        return self._fit(self._prepared(recipes), recipes, range(len(self.features)))
-
-    @contextmanager
-    def refitting(self, recipe: Recipe) -> Iterator[Callable[[Sequence[int]], TreeModel]]:
-        """Keep the rows at hand for many fits of one recipe, each on the features at the given positions."""
-        with cached(self._prepared([recipe])) as rows:
-            yield lambda positions: self._fit(rows, [recipe], positions)[0]
-
-    def _prepared(self, recipes: Sequence[Recipe]) -> DataFrame:
-        """The rows; of a small set, one copy for each task that will grow a model or a share of a forest."""
-        if not self.size:
-            raise ValueError("There are no training rows")
-        rows = self.rows.select(*self.identity, *self.features, "label")
-        if self.on_cluster:
-            return rows
-        parts = len(_parts(recipes))
-        copies = derive(with_vectors(rows, self.features), part=f"explode(sequence(0, {parts - 1}))")
-        return copies.drop(*self.features).repartitionById(parts, "part")
-
-    def _fit(self, rows: DataFrame, recipes: Sequence[Recipe], positions: Sequence[int]) -> list[TreeModel]:
-        features = [self.features[position] for position in positions]
-        if self.on_cluster:
-            with cluster.examples_of(with_vectors(rows, features), self.identity, self.size * len(features)) as ready:
-                fits = (partial(cluster.fit_trees, ready, self.size, features, recipe) for recipe in recipes)
-                return side_by_side(rows.sparkSession, fits)
-        grown = _fit_in_tasks(rows, self.identity, recipes, list(positions))
-        return [TreeModel(recipe, features, nodes) for recipe, nodes in zip(recipes, grown)]
-
-
-def _parts(recipes: Sequence[Recipe]) -> list[tuple[int, Recipe, int]]:
-    """Per task: the position of its recipe, what it grows, and which share of the model that is."""
-    parts = []
-    for position, recipe in enumerate(recipes):
-        shares = min(FOREST_SHARES, recipe.trees) if recipe.name == "forest" else 1
-        parts += [(position, replace(recipe, trees=len(range(s, recipe.trees, shares))), s) for s in range(shares)]
-    return parts
-
-
-def _fit_in_tasks(copies: DataFrame, identity: list[str], recipes: Sequence[Recipe], columns: list[int]) -> list[Nodes]:
-    parts = _parts(recipes)
-
-    def grow_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        copy = in_order(pa.Table.from_batches(batches), identity)
-        position, recipe, share = parts[copy["part"][0].as_py()]
-        (nodes,) = grow([Fit(to_matrix(copy["features"])[:, columns], copy["label"].to_numpy(), recipe, share)])
-        owner = pa.table({"model": [position], "share": [share]})
-        yield from with_keys(owner, owner.column_names, nodes_to_arrow(nodes)).to_batches()
-
-    grown = copies.mapInArrow(grow_part, f"model bigint, share bigint, node bigint, {NODE_SCHEMA}").toArrow()
-    return [nodes_from_arrow(grown.filter(pc.field("model") == i), "share", "node") for i in range(len(recipes))]
+    return rows.repartition(shuffle_partitions(rows.sparkSession, TASKS_PER_CORE), *keys)

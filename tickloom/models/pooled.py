@@ -1,64 +1,76 @@
-"""Fits that Spark ML spreads over the cluster."""
+"""Models of all rows together, fitted and applied by Spark ML whatever the number of rows.
+
+``identity`` columns tell rows apart and fix their order, so fits repeat.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
-
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    LogisticRegression,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.models.recipes import PENALTIES, Recipe
-from tickloom.models.trees import NODE_TYPES, TreeModel, nodes_from_arrow
-from tickloom.session import size_limit
-from tickloom.sources.workspace import cached, temporary_folder, temporary_scope
-
-# Every partition sends a histogram for every open node through a shuffle, so partitions should be few and large.
-CELLS_PER_PARTITION = 16_000_000
-MIN_PARTITIONS, MAX_PARTITIONS = 8, 20_000
-# A model is sent to every executor that scores with it. This admits 300 full trees of depth 15.
-MODEL_NODES = 20_000_000
+from tickloom.functions.formulas import derive, number
+from tickloom.models.fitting import PREDICTION
+from tickloom.models.recipes import BINS, OPTIONAL_SETTINGS, Recipe
+from tickloom.models.trees import StackedModel, tree_models
+from tickloom.session import side_by_side
+from tickloom.sources.workspace import cached, shared_root
+
+# Every partition sends a histogram for every open node through a shuffle, so their number grows with the square root
+# of the data: two for a few thousand rows, some thousands for billions.
+UNIT_CELLS, MIN_PARTITIONS = 100_000, 2
+# A fit is a long chain of short jobs, so several are needed to keep the cores busy.
+CONCURRENT_FITS = 8
 SPARK_MAX_DEPTH = 30
 CERTAIN_LOG_ODDS = 700.0
+# Declaring both classes spares Spark ML a pass, and lets it fit rows that all have one label.
+TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+FITTED_TYPES = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
 
 
-def supported(recipe: Recipe) -> Recipe:
-    """The recipe without the penalties that Spark ML's boosting lacks."""
-    return replace(recipe, **dict.fromkeys(PENALTIES)) if recipe.name == "boosted" else recipe
-
+@dataclass(frozen=True)
+class PooledModel:
+    """A fitted Spark ML forest or boosted model, with the settings that took effect and the columns that it reads."""
 
-def is_too_large(spark: SparkSession, recipe: Recipe, size: int) -> bool:
-    """Whether a model fitted on so many rows could have more nodes than ``spark.tickloom.modelNodes`` allows."""
-    leaves = min(2 ** _depth(recipe), size // getattr(recipe, "min_leaf", 1))
-    return 2 * leaves * recipe.trees > size_limit(spark, "modelNodes", MODEL_NODES)
+    recipe: Recipe
+    features: Sequence[str]
+    fitted: RandomForestClassificationModel | GBTClassificationModel
 
+    def importances(self) -> np.ndarray:
+        """Each feature's share of the improvement that the splits achieve; all 0 for a model without splits."""
+        return self.fitted.featureImportances.toArray()
 
-@contextmanager
-def examples_of(rows: DataFrame, identity: Sequence[str], cells: int) -> Iterator[DataFrame]:
-    """Keep rows with a ``features`` array and a ``label`` at hand in the form that Spark ML fits on.
 
-    Spark ML draws rows by their position, so that is made to depend on the data alone.
-    """
-    partitions = min(max(math.ceil(cells / CELLS_PER_PARTITION), MIN_PARTITIONS), MAX_PARTITIONS)
-    ordered = rows.repartition(partitions, *identity).sortWithinPartitions(*identity)
-    with cached(ordered.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))) as ready:
-        yield ready
+Model = PooledModel | StackedModel
 
 
-def _depth(recipe: Recipe) -> int:
-    return min(recipe.depth or SPARK_MAX_DEPTH, SPARK_MAX_DEPTH)
+def supported(recipe: Recipe) -> Recipe:
+    """The recipe as Spark ML carries it out: without the settings that it lacks, and boosting by gradient steps."""
+    plain = replace(recipe, **{name: None for name in OPTIONAL_SETTINGS if hasattr(recipe, name)})
+    return replace(plain, newton_steps=False) if recipe.name == "boosted" else plain
 
 
-def _learner(recipe: Recipe) -> RandomForestClassifier | GBTClassifier:
-    common = {"maxDepth": _depth(recipe), "seed": recipe.seed, "checkpointInterval": 10}
+def learner(recipe: Recipe) -> RandomForestClassifier | GBTClassifier:
+    """The estimator for a recipe. An unlimited depth becomes 30, the most that Spark ML allows."""
+    common = {"maxDepth": min(recipe.depth or SPARK_MAX_DEPTH, SPARK_MAX_DEPTH), "maxBins": BINS, "seed": recipe.seed}
     if recipe.name == "forest":
-        return RandomForestClassifier(
-            numTrees=recipe.trees, minInstancesPerNode=recipe.min_leaf, featureSubsetStrategy=recipe.features, **common
-        )
+        shape = {"numTrees": recipe.trees, "minInstancesPerNode": recipe.min_leaf}
+        # If rows remember their nodes, the growing trees need not travel with every task.
+        return RandomForestClassifier(featureSubsetStrategy=recipe.features, cacheNodeIds=True, **shape, **common)
     return GBTClassifier(
         maxIter=recipe.trees,
         stepSize=recipe.learning_rate,
@@ -68,45 +80,73 @@ def _learner(recipe: Recipe) -> RandomForestClassifier | GBTClassifier:
     )
 
 
-@temporary_scope()
-def fit_trees(examples: DataFrame, size: int, features: Sequence[str], recipe: Recipe) -> TreeModel:
-    """Fit on ``size`` rows from ``examples_of``."""
-    spark = examples.sparkSession
-    if is_too_large(spark, recipe, size):
-        raise ValueError(f"On {size} rows, {recipe} could outgrow spark.tickloom.modelNodes; limit its depth")
-    # Saving is Spark ML's public way to give out the nodes of its trees.
-    path = f"{temporary_folder(spark)}/model"
-    fitted = _learner(recipe).fit(examples)
-    fitted.save(path)
-
-    saved = spark.read.parquet(f"{path}/data").select("treeID", "nodeData.*")
-    if recipe.name == "forest":
-        value = F.expr("coalesce(try_divide(get(impurityStats, 1), impurityStats[0] + get(impurityStats, 1)), 0D)")
-    else:
-        # Spark ML's margin is half the log-odds.
-        value = 2 * F.lit(fitted.treeWeights)[F.col("treeID")] * F.col("prediction")
-    fields = {
-        "is_root": "id = 0",
-        "feature": "greatest(split.featureIndex, 0)",
-        "threshold": "coalesce(get(split.leftCategoriesOrThreshold, 0), 0D)",
-        "left": "greatest(leftChild - id, 0)",
-        "right": "greatest(rightChild - id, 0)",
-        "value": "value",
-        "size": "rawCount",
-        "gain": "IF(leftChild < 0, 0D, gain * rawCount)",
-    }
-    typed = [f"CAST({fields[name]} AS {kind}) AS `{name}`" for name, kind in NODE_TYPES.items()]
-    nodes = saved.withColumn("value", value).selectExpr("treeID", "id", *typed).toArrow()
-    return TreeModel(supported(recipe), features, nodes_from_arrow(nodes, "treeID", "id"))
-
-
-def fit_logistic(rows: DataFrame, identity: Sequence[str], width: int) -> list[float] | None:
-    """The constant and weights of a logistic regression with a unit L2 penalty, or None without rows."""
-    size = rows.count()
-    if not size:
-        return None
-    learner = LogisticRegression(family="binomial", regParam=1 / size, standardization=False)
-    with examples_of(rows, identity, size * width) as examples:
-        fitted = learner.fit(examples)
-    # With one class only, Spark ML's constant is infinite.
-    return [min(max(fitted.intercept, -CERTAIN_LOG_ODDS), CERTAIN_LOG_ODDS), *fitted.coefficients.toArray().tolist()]
+def feature_vector(features: Sequence[str]) -> Column:
+    """Some columns as the vector that Spark ML reads."""
+    return array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in features)})"))
+
+
+class TrainingSet:
+    """Labelled rows to fit pooled models on. They are read once per call and should come from a written table."""
+
+    def __init__(self, rows: DataFrame, identity: Sequence[str], features: Sequence[str]):
+        self.rows, self.identity, self.features = rows, list(identity), list(features)
+        self.size = rows.count()
+
+    @contextmanager
+    def examples(self) -> Iterator[DataFrame]:
+        """Keep ``features`` and ``label`` at hand. Spark ML draws rows by position, so that depends on the data alone."""
+        if not self.size:
+            raise ValueError("There are no training rows")
+        # Boosting cuts its lineage by checkpoints in the shared folder.
+        shared_root(self.rows.sparkSession)
+        partitions = max(math.isqrt(self.size * len(self.features) // UNIT_CELLS), MIN_PARTITIONS)
+        ordered = self.rows.repartition(partitions, *self.identity).sortWithinPartitions(*self.identity)
+        label = F.col("label").cast("double").alias("label", metadata=TWO_CLASSES)
+        # Each of a fit's thousands of tasks carries the lineage of its rows, so that is cut first.
+        with cached(ordered.select(feature_vector(self.features).alias("features"), label).checkpoint()) as ready:
+            yield ready
+
+    def fit(self, recipes: Sequence[Recipe]) -> list[PooledModel]:
+        """Fit each recipe on all rows."""
+        with self.examples() as examples:
+            fits = [partial(learner(recipe).fit, examples) for recipe in recipes]
+            fitted = side_by_side(self.rows.sparkSession, fits, CONCURRENT_FITS)
+        return [PooledModel(supported(recipe), self.features, model) for recipe, model in zip(recipes, fitted)]
+
+    def fit_logistic(self) -> list[float]:
+        """The constant and weights of a logistic regression with a unit L2 penalty."""
+        lowest, highest = self.rows.selectExpr("min(label)", "max(label)").first()
+        if lowest == highest:
+            return [CERTAIN_LOG_ODDS if lowest else -CERTAIN_LOG_ODDS, *[0.0] * len(self.features)]
+        with self.examples() as examples:
+            fitted = LogisticRegression(family="binomial", regParam=1 / self.size, standardization=False).fit(examples)
+        return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
+
+
+def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Add each model's probability of class 1 under its name. Rows, of a batch or a stream, need all its features."""
+    # Trees that several models share are applied once.
+    trees = {id(part): part for model in models.values() for part in tree_models(model)}
+    columns = {key: f"_score_{index}" for index, key in enumerate(trees)}
+    for key, part in trees.items():
+        applied = part.fitted.copy().setFeaturesCol("_vector").setProbabilityCol("_classes")
+        applied = applied.setRawPredictionCol("").setPredictionCol("")
+        rows = applied.transform(rows.withColumn("_vector", feature_vector(part.features)))
+        rows = rows.withColumn(columns[key], vector_to_array("_classes")[1]).drop("_vector", "_classes")
+    formulas = {}
+    for name, model in models.items():
+        parts = [columns[id(part)] for part in tree_models(model)]
+        formulas[name] = _logistic_formula(model.weights, parts) if isinstance(model, StackedModel) else parts[0]
+    return derive(rows, **formulas).drop(*columns.values())
+
+
+def _logistic_formula(weights: Sequence[float], inputs: Sequence[str]) -> str:
+    margin = " + ".join(f"{number(weight)} * {term}" for weight, term in zip(weights, ["1", *inputs]))
+    return f"1 / (1 + exp(-({margin})))"
+
+
+def predict(rows: DataFrame, models: Mapping[str, Model], keep: Sequence[str]) -> DataFrame:
+    """One row per row and model, with ``model_name``, the kept columns, ``probability`` and ``prediction``."""
+    pairs = ", ".join(f"'{name}', {name}" for name in models)
+    scored = score(rows, models).selectExpr(*keep, f"stack({len(models)}, {pairs}) AS (model_name, probability)")
+    return scored.selectExpr("model_name", *keep, "probability", f"{PREDICTION} AS prediction")

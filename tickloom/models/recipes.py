@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import json
-import math
 import random
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from itertools import product
+from dataclasses import dataclass, replace
 from typing import Any
 
 from tickloom.operators.splits import SEED
 
+# Splits are sought among this many quantile bins of each feature, in every fit and for any number of rows.
+BINS = 32
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -22,7 +22,7 @@ class Forest:
 
     trees: int = 150
     depth: int | None = 10
-    min_split: int = 4
+    min_split: int | None = 4
     min_leaf: int = 2
     features: str = "sqrt"
     seed: int = SEED
@@ -30,7 +30,10 @@ class Forest:
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees with logistic loss. A penalty of None is not applied."""
+    """Gradient-boosted trees with logistic loss. A penalty of None is not applied.
+
+    With ``newton_steps`` a tree weighs gradients by curvature; without, it fits them by least squares, as in Spark ML.
+    """
 
     name = "boosted"
     description = "gradient-boosted trees"
@@ -44,13 +47,13 @@ class Boosted:
     l1: float | None = 0.0
     l2: float | None = 1.0
     seed: int = SEED
+    newton_steps: bool = True
 
 
 Recipe = Forest | Boosted
-# What to grow, and the recipes, by their position in a list, that are cut from it.
-Family = tuple[Recipe, dict[int, Recipe]]
 RECIPES = {kind.name: kind for kind in (Forest, Boosted)}
-PENALTIES = ("min_gain", "l1", "l2")
+# Settings that None switches off. Spark ML has none of them.
+OPTIONAL_SETTINGS = ("min_split", "min_gain", "l1", "l2")
 
 # The search space: a list holds the values to choose from, a tuple the ends of a range.
 SEARCH_SPACE = {
@@ -72,8 +75,6 @@ SEARCH_SPACE = {
         "l2": (0.0, 1.0),
     },
 }
-# Settings that only say where growth stops. Models that differ in nothing else are cut from one larger model.
-STOPPING_SETTINGS = {"forest": ("trees", "depth", "min_split"), "boosted": ("trees",)}
 
 
 def recipe_for(model_name: str, **settings: Any) -> Recipe:
@@ -85,44 +86,16 @@ def recipe_for(model_name: str, **settings: Any) -> Recipe:
 
 def parameters_json(recipe: Recipe) -> str:
     """The settings that take effect, as a JSON object."""
-    used = {name: value for name, value in asdict(recipe).items() if value is not None or name not in PENALTIES}
-    return json.dumps({name: value for name, value in used.items() if name != "seed"})
-
-
-def families(recipes: Sequence[Recipe]) -> list[Family]:
-    """The fits that the recipes need."""
-    related: dict[Recipe, dict[int, Recipe]] = {}
-    for position, recipe in enumerate(recipes):
-        related.setdefault(replace(recipe, **dict.fromkeys(STOPPING_SETTINGS[recipe.name])), {})[position] = recipe
-    return [(_largest(list(members.values())), members) for members in related.values()]
-
-
-def _largest(members: Sequence[Recipe]) -> Recipe:
-    largest = max(members, key=lambda recipe: recipe.trees)
-    if largest.name == "boosted":
-        return largest
-    depth = max((recipe.depth for recipe in members), key=lambda depth: math.inf if depth is None else depth)
-    return replace(largest, depth=depth, min_split=min(recipe.min_split for recipe in members))
+    settings = {name: getattr(recipe, name) for name in SEARCH_SPACE[recipe.name]}
+    switched_off = [name for name in OPTIONAL_SETTINGS if settings.get(name) is None]
+    return json.dumps({name: value for name, value in settings.items() if name not in switched_off})
 
 
 def propose_trials(base: Recipe, trials: int) -> list[Recipe]:
-    """Repeatable trials that cover the search space evenly and need few fits.
-
-    The settings that shape growth form a Latin hypercube. Each of its points is tried with several stopping settings,
-    which come at no further cost.
-    """
-    space, stopping = SEARCH_SPACE[base.name], STOPPING_SETTINGS[base.name]
+    """Repeatable trials that form a Latin hypercube over all settings of the search space."""
     chance = random.Random(base.seed)
-    stops = list(product(*(space[name] for name in stopping)))
-    per_point = min(len(stops), 8)
-    points = math.ceil(trials / per_point)
-    shapes = {name: _spread(values, points, chance) for name, values in space.items() if name not in stopping}
-    proposals = [
-        replace(base, **{name: values[point] for name, values in shapes.items()}, **dict(zip(stopping, stop)))
-        for point in range(points)
-        for stop in chance.sample(stops, per_point)
-    ]
-    return proposals[:trials]
+    draws = {name: _spread(values, trials, chance) for name, values in SEARCH_SPACE[base.name].items()}
+    return [replace(base, **{name: values[trial] for name, values in draws.items()}) for trial in range(trials)]
 
 
 def _spread(values: list | tuple, count: int, chance: random.Random) -> list:

@@ -1,48 +1,36 @@
-"""Storing models by name, with their features, parameters and importances."""
+"""Storing pooled models by name, with their features, parameters and importances."""
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict
-from functools import cache
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.arrow import local_table
-from tickloom.models.recipes import parameters_json, recipe_for
-from tickloom.models.trees import (
-    NODE_SCHEMA,
-    Model,
-    Nodes,
-    StackedModel,
-    TreeModel,
-    nodes_from_arrow,
-    nodes_to_arrow,
-    tree_models,
-)
+from tickloom.models.pooled import FITTED_TYPES, Model, PooledModel
+from tickloom.models.recipes import recipe_for
+from tickloom.models.trees import StackedModel, parameters_of, tree_models
 from tickloom.sources import results
 
-FILES_PER_MODEL = 32
-
 
 def save_models(spark: SparkSession, folder: str, models: Mapping[str, Model]) -> None:
-    """Replace the folder's ``models``. Their trees are Parquet tables, and all else stands in the manifest."""
-    path, tables, catalogue = results.next_version(spark, f"{folder}/models"), {}, {}
+    """Replace the folder's ``models``. Spark ML writes their trees, and all else stands in the manifest."""
+    path, folders, catalogue = results.next_version(spark, f"{folder}/models"), {}, {}
     for name, model in models.items():
         parts = []
         for part in tree_models(model):
-            if id(part) not in tables:
-                tables[id(part)] = f"trees_{len(tables)}"
-                nodes = spark.createDataFrame(nodes_to_arrow(part.nodes))
-                nodes.coalesce(FILES_PER_MODEL).write.parquet(f"{path}/{tables[id(part)]}")
+            if id(part) not in folders:
+                folders[id(part)] = f"{part.recipe.name}_{len(folders)}"
+                part.fitted.write().session(spark).save(f"{path}/{folders[id(part)]}")
             parts.append(
                 {
                     "kind": part.recipe.name,
                     "settings": asdict(part.recipe),
                     "importances": dict(zip(part.features, part.importances().tolist())),
-                    "table": tables[id(part)],
+                    "folder": folders[id(part)],
                 }
             )
         weights = list(model.weights) if isinstance(model, StackedModel) else None
@@ -55,21 +43,18 @@ def load_models(spark: SparkSession, folder: str, names: Sequence[str] | None =
     newest = results.newest_version(spark, f"{folder}/models")
     if newest is None:
         raise FileNotFoundError(f"No stored models at {folder}/models")
-    path, catalogue = newest
+    (path, catalogue), loaded = newest, {}
     unknown = [name for name in names or () if name not in catalogue]
     if unknown:
         raise ValueError(f"Unknown model {unknown[0]!r}; stored are {', '.join(catalogue)}")
 
-    @cache
-    def read_nodes(table: str) -> Nodes:
-        stored = spark.read.schema(f"node bigint, {NODE_SCHEMA}").parquet(f"{path}/{table}")
-        return nodes_from_arrow(stored.toArrow(), "node")
-
     def load(entry: Mapping[str, Any]) -> Model:
-        parts = [
-            TreeModel(recipe_for(part["kind"], **part["settings"]), entry["features"], read_nodes(part["table"]))
-            for part in entry["parts"]
-        ]
+        for part in entry["parts"]:
+            if part["folder"] not in loaded:
+                recipe = recipe_for(part["kind"], **part["settings"])
+                fitted = FITTED_TYPES[part["kind"]].read().session(spark).load(f"{path}/{part['folder']}")
+                loaded[part["folder"]] = PooledModel(recipe, entry["features"], fitted)
+        parts = [loaded[part["folder"]] for part in entry["parts"]]
         return parts[0] if entry["weights"] is None else StackedModel(parts, entry["weights"])
 
     return {name: load(catalogue[name]) for name in names or catalogue}
@@ -79,10 +64,6 @@ def describe_models(spark: SparkSession, models: Mapping[str, Model]) -> DataFra
     """Each model's name, type and parameters."""
     rows = []
     for name, model in models.items():
-        if isinstance(model, StackedModel):
-            bases = {base.recipe.name: json.loads(parameters_json(base.recipe)) for base in model.bases}
-            parameters = {"base_models": bases, "intercept": model.weights[0], "weights": list(model.weights[1:])}
-            rows.append((name, "logistic stack", json.dumps(parameters)))
-        else:
-            rows.append((name, model.recipe.description, parameters_json(model.recipe)))
+        kind = "logistic stack" if isinstance(model, StackedModel) else model.recipe.description
+        rows.append((name, kind, json.dumps(parameters_of(model))))
     return local_table(spark, rows, "model_name string, model_type string, parameters string")

@@ -1,36 +1,29 @@
-"""Fitted tree ensembles as a flat table of nodes, the form in which they are scored, passed around and stored."""
+"""Tree ensembles that were fitted in a task, as a flat table of nodes, and logistic stacks of models."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import count
+from typing import Any, Generic, TypeVar
 
 import numpy as np
-import pyarrow as pa
 
-from tickloom.functions.arrow import in_order
-from tickloom.models.recipes import Recipe
+from tickloom.models.recipes import Recipe, parameters_json
 
 # A row goes right if its feature exceeds the threshold. ``left`` and ``right`` say how many nodes further on the
 # children lie, 0 for a leaf, so tables of nodes can simply be concatenated.
-NODE_TYPES = {
-    "is_root": "boolean",
-    "feature": "int",
-    "threshold": "double",
-    "left": "int",
-    "right": "int",
-    "value": "double",
-    "size": "float",
-    "gain": "float",
-}
-NODE_SCHEMA = ", ".join(f"`{name}` {kind}" for name, kind in NODE_TYPES.items())
-NUMPY_TYPES = {"boolean": np.bool_, "int": np.int32, "float": np.float32, "double": np.float64}
+NODE = np.dtype(
+    [("is_root", "?"), ("feature", "<i4"), ("threshold", "<f8"), ("left", "<i4"), ("right", "<i4")]
+    + [("value", "<f8"), ("size", "<f4"), ("gain", "<f4")]
+)
 # Rows are scored in blocks of about this many row-tree pairs, which stay in the processor's cache.
 SCORING_BLOCK = 16_384
 
 Nodes = dict[str, np.ndarray]
+Base = TypeVar("Base")
 
 
 def logistic(margin: np.ndarray) -> np.ndarray:
@@ -43,21 +36,19 @@ def shares_of(amounts: np.ndarray) -> np.ndarray:
     return amounts / amounts.sum() if amounts.any() else amounts
 
 
-def nodes_to_arrow(nodes: Nodes) -> pa.Table:
-    """Nodes as a table with ``NODE_SCHEMA``, preceded by each node's number."""
-    columns = {name: nodes[name].astype(NUMPY_TYPES[kind]) for name, kind in NODE_TYPES.items()}
-    return pa.table({"node": np.arange(len(nodes["value"])), **columns})
+def nodes_to_bytes(nodes: Nodes) -> bytes:
+    """Nodes as records of type ``NODE``."""
+    return np.rec.fromarrays([nodes[name] for name in NODE.names], NODE).tobytes()
 
 
-def nodes_from_arrow(table: pa.Table, *order: str) -> Nodes:
-    """Nodes from a table in which the given columns order them."""
-    table = in_order(table, order)
-    return {name: table[name].to_numpy() for name in NODE_TYPES}
+def nodes_from_bytes(stored: bytes) -> Nodes:
+    """The inverse of ``nodes_to_bytes``."""
+    return {name: np.frombuffer(stored, NODE)[name].copy() for name in NODE.names}
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """A forest or boosted model. It uses as many trees, and as much of each, as its recipe says."""
+    """A forest or boosted model."""
 
     recipe: Recipe
     features: Sequence[str]
@@ -66,16 +57,14 @@ class TreeModel:
     @cached_property
     def _children(self) -> np.ndarray:
         steps = np.column_stack([self.nodes["left"], self.nodes["right"]])
-        if self.recipe.name == "forest":
-            steps[self.nodes["size"] < self.recipe.min_split] = 0
         return (steps + np.arange(len(steps))[:, None]).ravel()
 
     @cached_property
     def _descent(self) -> tuple[np.ndarray, list[int]]:
         """The roots, deepest tree first, and per level how many trees still split there."""
-        roots = np.flatnonzero(self.nodes["is_root"])[: self.recipe.trees]
+        roots = np.flatnonzero(self.nodes["is_root"])
         depths, reached, tree = np.zeros(len(roots), int), roots, np.arange(len(roots))
-        for level in count(1) if self.recipe.depth is None else range(1, self.recipe.depth + 1):
+        for level in count(1):
             splits = np.flatnonzero(self._children.take(2 * reached) != reached)
             if not len(splits):
                 break
@@ -113,10 +102,10 @@ class TreeModel:
 
 
 @dataclass(frozen=True)
-class StackedModel:
+class StackedModel(Generic[Base]):
     """A logistic model on the probabilities of base models; ``weights`` starts with its constant."""
 
-    bases: Sequence[TreeModel]
+    bases: Sequence[Base]
     weights: Sequence[float]
 
     @property
@@ -124,18 +113,20 @@ class StackedModel:
         """The features that the base models read."""
         return self.bases[0].features
 
-    def combine(self, probabilities: Sequence[np.ndarray]) -> np.ndarray:
-        """The probability of class 1 from those of the base models."""
-        return logistic(self.weights[0] + sum(weight * each for weight, each in zip(self.weights[1:], probabilities)))
-
-    def probability(self, matrix: np.ndarray) -> np.ndarray:
+    def probability(self: StackedModel[TreeModel], matrix: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row."""
-        return self.combine([base.probability(matrix) for base in self.bases])
-
+        terms = (weight * base.probability(matrix) for weight, base in zip(self.weights[1:], self.bases))
+        return logistic(self.weights[0] + sum(terms))
 
-Model = TreeModel | StackedModel
 
-
-def tree_models(model: Model) -> Sequence[TreeModel]:
+def tree_models(model: Base | StackedModel[Base]) -> Sequence[Base]:
     """The model itself, or the base models of a stack."""
     return model.bases if isinstance(model, StackedModel) else [model]
+
+
+def parameters_of(model: Base | StackedModel[Base]) -> dict[str, Any]:
+    """The settings that a model was fitted with; for a stack, those of its bases and its weights."""
+    if not isinstance(model, StackedModel):
+        return json.loads(parameters_json(model.recipe))
+    bases = {base.recipe.name: parameters_of(base) for base in model.bases}
+    return {"base_models": bases, "intercept": model.weights[0], "weights": list(model.weights[1:])}

@@ -49,12 +49,14 @@ def shuffle_partitions(spark: SparkSession, per_core: int = 1) -> int:
     return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
+def side_by_side(
+    spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = CONCURRENT_JOBS
+) -> list[Result]:
     """Run independent actions a few at a time, so that the cores which one leaves idle serve the others.
 
     All actions have ended by the time their results are returned or the first one's error is raised.
     """
     actions = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(size_limit(spark, "concurrentJobs", CONCURRENT_JOBS)) as pool:
+    with ThreadPoolExecutor(size_limit(spark, "concurrentJobs", at_once)) as pool:
         started = [pool.submit(copy_context().run, action) for action in actions]
     return [action.result() for action in started]

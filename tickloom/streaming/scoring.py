@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.arrow import local_table
 from tickloom.functions.formulas import all_present, derive, names_where, number
-from tickloom.models.fitting import PREDICTION, score
+from tickloom.models.fitting import PREDICTION
+from tickloom.models.pooled import score
 from tickloom.models.recipes import Forest, recipe_for
 from tickloom.models.registry import load_models, save_models
 from tickloom.operators.strategy import Strategy
