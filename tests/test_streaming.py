@@ -5,26 +5,28 @@ from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
 from tests.support import assert_same, land, size_limits, specified
-from tickloom.models.fitting import score
+from tickloom.models.pooled import score
 from tickloom.models.registry import load_models
 from tickloom.sources import results
 from tickloom.sources.tables import FACTOR_FEATURES, read_table
 from tickloom.streaming import bars, scoring, signals
 from tickloom.streaming.runner import Pace
 
-# Each job, the tables that it follows, and the table that it updates last in a batch.
+# Each job, the tables that it follows, and a table before whose update it is stopped.
 STREAMS = [
     (bars.stream_bar_ingest, ["intraday_bars"], "quarantine"),
     (bars.stream_hourly_bars, ["intraday_bars"], "candles"),
+    (bars.stream_hourly_bars, ["intraday_bars"], "candle_counts"),
     (bars.stream_macd_signals, ["intraday_bars"], "state"),
     (signals.stream_entry_signals, ["daily_bars", "signal_feed"], "candidates"),
     (signals.stream_open_positions, ["daily_bars", "signal_feed"], "positions"),
+    (signals.stream_open_positions, ["daily_bars", "signal_feed"], "checkpoints"),
     (signals.stream_model_accuracy, ["signal_feed"], "accuracy"),
     (signals.stream_drawdown_monitor, ["account_equity"], "accounts"),
 ]
 
 
-@pytest.mark.parametrize(("job", "followed", "last_table"), STREAMS, ids=[job.__name__ for job, _, _ in STREAMS])
+@pytest.mark.parametrize(("job", "followed", "last_table"), STREAMS, ids=[table for _, _, table in STREAMS])
 def test_a_stream_resumes_with_nothing_lost_or_counted_twice(spark, tmp_path, monkeypatch, job, followed, last_table):
     data_dir, output, complete = tmp_path / "data", str(tmp_path / "output"), results.complete_version
     tables = dict(odd_tables.build())

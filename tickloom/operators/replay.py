@@ -244,13 +244,23 @@ def totals(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
     )
 
 
-def positions(feed: DataFrame, rules: Strategy) -> DataFrame:
-    """Where every run stands after its latest bar: its closed trades and, if it has one, its open trade."""
+def positions(feed: DataFrame, rules: Strategy, recent_bars: int = 0) -> DataFrame:
+    """Where every run stands after its latest bar: its closed trades and, if it has one, its open trade.
+
+    Also tells where a replay can resume as long as nothing changes up to the ``horizon``, the bar before the
+    ``recent_bars`` last ones: the run is flat before its ``resume_date``, after its ``settled_trades``.
+    """
     latest = derive(
         _replayed(feed, {0: rules}),
         bar="element_at(bars, -1)",
         sales="filter(orders, placed -> placed.exit_rule IS NOT NULL)",
         entry="IF(element_at(orders, -1).buys, element_at(orders, -1), NULL)",
+        horizon=f"element_at(bars, greatest(size(bars) - {recent_bars}, 1)).bar_date",
+    )
+    latest = derive(
+        latest,
+        last_settled="element_at(filter(orders, placed -> placed.bar_no = 0 OR placed.bar_date < horizon), -1)",
+        settled_sales="filter(sales, placed -> placed.bar_date < horizon)",
     )
     return latest.selectExpr(
         *RUN,
@@ -263,4 +273,8 @@ def positions(feed: DataFrame, rules: Strategy) -> DataFrame:
         "entry.close_price AS entry_close",
         "size(bars) - entry.bar_no AS bars_held",
         "(bar.close_price - entry.close_price) / entry.close_price AS open_return",
+        "horizon",
+        "IF(last_settled.buys, last_settled.bar_date, horizon) AS resume_date",
+        "bigint(size(settled_sales)) AS settled_trades",
+        f"{exit_reason('try_element_at(settled_sales, -1).exit_rule')} AS settled_exit_reason",
     )

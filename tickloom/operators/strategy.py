@@ -95,6 +95,12 @@ class Strategy:
         stakes = {"volatility": ratio(risk, "volatility", otherwise=0), "kelly": number(self.kelly_stake)}
         return stakes.get(self.sizing, risk)
 
+    @property
+    def depends_on_history(self) -> bool:
+        """Whether a flat run's next trades may depend on earlier bars: through its cash, its stake or a custom signal."""
+        custom = (self.enter_when, self.exit_when) != (Strategy.enter_when, Strategy.exit_when)
+        return custom or self.refuse_uncovered or self.min_cash is not None or self.sizing == "volatility"
+
     def sized_by(self, sizing: str) -> Strategy:
         """The same rules with another sizing. Any but fixed sizing can exceed the cash, so its orders are checked."""
         return replace(self, sizing=sizing, refuse_uncovered=sizing != "fixed")

@@ -6,21 +6,25 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.formulas import derive, hour_start, names_where, summarize
+from tickloom.functions.formulas import derive, hour_start, month_start, names_where, summarize
 from tickloom.operators import indicators
 from tickloom.operators.bars import OHLCV, PRICE_COLUMNS, first_intraday_bars
 from tickloom.operators.quality import BAR_RULES
 from tickloom.operators.rolling import add_rolling
-from tickloom.operators.series import Series, cut_series
+from tickloom.operators.series import SO_FAR, Series, cut_series
 from tickloom.session import side_by_side
-from tickloom.sources.store import Store, by_bucket, by_hours, by_months
+from tickloom.sources.store import Store, by_bucket, by_hours, by_months, within_span
 from tickloom.sources.tables import PRICES, stream_table
 from tickloom.sources.workspace import materialize, output_folder
 from tickloom.streaming.runner import Pace, run_batches
 
 BAR_SCHEMA = f"ticker string, ts timestamp_ntz, msg_id bigint, {PRICES}, volume bigint"
-# A batch reads the keys of the partitions that it touches; a dense feed wants a day or an hour in place of a week.
+# A displaced bar rewrites this much of its bucket of tickers; a dense feed wants a day or an hour in place of a week.
 PARTITION_HOURS = 7 * 24
+AVERAGES = {"ma_5": ("close_price", 5), "ma_20": ("close_price", 20)}
+# A candle bears on the averages of this many later ones, and its own need as many earlier ones.
+REACH = max(length for _, length in AVERAGES.values()) - 1
+HOUR, MONTH = ["ticker", "hour_start"], ["ticker", "month"]
 FIRST_SIGNAL_BAR = indicators.SLOW_SPAN + indicators.SIGNAL_SPAN
 BEFORE_ALL_MESSAGES = f"bigint('{-(2**63)}')"
 
@@ -33,9 +37,10 @@ def stream_bar_ingest(
     partition_hours: int = PARTITION_HOURS,
 ) -> DataFrame:
     """Land the first good message per ticker and time in ``bars``, and bad ones with the reason in ``quarantine``."""
-    output, partition = output_folder(spark, output_dir, "stream_bar_ingest"), by_hours("ts", partition_hours)
-    bars = Store(spark, f"{output}/bars", BAR_SCHEMA, partition)
-    quarantine = Store(spark, f"{output}/quarantine", f"{BAR_SCHEMA}, reason string", partition)
+    output = output_folder(spark, output_dir, "stream_bar_ingest")
+    partition = [by_bucket(spark, "ticker"), by_hours("ts", partition_hours)]
+    bars = Store(spark, f"{output}/bars", BAR_SCHEMA, partition, clock="ts")
+    quarantine = Store(spark, f"{output}/quarantine", f"{BAR_SCHEMA}, reason string", partition[1:], clock="ts")
     faults = {**{f"missing_{name}": f"{name} IS NULL" for name in OHLCV}, **BAR_RULES}
 
     def apply(messages: DataFrame, _: int) -> None:
@@ -63,6 +68,25 @@ def hourly_candles(bars: DataFrame) -> DataFrame:
     )
 
 
+def _months_in_reach(touched: DataFrame, counts: DataFrame) -> DataFrame:
+    """Some months of tickers, and as many around them as it takes to hold ``REACH`` candles on either side."""
+    others = counts.join(touched, "ticker", "semi").join(touched, MONTH, "anti")
+    months = Series(others.unionByName(touched, allowMissingColumns=True), ["ticker"], ["month"])
+    months = months.add(through=f"sum(coalesce(candles, 0)) {months.over(SO_FAR)}")
+    months = months.add(mark="IF(candles IS NULL, through, NULL)").add_nearest(["mark"])
+    between = "least(through - candles - mark_before, mark_after - through)"
+    return months.rows.where(f"candles IS NULL OR {between} < {REACH}").select(*MONTH)
+
+
+def _with_averages(candles: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add the averages, and whether a candle is ``affected`` by the touched hours, which may have lost their own."""
+    series = Series(candles.join(derive(hours, touched="true"), HOUR, "full"), ["ticker"], ["hour_start"])
+    series = series.add(number=f"count(bar_count) {series.over(SO_FAR)}")
+    series = series.add(affected=f"number - max(IF(touched, number, NULL)) {series.over(SO_FAR)} <= {REACH}")
+    series = Series(series.rows.where("bar_count IS NOT NULL"), ["ticker"], ["hour_start"])
+    return add_rolling(series, AVERAGES).result(*candles.columns, *AVERAGES, "affected")
+
+
 def stream_hourly_bars(
     spark: SparkSession,
     data_dir: str,
@@ -70,25 +94,35 @@ def stream_hourly_bars(
     pace: Pace = Pace(),
     partition_hours: int = PARTITION_HOURS,
 ) -> DataFrame:
-    """Keep ``candles`` current: hourly bars with 5- and 20-hour averages, corrected when late bars arrive."""
-    output = output_folder(spark, output_dir, "stream_hourly_bars")
-    bars = Store(spark, f"{output}/bars", BAR_SCHEMA, by_hours("ts", partition_hours))
+    """Keep ``candles`` current: hourly bars with 5- and 20-hour averages, corrected when late bars arrive.
+
+    A batch reads the bars of the hours that it touches and the candles within reach of those. Which months hold these
+    is told by ``candle_counts``, a small table with a row per ticker and month.
+    """
+    output, by_ticker = output_folder(spark, output_dir, "stream_hourly_bars"), by_bucket(spark, "ticker")
+    bars = Store(spark, f"{output}/bars", BAR_SCHEMA, [by_ticker, by_hours("ts", partition_hours)], clock="ts")
     schema = f"ticker string, hour_start timestamp_ntz, {PRICES}, volume bigint, bar_count bigint"
-    candles = Store(spark, f"{output}/candles", f"{schema}, ma_5 double, ma_20 double", by_months("hour_start", 1))
+    schema += "".join(f", {name} double" for name in AVERAGES)
+    candles = Store(spark, f"{output}/candles", schema, [by_ticker, by_months("hour_start", 1)])
+    counts = Store(spark, f"{output}/candle_counts", "ticker string, month date, candles bigint", by_ticker)
+
+    def in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
+        return derive(rows, month=month_start("hour_start")).join(months, MONTH, "semi")
 
     def apply(messages: DataFrame, _: int) -> None:
         bars.upsert(messages, ["ticker", "ts"], "msg_id")
         hours = materialize(messages.selectExpr("ticker", f"{hour_start('ts')} AS hour_start").distinct())
-        nearby = derive(bars.read_near(messages), hour_start=hour_start("ts"))
-        rebuilt = hourly_candles(nearby).join(hours, hours.columns, "semi")
-        unchanged = candles.read().drop("ma_5", "ma_20").join(hours, hours.columns, "anti")
-
-        # From a ticker's earliest touched hour on, its averages may change. The clock bounds its candles.
-        earliest, affected = summarize(hours, ["ticker"], earliest="min(hour_start)"), "hour_start >= earliest"
-        series = Series(rebuilt.unionByName(unchanged).join(earliest, "ticker"), ["ticker"], ["hour_start"], affected)
-        series = add_rolling(series, {f"ma_{length}": ("close_price", length) for length in (5, 20)})
-        later = candles.read().join(earliest, "ticker").where(affected).select(*hours.columns)
-        candles.replace(hours.unionByName(later), series.result("*"))
+        moments = derive(hours, ts="hour_start", month=month_start("hour_start"))
+        nearby = bars.read_near(moments).where(within_span(moments, "ts", "ts + INTERVAL 1 HOUR"))
+        rebuilt = hourly_candles(derive(nearby, hour_start=hour_start("ts"))).join(hours, HOUR, "semi")
+
+        touched = moments.select(*MONTH).distinct()
+        reach = materialize(_months_in_reach(touched, counts.read_near(touched)))
+        stored = in_months(candles.read_near(derive(reach, hour_start="month")), reach).select(*rebuilt.columns)
+        current = materialize(_with_averages(rebuilt.unionByName(stored.join(hours, HOUR, "anti")), hours))
+        changed = current.where("affected")
+        candles.replace(hours.unionByName(changed.select(*HOUR)), changed)
+        counts.replace(touched, summarize(in_months(current, touched), MONTH, candles="count(1)"))
 
     run_batches(stream_table(spark, data_dir, "intraday_bars", pace.files_per_batch), apply, output, pace)
     return candles.read()

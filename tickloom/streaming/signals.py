@@ -23,14 +23,17 @@ BAR_KEYS = ["ticker", "bar_date"]
 BAR_SCHEMA = f"ticker string, bar_date date, row_id bigint, {PRICES}, volume bigint"
 PREDICTION_SCHEMA = "model_name string, ticker string, bar_date date, row_id bigint, prediction int"
 BY_DATE = by_months("bar_date")
+# Rows for this many latest bars of a ticker, such as the predictions that follow a bar, do not count as late.
+RECENT_BARS = 40
 
 
 def _follow_bars_and_predictions(
     spark: SparkSession, data_dir: str, output: str, pace: Pace, refresh: Callable[[DataFrame, Store, Store], None]
 ) -> None:
     """Keep the first deliveries of both streams in tables and call ``refresh`` with each batch and those tables."""
-    bars = Store(spark, f"{output}/bars", BAR_SCHEMA, BY_DATE)
-    predictions = Store(spark, f"{output}/predictions", f"{PREDICTION_SCHEMA}, prediction_proba double", BY_DATE)
+    partition, schema = [by_bucket(spark, "ticker"), BY_DATE], f"{PREDICTION_SCHEMA}, prediction_proba double"
+    bars = Store(spark, f"{output}/bars", BAR_SCHEMA, partition, clock="bar_date")
+    predictions = Store(spark, f"{output}/predictions", schema, partition, clock="bar_date")
 
     def apply(arrivals: DataFrame, _: int) -> None:
         keep_bars = partial(bars.upsert, arrivals.where("is_bar"), BAR_KEYS, "row_id")
@@ -69,20 +72,53 @@ def stream_entry_signals(
     return candidates.read()
 
 
+def _resume_points(arrivals: DataFrame, checkpoints: Store, rules: Strategy) -> DataFrame:
+    """Every run of the tickers with new rows, with what is settled before its ``resume_date``; null: from the start."""
+    earliest = summarize(arrivals, ["ticker"], earliest="min(bar_date)")
+    known = checkpoints.read_near(earliest)
+    tickers = earliest.join(summarize(known, ["ticker"], latest_horizon="max(horizon)"), "ticker", "left")
+    runs = known.join(arrivals.where("NOT is_bar").select(*RUN).distinct(), RUN, "full").join(tickers, "ticker")
+    resumes = f"earliest > latest_horizon AND {not rules.depends_on_history}"
+    return runs.selectExpr(
+        *RUN,
+        f"IF({resumes}, coalesce(resume_date, latest_horizon), NULL) AS resume_date",
+        f"IF({resumes}, coalesce(settled_trades, 0), 0) AS earlier_trades",
+        f"IF({resumes}, settled_exit_reason, NULL) AS earlier_exit_reason",
+    )
+
+
 def stream_open_positions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = Pace(), rules: Strategy = Strategy()
 ) -> DataFrame:
-    """Keep each model's live position per ticker in ``positions``; a late row replays its ticker."""
+    """Keep each model's live position per ticker in ``positions``.
+
+    A run goes on from its row in ``checkpoints``, so a batch reads only the last months of the tickers that it touches.
+    A ticker is replayed whole only for a row older than its ``RECENT_BARS``, or under rules that depend on its history.
+    """
     output = output_folder(spark, output_dir, "stream_open_positions")
     schema = """model_name string, ticker string, last_date date, last_close double, closed_trades bigint,
         last_exit_reason string, in_position boolean, entry_date date, entry_close double, bars_held int,
         open_return double"""
     positions = Store(spark, f"{output}/positions", schema, by_bucket(spark, "ticker"))
+    schema = """model_name string, ticker string, horizon date, resume_date date, settled_trades bigint,
+        settled_exit_reason string"""
+    checkpoints = Store(spark, f"{output}/checkpoints", schema, by_bucket(spark, "ticker"))
 
     def refresh(arrivals: DataFrame, bars: Store, predictions: Store) -> None:
-        tickers = arrivals.select("ticker").distinct()
-        history = (table.read().drop("row_id").join(tickers, "ticker", "semi") for table in (bars, predictions))
-        positions.replace(tickers, replay.positions(backtest.prediction_feed(*history), rules))
+        runs = materialize(_resume_points(arrivals, checkpoints, rules))
+        starts = summarize(runs, ["ticker"], start="min(resume_date)")
+        needed = (table.read_onward(derive(starts, bar_date="start")).drop("row_id") for table in (bars, predictions))
+        history = (rows.join(starts, "ticker").where("(bar_date < start) IS NOT TRUE").drop("start") for rows in needed)
+        feed = backtest.prediction_feed(*history, runs.select(*RUN, "resume_date"))
+        replayed = replay.positions(feed.where("(bar_date < resume_date) IS NOT TRUE"), rules, RECENT_BARS)
+        standing = derive(
+            runs.drop("resume_date").join(replayed, RUN, "left"),
+            **{name: f"earlier_trades + {name}" for name in ("closed_trades", "settled_trades")},
+            **{name: f"coalesce({name}, earlier_exit_reason)" for name in ("last_exit_reason", "settled_exit_reason")},
+        )
+        standing, tickers = materialize(standing), starts.select("ticker")
+        positions.replace(tickers, standing.where("last_date IS NOT NULL"))
+        checkpoints.replace(tickers, standing)
 
     _follow_bars_and_predictions(spark, data_dir, output, pace, refresh)
     return positions.read()
