@@ -4,15 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickloom.functions.arrow import local_table
 from tickloom.functions.formulas import summarize
 from tickloom.operators.bars import DAILY_VALUES, first_daily_bars, select_bars
 from tickloom.operators.indicators import VOLUME_PERIODS
 from tickloom.plans import inputs
 from tickloom.plans.inputs import SCREEN_END, SCREEN_START
-from tickloom.sources import csv_files
+from tickloom.sources import csv_files, csv_tables, filesystem
 from tickloom.sources.results import load_per_ticker, load_result, save_per_ticker, save_result
 from tickloom.sources.tables import read_raw, read_table
 from tickloom.sources.workspace import cached, output_folder
@@ -20,6 +23,8 @@ from tickloom.sources.workspace import cached, output_folder
 log = logging.getLogger(__name__)
 
 WARM_UP_BARS = max(VOLUME_PERIODS)
+PACKED_FOLDERS = ("bar_files", "list_files", "indicator_files")
+NAMED_IN_WARNING = 10
 
 
 def _files(spark: SparkSession, data_dir: str, table: str, folder: str | None) -> DataFrame:
@@ -59,6 +64,28 @@ def load_market_indicators(spark: SparkSession, data_dir: str, folder: str | Non
     return csv_files.parse_indicator_files(files)
 
 
+def profile_csv_files(
+    spark: SparkSession, data_dir: str, folders: Sequence[str] | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Read every CSV file by its own header, with no schema given, and report each column's type, gaps and range.
+
+    The files are those of the given ``folders``, or else the packed ones. A missing folder or an unreadable file is
+    reported and stops nothing. Writes the ``profile``; ``csv_tables.load_file`` gives any one file as a typed table.
+    """
+    sources = [local_table(spark, [], "file_name string, content string, folder string")]
+    for folder in PACKED_FOLDERS if folders is None else folders:
+        if filesystem.exists(spark, f"{data_dir}/{folder}.parquet" if folders is None else folder):
+            sources.append(_files(spark, data_dir, folder, folders and folder).withColumn("folder", F.lit(folder)))
+        else:
+            log.warning("The folder %s is missing", folder)
+    profile = csv_tables.profile_columns(reduce(DataFrame.unionByName, sources), ["folder", "file_name"])
+    profile = save_result(profile, output_folder(spark, output_dir, "profile_csv_files"), "profile")
+    unreadable = profile.where("data_type = 'unreadable'").selectExpr("concat(folder, '/', file_name) AS path")
+    if named := unreadable.orderBy("path").take(NAMED_IN_WARNING):
+        log.warning("%d files are unreadable, such as %s", unreadable.count(), ", ".join(row.path for row in named))
+    return profile
+
+
 def universe_bars(
     spark: SparkSession,
     data_dir: str,

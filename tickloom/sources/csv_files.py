@@ -6,11 +6,9 @@ The parsers take a table of ``(file_name, content)``, read from a real folder or
 from __future__ import annotations
 
 import logging
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.arrow import local_table
 from tickloom.functions.csv_text import fields_of, lines_of, parsed_date, parsed_number
 from tickloom.functions.formulas import derive, names_where
 from tickloom.operators.bars import DAILY_VALUES, VENDOR_NAMES
@@ -33,11 +31,10 @@ INDICATOR_FILES = {
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files of a folder as ``(file_name, content)``."""
-    files = spark.read.format("binaryFile").load(str(folder))
-    filled = files.selectExpr("substring_index(path, '/', -1) AS file_name", "make_valid_utf8(string(content)) content")
-    # Spark lists empty files but reads no row from them.
-    names = [(unquote(path.rpartition("/")[2]), "") for path in files.inputFiles()]
-    listed = local_table(spark, names, "file_name string, content string")
+    files, name = spark.read.format("binaryFile").load(str(folder)), "substring_index(path, '/', -1) AS file_name"
+    filled = files.selectExpr(name, "make_valid_utf8(string(content)) AS content")
+    # Spark's reader gives no row for an empty file.
+    listed = filesystem.file_paths(spark, str(folder)).selectExpr(name, "'' AS content")
     return filled.unionByName(listed.join(filled, "file_name", "anti"))
 
 
@@ -49,9 +46,9 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, escape='"')
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    files = derive(files, lines=lines_of("content"))
-    return derive(files, header=fields_of("lower(lines[0])"))
+def _with_header(files: DataFrame, header_at: str = "0") -> DataFrame:
+    files = derive(derive(files, lines=lines_of("content")), header_at=header_at)
+    return derive(files, header=fields_of("lower(lines[header_at])"))
 
 
 def _lacking(headers: tuple[str, ...]) -> str:
@@ -71,10 +68,13 @@ def check_bar_files(files: DataFrame) -> DataFrame:
 
 
 def parse_bar_files(files: DataFrame) -> DataFrame:
-    """One row per data line of the usable files and one per other file; ``reason`` says why a row is no bar."""
+    """One row per data line of the usable files and one per other file; ``reason`` says why a row is no bar.
+
+    A file's first line that is not empty names its columns.
+    """
     lacking = _lacking(("date", *TRADING_HEADERS))
     files = derive(
-        _with_header(files),
+        _with_header(files, "int(greatest(array_position(transform(lines, line -> line != ''), true), 1)) - 1"),
         file_reason=f"""CASE
             WHEN NOT endswith(file_name, '.csv') THEN 'not a .csv file'
             WHEN content IS NULL THEN 'unreadable file'
@@ -87,11 +87,12 @@ def parse_bar_files(files: DataFrame) -> DataFrame:
         "file_name",
         "file_reason",
         "width",
+        "header_at",
         *(f"{column}_at" for column in VENDOR_NAMES.values()),
         "posexplode(IF(file_reason IS NULL, lines, slice(lines, 1, 1))) AS (line_index, line)",
     )
     # Lines, not files, are the unit of work from here on, so one huge file does not hold up the rest.
-    lines = lines.where("file_reason IS NOT NULL OR (line_index > 0 AND line != '')").hint("rebalance")
+    lines = lines.where("file_reason IS NOT NULL OR (line_index > header_at AND line != '')").hint("rebalance")
     lines = derive(lines, fields=fields_of("line"))
     text = {column: f"get(fields, {column}_at)" for column in VENDOR_NAMES.values()}
     lines = derive(
