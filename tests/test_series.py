@@ -9,6 +9,7 @@ from tests.support import size_limits
 from tickloom.operators import indicators
 from tickloom.operators.rolling import add_decayed_sums, add_rolling, add_window_rules, numpy_rule
 from tickloom.operators.series import Series, cut_series
+from tickloom.plans.features import intraday_feature_matrix
 
 
 def table(spark, prices, times=None):
@@ -89,3 +90,11 @@ def test_window_rules_may_be_written_with_numpy(spark):
     rules = {"span": (3, numpy_rule(lambda windows: windows.max(axis=1) - windows[:, 0]))}
     series = add_window_rules(Series(table(spark, [4.0, 9.0, 5.0, 1.0]), ["key"], ["t"]), "price", rules)
     assert_allclose(in_order(series, "span").span, [np.nan, np.nan, 5, 0])
+
+
+def test_the_segmented_feature_table_scans_its_input_once(spark, odd_dir):
+    with size_limits(spark, segmentRows=64):
+        plan = intraday_feature_matrix(spark, odd_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "FileScan" in line]
+    assert "_segment" in plan and sum("NOT ticker" in scan or "NOT (ticker" in scan for scan in scans) == 1
+    assert len(scans) <= 9

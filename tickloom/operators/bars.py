@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import derive, summarize
@@ -73,14 +73,17 @@ def tradable(bars: DataFrame) -> DataFrame:
     return bars.where("open_price > 0 AND close_price > 0")
 
 
+def in_dates(start: str | None, end: str | None) -> Column:
+    """Whether a daily bar lies from ``start`` up to, not including, ``end``; None leaves that side open."""
+    from_start = F.lit(True) if start is None else F.col("bar_date") >= F.to_date(F.lit(start))
+    return from_start if end is None else from_start & (F.col("bar_date") < F.to_date(F.lit(end)))
+
+
 def select_bars(
     bars: DataFrame, start: str | None = None, end: str | None = None, tickers: Sequence[str] | None = None
 ) -> DataFrame:
     """Daily bars from ``start`` up to, not including, ``end``, of the given tickers or of all."""
-    if start is not None:
-        bars = bars.where(F.col("bar_date") >= F.to_date(F.lit(start)))
-    if end is not None:
-        bars = bars.where(F.col("bar_date") < F.to_date(F.lit(end)))
+    bars = bars.where(in_dates(start, end))
     if tickers is not None:
         bars = bars.where(F.col("ticker").isin([tickers] if isinstance(tickers, str) else list(tickers)))
     return bars

@@ -109,8 +109,8 @@ def intraday_trades(bars: DataFrame, signal: SignalRule, lookback: int, rules: S
     stretches = _stretches(series.with_row_numbers(prediction=signal(series)), rules)
     if series.is_cut:
         # There is one beginning per segment, and ``cut_series`` bounds the number of those.
-        beginnings = F.broadcast(_beginnings(stretches.where(series.cut_keys), rules))
-        stretches = stretches.join(beginnings, series.segment_keys, "left").fillna(0, ["blocked", "trades_before"])
+        beginnings = F.broadcast(_beginnings(stretches.where("_long"), rules))
+        stretches = stretches.join(beginnings, ["ticker", "_segment"], "left").fillna(0, ["blocked", "trades_before"])
     else:
         stretches = derive(stretches, blocked="0", trades_before="0L")
 

@@ -11,6 +11,7 @@ from tickloom.functions.formulas import derive, names_where, number, summarize
 from tickloom.operators.bars import DAILY_VALUES, OHLCV
 from tickloom.operators.joins import join_summary
 from tickloom.operators.series import cut_series
+from tickloom.sources.workspace import materialize
 
 BAR_RULES = {
     "high_below_low": "high_price < low_price",
@@ -79,7 +80,7 @@ def exact_outliers(bars: DataFrame, columns: Sequence[str] = OHLCV) -> DataFrame
     Spark's exact percentile holds all values of a group in one task. Here the quartiles are read off the running
     count of the sorted distinct values instead, which a busy ticker spreads over many tasks.
     """
-    counts = _value_counts(bars, columns)
+    counts = materialize(_value_counts(bars, columns))
     ranked = cut_series(counts, COLUMN_KEYS, ["value"]).add_running_total("through", "copies", total="n_values")
     ranked = ranked.result(*COLUMN_KEYS, "value", "through", "n_values")
 

@@ -17,7 +17,7 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import derive, summarize
@@ -47,17 +47,13 @@ class Series:
     keys: Sequence[str]
     order: Sequence[str]
     owned: str = "true"
-    cut_keys: Column | None = None
-
-    @property
-    def is_cut(self) -> bool:
-        """Whether any series has more than one segment."""
-        return self.cut_keys is not None
+    # Whether any series has more than one segment.
+    is_cut: bool = False
 
     @property
     def segment_keys(self) -> list[str]:
         """The columns that identify the rows one task sees together."""
-        return [*self.keys, "_segment"] if self.is_cut else list(self.keys)
+        return [*self.keys, "_long", "_segment"] if self.is_cut else list(self.keys)
 
     @property
     def position(self) -> str:
@@ -148,7 +144,7 @@ class Series:
         return self.rows.where(self.owned).selectExpr(*columns)
 
     def _cells(self, **aggregates: str) -> Series:
-        summaries = summarize(self.rows.where(self.cut_keys).where("_owned"), ["_cell", *self.keys], **aggregates)
+        summaries = summarize(self.rows.where("_long AND _owned"), ["_cell", *self.keys], **aggregates)
         return Series(summaries, self.keys, ["_cell"])
 
     def _carry(self, cells: Series, formulas: Mapping[str, str]) -> Series:
@@ -162,6 +158,7 @@ def cut_series(
     """Prepare series of unbounded length for windows that reach ``lookback`` rows back and ``lookahead`` ahead.
 
     One light pass over the key and order columns finds the long series; if there are none, nothing else is added.
+    Otherwise their rows are written once, and all further passes over them read that table.
     """
     keys = list(keys)
     spacing = max(1, size_limit(rows.sparkSession, "segmentRows", SEGMENT_ROWS) // CELLS_PER_SEGMENT)
@@ -173,17 +170,19 @@ def cut_series(
     if not longest:
         return Series(rows, keys, order)
 
-    # As a list of values, the restriction of the extra passes to the long series reaches the scan.
+    # As a list of values, the restriction to the long series reaches the scan.
     cut_keys = F.col(keys[0]).isin(sorted({series[0] for series in longest}))
+    long_rows, others = materialize(rows.where(cut_keys)), rows.where(~cut_keys | cut_keys.isNull())
     spacing *= math.ceil(sum(series.marks for series in longest) / max_marks)
     depth = (min(longest[0].marks, 2 * max_marks) + 1).bit_length()
-    cells = _count_cells(rows.where(cut_keys), keys, order, spacing, depth)
+    cells = _count_cells(long_rows, keys, order, spacing, depth)
     layout = materialize(_layout(cells, keys, lookback, lookahead))
-    located = _locate(rows.join(F.broadcast(layout), keys, "left"), "_starts", order, depth)
+    marked = derive(long_rows, _long="true").unionByName(derive(others, _long="false"))
+    located = _locate(marked.join(F.broadcast(layout), keys, "left"), "_starts", order, depth)
     # The cell leaves through the generator, so that the optimizer never expands the bisection into one huge formula.
     whole = f"array({_copy(cell='0', segment='0', rows_before='0L', length='bigint(NULL)')})"
     copies = f"inline(coalesce(get(_copies, _cell - 1), {whole}))"
-    return Series(located.selectExpr(*(f"`{name}`" for name in rows.columns), copies), keys, order, "_owned", cut_keys)
+    return Series(located.selectExpr(*(f"`{name}`" for name in marked.columns), copies), keys, order, "_owned", True)
 
 
 def _copy(cell: str, segment: str, rows_before: str, length: str) -> str:

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.config import DataSettings
 from tickloom.functions.formulas import summarize
 from tickloom.models.selection import find_redundant
 from tickloom.operators import scaling, splits
-from tickloom.operators.bars import first_daily_bars, select_bars
+from tickloom.operators.bars import first_daily_bars, in_dates, select_bars
 from tickloom.operators.features import BASIC_FEATURES, FeatureSet, basic_features, daily_features
 from tickloom.operators.series import Series, cut_series
 from tickloom.plans import inputs
@@ -56,8 +57,8 @@ def prepare_training_data(
         "last_train_date": "max(IF(split = 'train', bar_date, NULL))",
         "first_test_date": "min(IF(split = 'test', bar_date, NULL))",
     }
-    bar_counts = summarize(in_range, ["ticker"], bar_count="count(1)")
-    history = bars.select("ticker").distinct().join(bar_counts, "ticker", "left")
+    landed = bars.select("ticker", F.when(in_dates(start, end), F.col("bar_date")).alias("bar_date"))
+    history = summarize(landed, ["ticker"], bar_count="count(DISTINCT bar_date)")
     return history.join(summarize(rows, ["ticker"], **counts, **dates), "ticker", "left").selectExpr(
         "ticker",
         "CASE WHEN train_rows > 0 THEN 'ok' WHEN bar_count > 0 THEN 'too_short' ELSE 'no_data' END AS status",
