@@ -13,7 +13,7 @@ from tickloom.operators.bars import canonical_bars, tradable
 from tickloom.operators.cleaning import fill_forward
 from tickloom.operators.joins import salted_join
 from tickloom.operators.replay import BREAK_EVEN, RUN, RUN_BY_TICKER
-from tickloom.operators.series import Series
+from tickloom.operators.series import SO_FAR, WHOLE, Series
 from tickloom.operators.strategy import EXIT_REASONS, Strategy
 
 PREDICTION_KEYS = ["ticker", "model_name", "bar_date"]
@@ -103,11 +103,36 @@ def run_results(feed: DataFrame, rules: Strategy) -> DataFrame:
 
 
 def cut_into_periods(feed: DataFrame, warm_up: int, period_bars: int) -> DataFrame:
-    """The bars of each run's full periods after the warm-up, numbered in ``period``; a bar must follow a period."""
+    """The bars of each run's full periods after the warm-up, numbered in ``period``; a bar must follow a period.
+
+    A run's last bar comes as period -1, so that runs without any full period are still known.
+    """
     series = Series(feed, RUN_BY_TICKER, ["bar_date"])
     series = series.add(_offset=f"{series.position} - 1 - {warm_up}", _room=f"{series.length} - {warm_up}")
-    rows = series.add(period=f"_offset DIV {period_bars}").rows
-    return rows.where(f"_offset >= 0 AND (period + 1) * {period_bars} < _room").drop("_offset", "_room")
+    full = f"_offset >= 0 AND (_offset DIV {period_bars} + 1) * {period_bars} < _room"
+    series = series.add(period=f"CASE WHEN {full} THEN _offset DIV {period_bars} WHEN _offset = _room - 1 THEN -1 END")
+    return series.rows.where("period IS NOT NULL").drop("_offset", "_room")
+
+
+def portfolio_values(accounts: DataFrame) -> DataFrame:
+    """Per model and ``ret_date`` on which any of its ``runs`` has a bar: their summed ``value`` and its ``ret``.
+
+    Each run counts with its latest equity, or its capital before its first bar. Only the changes of each date are
+    summed over the runs, so no run has to be carried through the dates of the others.
+    """
+    runs = Series(accounts, [*RUN_BY_TICKER, "period"], ["bar_date"])
+    runs = runs.add(change=f"equity - {runs.lag('equity')}", ret_date="bar_date")
+    days = summarize(
+        runs.rows,
+        ["model_name", "ret_date"],
+        starting="count_if(change IS NULL)",
+        capital="sum(IF(change IS NULL, equity, 0D))",
+        gain="coalesce(sum(change), 0D)",
+    )
+    days = Series(days, ["model_name"], ["ret_date"])
+    value = f"sum(capital) {days.over(WHOLE)} + sum(gain) {days.over(SO_FAR)}"
+    days = days.add(runs=f"sum(starting) {days.over(WHOLE)}", value=value)
+    return days.result("model_name", "ret_date", "runs", "value", f"{ratio('gain', 'value - gain', 0)} AS ret")
 
 
 def compound_periods(periods: DataFrame) -> DataFrame:

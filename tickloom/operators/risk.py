@@ -46,6 +46,19 @@ PORTFOLIO_SHEET = (
 ANNUAL = number(math.sqrt(TRADING_DAYS))
 
 
+def at_level(names: Sequence[str], tail_percent: float) -> list[str]:
+    """Names of figures with the level of the value at risk in place of the usual 5, as in ``var_1`` or ``cvar_2_5``."""
+    level = f"{tail_percent:g}".replace(".", "_")
+    return [name.replace("var_5", f"var_{level}") for name in names]
+
+
+def share_of(tail_percent: float) -> float:
+    """A level of the value at risk as a share."""
+    if not 0 <= tail_percent <= 100:
+        raise ValueError(f"The level must be a percentage from 0 to 100, not {tail_percent}")
+    return float(Fraction(str(tail_percent)) / 100)
+
+
 def _dated(returns: DataFrame, keys: Sequence[str]) -> Series:
     return Series(returns, keys, ["ret_date"])
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ from tickloom.operators.strategy import KELLY_CAP, ONE_SHARE, Strategy, strategy
 from tickloom.plans import inputs
 from tickloom.sources.results import save_result
 from tickloom.sources.tables import read_table
-from tickloom.sources.workspace import output_folder
+from tickloom.sources.workspace import cached, materialize, output_folder
 
 DEFAULT_GRID = {"stop_loss_pct": (0.02, 0.05), "take_profit_pct": (0.05, 0.10)}
 STAKED_SIZINGS = ("fixed", "volatility", "kelly")
@@ -192,10 +193,11 @@ def walk_forward_backtest(
     """
     output, keys = output_folder(spark, output_dir, "walk_forward_backtest"), [*RUN, "period"]
     in_periods = backtest.cut_into_periods(inputs.outside_feed(spark, data_dir), warm_up, period_bars)
-    accounts = save_result(backtest.run_accounts(in_periods, rules), output, "daily_returns")
-    periods = save_result(backtest.summarize_accounts(accounts, keys), output, "periods")
-    traded = tradable(inputs.daily_bars(spark, data_dir)).select("ticker").distinct()
-    runs = inputs.outside_predictions(spark, data_dir).select(*RUN).distinct().join(traded, "ticker")
+    with cached(backtest.run_accounts(in_periods, rules)) as accounts:
+        save_result(accounts.where("period >= 0"), output, "daily_returns")
+        summaries = materialize(backtest.summarize_accounts(accounts, keys))
+    periods = save_result(summaries.where("period >= 0"), output, "periods")
+    runs = summaries.where("period < 0").select(*RUN)
     return backtest.compound_periods(runs.join(periods, RUN, "left"))
 
 
@@ -215,11 +217,42 @@ def _as_returns(accounts: DataFrame) -> DataFrame:
     return accounts.selectExpr(*RUN, "bar_date AS ret_date", "daily_return AS ret").where("ret IS NOT NULL")
 
 
-def backtest_risk_stats(spark: SparkSession, data_dir: str, rules: Strategy = Strategy()) -> DataFrame:
+def backtest_risk_stats(
+    spark: SparkSession, data_dir: str, rules: Strategy = Strategy(), tail_percent: float = 5
+) -> DataFrame:
     """The volatility, Sharpe ratio, tail loss and market beta of every run's daily returns."""
     names = ["n_days", "volatility", "sharpe_strict", "var_5", "cvar_5", "beta"]
-    returns = _as_returns(replayed_accounts(spark, data_dir, rules))
-    return risk.statistics(returns, RUN, names, inputs.benchmark_returns(spark, data_dir))
+    returns, market = _as_returns(replayed_accounts(spark, data_dir, rules)), inputs.benchmark_returns(spark, data_dir)
+    figures = risk.statistics(returns, RUN, names, market, tail_share=risk.share_of(tail_percent))
+    return figures.toDF(*risk.at_level(figures.columns, tail_percent))
+
+
+def model_portfolio_risk(
+    spark: SparkSession,
+    data_dir: str,
+    tail_percents: Sequence[float] = (1, 5, 10),
+    rules: Strategy = Strategy(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Add up each model's runs into one portfolio: its return, drawdown and, at each level, its value at risk.
+
+    Writes the ``portfolio_values`` of every date, with their returns.
+    """
+    values = backtest.portfolio_values(replayed_accounts(spark, data_dir, rules))
+    values = save_result(values, output_folder(spark, output_dir, "model_portfolio_risk"), "portfolio_values")
+    ends = summarize(values, ["model_name", "runs"], final_value="max_by(value, ret_date)")
+    figures = ["n_days", "volatility", "sharpe_strict", "max_drawdown", "var_5", "cvar_5"]
+
+    def at_level(percent: float) -> DataFrame:
+        measured = risk.statistics(values, ["model_name"], figures, tail_share=risk.share_of(percent))
+        return measured.withColumn("tail_percent", F.lit(percent))
+
+    levels = reduce(DataFrame.unionByName, map(at_level, dict.fromkeys(tail_percents)))
+    return levels.join(ends, "model_name").selectExpr(
+        *("model_name", "tail_percent", "runs", "n_days", "final_value"),
+        f"final_value / ({number(rules.initial_capital)} * runs) - 1 AS total_return",
+        *("volatility", "sharpe_strict", "max_drawdown", "var_5 AS var_return", "cvar_5 AS cvar_return"),
+    )
 
 
 def performance_tear_sheet(

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.functions.formulas import derive
 from tickloom.operators import indicators
 from tickloom.operators.bars import PRICE_COLUMNS, with_price
 from tickloom.operators.features import (
@@ -90,9 +91,15 @@ def forward_labels(
 def daily_labels(
     spark: SparkSession, data_dir: str, lookahead: int = 1, methods: Sequence[str] = ("binary", "threshold")
 ) -> DataFrame:
-    """The return of the adjusted price that follows each daily bar, and one label per method made from it."""
-    bars = with_price(inputs.daily_bars(spark, data_dir)).where("price > 0")
-    return future_labels(Series(bars, ["ticker"], ["bar_date"]), lookahead, methods)
+    """The return of the adjusted price that follows each daily bar, and one label per method made from it.
+
+    A bar without a positive price has a null return and null labels, and the returns of other bars pass over it.
+    """
+    bars = with_price(inputs.daily_bars(spark, data_dir))
+    bars = derive(bars, is_priced="(price > 0) IS TRUE", price="IF(price > 0, price, NULL)")
+    labelled = future_labels(Series(bars, ["ticker", "is_priced"], ["bar_date"]), lookahead, methods)
+    labels = {f"label_{method}": f"IF(is_priced, label_{method}, NULL)" for method in methods}
+    return derive(labelled, **labels).drop("is_priced")
 
 
 def rolling_custom_statistic(

@@ -17,10 +17,13 @@ from tickloom.sources.workspace import materialize
 SERIES = ["series_id"]
 
 
-def portfolio_stats(spark: SparkSession, data_dir: str, risk_free_rate: float = risk.RISK_FREE_RATE) -> DataFrame:
+def portfolio_stats(
+    spark: SparkSession, data_dir: str, risk_free_rate: float = risk.RISK_FREE_RATE, tail_percent: float = 5
+) -> DataFrame:
     """The full sheet of 16 performance and risk figures for every return series."""
-    returns = inputs.strategy_returns(spark, data_dir)
-    return risk.statistics(returns, SERIES, risk.PORTFOLIO_SHEET, risk_free_rate=risk_free_rate)
+    returns, share = inputs.strategy_returns(spark, data_dir), risk.share_of(tail_percent)
+    sheet = risk.statistics(returns, SERIES, risk.PORTFOLIO_SHEET, risk_free_rate=risk_free_rate, tail_share=share)
+    return sheet.toDF(*risk.at_level(sheet.columns, tail_percent))
 
 
 def risk_ratios(
@@ -32,9 +35,11 @@ def risk_ratios(
     return risk.statistics(returns, SERIES, names, risk_free_rate=risk_free_rate, omega_threshold=omega_threshold)
 
 
-def value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact historical 5% value at risk per return series, and the mean return at or below it."""
-    return risk.statistics(inputs.strategy_returns(spark, data_dir), SERIES, ["n_days", "var_5", "cvar_5", "tail_days"])
+def value_at_risk(spark: SparkSession, data_dir: str, tail_percent: float = 5) -> DataFrame:
+    """The exact historical value at risk per return series, and the mean return at or below it."""
+    returns, names = inputs.strategy_returns(spark, data_dir), ["n_days", "var_5", "cvar_5", "tail_days"]
+    figures = risk.statistics(returns, SERIES, names, tail_share=risk.share_of(tail_percent))
+    return figures.toDF(*risk.at_level(figures.columns, tail_percent))
 
 
 def benchmark_stats(spark: SparkSession, data_dir: str, factor: str = "market") -> DataFrame:
@@ -86,11 +91,14 @@ def equity_max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def approx_intraday_var(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
-    """Each ticker's 5% value at risk over its intraday bars, within ``1/accuracy`` of its rank, and the tail's mean."""
+def approx_intraday_var(
+    spark: SparkSession, data_dir: str, accuracy: int = 10_000, tail_percent: float = 5
+) -> DataFrame:
+    """Each ticker's value at risk over its intraday bars, within ``1/accuracy`` of its rank, and the tail's mean."""
     bars = tradable(inputs.intraday_bars(spark, data_dir))
     returns = materialize(bars.selectExpr("ticker", "ts", "(close_price - open_price) / open_price AS ret"))
-    quantile = f"percentile_approx(ret, {number(risk.TAIL_SHARE)}, {accuracy})"
+    quantile = f"percentile_approx(ret, {number(risk.share_of(tail_percent))}, {accuracy})"
     estimates = summarize(returns, ["ticker"], n_bars="count(1)", worst_return="min(ret)", var_5=quantile)
     tail = join_summary(returns, estimates, ["ticker"], "n_bars").where("ret <= var_5")
-    return summarize(tail, estimates.columns, cvar_5=bounded_mean("ret"), tail_bars="count(1)")
+    figures = summarize(tail, estimates.columns, cvar_5=bounded_mean("ret"), tail_bars="count(1)")
+    return figures.toDF(*risk.at_level(figures.columns, tail_percent))
