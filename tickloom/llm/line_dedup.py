@@ -73,8 +73,8 @@ def _later_matches(docs: DataFrame, percent: int, busy_lines: int) -> DataFrame:
             yield _prefix_postings(rows, rarity.value, _grade(busy_lines), percent, buckets)
 
     posted = docs.mapInArrow(post, parcel_schema(*POSTING))
-    passed = map_buckets(posted, partial(_filter_bucket, percent), "key long, signature long").distinct()
-    postings = stage(passed.join(sets, "key").selectExpr("first AS id", "signature"))
+    passed = map_buckets(posted, partial(_filter_bucket, percent), "key long, signature long")
+    postings = stage(passed.distinct().join(sets, "key").selectExpr("first AS id", "signature"))
     similar = verified_links(postings, partial(_with_tokens, docs), percent).selectExpr("later AS id")
     by_document = copies.union(similar).groupBy(F.col("id.major").alias("doc_id"))
     return by_document.agg(F.expr("sort_array(collect_set(int(id.minor))) AS removed_lines"))
@@ -190,7 +190,10 @@ def _filter_bucket(percent: int, bucket: Batches) -> Batches:
         labels = joined_labels(labels, left[possible], right[possible])
 
     passed = np.flatnonzero(np.bincount(labels, minlength=1)[labels] > 1)
-    signatures = chain(word[passed].astype(np.uint64), key[labels[passed]].view(np.uint64))
+    # A group is named after its lowest key, which a retried task finds again whatever the order of its input.
+    lowest = key.copy()
+    np.minimum.at(lowest, labels[passed], key[passed])
+    signatures = chain(word[passed].astype(np.uint64), lowest[labels[passed]].view(np.uint64))
     yield pa.record_batch({"key": key[passed], "signature": signatures.view(np.int64)})
 
 
@@ -198,7 +201,8 @@ def _with_tokens(docs: DataFrame, members: DataFrame) -> DataFrame:
     def add_tokens(batches: Batches) -> Batches:
         for rows in text_slices(batches):
             sets = _TokenSets.of(rows["text"])
-            yield rows.drop_columns("text").append_column("tokens", list_column(sets.tokens.view(np.int64), sets.bounds))
+            tokens = list_column(sets.tokens.view(np.int64), sets.bounds)
+            yield rows.drop_columns("text").append_column("tokens", tokens)
 
     wanted = members.groupBy(F.col("id.major").alias("doc_id")).agg(F.collect_list(F.struct("*")).alias("members"))
     split = with_facts(docs, wanted).selectExpr("members", r"split(text, '\n') AS lines")

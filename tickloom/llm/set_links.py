@@ -54,8 +54,9 @@ def verified_links(
     """
     placed = _placed_in_cells(postings, with_tokens, percent)
     stars = placed.where("cell.matches AND id != cell.leader").selectExpr("id AS later", "cell.leader AS earlier")
-    tiles = _tiles(placed, _visits(placed), tile_tokens)
-    return stars.union(map_buckets(tiles, partial(_link_tile, percent), f"later {ID_TYPE}, earlier {ID_TYPE}"))
+    tiles, schema = _tiles(placed, _visits(placed), tile_tokens), f"later {ID_TYPE}, earlier {ID_TYPE}"
+    # Which links a tile keeps depends on the order of its rows, and a retried task must keep the same ones.
+    return stars.union(map_buckets(tiles, partial(_link_tile, percent), schema, order=["role", "id"]))
 
 
 def _placed_in_cells(postings: DataFrame, with_tokens: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
@@ -80,8 +81,8 @@ def _visits(placed: DataFrame) -> DataFrame:
 def _tiles(placed: DataFrame, visits: DataFrame, tile_tokens: int) -> DataFrame:
     """A cell's residents are dealt into rows and its visitors into columns; each crossing is a ``bucket``."""
     residents, parts = placed.withColumnRenamed("cell", "host"), F.ceil(F.sum("weight") / tile_tokens)
-    heights, widths = residents.groupBy("host").agg(parts.alias("height")), visits.groupBy("host").agg(parts.alias("width"))
-    grids = stage(heights.join(widths, "host"))
+    heights = residents.groupBy("host").agg(parts.alias("height"))
+    grids = stage(heights.join(visits.groupBy("host").agg(parts.alias("width")), "host"))
     in_rows = residents.join(grids, "host").selectExpr(
         "*", f"{RESIDENT} AS role", "pmod(xxhash64(id), height) AS y", "explode(sequence(0L, width - 1)) AS x"
     )
