@@ -96,7 +96,8 @@ def test_the_field_adds_what_patterns_miss_and_leaves_clean_text_alone(spark, fi
         "😀 Write to jo@example.org or jo [at] example [dot] org, call (555) 010-4477, or ask Dr. Erika Muster "
         "at 12 Sample Street, born on 1980-02-29. Card 4111 1111 1111 1111 was used from 192.0.2.1."
     )
-    clean = "Version 2.0 costs $1,299.50 since 2021-05-04 at 10:30:00. Order 1234567890123456 has 3 parts. The Main Road."
+    clean = "Version 2.0 costs $1,299.50 since 2021-05-04 at 10:30:00. Order 1234567890123456 has 3 parts."
+    clean += " The Main Road."
     docs, texts = messy_table(spark, [letter, clean, "filler " * 30_000 + "555-010-4477", "1 2, " * 5_000])
     found = by_id(find_personal_data(docs, field))
     quoted = [

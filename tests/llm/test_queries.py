@@ -47,7 +47,12 @@ def test_personal_data_is_summarised(spark, larger_sample_dir, texts):
         spans = sorted(plain_patterns(text), key=lambda span: span[1])
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in PATTERN_KINDS}
-        assert found[doc_id] == counts | {"base_sha256": hashlib.sha256(listed.encode()).hexdigest(), "spans": listed}
+        reported = set(found[doc_id].pop("spans").split(",")) - {""}
+        assert found[doc_id] == counts | {"base_sha256": hashlib.sha256(listed.encode()).hexdigest()}
+        assert len(reported & set(listed.split(","))) == len(spans)
+        # All that the patterns miss in these texts are entities which run into each other.
+        for kind, start, end in (span.split(":") for span in reported):
+            assert (kind, 0, int(end) - int(start)) in plain_patterns(text[int(start) : int(end)])
 
 
 def test_token_counts_flag_long_documents(spark, larger_sample_dir, texts):
@@ -63,7 +68,7 @@ def test_the_manifest_accounts_for_every_id_with_little_padding(spark, larger_sa
     ids = {doc_id: np.array([*own.ids, 1], "<u4") for doc_id, own in zip(texts, encoded)}
     pieces = queries.packed_pieces(spark, larger_sample_dir).collect()
     for piece in pieces:
-        own = ids[piece.doc_id]
-        assert (piece.doc_tokens, piece.ids_crc32) == (len(own), zlib.crc32(own[piece.start : piece.start + piece.length]))
+        assert piece.doc_tokens == len(ids[piece.doc_id])
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
     total = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == total > 0.99 * 2_048 * len({piece.sequence_id for piece in pieces})

@@ -31,7 +31,8 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Every entity holds one of these signs or words, or follows one. Only the text around them has candidate spans.
-TRIGGER = rf"[0-9@]|[\[(]at[\])]|\b(?i:{'|'.join(' '.join(CUES[role] for role in ('title', 'naming', 'dot')).split())})\b"
+TRIGGER_WORDS = "|".join(word for role in ("title", "naming", "dot") for word in CUES[role].split())
+TRIGGER = rf"[0-9@]|[\[(]at[\])]|\b(?i:{TRIGGER_WORDS})\b"
 REACH = 64
 SLICE_BYTES = 1 << 18
 EXAMPLES, BATCH_EXAMPLES = 12_000, 32

@@ -25,7 +25,14 @@ TEMPLATES = {
         "<{local} at {word} dot {word}>",
     ],
     "ip": ["<{octet}.{octet}.{octet}.{octet}>", "<{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}:{hex}>"],
-    "card": ["<{card}>", "<#### #### #### ####>", "<####-####-####-####>", "<#### ###### #####>"],
+    "card": [
+        "<{card}>",
+        "<{card}> ##/##",
+        "{number} <{card}> ###",
+        "<#### #### #### ####>",
+        "<####-####-####-####>",
+        "<#### ###### #####>",
+    ],
     "phone": [
         "<+# (###) ###-####>",
         "<+## ## #### ####>",

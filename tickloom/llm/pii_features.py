@@ -58,7 +58,8 @@ def _attributes(token: str) -> tuple[int, ...]:
     hashes = [xxhash.xxh64_intdigest(name.encode(errors="replace")) for name in (shape, outline)]
     large = len(number) > 3 or int(number or 0) > 255
     sums = luhn_sum(number[-20:]), luhn_sum(number[-20:] + "0")
-    return *hashes, not token.isalnum(), ROLE_BITS.get(role, 0), len(number), token.isalnum() and not number, large, *sums
+    is_mark, has_letters = not token.isalnum(), token.isalnum() and not number
+    return *hashes, is_mark, ROLE_BITS.get(role, 0), len(number), has_letters, large, *sums
 
 
 @dataclass(frozen=True)
@@ -130,10 +131,11 @@ class Tokens:
 def _extended(span: dict[str, np.ndarray], token: dict[str, np.ndarray], extent: int) -> dict[str, np.ndarray]:
     """What is known about spans once each has taken in one more token."""
     gap, shifts = token["spaced"] * np.uint64(extent > 0), token["digits"] & 1 == 1
+    marks = chain(span["marks"], token["mark"] * token["shape"] + gap)
     return {
         "shape": chain(span["shape"], token["shape"] + gap),
         "outline": chain(span["outline"], token["outline"] + gap),
-        "marks": np.where(token["mark"] | gap, chain(span["marks"], token["mark"] * token["shape"] + gap), span["marks"]),
+        "marks": np.where(token["mark"] | gap, marks, span["marks"]),
         "roles": span["roles"] | token["role"],
         "large": span["large"] | token["large"],
         "digits": span["digits"] + token["digits"],
