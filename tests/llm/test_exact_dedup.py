@@ -14,8 +14,9 @@ def brute_force(texts):
     result = {}
     for doc_id, content in contents.items():
         group = [other for other in texts if contents[other] == content]
-        keep_id, digest = min(group, key=lambda other: (-len(texts[other]), other)), sha256(content.encode()).hexdigest()
-        result[doc_id] = {"keep_id": keep_id, "group_size": len(group), "kept": keep_id == doc_id, "text_sha256": digest}
+        keep_id = min(group, key=lambda other: (-len(texts[other]), other))
+        result[doc_id] = {"keep_id": keep_id, "group_size": len(group), "kept": keep_id == doc_id}
+        result[doc_id]["text_sha256"] = sha256(content.encode()).hexdigest()
     return result
 
 

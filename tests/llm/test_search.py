@@ -25,7 +25,8 @@ def brute_force(queries, texts, k):
 
     for query_id, query in sorted(queries.items()):
         terms = set(words_of(query, lower=True))
-        scored = sorted((-score(terms & own.keys(), own), doc_id) for doc_id, own in counts.items() if terms & own.keys())
+        common = {doc_id: terms & own.keys() for doc_id, own in counts.items()}
+        scored = sorted((-score(shared, counts[doc_id]), doc_id) for doc_id, shared in common.items() if shared)
         yield from ((query_id, rank, doc_id, -loss) for rank, (loss, doc_id) in enumerate(scored[:k], 1))
 
 

@@ -38,7 +38,8 @@ def test_removes_what_brute_force_removes(spark, window, vocabulary):
     texts = []
     for _ in range(150):
         shared = edited(random, random.choice(passages), random.randrange(4), vocabulary)
-        words = prose(random, random.randrange(60), vocabulary) + shared + prose(random, random.randrange(9), vocabulary)
+        words = prose(random, random.randrange(60), vocabulary) + shared
+        words += prose(random, random.randrange(9), vocabulary)
         texts.append("".join(word + random.choice([" ", " ", "\n", " \t"]) for word in words))
     assert_as_brute_force(*messy_table(spark, texts), window, lane_visits=3)
 

@@ -43,15 +43,16 @@ class Shard:
         They are numbered by their most frequent term and then their length. Neighbours thus tend to share a language
         and similar weights, which keeps the maxima of blocks low.
         """
-        split = [(words.hashes(), words.counts) for words in (Words.of(part["text"], True) for part in text_slices([rows]))]
-        hashes, lengths = map(np.concatenate, zip(*split))
+        split = (Words.of(part["text"], lower=True) for part in text_slices([rows]))
+        hashes, lengths = map(np.concatenate, zip(*((words.hashes(), words.counts) for words in split)))
         encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
         terms, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
         pairs = ranks[encoded.indices.to_numpy()] << 16 | owners(bounds_of(lengths))
         pairs, counts = np.unique(pairs, return_counts=True)
         given = cls(rows["doc_id"].to_numpy(), lengths, terms, np.bincount(pairs >> 16), pairs & 0xFFFF, counts)
         order = np.lexsort((-lengths, given.leading_terms()))
-        return cls(given.doc_ids[order], lengths[order], terms, given.list_lengths, order.argsort()[given.postings], counts)
+        postings = order.argsort()[given.postings]
+        return cls(given.doc_ids[order], lengths[order], terms, given.list_lengths, postings, counts)
 
     @classmethod
     def read(cls, rows: pa.RecordBatch, row: int) -> Shard:
@@ -97,7 +98,8 @@ def document_frequencies(index: DataFrame) -> DataFrame:
         for rows in batches:
             for terms, lengths in zip(rows["terms"], rows["list_lengths"]):
                 documents = np.frombuffer(lengths.as_buffer(), ARRAYS["list_lengths"]).astype(np.int64)
-                yield pa.record_batch({"term": np.frombuffer(terms.as_buffer(), ARRAYS["terms"]), "documents": documents})
+                listed = np.frombuffer(terms.as_buffer(), ARRAYS["terms"])
+                yield pa.record_batch({"term": listed, "documents": documents})
 
     listed = index.select("terms", "list_lengths").mapInArrow(list_terms, "term long, documents long")
     return listed.groupBy("term").agg(F.sum("documents").alias("documents"))

@@ -48,7 +48,8 @@ def describe(docs: DataFrame, topics: int = 8) -> DataFrame:
             cells = owners(words.bounds)[content] * topics + parts.view(np.int64)
             uses = np.bincount(cells, minlength=len(rows) * topics).reshape(-1, topics)
             topic = names.take(pa.array(uses.argmax(axis=1), mask=~uses.any(axis=1)))
-            yield rows.drop_columns("text").append_column("topic", topic).append_column("n_tokens", pa.array(words.counts))
+            described = rows.drop_columns("text").append_column("topic", topic)
+            yield described.append_column("n_tokens", pa.array(words.counts))
 
     labelled = texts(docs, *(F.col(name).cast("string") for name in ("source", "lang")))
     return stage(labelled.mapInArrow(read, "doc_id long, source string, lang string, topic string, n_tokens long"))

@@ -75,7 +75,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_counts(
-    spark: SparkSession, data_dir: str, limit: int = 1024, cache_dir: str | None = None, tokenizer_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    limit: int = 1024,
+    cache_dir: str | None = None,
+    tokenizer_dir: str | None = None,
 ) -> DataFrame:
     """The bytes and tokens of every document, and whether it is longer than a model's context."""
     vocabulary = tokenizer_path(COUNTING_VOCABULARY, tokenizer_dir)

@@ -160,12 +160,14 @@ def _parse(window: int, batches: Batches) -> Batches:
         both = np.concatenate([places, sources])
         repeats = true_runs(covered(both, both + np.tile(lengths, 2), size), words.bounds)
         visiting = covered(words.bounds[:-1][~is_reference], words.bounds[1:][~is_reference] - window + 1, size)
-        firsts, ends, passage = true_runs(visiting & ~covered(places, places + lengths - window + 1, size), words.bounds)
+        matched = covered(places, places + lengths - window + 1, size)
+        firsts, ends, passage = true_runs(visiting & ~matched, words.bounds)
         unsettled = firsts, ends + window - 1, passage
         for (firsts, ends, passage), with_text in ((repeats, False), (unsettled, True)):
             shift = (starts - words.bounds[:-1])[passage]
             text = words.passages(firsts, ends) if with_text else pa.nulls(len(firsts), pa.string())
-            yield pa.record_batch({"doc_id": doc_ids[passage], "start": firsts + shift, "end": ends + shift, "text": text})
+            span = {"doc_id": doc_ids[passage], "start": firsts + shift, "end": ends + shift}
+            yield pa.record_batch({**span, "text": text})
 
 
 def _cut_out(batches: Batches) -> Batches:

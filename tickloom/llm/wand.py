@@ -45,7 +45,7 @@ class Bm25:
 
 
 class QueryBatch:
-    """Some queries, given as runs of distinct terms with their rarities, and the best ``k`` documents of each so far."""
+    """Some queries, as runs of distinct terms with their rarities, and the best ``k`` documents of each so far."""
 
     def __init__(self, terms: np.ndarray, rarities: np.ndarray, bounds: np.ndarray, k: int):
         self.vocabulary, first, terms, self.uses = np.unique(terms, True, True, True)
