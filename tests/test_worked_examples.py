@@ -24,7 +24,7 @@ def rows(result):
 
 def messages(closes, **others):
     """Intraday bars of one ticker, of which the first is delivered twice."""
-    bars = [row | {name: values[row["msg_id"]] for name, values in others.items()} for row in intraday_rows("A", closes)]
+    bars = [row | {name: own[row["msg_id"]] for name, own in others.items()} for row in intraday_rows("A", closes)]
     return [*bars, bars[0]]
 
 
@@ -164,7 +164,8 @@ def test_rolling_origin_breaks_ties_of_date_by_id(spark, tmp_path):
     data_dir = land(tmp_path, "training_rows", [*samples, dict(sample_id=9, ticker="B", bar_date=day(0))])
     found = rows(datasets.split_rolling_origin(spark, data_dir).select("fold", "split", "sample_id"))
     folds = {1: (2, [1, 5]), 2: (3, [1, 2, 5]), 3: (4, [1, 2, 3, 5])}
-    assert found == [row for k, (test, train) in folds.items() for row in [(k, "test", test), *((k, "train", i) for i in train)]]
+    expected = [[(k, "test", test), *((k, "train", i) for i in train)] for k, (test, train) in folds.items()]
+    assert found == sum(expected, [])
 
 
 @pytest.fixture(scope="module")
@@ -176,7 +177,7 @@ def two_trades(tmp_path_factory):
         land(folder, "signal_feed", predictions("m", ticker, [1, None, 0, 1, 1, 0, -1], first_id))
     land(folder, "daily_bars", revised("A"))
     land(folder, "signal_feed", predictions("m", "A", [0], 9_000))
-    sectors = [dict(entry_id=i, list_name="core", ticker="A", sector=s) for i, s in enumerate([None, "Energy", "Other"])]
+    sectors = [dict(entry_id=i, list_name="core", ticker="A", sector=s) for i, s in enumerate([None, "Energy", "Oil"])]
     return land(folder, "ticker_lists", sectors)
 
 

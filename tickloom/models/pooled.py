@@ -94,7 +94,7 @@ class TrainingSet:
 
     @contextmanager
     def examples(self) -> Iterator[DataFrame]:
-        """Keep ``features`` and ``label`` at hand. Spark ML draws rows by position, so that depends on the data alone."""
+        """Keep ``features`` and ``label`` at hand. Spark ML draws rows by position, which their identity fixes."""
         if not self.size:
             raise ValueError("There are no training rows")
         # Boosting cuts its lineage by checkpoints in the shared folder.

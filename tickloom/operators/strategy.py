@@ -97,7 +97,7 @@ class Strategy:
 
     @property
     def depends_on_history(self) -> bool:
-        """Whether a flat run's next trades may depend on earlier bars: through its cash, its stake or a custom signal."""
+        """Whether a flat run's next trades may depend on earlier bars, by its cash, its stake or a custom signal."""
         custom = (self.enter_when, self.exit_when) != (Strategy.enter_when, Strategy.exit_when)
         return custom or self.refuse_uncovered or self.min_cash is not None or self.sizing == "volatility"
 

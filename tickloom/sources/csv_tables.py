@@ -62,7 +62,8 @@ def profile_columns(files: DataFrame, keys: Sequence[str] = ("file_name",)) -> D
     described = described.fillna({"too_wide": False, "data_type": "empty", **dict.fromkeys(FIGURES[:3], 0)})
     described = derive(described, unreadable="too_wide OR position IS NULL").where("NOT unreadable OR column_no = 1")
     instead = {"column_no": "0", "column_name": "NULL", "data_type": "'unreadable'", **dict.fromkeys(FIGURES, "NULL")}
-    return described.selectExpr(*keys, *(f"IF(unreadable, {value}, {name}) AS {name}" for name, value in instead.items()))
+    reported = [f"IF(unreadable, {value}, {name}) AS {name}" for name, value in instead.items()]
+    return described.selectExpr(*keys, *reported)
 
 
 def load_file(files: DataFrame, file_name: str) -> DataFrame | None:
