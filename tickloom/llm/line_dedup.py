@@ -73,7 +73,7 @@ def _later_matches(docs: DataFrame, percent: int, busy_lines: int) -> DataFrame:
             yield _prefix_postings(rows, rarity.value, _grade(busy_lines), percent, buckets)
 
     posted = docs.mapInArrow(post, parcel_schema(*POSTING))
-    passed = map_buckets(posted, partial(_filter_bucket, percent), "key long, signature long")
+    passed = map_buckets(posted, partial(_filter_bucket, percent), "key long, signature long", buckets=buckets)
     postings = stage(passed.distinct().join(sets, "key").selectExpr("first AS id", "signature"))
     similar = verified_links(postings, partial(_with_tokens, docs), percent).selectExpr("later AS id")
     by_document = copies.union(similar).groupBy(F.col("id.major").alias("doc_id"))

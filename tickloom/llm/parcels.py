@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import binary_column, run_bounds
+from tickloom.session import shuffle_partitions
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -40,25 +41,26 @@ def map_buckets(
     handle: Callable[[Batches], Iterable[pa.RecordBatch]],
     schema: str,
     order: Sequence[str] = (),
-    partitions: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Call ``handle`` once per value of ``bucket``, with a stream of that bucket's rows in the given order.
 
-    A bucket is never held whole unless ``handle`` does so. With ``partitions``, buckets are numbered from zero and
-    dealt out to that many tasks in turn, which suits buckets that take long for their size.
+    A bucket is never held whole unless ``handle`` does so. If there are so many ``buckets``, numbered from zero, they
+    are dealt out to the tasks in turn, which is more even than by hash.
     """
 
     def pieces(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
         for batch in batches:
-            buckets = batch["bucket"].to_numpy()
-            for start, end in pairwise(run_bounds(buckets).tolist()):
-                yield buckets[start], batch.slice(start, end - start)
+            numbers = batch["bucket"].to_numpy()
+            for start, end in pairwise(run_bounds(numbers).tolist()):
+                yield numbers[start], batch.slice(start, end - start)
 
     def run(batches: Batches) -> Batches:
         for _, bucket in groupby(pieces(batches), itemgetter(0)):
             yield from handle(piece for _, piece in bucket)
 
-    if partitions:
+    if buckets:
+        partitions = min(buckets, shuffle_partitions(rows.sparkSession, per_core=2))
         dealt = rows.repartitionById(partitions, (rows["bucket"] % partitions).cast("int"))
     else:
         dealt = rows.repartition("bucket")

@@ -14,7 +14,6 @@ from tickloom.llm.corpus import parts_of, stage, staged, texts
 from tickloom.llm.inverted_index import Shard, document_frequencies, shards_of
 from tickloom.llm.parcels import Batches, map_buckets
 from tickloom.llm.wand import Bm25, QueryBatch
-from tickloom.session import shuffle_partitions
 
 # A task holds a group of queries with so many terms, and passes so many shards by them at most.
 GROUP_TERMS, TASK_SHARDS = 4_000_000, 32
@@ -54,8 +53,7 @@ def top_k(
     )
     grid = grid.selectExpr("*", f"group * {lanes} + lane AS bucket", "shard IS NOT NULL AS is_shard")
     schema, order = "query_id long, doc_id long, score double", ["is_shard", "leading_term"]
-    tasks = min(groups * lanes, shuffle_partitions(queries.sparkSession, per_core=2))
-    hits = map_buckets(grid, partial(_search_shards, bm25, k), schema, order, tasks)
+    hits = map_buckets(grid, partial(_search_shards, bm25, k), schema, order, groups * lanes)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
 
