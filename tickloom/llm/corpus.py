@@ -18,6 +18,8 @@ STAGE_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Once a table is written, nothing reads the shuffles behind it again.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # The JVM and a Python worker each hold a few copies of the batch that passes between them.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "10000000",
 }
 
 
