@@ -21,7 +21,8 @@ def shingles(text, width):
     ("width", "percent", "options"),
     [(4, 85, {}), (2, 80, {"class_limits": (2, 12), "tile_tokens": 3_000}), (1, 50, {"class_limits": (1, 30)})],
 )
-def test_components_are_those_of_brute_force(spark, width, percent, options):
+def test_components_are_those_of_brute_force(spark, monkeypatch, width, percent, options):
+    monkeypatch.setattr("tickloom.llm.jaccard_join.BUCKET_SHINGLES", 5_000)
     random, texts = Random(width), []
     for length, members, edits in [(3, 8, 1), (12, 20, 2), (60, 80, 7), (150, 60, 12), (900, 6, 40)]:
         original = prose(random, length)
@@ -75,8 +76,9 @@ def test_one_frequent_token_in_common_makes_no_candidate():
 def test_shingle_counts_agree_between_buckets_and_the_table_of_hot_shingles(spark):
     docs = prepared(table(spark, ["a b c d", "a b c e", "a b f", "a g g"]))
     counts = {doc_id: [] for doc_id in range(4)}
-    for row in repeated_shingles(docs, 1, total=9_000_000, hot_shingles=1).collect():
-        counts[row.doc_id] += np.frombuffer(row.counts, np.int64).tolist()
+    for row in repeated_shingles(docs, 1, buckets=6, hot_shingles=1).collect():
+        for doc_id, count in zip(np.frombuffer(row.doc_ids, np.int64), np.frombuffer(row.counts, np.int64)):
+            counts[doc_id].append(count)
     assert list(map(sorted, counts.values())) == [[2, 3, 4], [2, 3, 4], [3, 4], [4]]
 
 

@@ -9,24 +9,22 @@ Similarity Search for Unstructured Text", 2016). Candidates are then verified on
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import bounds_of, even_cuts, flat, list_column, ranges, run_bounds, text_slices
+from tickloom.llm.arrays import flat, list_column, ranges, run_bounds, text_slices
 from tickloom.llm.components import components
-from tickloom.llm.corpus import stage, staged, texts, with_facts
-from tickloom.llm.parcels import Batches
+from tickloom.llm.corpus import parts_of, stage, staged, texts, with_facts
+from tickloom.llm.parcels import Batches, map_buckets, parcel_schema, parcels
 from tickloom.llm.set_links import TILE_TOKENS, check_percent, least_overlap, verified_links
-from tickloom.llm.shingles import repeated_shingles, shingle_sets
+from tickloom.llm.shingles import BUCKET_SHINGLES, document_bucket, repeated_shingles, shingle_sets
 from tickloom.llm.words import chain, mix, set_keys
 
 # Up to the first number of documents a shingle is indexed singly, up to the second in pairs, and beyond in triples.
 CLASS_LIMITS = (16, 1024)
-SIGNED_AT_ONCE = 1 << 20
 
 
 @staged
@@ -68,8 +66,8 @@ def near_duplicates(
     measured = stage(docs.mapInArrow(measure, "doc_id long, n_shingles long, key_a long, key_b long"))
     sets = measured.where("n_shingles > 0").groupBy(same_set)
     sets = stage(sets.agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
-    repeated = repeated_shingles(docs, shingle_words, measured.agg(F.sum("n_shingles")).first()[0])
-    postings = stage(_postings(repeated, sets, percent, class_limits))
+    buckets = parts_of(measured.agg(F.sum("n_shingles")).first()[0], BUCKET_SHINGLES)
+    postings = stage(_postings(repeated_shingles(docs, shingle_words, buckets), sets, buckets, percent, class_limits))
     roots = components(verified_links(postings, with_tokens, percent, tile_tokens))
 
     linked = roots.selectExpr("node.minor AS first_id", "root.minor AS root")
@@ -79,31 +77,35 @@ def near_duplicates(
     return labelled.select("doc_id", "n_shingles", F.coalesce("smallest", "root").alias("component_id"))
 
 
-def _postings(repeated: DataFrame, sets: DataFrame, percent: int, class_limits: Sequence[int]) -> DataFrame:
+def _postings(repeated: DataFrame, sets: DataFrame, buckets: int, percent: int, limits: Sequence[int]) -> DataFrame:
     """The signatures of each distinct set.
 
     A set's id starts with the share of its shingles that no other set has. In a group of near copies that puts the
     most typical set first, which then leads the others.
     """
 
-    def sign(batches: Batches) -> Batches:
+    def send_sets(batches: Batches) -> Batches:
         for rows in batches:
-            parts = rows["parts"].flatten()
-            (tokens, bounds), (counts, _) = (flat(parts.field(name), np.int64) for name in ("tokens", "counts"))
-            bounds = bounds[bounds_of(rows["parts"].value_lengths().to_numpy())]
-            sizes, copies = rows["n_shingles"].to_pylist(), rows["copies"].to_pylist()
-            for first, last in even_cuts(bounds, SIGNED_AT_ONCE):
-                signatures, private = [], []
-                for row, (start, end) in enumerate(pairwise(bounds[first : last + 1]), first):
-                    shared = start + np.flatnonzero(counts[start:end] > copies[row])
-                    signatures.append(prefix_signatures(tokens[shared], counts[shared], sizes[row], percent, class_limits))
-                    private.append(1000 - 1000 * len(shared) // sizes[row])
-                columns = [rows["doc_id"][first:last], pa.array(private), pa.array(signatures, pa.list_(pa.int64()))]
-                yield pa.record_batch(columns, ["minor", "major", "signatures"])
-
-    gathered = repeated.groupBy("doc_id").agg(F.collect_list(F.struct("tokens", "counts")).alias("parts"))
-    firsts = with_facts(gathered, sets.selectExpr("first_id AS doc_id", "n_shingles", "copies"))
-    signed = firsts.mapInArrow(sign, "minor long, major long, signatures array<long>")
+            first_ids, sizes, copies = (rows[name].to_numpy() for name in ("first_id", "n_shingles", "copies"))
+            yield parcels(document_bucket(first_ids, buckets), first_ids=first_ids, sizes=sizes, copies=copies)
+
+    def sign(bucket: Batches) -> Batches:
+        rows = pa.concat_batches(list(bucket)).drop_columns("bucket")
+        doc_ids, tokens, counts, first_ids, sizes, copies = (flat(field, np.int64)[0] for field in rows.columns)
+        order = np.argsort(doc_ids)
+        starts, ends = (np.searchsorted(doc_ids[order], first_ids, side) for side in ("left", "right"))
+        signed = []
+        for index in np.flatnonzero(ends - starts >= least_overlap(sizes, percent)):
+            own, size = order[starts[index] : ends[index]], int(sizes[index])
+            shared = own[counts[own] > copies[index]]
+            signatures = prefix_signatures(tokens[shared], counts[shared], size, percent, limits)
+            signed.append((1000 - 1000 * len(shared) // size, first_ids[index], signatures))
+        if signed:
+            yield pa.record_batch(list(map(pa.array, zip(*signed))), ["major", "minor", "signatures"])
+
+    described = sets.mapInArrow(send_sets, parcel_schema("first_ids", "sizes", "copies"))
+    both = repeated.unionByName(described, allowMissingColumns=True)
+    signed = map_buckets(both, sign, "major long, minor long, signatures array<long>", buckets=buckets)
     return signed.select(F.struct("major", "minor").alias("id"), F.explode("signatures").alias("signature"))
 
 

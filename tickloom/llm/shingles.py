@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.arrays import bounds_of, find, flat, ranges, run_bounds, text_slices
-from tickloom.llm.corpus import parts_of, stage
+from tickloom.llm.corpus import stage
 from tickloom.llm.parcels import Batches, map_buckets, parcel_schema, parcels
 from tickloom.llm.words import Words, gram_hashes, mix, sorted_sets
 
@@ -34,14 +34,18 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return sorted_sets(shingles, bounds_of(counts))
 
 
-def repeated_shingles(docs: DataFrame, width: int, total: int, hot_shingles: int = HOT_SHINGLES) -> DataFrame:
-    """The shingles that are in several documents: rows of ``doc_id`` with some of its ``tokens`` and their ``counts``.
+def document_bucket(doc_ids: np.ndarray, buckets: int) -> np.ndarray:
+    """An even division of documents among so many buckets."""
+    return (mix(doc_ids.view(np.uint64)) % np.uint64(buckets)).view(np.int64)
 
-    Both are packed 64-bit numbers, and ``total`` is the summed size of all sets. A token is a shingle's bucket and 32
-    more bits of its fingerprint, which halves the shuffles. The few shingles that share a token share a count too, so
-    a count may be too high, but never too low, and it is the same for all documents.
+
+def repeated_shingles(docs: DataFrame, width: int, buckets: int, hot_shingles: int = HOT_SHINGLES) -> DataFrame:
+    """The shingles that are in several documents, as parcels of ``doc_ids``, ``tokens`` and ``counts``.
+
+    A document's records all go to its ``document_bucket``, and a bucket should get ``BUCKET_SHINGLES``. A token is a
+    shingle's own bucket and 32 more bits of its fingerprint, which halves the shuffles. The few shingles that share a
+    token share a count too, so a count may be too high, but never too low, and it is the same for all documents.
     """
-    buckets = parts_of(total, BUCKET_SHINGLES)
 
     def tokens_by_document(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for rows in text_slices(batches, SLICE_BYTES):
@@ -56,7 +60,8 @@ def repeated_shingles(docs: DataFrame, width: int, total: int, hot_shingles: int
             yield _token_parcels(tokens >> 32, tokens, counts)
 
     schema = parcel_schema("high", "low", "values")
-    counts = stage(map_buckets(docs.mapInArrow(count_slices, schema), _sum_bucket, "token long, count long"))
+    counted = docs.mapInArrow(count_slices, schema)
+    counts = stage(map_buckets(counted, _sum_bucket, "token long, count long", buckets=buckets))
     hot = counts.orderBy(F.desc("count"), "token").limit(hot_shingles).toArrow().sort_by("token")
     hot_tokens, hot_counts = hot["token"].to_numpy(), hot["count"].to_numpy()
 
@@ -69,7 +74,7 @@ def repeated_shingles(docs: DataFrame, width: int, total: int, hot_shingles: int
         everywhere = _TokenTable(hot_tokens, hot_counts)
         for tokens, doc_ids in tokens_by_document(batches):
             targets, (spread, _) = tokens >> 32, everywhere.look_up(tokens)
-            targets[spread] = mix(doc_ids[spread].view(np.uint64)) % np.uint64(buckets)
+            targets[spread] = document_bucket(doc_ids[spread], buckets)
             yield _token_parcels(targets, tokens, doc_ids)
 
     def answer(bucket: Batches) -> Batches:
@@ -80,12 +85,12 @@ def repeated_shingles(docs: DataFrame, width: int, total: int, hot_shingles: int
                 table = table or _TokenTable(*map(np.concatenate, zip(*known)))
                 tokens, doc_ids = _read_tokens(questions)
                 found, found_counts = table.look_up(tokens)
-                yield parcels(doc_ids[found], tokens=tokens[found], counts=found_counts)
+                doc_ids, tokens = doc_ids[found], tokens[found]
+                yield parcels(document_bucket(doc_ids, buckets), doc_ids=doc_ids, tokens=tokens, counts=found_counts)
 
     told = counts.mapInArrow(send_counts, schema).withColumn("asks", F.lit(False))
     asked = docs.mapInArrow(send_questions, schema).withColumn("asks", F.lit(True))
-    answers = map_buckets(told.union(asked), answer, parcel_schema("tokens", "counts"), order=["asks"])
-    return answers.withColumnRenamed("bucket", "doc_id")
+    return map_buckets(told.union(asked), answer, parcel_schema("doc_ids", "tokens", "counts"), ["asks"], buckets)
 
 
 def _token_parcels(buckets: np.ndarray, tokens: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
