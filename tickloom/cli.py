@@ -8,8 +8,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import is_dataclass
+from types import ModuleType
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -23,17 +24,21 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """The public functions of the job modules that make a table from just a session and a data folder."""
+    """The market-data jobs by name."""
     found = {}
     for package in (plans, streaming):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            module = importlib.import_module(listed.name)
-            for name, function in inspect.getmembers(module, inspect.isfunction):
-                if function.__module__ == listed.name != "tickloom.plans.inputs" and _is_job(function):
-                    found[name] = function
+            if listed.name != "tickloom.plans.inputs":
+                found |= jobs_of(importlib.import_module(listed.name))
     return dict(sorted(found.items()))
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that make a table from just a session and a data folder."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     required = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
@@ -57,10 +62,10 @@ def job_arguments(job: Job, assignments: Sequence[str]) -> dict[str, Any]:
     return arguments
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tickloom", description="Market-data jobs on Spark.")
+def _parser(available: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tickloom", description="Jobs on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in available.items():
         purpose, settings = inspect.getdoc(job), ", ".join(list(inspect.signature(job).parameters)[2:]) or "none"
         command = commands.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.set_defaults(job=job)
@@ -72,9 +77,9 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
+def main(command_line: Sequence[str] | None = None, available: Mapping[str, Job] | None = None) -> None:
     """Run the job that the command line names, and save or show its result."""
-    parser = _parser()
+    parser = _parser(available or jobs())
     options = parser.parse_args(command_line)
     try:
         arguments = job_arguments(options.job, options.set)
