@@ -162,27 +162,38 @@ def stream_drawdown_monitor(
 ) -> DataFrame:
     """Keep every account's current and worst drawdown in ``accounts``; a late mark takes its place by date.
 
-    Spark's state store holds each account's marks, one per date, so a batch looks up only the accounts that it touches.
+    An account goes on from its stored standing. Only a late or repeated mark has its history read from ``marks``.
     """
     output = output_folder(spark, output_dir, "stream_drawdown_monitor")
     schema = """account_id bigint, n_marks bigint, last_date date, last_equity double, peak_equity double,
         current_drawdown double, max_drawdown double"""
-    accounts = Store(spark, f"{output}/accounts", schema, by_bucket(spark, "account_id"))
+    by_account, keys = by_bucket(spark, "account_id"), ["account_id", "mark_date"]
+    accounts = Store(spark, f"{output}/accounts", schema, by_account)
+    schema = "account_id bigint, mark_date date, equity double"
+    marks = Store(spark, f"{output}/marks", schema, [by_account, by_months("mark_date", 12)], clock="mark_date")
 
-    def apply(changed: DataFrame, _: int) -> None:
+    def apply(arrivals: DataFrame, _: int) -> None:
+        # Adding zero makes a negative zero the same mark as a positive one.
+        arrivals = materialize(summarize(arrivals.where("equity IS NOT NULL"), keys, equity="min(equity + 0D)"))
+        marks.upsert(arrivals, keys, "equity")
+        touched = summarize(arrivals, ["account_id"], earliest="min(mark_date)")
+        resumed = materialize(accounts.read_near(touched).join(touched, "account_id").where("last_date < earliest"))
+        replayed = touched.join(resumed, "account_id", "anti")
+        history = marks.read_onward(derive(replayed, mark_date="date(NULL)")).join(replayed, "account_id", "semi")
+        # One mark at its peak stands in for all that a resumed account had before.
+        peaks = resumed.selectExpr("account_id", "last_date AS mark_date", "peak_equity AS equity")
+        drawdowns = risk.equity_drawdowns(history.union(peaks).union(arrivals.join(resumed, "account_id", "semi")))
+        before = resumed.selectExpr("account_id", "n_marks - 1 AS earlier_marks", "max_drawdown AS earlier_drawdown")
         standing = derive(
-            risk.equity_drawdowns(changed.selectExpr("account_id", "inline(marks)")),
+            drawdowns.join(before, "account_id", "left"),
+            n_marks="n_marks + coalesce(earlier_marks, 0)",
             last_date="latest.mark_date",
             last_equity="latest.equity",
             peak_equity="latest.peak",
             current_drawdown="latest.drawdown",
-            max_drawdown="deepest.drawdown",
+            max_drawdown="least(deepest.drawdown, earlier_drawdown)",
         )
-        standing = materialize(standing)
-        accounts.replace(standing.select("account_id"), standing)
+        accounts.replace(touched.select("account_id"), standing)
 
-    marks = stream_table(spark, data_dir, "account_equity", pace.files_per_batch).where("equity IS NOT NULL")
-    # Adding zero makes a negative zero the same mark as a positive one.
-    histories = summarize(marks, ["account_id"], marks="collect_set(struct(mark_date, equity + 0D AS equity))")
-    run_batches(histories, apply, output, pace)
+    run_batches(stream_table(spark, data_dir, "account_equity", pace.files_per_batch), apply, output, pace)
     return accounts.read()
