@@ -21,7 +21,9 @@ def brute_force(texts, percent):
 
 
 @pytest.mark.parametrize(("percent", "options"), [(80, {}), (60, {"busy_lines": 20})])
-def test_removes_what_brute_force_removes(spark, percent, options):
+def test_removes_what_brute_force_removes(spark, monkeypatch, percent, options):
+    for name, size in {"BUCKET_POSTINGS": 2_000, "BUSY_PAIRS": 1_000, "PAIRS_AT_ONCE": 500}.items():
+        monkeypatch.setattr(f"tickloom.llm.line_dedup.{name}", size)
     random = Random(percent)
     originals = [prose(random, length, 600) for length in (1, 2, 4, 5, 9, 10, 20, 40, 41, 120, 900)]
 

@@ -1,7 +1,8 @@
 """Exact Jaccard verification of sets that share a signature, without ever listing the pairs of a group.
 
 1. Each set is verified against its leader, the first set with which it shares a signature. In a group of near
-   copies, however large, this one comparison settles most sets.
+   copies, however large, this one comparison settles most sets. Where very many sets fail it, the first of them
+   becomes their leader and they try again.
 2. The sets of one leader form two cells: those that match it, which need not be compared with each other, and those
    that do not. A set visits every other cell that holds one of its signatures, and its own if it did not match.
 3. A cell and its visitors are cut into tiles of bounded size. Within a tile, only pairs that share a signature, pass
@@ -28,6 +29,7 @@ from tickloom.llm.parcels import Batches, map_buckets
 TILE_TOKENS = 500_000
 # Each set counts as this many tokens more, which also bounds the number of pairs in a tile of small sets.
 SET_WEIGHT = 300
+LEADER_CHANGES = 3
 ID_TYPE = "struct<major: long, minor: long>"
 RESIDENT, NEIGHBOUR, GUEST = range(3)
 
@@ -52,22 +54,39 @@ def verified_links(
     share one. ``with_tokens`` adds each set's distinct ``tokens`` to a table with ``id``. Not every match is returned,
     but enough of them to connect the same sets, and one to an earlier set for each set that has any.
     """
-    placed = _placed_in_cells(postings, with_tokens, percent)
+    placed = _placed_in_cells(stage(with_tokens(_members(postings))), percent, tile_tokens)
     stars = placed.where("cell.matches AND id != cell.leader").selectExpr("id AS later", "cell.leader AS earlier")
     tiles, schema = _tiles(placed, _visits(placed), tile_tokens), f"later {ID_TYPE}, earlier {ID_TYPE}"
     # Which links a tile keeps depends on the order of its rows, and a retried task must keep the same ones.
     return stars.union(map_buckets(tiles, partial(_link_tile, percent), schema, order=["role", "id"]))
 
 
-def _placed_in_cells(postings: DataFrame, with_tokens: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+def _members(postings: DataFrame) -> DataFrame:
+    """The sets that share any signature, each with those ``signatures`` and its ``leader``."""
     lists = postings.groupBy("signature").agg(F.min("id").alias("first"), F.count("*").alias("length"))
     shared = postings.join(stage(lists.where("length > 1").drop("length")), "signature")
     members = shared.groupBy("id").agg(F.min("first").alias("leader"), F.collect_list("signature").alias("signatures"))
-    sets = stage(with_tokens(stage(members)))
-    led = sets.join(sets.selectExpr("id AS leader", "tokens AS lead"), "leader")
+    return stage(members)
+
+
+def _placed_in_cells(sets: DataFrame, percent: int, tile_tokens: int) -> DataFrame:
     matches = f"{100 + percent}L * size(array_intersect(tokens, lead)) >= {percent}L * (size(tokens) + size(lead))"
     cell, weight = f"struct(leader, {matches} AS matches) AS cell", f"size(tokens) + {SET_WEIGHT} AS weight"
-    return stage(led.selectExpr("id", cell, weight, "signatures", "tokens"))
+
+    def against_leaders(rows: DataFrame) -> DataFrame:
+        led = rows.join(rows.selectExpr("id AS leader", "tokens AS lead"), "leader")
+        return led.selectExpr("id", cell, weight, "signatures", "tokens")
+
+    placed = stage(against_leaders(sets))
+    for _ in range(LEADER_CHANGES):
+        failed = placed.where("NOT cell.matches").groupBy("cell")
+        failed = failed.agg(F.min("id").alias("leader"), F.sum("weight").alias("total"))
+        crowded = stage(failed.where(F.col("total") > tile_tokens))
+        if crowded.isEmpty():
+            break
+        others = placed.join(crowded, "cell", "left_anti")
+        placed = stage(against_leaders(placed.join(crowded, "cell")).unionByName(others))
+    return placed
 
 
 def _visits(placed: DataFrame) -> DataFrame:
