@@ -65,17 +65,18 @@ def place_pieces(pieces: DataFrame, window: int = WINDOW, depth: int = 3) -> Dat
         F.expr(f"(length * {sizes} + {window - 1}) div {window}").alias("size"),
         F.pmod(F.xxhash64("doc_id", "start"), F.lit(LANES)).alias("lane"),
     )
-    before = F.sum("count").over(Window.partitionBy("size").orderBy("lane")) - F.col("count")
-    lanes = stage(sized.groupBy("size", "lane").count().withColumn("before", before))
-    histogram = np.zeros(sizes + 1, np.int64)
-    for size, count in lanes.groupBy("size").sum("count").collect():
-        if not 0 < (size or 0) <= sizes:
-            raise ValueError(f"The length of a piece must lie between 1 and {window}")
-        histogram[size] = count
+    counted = sized.groupBy("size", "lane").count().toArrow()
+    size, lane, count = (column.to_numpy() for column in counted.columns)
+    if not ((size > 0) & (size <= sizes)).all():
+        raise ValueError(f"The length of a piece must lie between 1 and {window}")
+    counts = np.zeros((sizes + 1, LANES), np.int64)
+    counts[size, lane] = count
+    earlier = local_table(spark, enumerate((counts.cumsum(axis=1) - counts).tolist()), "size long, earlier array<long>")
 
     in_lane = F.row_number().over(Window.partitionBy("size", "lane").orderBy("piece.doc_id", "piece.start"))
-    numbered = sized.join(F.broadcast(lanes), ["size", "lane"]).withColumn("number", F.col("before") + in_lane - 1)
-    places = F.broadcast(_places(spark, plan_windows(histogram, depth)))
+    numbered = sized.withColumn("in_lane", in_lane).join(F.broadcast(earlier), "size")
+    numbered = numbered.selectExpr("piece", "size", "earlier[int(lane)] + in_lane - 1 AS number")
+    places = F.broadcast(_places(spark, plan_windows(counts.sum(axis=1), depth)))
     placed = numbered.join(places, "size").where("number >= first_number AND number < end_number")
     placed = placed.selectExpr("piece", "first_sequence + (number - first_number) div per_sequence AS sequence_id")
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("piece.length"), "piece.doc_id", "piece.start")
