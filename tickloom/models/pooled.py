@@ -20,13 +20,14 @@ from pyspark.ml.classification import (
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import derive, number
 from tickloom.models.fitting import PREDICTION
 from tickloom.models.recipes import BINS, OPTIONAL_SETTINGS, Recipe
-from tickloom.models.trees import StackedModel, tree_models
+from tickloom.models.trees import StackedModel, shares_of, tree_models
 from tickloom.session import side_by_side
 from tickloom.sources.workspace import cached, shared_root
 
@@ -52,7 +53,22 @@ class PooledModel:
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the improvement that the splits achieve; all 0 for a model without splits."""
-        return self.fitted.featureImportances.toArray()
+        if self.recipe.name == "forest":
+            return self.fitted.featureImportances.toArray()
+        # Spark ML adds up boosted trees without their weights, so that the many small corrections drown the first tree.
+        weighted = zip(self.fitted.treeWeights, self.fitted.trees)
+        return shares_of(sum(weight * _gain(tree) * tree.featureImportances.toArray() for weight, tree in weighted))
+
+
+def _gain(tree: DecisionTreeRegressionModel) -> float:
+    """The summed improvement of a tree's splits. Only the JVM side of a model gives out its nodes."""
+    total, pending = 0.0, [tree._call_java("rootNode")]
+    while pending:
+        node = pending.pop()
+        if node.numDescendants():
+            total += node.gain() * node.impurityStats().count()
+            pending += [node.leftChild(), node.rightChild()]
+    return total
 
 
 Model = PooledModel | StackedModel
