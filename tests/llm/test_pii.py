@@ -126,6 +126,16 @@ def test_redaction_covers_overlapping_spans(spark, field):
     ]
 
 
+def test_redaction_of_null_empty_and_very_long_texts(spark):
+    # The address is made up for the test.
+    line, lines = "é jo@example.org\n", 100_000
+    span = f"struct('email' AS kind, line * {len(line)} + 2 AS start, (line + 1) * {len(line)} - 1 AS end)"
+    spans = F.expr(f"if(doc_id < 2, transform(sequence(0, {lines - 1}), line -> {span}), null)")
+    docs = table(spark, [line * lines, None, "", line])
+    found = by_id(docs.select("doc_id", redacted(docs["text"], spans).alias("text")))
+    assert [found[doc_id]["text"] for doc_id in range(4)] == ["é [email]\n" * lines, None, "", line]
+
+
 def test_an_example_must_keep_to_token_bounds():
     with pytest.raises(ValueError, match="tokens"):
         fit_tagger([("Erika Muster", [("name", 1, 5)])])

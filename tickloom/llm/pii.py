@@ -136,12 +136,22 @@ def find_personal_data(docs: DataFrame, field: SemiMarkovField) -> DataFrame:
 
 
 def redacted(text: Column, spans: Column) -> Column:
-    """A text with each of its spans replaced by its kind, as in ``[email]``; overlapping spans leave nothing over."""
+    """A text with each of its spans replaced by its kind, as in ``[email]``, in time linear in its length.
+
+    Overlapping spans leave nothing over. A null text stays null, and a text whose spans are null stays as it is.
+    """
+
+    def redact(contents: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array(map(_redact, contents.to_pylist(), found.to_pylist()), pa.string())
+
+    return F.arrow_udf(redact, "string")(text, spans)
 
-    def replace(done: Column, span: Column) -> Column:
-        between = text.substr(done["end"].cast("int") + 1, (span["start"] - done["end"]).cast("int"))
-        so_far = F.concat(done["text"], between, F.format_string("[%s]", span["kind"]))
-        return F.struct(so_far.alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("end"))
-    return F.aggregate(spans, nothing, replace, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+def _redact(text: str | None, spans: list[dict] | None) -> str | None:
+    if not text or not spans:
+        return text
+    parts, done = [], 0
+    for span in spans:
+        parts += [text[done : span["start"]], f"[{span['kind']}]"]
+        done = max(done, span["end"])
+    return "".join([*parts, text[done:]])
