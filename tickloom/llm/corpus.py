@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickloom.session import shuffle_partitions, size_limit
 from tickloom.sources.workspace import temporary_folder, temporary_scope
 
+# One task of a join with texts takes at most so many bytes of the stored tables.
+JOIN_BYTES = 64 << 20
 STAGE_SETTINGS = {
     # A hot key of a join is split over several tasks, even if that costs another shuffle.
     "spark.sql.adaptive.enabled": "true",
@@ -44,9 +47,24 @@ def texts(docs: DataFrame, *others: str | Column) -> DataFrame:
     return documents(docs).select(F.col("doc_id").cast("long").alias("doc_id"), text, *others)
 
 
-def with_facts(docs: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join documents with a narrow table by ``doc_id``. The narrow side is hashed, so texts are never sorted."""
-    return docs.join(facts.hint("shuffle_hash"), "doc_id", how)
+def with_facts(docs: DataFrame, facts: DataFrame, how: str = "inner", on: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Join documents with a narrow table. The narrow side is hashed, so texts are never sorted.
+
+    A hash table cannot spill, so tables that outgrow the session's shuffle partitions get as many as their size needs.
+    """
+    spark = docs.sparkSession
+    partitions = parts_of(_stored_bytes(docs) + _stored_bytes(facts), size_limit(spark, "joinBytes", JOIN_BYTES))
+    if partitions > shuffle_partitions(spark):
+        docs, facts = docs.repartition(partitions, *on), facts.repartition(partitions, *on)
+    return docs.join(facts.hint("shuffle_hash"), list(on), how)
+
+
+def _stored_bytes(rows: DataFrame) -> int:
+    """The size of the tables that some rows come from, as far as Spark knows it without running a job."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(sources.apply(number).stats().sizeInBytes()) for number in range(sources.size()))
+    return sum(size for size in sizes if size != unknown)
 
 
 def only(docs: DataFrame, chosen: DataFrame) -> DataFrame:

@@ -67,8 +67,7 @@ def _duplicate_spans(docs: DataFrame, window: int, lane_visits: int) -> DataFram
     """The ``spans`` of each document that has any; they may overlap."""
     passages, found = docs.withColumn("start", F.lit(0).cast("long")), []
     for attempt in count():
-        anchor_words = window if attempt else -(-window // 3)
-        stretches = _routed(passages, window, anchor_words, attempt, lane_visits)
+        stretches = _routed(passages, window, attempt, lane_visits)
         in_blocks = stretches.repartition("block").sortWithinPartitions("block", F.desc("is_reference"))
         parsed = stage(in_blocks.mapInArrow(partial(_parse, window), "doc_id long, start long, end long, text string"))
         found.append(parsed.where("text IS NULL"))
@@ -78,19 +77,20 @@ def _duplicate_spans(docs: DataFrame, window: int, lane_visits: int) -> DataFram
     return reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
 
-def _routed(passages: DataFrame, window: int, anchor_words: int, seed: int, lane_visits: int) -> DataFrame:
-    """The stretches whose anchors repeat, each with its ``block``."""
+def _routed(passages: DataFrame, window: int, attempt: int, lane_visits: int) -> DataFrame:
+    """The stretches whose anchors repeat, each with its ``block``. The first attempt's passages are whole documents."""
+    keys, anchor_words = (["doc_id", "start"], window) if attempt else (["doc_id"], -(-window // 3))
     schema = "anchor long, doc_id long, start long, first int, windows int, occurrences int"
-    runs = stage(passages.mapInArrow(partial(_anchor_runs, window, anchor_words, seed), schema))
+    runs = stage(passages.mapInArrow(partial(_anchor_runs, window, anchor_words, attempt), schema))
     # Powers of four, so that the anchors along one passage mostly agree and it stays in one piece.
     wanted = f"pow(4, ceil(log(4, greatest(count(*) / {lane_visits}, 1))))"
     lanes = F.expr(f"int(least({wanted}, {shuffle_partitions(passages.sparkSession)})) AS lanes")
     anchors = runs.groupBy("anchor").agg(F.min("doc_id").alias("home"), lanes, F.sum("occurrences").alias("total"))
     repeated = runs.join(stage(anchors.where("total > 1").drop("total")), "anchor")
-    routes = repeated.groupBy("doc_id", "start").agg(
+    routes = repeated.groupBy(keys).agg(
         F.sort_array(F.collect_list(F.struct("first", "windows", "home", "lanes"))).alias("routes")
     )
-    stretches = passages.join(stage(routes).hint("shuffle_hash"), ["doc_id", "start"]).mapInArrow(
+    stretches = with_facts(passages, stage(routes), on=keys).mapInArrow(
         partial(_cut_stretches, window), "doc_id long, start long, text string, home long, lanes int"
     )
     lane = "explode(if(doc_id = home, sequence(0, lanes - 1), array(pmod(hash(doc_id), lanes)))) AS lane"
