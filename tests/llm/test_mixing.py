@@ -4,14 +4,20 @@ import numpy as np
 import pytest
 
 from tests.llm.corpora import by_id, messy_table, table, words_of
+from tests.support import assert_same
 from tickloom.functions.arrow import local_table
-from tickloom.llm.mixing import mix, rake, tempered_targets
+from tickloom.llm.mixing import LOCAL_CELLS, mix, rake, tempered_targets
 from tickloom.llm.queries import tempered_mixture
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long"
 GRID = np.array([[0, 0], [0, 1], [1, 0], [1, 1]])
 
 
+@pytest.fixture(params=[LOCAL_CELLS, 0], ids=["in_memory", "as_table"])
+def either_raking(request, monkeypatch):
+    monkeypatch.setattr("tickloom.llm.mixing.LOCAL_CELLS", request.param)
+
+
 def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
     available = np.array([400.0, 100, 100, 100])
     fitted = available * rake(GRID, available, [np.ones(2), np.ones(2)], budget=120, max_rate=1)
@@ -23,6 +29,11 @@ def test_a_scarce_value_gives_all_it_has_and_the_others_make_up_for_it():
     assert available * rake(cells, available, [np.array([2.0, 1, 3])], 410, 1) == pytest.approx([10, 100, 300])
 
 
+def test_a_scarce_value_gives_its_smallest_cell_too(caplog):
+    rates = rake(GRID, np.array([1.0, 10_000, 500_000, 100_000]), [np.ones(2), np.ones(2)], 100_000, 1)
+    assert list(rates[:2]) == [1, 1] and not caplog.text
+
+
 def test_the_first_of_two_contradicting_dimensions_prevails(caplog):
     rates = rake(GRID[[0, 3]], np.array([100.0, 100]), [np.array([3.0, 1]), np.ones(2)], 80, 1)
     assert rates == pytest.approx([0.6, 0.2]) and "cannot all be met" in caplog.text
@@ -53,10 +64,54 @@ def test_a_scarce_source_may_be_repeated(spark):
     assert [mixed[doc_id]["copies"] for doc_id in range(3)] == [3, 1, 1]
 
 
-def test_tempered_targets_pool_the_small_values(spark):
-    sizes = {"a": 100, "b": 16, "c": 16, None: 9}
+def test_tempered_targets_weigh_every_value(spark):
+    sizes = {None: 9, **{f"s{root}": root**2 for root in range(300)}}
     rows = local_table(spark, [(number, name, "en", "x", sizes[name]) for number, name in enumerate(sizes)], SCHEMA)
-    assert tempered_targets(rows, ["source"], named_values=2) == {"source": {"a": 10, "b": 4, None: 7}}
+    weights = dict(tempered_targets(rows, ["source"])["source"].collect())
+    assert weights == {name: size**0.5 for name, size in sizes.items()}
+
+
+def test_a_small_source_among_hundreds_is_kept_whole(spark, either_raking):
+    sizes = [10_000] + [1_000_000] * 200
+    rows = local_table(spark, [(number, f"s{number}", "en", "x", size) for number, size in enumerate(sizes)], SCHEMA)
+    small, *large = (row.rate for row in mix(rows, tempered_targets(rows)).orderBy("doc_id").collect())
+    assert small == 1 and large == pytest.approx([(sum(sizes) / 2 - 10_000) / 200_000_000] * 200)
+
+
+def test_hundreds_of_values_in_every_dimension_each_meet_their_target(spark):
+    random, counts = Random(0), {"source": 400, "lang": 150, "topic": 120}
+    rows = [(n, *(str(random.randrange(k)) for k in counts.values()), random.randrange(200)) for n in range(10_000)]
+    rows = local_table(spark, rows, SCHEMA)
+    mixed = mix(rows, tempered_targets(rows), budget_share=0.2).toPandas()
+    for dimension in counts:
+        weights = mixed.groupby(dimension).n_tokens.sum() ** 0.5
+        reached = (mixed.n_tokens * mixed.rate).groupby(mixed[dimension]).sum()
+        assert list(reached) == pytest.approx(list(0.2 * mixed.n_tokens.sum() * weights / weights.sum()))
+
+
+@pytest.mark.parametrize(
+    "targets",
+    [
+        {"source": {"a": 2, "scarce": 1, None: 1}, "lang": {"en": 1, "de": 1}},
+        {"source": {"a": 3, "b": 1}, "topic": {"x": 1, "y": 1}},
+    ],
+    ids=["agreeing", "contradicting"],
+)
+def test_raking_as_a_table_takes_the_same_steps_as_in_memory(spark, monkeypatch, caplog, targets):
+    cells = [("a", "en", "x", 900), ("a", "de", "x", 400), ("a", "unwanted", "x", 70), ("b", "en", "y", 600)]
+    cells += [(None, "de", "y", 500), ("scarce", "en", "x", 1), ("scarce", "de", "y", 20), ("c", "de", None, None)]
+    rows = local_table(spark, [(number, *cell) for number, cell in enumerate(cells)], SCHEMA)
+    monkeypatch.setattr("tickloom.llm.mixing.MAX_SWEEPS", 4)
+    in_memory = mix(rows, targets).toArrow()
+    monkeypatch.setattr("tickloom.llm.mixing.LOCAL_CELLS", 0)
+    assert_same(mix(rows, targets), in_memory, tolerance=1e-12)
+    first, second = caplog.messages
+    assert first == second
+
+
+def test_a_negative_weight_is_refused(spark):
+    with pytest.raises(ValueError, match="negative"):
+        mix(local_table(spark, [(0, "a", "en", "x", 1)], SCHEMA), {"source": {"a": 1, "absent": -1}})
 
 
 def test_an_untidy_table(spark):

@@ -16,19 +16,25 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.arrow import local_table
 from tickloom.llm.arrays import owners, text_slices
-from tickloom.llm.corpus import documents, stage, texts
+from tickloom.llm.corpus import documents, stage, staged, texts
 from tickloom.llm.parcels import Batches
 from tickloom.llm.words import Words, hash_spans
+from tickloom.session import size_limit
+from tickloom.sources.workspace import temporary_folder, temporary_scope
 
 log = logging.getLogger(__name__)
 
-# Weights by dimension and value. The value None stands for null and for all values that are not named.
-Targets = Mapping[str, Mapping[str | None, float]]
+# Weights by value, as a mapping or as a table of ``value`` and ``weight``. The value None stands for null and for all
+# values that are not named.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
 DIMENSIONS = ("source", "lang", "topic")
-MAX_CELLS = 1_000_000
+# So many cells are raked in memory, which spares several jobs per sweep. More are raked as a table, to the same rates.
+LOCAL_CELLS = 1_000_000
 CONTENT_WORD_BYTES = 6
 TOLERANCE, MAX_SWEEPS = 1e-9, 2_000
+MISSED = "The targets cannot all be met; one is missed by %.2f%% of the budget"
 
 
 def describe(docs: DataFrame, topics: int = 8) -> DataFrame:
@@ -60,26 +66,14 @@ def _tokens(column: str) -> Column:
 
 
 def tempered_targets(
-    rows: DataFrame,
-    dimensions: Sequence[str] = DIMENSIONS,
-    temperature: float = 2.0,
-    named_values: int = 99,
-    tokens: str = "n_tokens",
-) -> Targets:
-    """Targets that flatten a corpus: each value weighs its tokens to the power of ``1 / temperature``.
-
-    The ``named_values`` largest values of a dimension get their own target, and the others one together.
-    """
-    targets = {}
-    for dimension in dimensions:
-        values = rows.groupBy(F.col(dimension).cast("string").alias("value"))
-        weights = values.agg(F.pow(F.sum(_tokens(tokens)), 1 / temperature).alias("weight"))
-        named = dict(weights.where("value IS NOT NULL").orderBy(F.desc("weight"), "value").take(named_values))
-        others = weights.where(F.col("value").isNull() | ~F.col("value").isin(list(named)))
-        targets[dimension] = {**named, None: others.agg(F.sum("weight")).first()[0] or 0.0}
-    return targets
+    rows: DataFrame, dimensions: Sequence[str] = DIMENSIONS, temperature: float = 2.0, tokens: str = "n_tokens"
+) -> dict[str, DataFrame]:
+    """Targets that flatten a corpus: each value, null too, weighs its tokens to the power of ``1 / temperature``."""
+    weight = F.pow(F.sum(_tokens(tokens)), 1 / temperature).alias("weight")
+    return {name: rows.groupBy(F.col(name).cast("string").alias("value")).agg(weight) for name in dimensions}
 
 
+@staged
 def mix(
     rows: DataFrame,
     targets: Targets,
@@ -98,28 +92,59 @@ def mix(
     depends only on ``doc_id`` and ``seed``. Rows without an id are left out, a repeated id is one document, other
     columns are ignored, and no rows give no rows.
     """
-    if not targets or np.prod([len(weights.keys() | {None}) for weights in targets.values()]) > MAX_CELLS:
-        raise ValueError(f"Targets need one dimension at least, and may span {MAX_CELLS} cells at most")
-    if min(budget_share, max_copies, *(weight for weights in targets.values() for weight in weights.values())) < 0:
-        raise ValueError("Weights, the budget and the number of copies cannot be negative")
-    named = {dimension: [value for value in weights if value is not None] for dimension, weights in targets.items()}
-    numbers = [
-        F.coalesce(F.array_position(F.lit(values).cast("array<string>"), F.col(dimension).cast("string")), F.lit(0))
-        for dimension, values in named.items()
-    ]
-    placed = documents(rows.select("doc_id", *targets, tokens)).select(
-        F.struct("*").alias("row"), F.array(*numbers).alias("cell"), _tokens(tokens).alias("tokens")
-    )
-    totals = sorted(placed.groupBy("cell").sum("tokens").collect())
-    cells = np.array([cell for cell, _ in totals], np.int64).reshape(-1, len(targets))
-    available = np.array([total for _, total in totals], float)
-    weights = [np.array([targets[name].get(value, 0.0) for value in (None, *values)]) for name, values in named.items()]
-    rates = rake(cells, available, weights, budget_share * available.sum(), max_copies)
-
-    calibrated = local_table(rows.sparkSession, zip(cells.tolist(), rates.tolist()), "cell array<long>, rate double")
+    if not targets:
+        raise ValueError("Targets need one dimension at least")
+    if min(budget_share, max_copies) < 0:
+        raise ValueError("The budget and the number of copies cannot be negative")
+    placed = documents(rows.select("doc_id", *targets, tokens))
+    placed = placed.select(F.struct("*").alias("row"), _tokens(tokens).alias("tokens"))
+    for axis, (dimension, weights) in enumerate(targets.items()):
+        placed = _place(placed, dimension, weights, axis)
+    values, weights = _columns("value", len(targets)), _columns("weight", len(targets))
+    cells = stage(placed.groupBy(*values, *weights).agg(F.sum("tokens").alias("available")))
+    count, total = cells.agg(F.count("*"), F.sum("available")).first()
+    calibrate = _rake_in_memory if count <= size_limit(rows.sparkSession, "localCells", LOCAL_CELLS) else _rake_as_table
+    rates = stage(calibrate(cells, len(targets), budget_share * (total or 0), float(max_copies)))
+
     chance = F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(f"mix {seed}")), 11) / float(1 << 53)
     drawn = F.ceil(F.col("rate") - chance).alias("copies")
-    return placed.join(F.broadcast(calibrated), "cell").select("row.*", "rate", drawn)
+    return placed.join(rates, values).select("row.*", "rate", drawn)
+
+
+def _columns(name: str, axes: int) -> list[str]:
+    return [f"{name}_{axis}" for axis in range(axes)]
+
+
+def _place(placed: DataFrame, dimension: str, weights: Weights, axis: int) -> DataFrame:
+    """Add the number and weight of each row's value as ``value_<axis>`` and ``weight_<axis>``. None has number 0."""
+    if not isinstance(weights, DataFrame):
+        weights = local_table(placed.sparkSession, weights.items(), "value string, weight double")
+    weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+    weights = weights.groupBy(F.col("value").cast("string").alias("value")).agg(F.sum(weight).alias("weight"))
+    # The numbers rise with the values, so cells sort alike however the rows are divided.
+    weights = stage(weights.orderBy("value").withColumn("number", F.monotonically_increasing_id() + 1))
+    lowest, others = weights.selectExpr("min(weight)", "max(IF(value IS NULL, weight, NULL))").first()
+    if (lowest or 0) < 0:
+        raise ValueError("Weights cannot be negative")
+    own = {
+        f"value_{axis}": F.coalesce("number", F.lit(0)),
+        f"weight_{axis}": F.coalesce("weight", F.lit(others or 0.0)),
+    }
+    named = placed.join(weights, F.col("row")[dimension].cast("string") == F.col("value"), "left")
+    return named.withColumns(own).drop(*weights.columns)
+
+
+def _rake_in_memory(cells: DataFrame, axes: int, budget: float, max_rate: float) -> DataFrame:
+    """The value numbers and ``rate`` of each cell, by ``rake``."""
+    values = _columns("value", axes)
+    table = cells.toArrow().sort_by([(name, "ascending") for name in values])
+    numbers, weights = [], []
+    for value, weight in zip(values, _columns("weight", axes)):
+        _, firsts, dense = np.unique(table[value].to_numpy(), return_index=True, return_inverse=True)
+        numbers.append(dense)
+        weights.append(table[weight].to_numpy()[firsts])
+    rates = rake(np.column_stack(numbers), table["available"].to_numpy().astype(float), weights, budget, max_rate)
+    return cells.sparkSession.createDataFrame(table.select(values).append_column("rate", pa.array(rates)))
 
 
 def rake(
@@ -130,23 +155,25 @@ def rake(
     A rate is the product of one factor per dimension, cut off at ``max_rate``.
     """
     scales = np.prod([wanted[values] > 0 for values, wanted in zip(cells.T, weights)], axis=0, dtype=float)
-    goals = [
-        _within_limits(wanted, np.bincount(values, max_rate * available * scales, len(wanted)), budget)
-        for values, wanted in zip(cells.T, weights)
-    ]
+    goals, floors = [], []
+    for values, wanted in zip(cells.T, weights):
+        limits = np.bincount(values, max_rate * available * scales, len(wanted))
+        goals.append(_within_limits(wanted, limits, budget))
+        # A value that gives all it has needs the full rate in every cell, which its factor would only creep towards.
+        floors.append(max_rate * scales * ((goals[-1] >= limits) & (limits > 0))[values])
     scales *= budget / max(available.sum(), 1)
     for _ in range(MAX_SWEEPS):
         error = 0.0
-        for values, goal in zip(cells.T[::-1], goals[::-1]):
+        for values, goal, floor in zip(cells.T[::-1], goals[::-1], floors[::-1]):
             reached = np.bincount(values, np.minimum(scales, max_rate) * available, len(goal))
-            error = max(error, np.abs(reached - goal).max())
+            error = np.abs(reached - goal).max(initial=error)
             factors = np.divide(goal, reached, out=np.ones(len(goal)), where=reached > 0)
             # Under contradicting targets some scales would grow without end.
-            scales = np.minimum(scales * factors[values], max_rate / TOLERANCE)
+            scales = np.clip(scales * factors[values], floor, max_rate / TOLERANCE)
         if error <= TOLERANCE * budget:
             break
     else:
-        log.warning("The targets cannot all be met; one is missed by %.2f%% of the budget", 100 * error / budget)
+        log.warning(MISSED, 100 * error / budget)
     return np.minimum(scales, max_rate)
 
 
@@ -159,3 +186,49 @@ def _within_limits(weights: np.ndarray, limits: np.ndarray, budget: float) -> np
             return shares
         full |= shares > limits
     return limits
+
+
+def _rake_as_table(cells: DataFrame, axes: int, budget: float, max_rate: float) -> DataFrame:
+    """The value numbers and ``rate`` of each cell, by the steps of ``rake`` as a sum and a join per dimension."""
+    spark, total = cells.sparkSession, cells.agg(F.sum("available")).first()[0]
+    wanted = F.expr(" AND ".join(f"{weight} > 0" for weight in _columns("weight", axes))).cast("double")
+    for axis in range(axes):
+        values = cells.groupBy(f"value_{axis}", F.col(f"weight_{axis}").alias("weight"))
+        limits = stage(values.agg(F.sum(max_rate * F.col("available") * wanted).alias("limit")))
+        goal = F.least("limit", F.col("weight") * _tokens_per_weight(limits, budget))
+        floor = max_rate * wanted * ((goal >= F.col("limit")) & (F.col("limit") > 0)).cast("double")
+        cells = cells.join(limits, f"value_{axis}").withColumns({f"goal_{axis}": goal, f"floor_{axis}": floor})
+        cells = stage(cells.drop("weight", "limit"))
+    cells = cells.withColumn("scale", wanted * (budget / max(total, 1))).drop(*_columns("weight", axes))
+
+    rate, folder = F.least("scale", F.lit(max_rate)), temporary_folder(spark)
+    for sweep in range(MAX_SWEEPS):
+        error = 0.0
+        with temporary_scope():
+            for axis in reversed(range(axes)):
+                values = cells.groupBy(f"value_{axis}", F.col(f"goal_{axis}").alias("goal"))
+                margins = stage(values.agg(F.sum(rate * F.col("available")).alias("reached")))
+                error = max(error, margins.selectExpr("max(abs(reached - goal))").first()[0])
+                scale = F.expr(f"greatest(scale * IF(reached > 0, goal / reached, 1), floor_{axis})")
+                scale = F.least(scale, F.lit(max_rate / TOLERANCE))
+                cells = cells.join(margins, f"value_{axis}").withColumn("scale", scale).drop("goal", "reached")
+            # A sweep reads only the table of the one before, so two tables take turns.
+            path = f"{folder}/cells-{sweep % 2}"
+            cells.write.parquet(path, mode="overwrite")
+            cells = spark.read.schema(cells.schema).parquet(path)
+        if error <= TOLERANCE * budget:
+            break
+    else:
+        log.warning(MISSED, 100 * error / budget)
+    return cells.select(*_columns("value", axes), rate.alias("rate"))
+
+
+def _tokens_per_weight(limits: DataFrame, budget: float) -> float:
+    """What a unit of ``weight`` gets of a budget, once the shares beyond their ``limit`` have passed the rest on."""
+    level = 0.0
+    while True:
+        full = F.col("weight") * level >= F.col("limit")
+        taken, weight = limits.agg(F.sum(F.when(full, F.col("limit"))), F.sum(F.when(~full, F.col("weight")))).first()
+        if not weight or (higher := (budget - (taken or 0)) / weight) <= level:
+            return level
+        level = higher
