@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -80,6 +81,19 @@ def size_limits(spark: SparkSession, **limits: int) -> Iterator[None]:
             spark.conf.unset(f"spark.tickloom.{name}")
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, afterwards, holds the Spark jobs that were started inside."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 def sql(data_dir: str, query: str) -> pa.Table:
     """The result of DuckDB SQL over the tables in a folder."""
     with duckdb.connect() as connection:

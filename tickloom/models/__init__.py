@@ -1,6 +1,6 @@
 """Classifiers: fitting, tuning, stacking, explaining and storing them.
 
-What a job asks for decides how it is fitted, never the size of the data. A model of all rows together is fitted,
-stored and applied by Spark ML (``pooled``). The many small fits on bounded rows, those of one ticker or of the sample
-that a search tries its settings on, run side by side in tasks (``growing``).
+A model of all rows together is grown from histograms that Spark adds up over blocks of binned rows (``ensembles``),
+and is then stored and applied as a Spark ML model (``pooled``). A ticker's own models, whose rows the calendar bounds,
+are fitted side by side in tasks (``growing``). Both split by the same rule (``histograms``).
 """

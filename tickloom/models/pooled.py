@@ -1,101 +1,54 @@
-"""Models of all rows together, fitted and applied by Spark ML whatever the number of rows.
+"""Models of all rows together: grown from blocks of rows that stay on the executors, and applied in the JVM.
 
-``identity`` columns tell rows apart and fix their order, so fits repeat.
+``identity`` columns tell rows apart and decide what each tree draws, so fits repeat.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from contextlib import AbstractContextManager, contextmanager
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import derive, number
+from tickloom.models import ensembles, ml_format
+from tickloom.models.blocks import MIN_BLOCKS, UNIT_CELLS, BinnedFolds, binned
 from tickloom.models.fitting import PREDICTION
-from tickloom.models.recipes import BINS, OPTIONAL_SETTINGS, Recipe
-from tickloom.models.trees import StackedModel, shares_of, tree_models
+from tickloom.models.recipes import Recipe
+from tickloom.models.trees import StackedModel, tree_models
 from tickloom.session import side_by_side
-from tickloom.sources.workspace import cached, shared_root
-
-# Every partition sends a histogram for every open node through a shuffle, so their number grows with the square root
-# of the data: two for a few thousand rows, some thousands for billions.
-UNIT_CELLS, MIN_PARTITIONS = 100_000, 2
-# A fit is a long chain of short jobs, so several are needed to keep the cores busy.
-CONCURRENT_FITS = 8
-SPARK_MAX_DEPTH = 30
+from tickloom.sources.workspace import cached, temporary_folder
+
 CERTAIN_LOG_ODDS = 700.0
 # Declaring both classes spares Spark ML a pass, and lets it fit rows that all have one label.
 TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-FITTED_TYPES = {"forest": RandomForestClassificationModel, "boosted": GBTClassificationModel}
 
 
 @dataclass(frozen=True)
 class PooledModel:
-    """A fitted Spark ML forest or boosted model, with the settings that took effect and the columns that it reads."""
+    """A forest or boosted model as Spark ML has loaded it from ``folder``, with the columns that it reads."""
 
     recipe: Recipe
     features: Sequence[str]
-    fitted: RandomForestClassificationModel | GBTClassificationModel
+    fitted: ml_format.Fitted
+    folder: str
+    shares: Sequence[float]
 
     def importances(self) -> np.ndarray:
         """Each feature's share of the improvement that the splits achieve; all 0 for a model without splits."""
-        if self.recipe.name == "forest":
-            return self.fitted.featureImportances.toArray()
-        # Spark ML adds up boosted trees without their weights, so that the many small corrections drown the first tree.
-        weighted = zip(self.fitted.treeWeights, self.fitted.trees)
-        return shares_of(sum(weight * _gain(tree) * tree.featureImportances.toArray() for weight, tree in weighted))
-
-
-def _gain(tree: DecisionTreeRegressionModel) -> float:
-    """The summed improvement of a tree's splits. Only the JVM side of a model gives out its nodes."""
-    total, pending = 0.0, [tree._call_java("rootNode")]
-    while pending:
-        node = pending.pop()
-        if node.numDescendants():
-            total += node.gain() * node.impurityStats().count()
-            pending += [node.leftChild(), node.rightChild()]
-    return total
+        return np.array(self.shares)
 
 
 Model = PooledModel | StackedModel
 
 
-def supported(recipe: Recipe) -> Recipe:
-    """The recipe as Spark ML carries it out: without the settings that it lacks, and boosting by gradient steps."""
-    plain = replace(recipe, **{name: None for name in OPTIONAL_SETTINGS if hasattr(recipe, name)})
-    return replace(plain, newton_steps=False) if recipe.name == "boosted" else plain
-
-
-def learner(recipe: Recipe) -> RandomForestClassifier | GBTClassifier:
-    """The estimator for a recipe. An unlimited depth becomes 30, the most that Spark ML allows."""
-    common = {"maxDepth": min(recipe.depth or SPARK_MAX_DEPTH, SPARK_MAX_DEPTH), "maxBins": BINS, "seed": recipe.seed}
-    if recipe.name == "forest":
-        shape = {"numTrees": recipe.trees, "minInstancesPerNode": recipe.min_leaf}
-        # If rows remember their nodes, the growing trees need not travel with every task.
-        return RandomForestClassifier(featureSubsetStrategy=recipe.features, cacheNodeIds=True, **shape, **common)
-    return GBTClassifier(
-        maxIter=recipe.trees,
-        stepSize=recipe.learning_rate,
-        subsamplingRate=recipe.row_share,
-        featureSubsetStrategy=str(float(recipe.feature_share)),
-        **common,
-    )
-
-
 def feature_vector(features: Sequence[str]) -> Column:
     """Some columns as the vector that Spark ML reads."""
     return array_to_vector(F.expr(f"array({', '.join(f'double({name})' for name in features)})"))
@@ -108,26 +61,35 @@ class TrainingSet:
         self.rows, self.identity, self.features = rows, list(identity), list(features)
         self.size = rows.count()
 
+    def binned(self) -> AbstractContextManager[BinnedFolds]:
+        """Keep the rows at hand as fold 0, in several blocks however few they are."""
+        if not self.size:
+            raise ValueError("There are no training rows")
+        return binned(derive(self.rows, fold="0", split="'train'"), self.identity, self.features)
+
     @contextmanager
     def examples(self) -> Iterator[DataFrame]:
         """Keep ``features`` and ``label`` at hand. Spark ML draws rows by position, which their identity fixes."""
         if not self.size:
             raise ValueError("There are no training rows")
-        # Boosting cuts its lineage by checkpoints in the shared folder.
-        shared_root(self.rows.sparkSession)
-        partitions = max(math.isqrt(self.size * len(self.features) // UNIT_CELLS), MIN_PARTITIONS)
+        partitions = max(math.isqrt(self.size * len(self.features) // UNIT_CELLS), MIN_BLOCKS)
         ordered = self.rows.repartition(partitions, *self.identity).sortWithinPartitions(*self.identity)
         label = F.col("label").cast("double").alias("label", metadata=TWO_CLASSES)
-        # Each of a fit's thousands of tasks carries the lineage of its rows, so that is cut first.
-        with cached(ordered.select(feature_vector(self.features).alias("features"), label).checkpoint()) as ready:
+        with cached(ordered.select(feature_vector(self.features).alias("features"), label)) as ready:
             yield ready
 
     def fit(self, recipes: Sequence[Recipe]) -> list[PooledModel]:
         """Fit each recipe on all rows."""
-        with self.examples() as examples:
-            fits = [partial(learner(recipe).fit, examples) for recipe in recipes]
-            fitted = side_by_side(self.rows.sparkSession, fits, CONCURRENT_FITS)
-        return [PooledModel(supported(recipe), self.features, model) for recipe, model in zip(recipes, fitted)]
+        spark = self.rows.sparkSession
+        with self.binned() as data:
+            grown = ensembles.grow_ensembles(data, recipes)
+
+        def publish(recipe: Recipe, nodes: np.ndarray) -> PooledModel:
+            folder, shares = f"{temporary_folder(spark)}/model", ensembles.importances(nodes, len(self.features))
+            ml_format.write_trees(spark, folder, recipe, nodes, data.edges[0])
+            return PooledModel(recipe, self.features, ml_format.load_trees(spark, folder, recipe.name), folder, shares)
+
+        return side_by_side(spark, [partial(publish, *model) for model in zip(recipes, grown)])
 
     def fit_logistic(self) -> list[float]:
         """The constant and weights of a logistic regression with a unit L2 penalty."""

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import json
+import math
 import random
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
+from numbers import Integral, Real
 from typing import Any
 
 from tickloom.operators.splits import SEED
 
 # Splits are sought among this many quantile bins of each feature, in every fit and for any number of rows.
 BINS = 32
+FEATURES_PER_SPLIT = {"sqrt": math.sqrt, "log2": math.log2, "all": int}
 
 
 @dataclass(frozen=True)
@@ -27,12 +30,17 @@ class Forest:
     features: str = "sqrt"
     seed: int = SEED
 
+    def tried_features(self, width: int) -> int:
+        """Among how many of so many features a split chooses."""
+        return max(1, math.ceil(FEATURES_PER_SPLIT[self.features](width)))
+
 
 @dataclass(frozen=True)
 class Boosted:
-    """Gradient-boosted trees with logistic loss. A penalty of None is not applied.
+    """Gradient-boosted trees with logistic loss and Newton steps (Chen and Guestrin, 2016).
 
-    With ``newton_steps`` a tree weighs gradients by curvature; without, it fits them by least squares, as in Spark ML.
+    Each tree draws its shares of the rows and features. A node's summed gradient is shrunk by ``l1``, its curvature is
+    raised by ``l2``, and a split must gain ``min_gain``. A penalty of None is not applied.
     """
 
     name = "boosted"
@@ -47,12 +55,15 @@ class Boosted:
     l1: float | None = 0.0
     l2: float | None = 1.0
     seed: int = SEED
-    newton_steps: bool = True
+
+    def tried_features(self, width: int) -> int:
+        """Among how many of so many features a tree chooses."""
+        return max(1, round(self.feature_share * width))
 
 
 Recipe = Forest | Boosted
 RECIPES = {kind.name: kind for kind in (Forest, Boosted)}
-# Settings that None switches off. Spark ML has none of them.
+# Settings that None switches off.
 OPTIONAL_SETTINGS = ("min_split", "min_gain", "l1", "l2")
 
 # The search space: a list holds the values to choose from, a tuple the ends of a range.
@@ -84,6 +95,23 @@ def recipe_for(model_name: str, **settings: Any) -> Recipe:
     return RECIPES[model_name](**settings)
 
 
+def unusable_settings(recipe: Recipe) -> list[str]:
+    """The names of the settings with which no model can be fitted."""
+
+    def is_usable(name: str, value: Any) -> bool:
+        if value is None:
+            return name in OPTIONAL_SETTINGS or (name, recipe.name) == ("depth", "forest")
+        if name == "features":
+            return isinstance(value, str) and value in FEATURES_PER_SPLIT
+        if name in ("trees", "depth", "min_split", "min_leaf"):
+            return isinstance(value, Integral) and value >= 1
+        if name in ("row_share", "feature_share", "learning_rate"):
+            return isinstance(value, Real) and 0 < value <= 1
+        return isinstance(value, Integral if name == "seed" else Real) and 0 <= value < 2**63
+
+    return [name for name, value in asdict(recipe).items() if not is_usable(name, value)]
+
+
 def parameters_json(recipe: Recipe) -> str:
     """The settings that take effect, as a JSON object."""
     settings = {name: getattr(recipe, name) for name in SEARCH_SPACE[recipe.name]}

@@ -10,8 +10,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.functions.arrow import local_table
-from tickloom.models.pooled import FITTED_TYPES, Model, PooledModel
-from tickloom.models.recipes import recipe_for
+from tickloom.models.ml_format import load_trees
+from tickloom.models.pooled import Model, PooledModel
+from tickloom.models.recipes import SEARCH_SPACE, recipe_for
 from tickloom.models.trees import StackedModel, parameters_of, tree_models
 from tickloom.sources import results
 
@@ -51,9 +52,10 @@ def load_models(spark: SparkSession, folder: str, names: Sequence[str] | None =
     def load(entry: Mapping[str, Any]) -> Model:
         for part in entry["parts"]:
             if part["folder"] not in loaded:
-                recipe = recipe_for(part["kind"], **part["settings"])
-                fitted = FITTED_TYPES[part["kind"]].read().session(spark).load(f"{path}/{part['folder']}")
-                loaded[part["folder"]] = PooledModel(recipe, entry["features"], fitted)
+                kind, place = part["kind"], f"{path}/{part['folder']}"
+                recipe = recipe_for(kind, **{name: part["settings"][name] for name in (*SEARCH_SPACE[kind], "seed")})
+                fitted, shares = load_trees(spark, place, kind), list(part["importances"].values())
+                loaded[part["folder"]] = PooledModel(recipe, entry["features"], fitted, place, shares)
         parts = [loaded[part["folder"]] for part in entry["parts"]]
         return parts[0] if entry["weights"] is None else StackedModel(parts, entry["weights"])
 

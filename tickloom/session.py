@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -30,6 +31,8 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Over TCP, a small task waits some 40 ms for its input, which adds up in the passes of a boosted model.
+    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
@@ -49,6 +52,16 @@ def shuffle_partitions(spark: SparkSession, per_core: int = 1) -> int:
     return max(per_core * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def broadcast_with_code(spark: SparkSession, value: Result) -> Broadcast[Result]:
+    """Broadcast an object together with its classes and functions, which a plain broadcast would only name."""
+
+    class Parcel:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(value),)
+
+    return spark.sparkContext.broadcast(Parcel())
+
+
 def side_by_side(
     spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = CONCURRENT_JOBS
 ) -> list[Result]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -49,10 +49,15 @@ def temporary_scope() -> Iterator[None]:
         yield
 
 
+def removable_folder(spark: SparkSession) -> tuple[str, Callable[[], None]]:
+    """A new shared folder, and a function that removes it before the application ends."""
+    folder = _unused_folder(spark, "intermediate")
+    return folder, filesystem.make_temporary_folder(spark, folder)
+
+
 def temporary_folder(spark: SparkSession) -> str:
     """A new shared folder that lasts until the enclosing ``temporary_scope``, or else the application, ends."""
-    folder = _unused_folder(spark, "intermediate")
-    remove = filesystem.make_temporary_folder(spark, folder)
+    folder, remove = removable_folder(spark)
     if removals := _scope.get():
         removals.callback(remove)
     return folder
