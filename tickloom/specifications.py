@@ -22,9 +22,9 @@ def specified_names() -> set[str]:
     return set(_statements())
 
 
-def specification(name: str) -> str:
-    """One self-contained query over the input tables."""
-    statements, needs, pending = _statements(), {}, [name]
+def specification(name: str, **replaced: str) -> str:
+    """One self-contained query over the input tables, with the given statements in place of their namesakes."""
+    statements, needs, pending = _statements() | replaced, {}, [name]
     while pending:
         current = pending.pop()
         needs[current] = sorted(set(re.findall(r"(?:FROM|JOIN)\s+(\w+)", statements[current])) & statements.keys())
