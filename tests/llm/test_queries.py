@@ -9,13 +9,16 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpora import by_id
 from tests.llm.test_pii import plain_patterns
+from tests.llm.test_secret_scan import plain_secrets
 from tests.support import assert_same
 from tickloom.llm import queries
 from tickloom.llm.pii import PATTERN_KINDS
+from tickloom.llm.secret_patterns import BASE_KINDS
 from tickloom.llm.tokenizing import tokenizer_path
 from tickloom.specifications import specification
 
 SPECIFIED = ["repeated_passages", "similar_documents", "exact_duplicates", "near_duplicate_groups", "repeated_lines"]
+SPECIFIED += ["spelling_variants", "hard_negatives"]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +29,8 @@ def texts(larger_sample_dir):
 @pytest.mark.parametrize("name", SPECIFIED)
 def test_job_gives_what_its_sql_states(spark, sample_dir, name):
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        for table in ("documents", "embeddings"):
+            connection.read_parquet(f"{sample_dir}/{table}.parquet").create_view(table)
         assert_same(getattr(queries, name)(spark, sample_dir), connection.sql(specification(name)).to_arrow_table())
 
 
@@ -72,3 +76,14 @@ def test_the_manifest_accounts_for_every_id_with_little_padding(spark, larger_sa
         assert piece.ids_crc32 == zlib.crc32(ids[piece.doc_id][piece.start : piece.start + piece.length])
     total = sum(map(len, ids.values()))
     assert sum(piece.length for piece in pieces) == total > 0.99 * 2_048 * len({piece.sequence_id for piece in pieces})
+
+
+def test_secrets_are_summarised_and_clean_documents_left_alone(spark, larger_sample_dir, texts):
+    found = by_id(queries.secret_findings(spark, larger_sample_dir))
+    assert sum(row["n_live"] for row in found.values()) > 10
+    for doc_id, text in texts.items():
+        spans = plain_secrets(text)
+        listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
+        counts = {f"n_{kind}": sum(span[0] == kind for span in spans) for kind in BASE_KINDS}
+        assert found[doc_id].pop("n_live") + found[doc_id].pop("n_example") == len(spans)
+        assert found[doc_id] == counts | {"base_sha256": hashlib.sha256(listed.encode()).hexdigest(), "spans": listed}

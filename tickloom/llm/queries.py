@@ -1,4 +1,4 @@
-"""The operators as jobs: each takes a session and a folder with ``documents.parquet`` and ``labels.parquet``."""
+"""The operators as jobs: each takes a session and a folder of tables such as ``documents.parquet``."""
 
 from __future__ import annotations
 
@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import exact_dedup, inverted_index, jaccard_join, line_dedup, mixing, packing, pii, quality, search
+from tickloom.llm.hard_negatives import mine_hard_negatives
+from tickloom.llm.secret_patterns import BASE_KINDS
+from tickloom.llm.secret_scan import find_secrets
+from tickloom.llm.spelling import group_variants, letter_runs, vocabulary
 from tickloom.llm.substrings import remove_repeated_passages
 from tickloom.llm.token_counts import count_tokens
 from tickloom.llm.tokenizing import tokenizer_path
@@ -106,3 +110,32 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The packing manifest of the whole corpus."""
     return packing_manifest(read_documents(spark, data_dir), tokenizer_dir)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the corpus with the more frequent spelling that it is a variant of, if there is one."""
+    return group_variants(vocabulary(letter_runs(read_documents(spark, data_dir))))
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled vectors: ``vec_id``, ``embedding`` and ``label``."""
+    return spark.read.parquet(f"{data_dir}/embeddings.parquet")
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
+    """For each vector whose id is divisible by ``every``, its best positives and the hardest negatives of each."""
+    return mine_hard_negatives(read_embeddings(spark, data_dir), F.col("vec_id") % every == 0)
+
+
+def secret_findings(spark: SparkSession, data_dir: str, owner: str = "source", repository: str = "doc_id") -> DataFrame:
+    """The secrets in every document: counts and a digest of the base matches, all spans, and how many look live."""
+    found = find_secrets(read_documents(spark, data_dir), owner, repository)
+    listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+    counted = "bigint(size(filter(spans, span -> span.{0} = '{1}'))) AS n_{1}"
+    return found.selectExpr("*", f"filter(spans, span -> span.kind IN {BASE_KINDS}) AS base").selectExpr(
+        "doc_id",
+        *(counted.format("kind", kind) for kind in BASE_KINDS),
+        f"sha2({listed.format('base')}, 256) AS base_sha256",
+        f"{listed.format('spans')} AS spans",
+        *(counted.format("verdict", verdict) for verdict in ("live", "example")),
+    )
