@@ -63,16 +63,17 @@ def write_trees(spark: SparkSession, folder: str, recipe: Recipe, nodes: np.ndar
         ) AS nodeData""",
     ).write.parquet(f"{folder}/data")
 
-    def described(name: str, **more: int) -> str:
-        settings = {"impurity": IMPURITIES[recipe.name]}
+    def described(name: str, settings: dict[str, int], **more: int) -> str:
+        settings = {"impurity": IMPURITIES[recipe.name], **settings}
         about = {"class": f"org.apache.spark.ml.{name}", "timestamp": 0, "sparkVersion": spark.version}
         return json.dumps({**about, "uid": recipe.name, "paramMap": settings, "defaultParamMap": {}, **more})
 
-    each_tree = described(TREE_CLASSES[recipe.name]), TREE_WEIGHTS[recipe.name]
+    each_tree = described(TREE_CLASSES[recipe.name], {}), TREE_WEIGHTS[recipe.name]
     listed = [(number, *each_tree) for number in range(recipe.trees)]
     local_table(spark, listed, "_1 int, _2 string, _3 double").coalesce(1).write.parquet(f"{folder}/treesMetadata")
     sizes = {"numFeatures": len(edges), "numClasses": 2, "numTrees": recipe.trees}
-    whole = described(f"classification.{FITTED_TYPES[recipe.name].__name__}", **sizes)
+    counted = {"numTrees" if recipe.name == "forest" else "maxIter": recipe.trees}
+    whole = described(f"classification.{FITTED_TYPES[recipe.name].__name__}", counted, **sizes)
     filesystem.create_text(spark, f"{folder}/metadata/part-00000", whole)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import math
 import random
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass, replace
 from numbers import Integral, Real
 from typing import Any
@@ -121,9 +122,14 @@ def parameters_json(recipe: Recipe) -> str:
 
 def propose_trials(base: Recipe, trials: int) -> list[Recipe]:
     """Repeatable trials that form a Latin hypercube over all settings of the search space."""
-    chance = random.Random(base.seed)
-    draws = {name: _spread(values, trials, chance) for name, values in SEARCH_SPACE[base.name].items()}
-    return [replace(base, **{name: values[trial] for name, values in draws.items()}) for trial in range(trials)]
+    return [replace(base, **settings) for settings in latin_hypercube(SEARCH_SPACE[base.name], trials, base.seed)]
+
+
+def latin_hypercube(space: Mapping[str, list | tuple], count: int, seed: int) -> list[dict[str, Any]]:
+    """Random settings that together cover the range of each evenly."""
+    chance = random.Random(seed)
+    draws = [_spread(values, count, chance) for values in space.values()]
+    return [dict(zip(space, values)) for values in zip(*draws)]
 
 
 def _spread(values: list | tuple, count: int, chance: random.Random) -> list:
