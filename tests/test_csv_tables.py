@@ -1,6 +1,6 @@
-from tickloom.plans.loading import ingest_bar_files, profile_csv_files
-from tickloom.sources.csv_files import read_folder
+from tickloom.plans.loading import check_bar_file_columns, ingest_bar_files, profile_csv_files
 from tickloom.sources.csv_tables import load_file
+from tickloom.sources.lines import read_folder
 
 # These files are made up for the test, and some are broken on purpose.
 FILES = {
@@ -8,6 +8,7 @@ FILES = {
     "header.txt": "a,a\n",
     "wide.csv": "a,b\n1,2\n1,2,\n",
     "empty.csv": "",
+    "garbled.csv": "price\n1\n2\n#ERR\n",
 }
 UNREADABLE = (0, None, "unreadable", None, None, None, None, None)
 
@@ -23,6 +24,7 @@ def test_every_file_is_profiled_by_its_own_header(spark, tmp_path, caplog):
     profile = profile_csv_files(spark, "unused", [write(tmp_path, FILES), str(tmp_path / "absent")])
     assert [row[1:] for row in profile.orderBy("file_name", "column_no").collect()] == [
         ("empty.csv", *UNREADABLE),
+        ("garbled.csv", 1, "price", "text", 3, 0, 0, None, None),
         ("header.txt", 1, "a", "empty", 0, 0, 0, None, None),
         ("header.txt", 2, "a", "empty", 0, 0, 0, None, None),
         ("mixed one.csv", 1, "id", "integer", 4, 1, 0, -2, 3),
@@ -46,3 +48,4 @@ def test_one_file_loads_with_its_own_columns_and_types(spark, tmp_path, caplog):
 def test_a_price_file_may_start_with_empty_lines(spark, tmp_path):
     folder = write(tmp_path, {"A.csv": "﻿\n\r\nDate,Open,High,Low,Close,Volume\n2019-01-02,1,2,3,4,5\n"})
     assert ingest_bar_files(spark, "unused", folder).select("line_no", "close_price").collect() == [(4, 4)]
+    assert check_bar_file_columns(spark, "unused", folder).collect() == [("A.csv", "", True, False, 1, True)]

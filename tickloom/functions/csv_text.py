@@ -1,8 +1,4 @@
-"""Formulas that take CSV text apart.
-
-Spark's CSV reader applies one header to a whole folder and does not number lines. Files that each bring their own
-header are therefore read as text and split with these formulas.
-"""
+"""Formulas that take CSV text apart, for files that each bring their own header."""
 
 from __future__ import annotations
 

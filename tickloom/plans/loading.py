@@ -16,6 +16,7 @@ from tickloom.operators.indicators import VOLUME_PERIODS
 from tickloom.plans import inputs
 from tickloom.plans.inputs import SCREEN_END, SCREEN_START
 from tickloom.sources import csv_files, csv_tables, filesystem
+from tickloom.sources.lines import LINE_SCHEMA, read_folder, unpack
 from tickloom.sources.results import load_per_ticker, load_result, save_per_ticker, save_result
 from tickloom.sources.tables import read_raw, read_table
 from tickloom.sources.workspace import cached, output_folder
@@ -27,8 +28,8 @@ PACKED_FOLDERS = ("bar_files", "list_files", "indicator_files")
 NAMED_IN_WARNING = 10
 
 
-def _files(spark: SparkSession, data_dir: str, table: str, folder: str | None) -> DataFrame:
-    return csv_files.read_folder(spark, folder) if folder else read_raw(spark, data_dir, table)
+def _lines(spark: SparkSession, data_dir: str, table: str, folder: str | None) -> DataFrame:
+    return read_folder(spark, folder) if folder else unpack(read_raw(spark, data_dir, table))
 
 
 def ingest_bar_files(
@@ -39,7 +40,7 @@ def ingest_bar_files(
     Writes ``bars`` and, for the files and lines that were set aside, ``quarantine`` with the reason.
     """
     output = output_folder(spark, output_dir, "ingest_bar_files")
-    with cached(csv_files.parse_bar_files(_files(spark, data_dir, "bar_files", folder))) as lines:
+    with cached(csv_files.parse_bar_files(_lines(spark, data_dir, "bar_files", folder))) as lines:
         rejected = lines.where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
         save_result(rejected, output, "quarantine")
         return save_result(lines.where("reason IS NULL").drop("file_name", "line", "reason"), output, "bars")
@@ -47,21 +48,21 @@ def ingest_bar_files(
 
 def check_bar_file_columns(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Tell for every price file, of ``folder`` or the packed archive, whether it has data and the trading columns."""
-    return csv_files.check_bar_files(_files(spark, data_dir, "bar_files", folder))
+    return csv_files.check_bar_files(_lines(spark, data_dir, "bar_files", folder))
 
 
 def load_ticker_lists(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read watchlists, from ``folder`` or the packed files, each by its own header, into one ordered table."""
-    return csv_files.parse_ticker_lists(_files(spark, data_dir, "list_files", folder))
+    return csv_files.parse_ticker_lists(_lines(spark, data_dir, "list_files", folder))
 
 
 def load_market_indicators(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Read the rate and put/call files, from ``folder`` or the packed files, into one table; warn of missing ones."""
-    files = _files(spark, data_dir, "indicator_files", folder)
-    missing = csv_files.missing_indicator_files(files)
+    lines = _lines(spark, data_dir, "indicator_files", folder)
+    missing = csv_files.missing_indicator_files(lines)
     if missing:
         log.warning("Indicator files missing or empty: %s", ", ".join(missing))
-    return csv_files.parse_indicator_files(files)
+    return csv_files.parse_indicator_files(lines)
 
 
 def profile_csv_files(
@@ -72,10 +73,10 @@ def profile_csv_files(
     The files are those of the given ``folders``, or else the packed ones. A missing folder or an unreadable file is
     reported and stops nothing. Writes the ``profile``; ``csv_tables.load_file`` gives any one file as a typed table.
     """
-    sources = [local_table(spark, [], "file_name string, content string, folder string")]
+    sources = [local_table(spark, [], f"{LINE_SCHEMA}, folder string")]
     for folder in PACKED_FOLDERS if folders is None else folders:
         if filesystem.exists(spark, f"{data_dir}/{folder}.parquet" if folders is None else folder):
-            sources.append(_files(spark, data_dir, folder, folders and folder).withColumn("folder", F.lit(folder)))
+            sources.append(_lines(spark, data_dir, folder, folders and folder).withColumn("folder", F.lit(folder)))
         else:
             log.warning("The folder %s is missing", folder)
     profile = csv_tables.profile_columns(reduce(DataFrame.unionByName, sources), ["folder", "file_name"])

@@ -1,6 +1,6 @@
 """Folders of CSV files in which every file has its own layout: price archives, ticker lists and indicators.
 
-The parsers take a table of ``(file_name, content)``, read from a real folder or from one packed into Parquet.
+The parsers take a table of ``lines``, read from a real folder or from one packed into Parquet.
 """
 
 from __future__ import annotations
@@ -9,9 +9,10 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.csv_text import fields_of, lines_of, parsed_date, parsed_number
-from tickloom.functions.formulas import derive, names_where
+from tickloom.functions.csv_text import fields_of, parsed_date, parsed_number
+from tickloom.functions.formulas import derive, names_where, summarize
 from tickloom.operators.bars import DAILY_VALUES, VENDOR_NAMES
+from tickloom.operators.joins import join_summary
 from tickloom.sources import filesystem
 
 log = logging.getLogger(__name__)
@@ -29,15 +30,6 @@ INDICATOR_FILES = {
 }
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a folder as ``(file_name, content)``."""
-    files, name = spark.read.format("binaryFile").load(str(folder)), "substring_index(path, '/', -1) AS file_name"
-    filled = files.selectExpr(name, "make_valid_utf8(string(content)) AS content")
-    # Spark's reader gives no row for an empty file.
-    listed = filesystem.file_paths(spark, str(folder)).selectExpr(name, "'' AS content")
-    return filled.unionByName(listed.join(filled, "file_name", "anti"))
-
-
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """An ordinary CSV file with a header, or None with a warning if it is not there."""
     if not filesystem.exists(spark, path):
@@ -46,54 +38,40 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     return spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None, escape='"')
 
 
-def _with_header(files: DataFrame, header_at: str = "0") -> DataFrame:
-    files = derive(derive(files, lines=lines_of("content")), header_at=header_at)
-    return derive(files, header=fields_of("lower(lines[header_at])"))
-
-
 def _lacking(headers: tuple[str, ...]) -> str:
-    return names_where({name: f"NOT array_contains(header, '{name}')" for name in headers})
+    return names_where({name: f"NOT array_contains(names, '{name}')" for name in headers})
 
 
-def check_bar_files(files: DataFrame) -> DataFrame:
+def check_bar_files(lines: DataFrame) -> DataFrame:
     """Per file: which trading columns its header lacks and how many data lines it has."""
-    checked = _with_header(files).selectExpr(
+    files = summarize(lines, ["file_name", "header"], data_lines="max(record_no)")
+    checked = derive(files, names=fields_of("lower(coalesce(header, ''))")).selectExpr(
         "file_name",
         f"{_lacking(TRADING_HEADERS)} AS missing_columns",
-        "array_contains(header, 'date') AS has_date",
-        "array_contains(header, 'adj close') AS has_adj_close",
-        "bigint(size(array_remove(lines, '')) - IF(lines[0] = '', 0, 1)) AS data_lines",
+        "array_contains(names, 'date') AS has_date",
+        "array_contains(names, 'adj close') AS has_adj_close",
+        "data_lines",
     )
     return derive(checked, is_valid="missing_columns = '' AND data_lines > 0")
 
 
-def parse_bar_files(files: DataFrame) -> DataFrame:
-    """One row per data line of the usable files and one per other file; ``reason`` says why a row is no bar.
-
-    A file's first line that is not empty names its columns.
-    """
+def parse_bar_files(lines: DataFrame) -> DataFrame:
+    """One row per data line of the usable files and one per other file; ``reason`` says why a row is no bar."""
+    headers = derive(summarize(lines, ["file_name", "header"], lines="count(1)"), names=fields_of("lower(header)"))
     lacking = _lacking(("date", *TRADING_HEADERS))
-    files = derive(
-        _with_header(files, "int(greatest(array_position(transform(lines, line -> line != ''), true), 1)) - 1"),
-        file_reason=f"""CASE
+    layouts = headers.selectExpr(
+        "file_name",
+        "lines",
+        f"""CASE
             WHEN NOT endswith(file_name, '.csv') THEN 'not a .csv file'
-            WHEN content IS NULL THEN 'unreadable file'
+            WHEN header IS NULL THEN 'unreadable file'
             WHEN {lacking} != '' THEN concat('header lacks ', {lacking})
-        END""",
-        width="size(header)",
-        **{f"{column}_at": f"int(array_position(header, '{name}')) - 1" for name, column in VENDOR_NAMES.items()},
-    )
-    lines = files.selectExpr(
-        "file_name",
-        "file_reason",
-        "width",
-        "header_at",
-        *(f"{column}_at" for column in VENDOR_NAMES.values()),
-        "posexplode(IF(file_reason IS NULL, lines, slice(lines, 1, 1))) AS (line_index, line)",
+        END AS file_reason""",
+        "size(names) AS width",
+        *(f"int(array_position(names, '{name}')) - 1 AS {column}_at" for name, column in VENDOR_NAMES.items()),
     )
-    # Lines, not files, are the unit of work from here on, so one huge file does not hold up the rest.
-    lines = lines.where("file_reason IS NOT NULL OR (line_index > header_at AND line != '')").hint("rebalance")
-    lines = derive(lines, fields=fields_of("line"))
+    lines = join_summary(lines.drop("header"), layouts, ["file_name"], "lines")
+    lines = derive(lines.where("(record_no > 0) = (file_reason IS NULL)"), fields=fields_of("line"))
     text = {column: f"get(fields, {column}_at)" for column in VENDOR_NAMES.values()}
     lines = derive(
         lines,
@@ -103,7 +81,7 @@ def parse_bar_files(files: DataFrame) -> DataFrame:
     garbled = names_where({name: f"{name} IS NULL AND {text[name]} NOT IN {NULL_TEXTS}" for name in DAILY_VALUES})
     return lines.selectExpr(
         "left(file_name, length(file_name) - length('.csv')) AS ticker",
-        "line_index + 1L AS line_no",
+        "line_no",
         "bar_date",
         *DAILY_VALUES,
         "file_name",
@@ -117,36 +95,32 @@ def parse_bar_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_ticker_lists(files: DataFrame) -> DataFrame:
+def parse_ticker_lists(lines: DataFrame) -> DataFrame:
     """One row per listed entry. The ticker stands under ``Ticker``, else under ``Symbol``, else in the first column."""
-    files = derive(files, records=f"array_remove({lines_of('content')}, '')")
-    files = derive(files, header=fields_of("get(records, 0)"))
-    named = ", ".join(f"nullif(array_position(header, '{name}'), 0)" for name in ("Ticker", "Symbol"))
-    files = derive(files, ticker_at=f"int(coalesce({named}, 1)) - 1")
-    records = files.selectExpr(
-        "file_name", "ticker_at", "get(header, ticker_at) AS source_column", "posexplode(records) AS (position, record)"
+    named = ", ".join(f"nullif(array_position(names, '{name}'), 0)" for name in ("Ticker", "Symbol"))
+    entries = derive(lines.where("record_no > 0"), names=fields_of("header"))
+    return derive(entries, ticker_at=f"int(coalesce({named}, 1)) - 1").selectExpr(
+        "file_name",
+        "record_no AS list_position",
+        "get(names, ticker_at) AS source_column",
+        f"nullif(get({fields_of('line')}, ticker_at), '') AS ticker",
     )
-    entries = records.where("position > 0").hint("rebalance")
-    ticker = f"nullif(get({fields_of('record')}, ticker_at), '') AS ticker"
-    return entries.selectExpr("file_name", "bigint(position) AS list_position", "source_column", ticker)
 
 
-def parse_indicator_files(files: DataFrame) -> DataFrame:
+def parse_indicator_files(lines: DataFrame) -> DataFrame:
     """One row per dated line of the ``INDICATOR_FILES``; a value that is no number becomes null."""
     series = " ".join(f"WHEN '{file_name}' THEN '{name}'" for file_name, name in INDICATOR_FILES.items())
-    lines = files.where(f"file_name IN {tuple(INDICATOR_FILES)}").selectExpr(
-        f"CASE file_name {series} END AS series", f"posexplode({lines_of('content')}) AS (line_index, line)"
-    )
-    observations = derive(lines.where("line_index > 0"), fields="split(line, ',')").selectExpr(
-        "series",
-        "line_index + 1L AS line_no",
+    lines = lines.where(f"file_name IN {tuple(INDICATOR_FILES)} AND line_no > 1")
+    observations = derive(lines, fields="split(line, ',')").selectExpr(
+        f"CASE file_name {series} END AS series",
+        "line_no",
         f"{parsed_date('fields[0]')} AS obs_date",
         f"{parsed_number('get(fields, 1)')} AS obs_value",
     )
     return observations.where("obs_date IS NOT NULL")
 
 
-def missing_indicator_files(files: DataFrame) -> list[str]:
+def missing_indicator_files(lines: DataFrame) -> list[str]:
     """The ``INDICATOR_FILES`` that are absent, unreadable or empty."""
-    present = files.where(f"file_name IN {tuple(INDICATOR_FILES)} AND content != ''").select("file_name").collect()
-    return sorted(INDICATOR_FILES.keys() - {name for (name,) in present})
+    present = lines.where(f"file_name IN {tuple(INDICATOR_FILES)} AND record_no = 0 AND line != ''")
+    return sorted(INDICATOR_FILES.keys() - {name for (name,) in present.select("file_name").collect()})

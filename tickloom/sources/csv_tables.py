@@ -1,6 +1,6 @@
 """CSV files of any layout, read by their own headers with no schema given.
 
-The functions take a table of ``content`` and the columns that name a file, as ``csv_files.read_folder`` gives it.
+The functions take a table of ``lines``, with further columns if it takes more than its name to tell a file.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.csv_text import fields_of, lines_of, parsed_number
+from tickloom.functions.csv_text import fields_of, parsed_number
 from tickloom.functions.formulas import derive, finite, summarize
 
 log = logging.getLogger(__name__)
@@ -22,28 +22,22 @@ INTEGER = r"^[+-]?[0-9]+\z"
 FIGURES = ["total_rows", "duplicate_rows", "missing_values", "min_value", "max_value"]
 
 
-def _with_header(files: DataFrame) -> DataFrame:
-    """Add the non-empty ``lines``, and the fields of the first as ``header``, which is null if there is none."""
-    return derive(derive(files, lines=f"array_remove({lines_of('content')}, '')"), header=fields_of("get(lines, 0)"))
-
-
-def _records(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _records(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per record, ``texts`` with one text or null for each field of the header, and whether it is ``too_wide``."""
-    lines = _with_header(files).selectExpr(*keys, "size(header) AS width", "posexplode(lines) AS (position, line)")
-    # Lines, not files, are the unit of work from here on, so one huge file does not hold up the rest.
-    split = derive(lines.where("position > 0").hint("rebalance"), fields=fields_of("line"))
+    split = derive(lines.where("record_no > 0"), fields=fields_of("line"), width=f"size({fields_of('header')})")
     padded = "concat(slice(fields, 1, width), array_repeat('', width - size(fields)))"
     texts = f"transform({padded}, field -> IF(field IN {MISSING_TEXTS}, NULL, field)) AS texts"
     return split.selectExpr(*keys, texts, "size(fields) > width AS too_wide")
 
 
-def profile_columns(files: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFrame:
+def profile_columns(lines: DataFrame, keys: Sequence[str] = ("file_name",)) -> DataFrame:
     """Per file and ``column_no``: the column's name, its ``data_type`` (empty, integer, number or text) and figures.
 
-    A file without a header, or with a record wider than its header, has just column 0 of type ``unreadable``.
+    Only integer and number columns have extremes. A file without a header, or with a record wider than its header, has
+    just column 0 of type ``unreadable``.
     """
     column = [*keys, "column_no"]
-    distinct = summarize(_records(files, keys), [*keys, "texts", "too_wide"], copies="count(1)")
+    distinct = summarize(_records(lines, keys), [*keys, "texts", "too_wide"], copies="count(1)")
     cells = distinct.selectExpr(*keys, "too_wide", "copies", "posexplode(texts) AS (position, text)")
     measured = summarize(
         derive(cells, column_no="position + 1", value=parsed_number("text")),
@@ -57,7 +51,9 @@ def profile_columns(files: DataFrame, keys: Sequence[str] = ("file_name",)) -> D
         min_value=f"min({finite('value')})",
         max_value=f"max({finite('value')})",
     )
-    named = _with_header(files).selectExpr(*keys, "posexplode_outer(header) AS (position, column_name)")
+    measured = derive(measured, **{name: f"IF(data_type = 'text', NULL, {name})" for name in FIGURES[3:]})
+    headers = derive(lines.where("record_no = 0"), names=fields_of("nullif(header, '')"))
+    named = headers.selectExpr(*keys, "posexplode_outer(names) AS (position, column_name)")
     described = derive(named, column_no="coalesce(position, 0) + 1").join(measured, column, "left")
     described = described.fillna({"too_wide": False, "data_type": "empty", **dict.fromkeys(FIGURES[:3], 0)})
     described = derive(described, unreadable="too_wide OR position IS NULL").where("NOT unreadable OR column_no = 1")
@@ -66,9 +62,9 @@ def profile_columns(files: DataFrame, keys: Sequence[str] = ("file_name",)) -> D
     return described.selectExpr(*keys, *reported)
 
 
-def load_file(files: DataFrame, file_name: str) -> DataFrame | None:
+def load_file(lines: DataFrame, file_name: str) -> DataFrame | None:
     """One file as a table with its own columns and inferred types; None with a warning if missing or unreadable."""
-    file = files.where(F.col("file_name") == file_name)
+    file = lines.where(F.col("file_name") == file_name)
     columns = profile_columns(file).orderBy("column_no").collect()
     if not columns or columns[0].data_type == "unreadable":
         log.warning("The file %s is %s", file_name, "unreadable" if columns else "missing")

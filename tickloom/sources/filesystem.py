@@ -32,6 +32,20 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each file in a folder of few files, by name."""
+    system, location = _open(spark, folder)
+    if not system.exists(location):
+        raise FileNotFoundError(f"No folder at {folder}")
+    return {entry.getPath().getName(): entry.getLen() for entry in system.listStatus(location) if entry.isFile()}
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it is there."""
+    system, location = _open(spark, path)
+    system.mkdirs(location)
+
+
 def file_paths(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` of each file in a folder, empty ones included, as a distributed table. No file is opened."""
     paths = spark._jsc.binaryFiles(folder).keys().rdd()
