@@ -1,6 +1,7 @@
 import pytest
 
-from tests.support import assert_same, daily_rows, day, land, specified
+from tests.support import as_table, assert_same, daily_rows, day, land, specified
+from tickloom.operators.features import FeatureSet, daily_features
 from tickloom.plans import stores
 from tickloom.sources import filesystem, results
 from tickloom.sources.store import Store, open_store
@@ -108,3 +109,17 @@ def test_late_bars_bring_the_stored_features_to_those_of_all_bars(spark, odd_dir
         store.apply(bars.where(late))
         assert_same(store.features.read(), specified(odd_dir, "feature_matrix"))
     assert_same(store.features.read().where("ticker = 'NO_ADJ'"), untouched, tolerance=0)
+
+
+@pytest.mark.parametrize("method", ["backward_fill", "forward_fill"])
+def test_anchors_hold_across_long_gaps_and_give_way_to_a_first_adjusted_close(spark, tmp_path, method):
+    short = FeatureSet((5,), (1, 5), (1,), (5,), fill_method=method)
+    closes = [50 + (number * 37 % 11) / 3 for number in range(200)]
+    highs = [None if number % 40 > 5 or 110 < number < 195 else close + 1 for number, close in enumerate(closes)]
+    rows = daily_rows("GAPS", closes, high_price=highs, volume=range(1, 201))
+    rows += daily_rows("ADJUSTED", closes, 500, high_price=[99] * 200, adj_close=[None] * 197 + [20, 21, 19])
+    store, bars = stores.FeatureStore(spark, str(tmp_path), short), spark.createDataFrame(as_table("daily_bars", rows))
+    for condition in (f"bar_date < '{day(190)}'", f"bar_date >= '{day(190)}'"):
+        store.apply(bars.where(condition))
+    assert store.anchors.read().where("bars_seen > 26 AND horizon IS NOT NULL").count() == 1
+    assert_same(store.features.read(), daily_features(bars, short), tolerance=1e-9)

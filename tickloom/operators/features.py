@@ -21,6 +21,8 @@ INTERACTION_PAIRS = (
     ("volatility_20d", "return_5d"),
 )
 LABEL_THRESHOLD = 0.01
+# All that the features remember of the bars before their windows.
+RUNNING_STATE = (*indicators.MACD_STATE, "obv")
 NEXT_BAR = indicators.Indicators(["next_rose"], lookback=0, derived={"next_rose": "lead(price) {over} > price"})
 
 # Calendar names of the basic feature set's periods, and their lengths in trading days.
@@ -77,10 +79,15 @@ class FeatureSet:
         """All features in column order."""
         return [*self.indicator_names, *self.interactions]
 
+    @property
+    def longest_window(self) -> int:
+        """How many earlier bars a feature needs, apart from running totals and exponential averages."""
+        return max(family.lookback for family in self.families)
+
     @property
     def lookback(self) -> int:
         """How many earlier bars the windows of a cut series must see."""
-        return max(indicators.MACD_LOOKBACK, *(family.lookback for family in self.families))
+        return max(indicators.MACD_LOOKBACK, self.longest_window)
 
 
 def future_labels(bars: Series, lookahead: int, methods: Sequence[str]) -> DataFrame:
@@ -104,13 +111,16 @@ def label_formula(method: str, threshold: float = LABEL_THRESHOLD) -> str:
     return formulas[method]
 
 
-def add_features(bars: Series, feature_set: FeatureSet) -> Series:
-    """Fill the bars' gaps, and add their features and a ``label`` that is 1 if the next bar's price is higher."""
+def add_features(bars: Series, feature_set: FeatureSet, resume: bool = False) -> Series:
+    """Fill the bars' gaps, and add their features and a ``label`` that is 1 if the next bar's price is higher.
+
+    With ``resume``, a series may start with a filled bar that carries its ``RUNNING_STATE`` from an earlier run.
+    """
     closes = [name for name in ("adj_close", "close_price") if name in bars.rows.columns]
     series = fill_gaps(bars, list(dict.fromkeys([*OHLCV, *closes])), feature_set.fill_method)
-    series = indicators.add_on_balance_volume(series.add(price=f"coalesce({', '.join(closes)})"))
+    series = indicators.add_on_balance_volume(series.add(price=f"coalesce({', '.join(closes)})"), resume)
     families = [*feature_set.families, NEXT_BAR]
-    series = indicators.add_macd(series).trim(max(family.lookback for family in families))
+    series = indicators.add_macd(series, resume).trim(feature_set.longest_window)
     return indicators.add_indicators(series, *families).add(**feature_set.interactions, label=flag("next_rose"))
 
 

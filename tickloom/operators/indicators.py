@@ -133,9 +133,13 @@ def _with_changes(series: Series) -> Series:
     return series.with_row_numbers(_change=f"price - {series.lag('price')}")
 
 
-def add_on_balance_volume(series: Series) -> Series:
-    """Add ``obv``: the running sum of the volume, counted up where the price rose and down on every other bar."""
-    series = _with_changes(series).add(_flow="IF(_change > 0, 1, -1) * double(volume)")
+def add_on_balance_volume(series: Series, resume: bool = False) -> Series:
+    """Add ``obv``: the running sum of the volume, counted up where the price rose and down on every other bar.
+
+    With ``resume``, a series may start with a bar that carries its ``obv`` from an earlier run.
+    """
+    flow = "IF(_change > 0, 1, -1) * double(volume)"
+    series = _with_changes(series).add(_flow=f"coalesce(obv, {flow})" if resume else flow)
     return series.add_running_total("obv", "_flow").add(obv="IF(volume IS NULL, NULL, obv)").drop("_flow")
 
 
