@@ -10,6 +10,13 @@ Transition = Callable[[str], tuple[str, str]]
 BLOCK_SIZES = (4096, 512, 64, 8)
 
 
+def bound(formula: str, /, **values: str) -> str:
+    """A formula in which names stand for the given values. Each is worked out once and may use those before it."""
+    for name, value in reversed(values.items()):
+        formula = f"transform(array({value}), {name} -> {formula})[0]"
+    return formula
+
+
 class State:
     """The type of a state: a struct with the given fields and SQL types. Text fields would slow every step down."""
 

@@ -8,7 +8,7 @@ those orders. Several strategies fold the same packed bars, so a grid reads and
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -208,6 +208,11 @@ def accounts(feed: DataFrame, strategies: Mapping[int, Strategy]) -> DataFrame:
         "age = 0 AND refused IS TRUE AS refused",
         "IF(age = 0 AND exit_rule IS NOT NULL, balance, NULL) AS net_profit",
     )
+    return with_returns(days, keys)
+
+
+def with_returns(days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``daily_return`` and ``drawdown`` to the ``equity`` of some accounts on each date."""
     series = Series(days, keys, ["bar_date"])
     series = series.add(_previous=series.lag("equity"), _peak=f"max(equity) {series.over(SO_FAR)}")
     return derive(
