@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpora import by_id, messy_table, table
 from tickloom.llm.pii import find_personal_data, fit_tagger, pattern_spans, redacted, tagged_spans
 from tickloom.llm.pii_examples import synthetic_examples
+from tickloom.llm.pii_features import ATTRIBUTES, Tokens, _attributes
 from tickloom.llm.semi_markov import Lattice, SemiMarkovField
 
 
@@ -84,6 +85,38 @@ def test_dynamic_programming_agrees_with_listing_all_segmentations(seed):
         assert found == pytest.approx(np.average(counted, axis=0, weights=np.exp(totals)))
 
 
+def test_tokens_and_their_attributes_are_those_of_a_plain_split():
+    random, parts = Random(0), [*"aaaéZÉǅ7٣日😀_.@ \n\t\x85²", "at", "Mr", "DOB", "dot", " ", " "]
+    texts = ["".join(random.choices(parts, k=random.randrange(12))) for _ in range(3_000)]
+    tokens = Tokens.of(texts)
+    for text, first, end in zip(texts, tokens.bounds, tokens.bounds[1:]):
+        matches = list(re.finditer(r"[^\W_]+|\n|\S", text))
+        for before, match, place in zip([None, *matches], matches, range(end - len(matches), end)):
+            found = [tokens.attributes[name][tokens.types[place]] for name in [*ATTRIBUTES, "spaced"]]
+            assert found == [*_attributes(match[0]), not before or before.end() < match.start()]
+        assert [*zip(tokens.starts[first + 3 : end], tokens.ends[first + 3 : end])] == [m.span() for m in matches]
+
+
+@pytest.mark.parametrize("noise", [0, 0.8], ids=["trained", "erratic"])
+def test_tagging_equals_a_plain_pass_over_every_span(field, monkeypatch, noise):
+    monkeypatch.setattr("tickloom.llm.pii_features.TOKENS_AT_ONCE", 1_000)
+    weights = field.weights + np.random.default_rng(0).normal(noise / 2, noise, field.weights.shape).astype(np.float32)
+    model, texts = SemiMarkovField(weights, field.transitions), [text for text, _ in synthetic_examples(300, seed=2)]
+    tokens = Tokens.of(["".join(texts[:200]), "", *texts[200:]])
+    assert model.best_segments(tokens.promising(model)) == model.best_segments([tokens.lattice()]) != []
+
+
+def test_a_tagger_finds_names_without_cues_if_it_has_learnt_such():
+    examples = [("we met Gina Olsen later on", [("name", 7, 17)]), ("Then we left. Nobody came", [])] * 400
+    text = "some filler " * 1_000 + "and then Karl Berg came"
+    assert tagged_spans(fit_tagger(examples), [text]) == [[("name", len(text) - 14, len(text) - 5)]]
+
+
+def test_prose_around_the_word_at_is_no_email(field):
+    random, words = Random(3), ["at", "At", "the", "house", "stood", "Then", "again,", "door.", "end.\n"]
+    assert not any(tagged_spans(field, [" ".join(random.choices(words, k=500)) for _ in range(200)]))
+
+
 def test_held_out_examples_are_tagged_with_their_exact_bounds_and_kinds(field):
     texts, entities = zip(*synthetic_examples(1_500, seed=1))
     found = tagged_spans(field, texts)

@@ -17,7 +17,7 @@ from tickloom.llm.arrays import text_slices
 from tickloom.llm.corpus import texts
 from tickloom.llm.parcels import Batches
 from tickloom.llm.pii_examples import Example, synthetic_examples
-from tickloom.llm.pii_features import CUES, FEATURE_BITS, MAX_TOKENS, Tokens, luhn_sum
+from tickloom.llm.pii_features import FEATURE_BITS, MAX_TOKENS, Tokens, luhn_sum
 from tickloom.llm.semi_markov import Lattice, Segment, SemiMarkovField, train
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
@@ -30,11 +30,6 @@ IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
-# Every entity holds one of these signs or words, or follows one. Only the text around them has candidate spans.
-TRIGGER_WORDS = "|".join(word for role in ("title", "naming", "dot") for word in CUES[role].split())
-TRIGGER = rf"[0-9@]|[\[(]at[\])]|\b(?i:{TRIGGER_WORDS})\b"
-REACH = 64
-SLICE_BYTES = 1 << 18
 EXAMPLES, BATCH_EXAMPLES = 12_000, 32
 SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("by_pattern", pa.bool_())])
 
@@ -83,24 +78,12 @@ def fit_tagger(examples: Iterable[Example] | None = None) -> SemiMarkovField:
     return train(SemiMarkovField.untrained(1 << FEATURE_BITS, len(KINDS)), batches(worded))
 
 
-def _regions(text: str) -> list[list[int]]:
-    regions = []
-    for match in re.finditer(TRIGGER, text):
-        if regions and match.start() - REACH <= regions[-1][1]:
-            regions[-1][1] = match.end() + REACH
-        else:
-            regions.append([max(match.start() - REACH, 0), match.end() + REACH])
-    return regions
-
-
-def tagged_spans(field: SemiMarkovField, documents: Sequence[str]) -> list[list[Span]]:
-    """The entities of each text's best segmentation."""
-    regions = [(number, *region) for number, text in enumerate(documents) for region in _regions(text)]
-    tokens = Tokens.of([documents[number][start:end] for number, start, end in regions])
-    found = [[] for _ in documents]
-    for first, end, kind in field.best_segments(tokens.lattices()):
-        number, offset, _ = regions[tokens.bounds.searchsorted(first, "right") - 1]
-        found[number].append((KINDS[kind], offset + int(tokens.starts[first]), offset + int(tokens.ends[end - 1])))
+def tagged_spans(field: SemiMarkovField, documents: Sequence[str] | pa.Array) -> list[list[Span]]:
+    """The entities of the best segmentation of each whole text."""
+    tokens, found = Tokens.of(documents), [[] for _ in range(len(documents))]
+    for first, end, kind in field.best_segments(tokens.promising(field)):
+        span = KINDS[kind], int(tokens.starts[first]), int(tokens.ends[end - 1])
+        found[tokens.bounds.searchsorted(first, "right") - 1].append(span)
     return found
 
 
@@ -116,7 +99,8 @@ def find_personal_data(docs: DataFrame, field: SemiMarkovField) -> DataFrame:
     """Per document ``doc_id`` and ``spans``: ``kind``, ``start``, ``end`` (code points, exclusive) and ``by_pattern``.
 
     All ``pattern_spans`` are there, even where two kinds overlap, and so are the field's entities that overlap none of
-    them. They are ordered by start and then as in ``KINDS``. Whole texts are searched, and nothing is shuffled.
+    them. They are ordered by start and then as in ``KINDS``. The field scores every span of a text, however long that
+    is, and nothing is shuffled.
 
     A null or empty text has no spans. Rows without an id are left out, a repeated id is one document, other columns
     are ignored, and no rows give no rows.
@@ -124,11 +108,12 @@ def find_personal_data(docs: DataFrame, field: SemiMarkovField) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((field.weights, field.transitions))
 
     def search(batches: Batches) -> Batches:
-        for rows in text_slices(batches, SLICE_BYTES):
-            suspects = np.flatnonzero(pc.match_substring_regex(rows["text"], TRIGGER.replace(r"\b", "")))
-            documents, spans = rows["text"].take(suspects).to_pylist(), [[]] * len(rows)
-            for row, text, tagged in zip(suspects, documents, tagged_spans(SemiMarkovField(*shared.value), documents)):
-                spans[row] = _all_spans(text, tagged)
+        for rows in text_slices(batches):
+            spans = tagged_spans(SemiMarkovField(*shared.value), rows["text"])
+            # Each of the patterns needs one of these signs.
+            has_signs = np.asarray(pc.match_substring_regex(rows["text"], "[0-9@]"))
+            for row in np.flatnonzero(has_signs | list(map(bool, spans))):
+                spans[row] = _all_spans(rows["text"][row].as_py(), spans[row])
             yield pa.record_batch({"doc_id": rows["doc_id"], "spans": pa.array(spans, pa.list_(SPAN_TYPE))})
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long, by_pattern: boolean>>"

@@ -92,6 +92,9 @@ DECOYS = [
 ]
 DATES = ["####-##-##", "##/##/####", "##.##.####", "## {Month} ####", "{Month} #, ####", "{Month} ##, ####"]
 LOCAL_PARTS = ["{word}", "{word}.{word}", "{word}.##", "{word}_{word}", "{word}##"]
+# Cue words that ordinary sentences are full of.
+EVERYDAY_CUES = ["at", "at", "at", "At", "may", "name", "dear", "born", "road", "drive"]
+PROSE_SHARE = 0.15
 HOSTS = ["{word}", "{word}.{word}", "{word}#.{word}"]
 
 
@@ -140,11 +143,21 @@ def _separator(random: Random) -> str:
     return random.choices([" ", ", ", ". ", ".\n", "\n", f"{signs} ", f" {signs} "], [20, 3, 3, 1, 1, 3, 1])[0]
 
 
+def _prose(random: Random) -> str:
+    """Running text without any entity."""
+    words = [random.choice(EVERYDAY_CUES) if random.random() < 0.12 else FIELDS["word"](random) for _ in range(24)]
+    text = "".join(word + random.choices([" ", ", ", ". ", ".\n", " | "], [30, 3, 3, 1, 1])[0] for word in words)
+    return re.sub(r"(?<=\.\s)[a-z]", lambda match: match[0].upper(), text)
+
+
 def synthetic_examples(count: int, seed: int = 0) -> Iterator[Example]:
-    """Short texts of filler words around two entities or decoys each."""
+    """Short texts of filler words around two entities or decoys each, and some of plain prose."""
     random = Random(seed)
     templates = [(kind, template) for kind, forms in TEMPLATES.items() for template in forms]
     for _ in range(count):
+        if random.random() < PROSE_SHARE:
+            yield _prose(random), []
+            continue
         text, entities = _filler(random), []
         for _ in range(2):
             if random.random() < 0.5:

@@ -11,17 +11,22 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from tickloom.llm.arrays import bounds_of
-from tickloom.llm.semi_markov import Lattice
+from tickloom.llm.arrays import binary_column, bounds_of, flat, owners
+from tickloom.llm.semi_markov import PRIOR, Lattice, SemiMarkovField
 from tickloom.llm.words import GOLDEN, chain
 
 MAX_TOKENS = 16
 FEATURE_BITS = 18
 CONTEXT = 3
-TOKENS_AT_ONCE = 4_096
-TOKEN = re.compile(r"[^\W_]+|\n|\S")
+TOKENS_AT_ONCE = 1 << 18
+# Scores are summed in single precision, so a bound must clear the floor by more than their rounding.
+MARGIN = 1e-3
+# The classes of characters. A token is a run of the last three, or a single mark, of which the line feed is one.
+SPACE, MARK, SMALL, CAPITAL, OTHER = range(5)
 
 # Words that announce or belong to personal data, by role.
 CUES = {
@@ -35,7 +40,14 @@ CUES = {
 }
 ROLES = {word: role for role, words in CUES.items() for word in words.split()}
 ROLE_BITS = {role: 1 << number for number, role in enumerate(CUES)}
-ATTRIBUTES = ["shape", "outline", "mark", "role", "digits", "letters", "large", "even_sum", "odd_sum"]
+# Marks that tell what a span is wherever they stand in it.
+SIGN_BITS = {sign: 1 << number for number, sign in enumerate("@.,[(\n")}
+ATTRIBUTES = ["shape", "outline", "mark", "role", "sign", "digits", "letters", "large", "even_sum", "odd_sum"]
+SPAN_FACTS = ["shape", "outline", "marks", "roles", "signs", "digits", "letters", "large", "even_sum", "odd_sum"]
+# The blank token, and two that stand for all ordinary words: in small letters, and with a capital first.
+STAND_INS = ["", "word", "Word"]
+
+Facts = dict[str, np.ndarray]
 
 
 def luhn_sum(digits: str) -> int:
@@ -59,76 +71,163 @@ def _attributes(token: str) -> tuple[int, ...]:
     large = len(number) > 3 or int(number or 0) > 255
     sums = luhn_sum(number[-20:]), luhn_sum(number[-20:] + "0")
     is_mark, has_letters = not token.isalnum(), token.isalnum() and not number
-    return *hashes, is_mark, ROLE_BITS.get(role, 0), len(number), has_letters, large, *sums
+    return *hashes, is_mark, ROLE_BITS.get(role, 0), SIGN_BITS.get(token, 0), len(number), has_letters, large, *sums
+
+
+def _class_of(sign: str) -> int:
+    if not sign.isalnum():
+        return SPACE if sign.isspace() and sign != "\n" else MARK
+    return OTHER if not sign.isalpha() else SMALL if sign.islower() else CAPITAL if sign.isupper() else OTHER
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each key that exactly the equal ones share, and for each number one place where it occurs."""
+    encoded = pa.array(keys).dictionary_encode()
+    numbers, places = encoded.indices.to_numpy().astype(np.int64), np.empty(len(encoded.dictionary), np.int64)
+    places[numbers] = np.arange(len(keys))
+    return numbers, places
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of some passages in one sequence, with a few blank ones before each and after the last."""
+    """The tokens of some passages in one sequence, with a few blank ones before each and after the last.
+
+    Tokens that no feature can tell apart are of one type, and ``attributes`` holds a value for each type.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
     bounds: np.ndarray
-    attributes: dict[str, np.ndarray]
+    types: np.ndarray
+    attributes: Facts
 
     @classmethod
-    def of(cls, passages: Sequence[str]) -> Tokens:
+    def of(cls, passages: Sequence[str] | pa.Array) -> Tokens:
         """Split into runs of letters and digits, line feeds and single other signs."""
-        blanks, numbers, found, counts = [(0, -1, -1)] * CONTEXT, {"": 0}, [], []
-        for passage in passages:
-            tokens = [(numbers.setdefault(match[0], len(numbers)), *match.span()) for match in TOKEN.finditer(passage)]
-            found += blanks + tokens
-            counts.append(CONTEXT + len(tokens))
-        number, starts, ends = np.array(found + blanks).T
-        attributes = dict(zip(ATTRIBUTES, np.array(list(map(_attributes, numbers)), np.uint64).T[:, number]))
-        attributes["spaced"] = ((starts != np.roll(ends, 1)) | (number == 0)).astype(np.uint64)
-        return cls(starts, ends, bounds_of(np.array(counts, np.int64)), attributes)
-
-    def lattices(self) -> Iterator[Lattice]:
-        """The whole lattice in parts of bounded size."""
-        for first in range(0, len(self.starts), TOKENS_AT_ONCE):
-            yield self.lattice(first, first + TOKENS_AT_ONCE)
-
-    def lattice(self, first: int = 0, end: int | None = None) -> Lattice:
-        """All spans of up to ``MAX_TOKENS`` tokens within one passage that start in the given range."""
-        of, starts = self.attributes, first + np.flatnonzero(self.starts[first:end] >= 0)
-        names = ["shape", "outline", "marks", "roles", "digits", "letters", "large", "even_sum", "odd_sum"]
-        span, parts = {name: np.zeros(len(starts), np.uint64) for name in names}, []
+        passages = passages if isinstance(passages, pa.Array) else pa.array(passages, pa.string())
+        data, limits = flat(passages)[0], bounds_of(pc.utf8_length(passages).to_numpy())
+        points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+        table = np.bincount(points, minlength=1).astype(bool).view(np.uint8)
+        table[table > 0] = [_class_of(chr(point)) for point in np.flatnonzero(table)]
+        classes, joined = table[points], np.zeros(len(points) + 1, bool)
+        joined[1:-1] = (classes[1:] > MARK) & (classes[:-1] > MARK)
+        joined[limits] = False
+        starts = np.flatnonzero((classes > SPACE) > joined[:-1])
+        ends = np.flatnonzero((classes > SPACE) > joined[1:]) + 1
+
+        offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        with_gaps = binary_column(data, np.append(offsets[np.column_stack([starts, ends])], len(data)))
+        spelled, first = with_gaps.take(2 * np.arange(len(starts))).view(pa.string()), classes[starts]
+        is_plain = (first == SMALL) | ((first == CAPITAL) & (ends - starts > 1))
+        is_plain[starts.searchsorted(np.flatnonzero(joined[:-1] & (classes > SMALL)), "right") - 1] = False
+        special = np.flatnonzero(is_plain <= np.asarray(pc.is_in(pc.utf8_lower(spelled), pa.array(list(ROLES)))))
+        encoded, numbers = spelled.take(special).dictionary_encode(), first.astype(np.int64) - MARK
+        numbers[special] = len(STAND_INS) + encoded.indices.to_numpy()
+        spellings, alike = STAND_INS + encoded.dictionary.to_pylist(), {}
+        types = [alike.setdefault(_attributes(token), len(alike)) for token in spellings]
+        attributes = dict(zip(ATTRIBUTES, np.array(list(alike), np.uint64).T.repeat(2, axis=1)))
+        attributes["spaced"] = np.tile(np.uint64([0, 1]), len(alike))
+
+        bounds = starts.searchsorted(limits)
+        blanks, before = bounds.repeat(CONTEXT), limits[owners(bounds)]
+        starts, ends = np.insert(starts - before, blanks, -1), np.insert(ends - before, blanks, -1)
+        types = 2 * np.insert(np.take(types, numbers), blanks, 0) + ((starts != np.roll(ends, 1)) | (starts < 0))
+        return cls(starts, ends, bounds + CONTEXT * np.arange(len(bounds)), types, attributes)
+
+    def lattice(self) -> Lattice:
+        """All spans of up to ``MAX_TOKENS`` tokens within one passage."""
+        starts = np.flatnonzero(self.starts >= 0)
+        span, parts = dict.fromkeys(SPAN_FACTS, np.zeros(len(starts), np.uint64)), []
         for extent in range(MAX_TOKENS):
             inside = self.starts[starts + extent] >= 0
-            starts, span = starts[inside], {name: values[inside] for name, values in span.items()}
-            span = _extended(span, {name: values[starts + extent] for name, values in of.items()}, extent)
-            parts.append((starts, np.full(len(starts), extent), self._features(span, starts, extent)))
+            starts = starts[inside]
+            span = self._extend(span, inside, starts, extent)
+            features = [self._inner(span, starts, extent), self._before(starts), self._after(starts + extent + 1)]
+            parts.append((starts, np.full(len(starts), extent), np.hstack(features)))
         return Lattice(*map(np.concatenate, zip(*parts)))
 
-    def _features(self, span: dict[str, np.ndarray], first: np.ndarray, extent: int) -> np.ndarray:
-        shape, outline, spaced, role = (self.attributes[name] for name in ("shape", "outline", "spaced", "role"))
-        after, length, has_letters = first + extent + 1, np.uint64(extent), span["letters"] > 0
-        cues = role[first - 1] | role[first - 2] | role[first - 3]
+    def promising(self, field: SemiMarkovField) -> Iterator[Lattice]:
+        """In parts, those spans of the whole ``lattice`` that score above the field's floor as some kind.
+
+        Every span is scored, but spans of the same types share that work, and so do equal contexts. Text has few of
+        either. A span is first held against the sum of the best scores of its inside and of its two contexts.
+        """
+        for first in range(0, len(self.starts), TOKENS_AT_ONCE):
+            if len(starts := first + np.flatnonzero(self.starts[first : first + TOKENS_AT_ONCE] >= 0)):
+                yield from self._promising(field, starts)
+
+    def _promising(self, field: SemiMarkovField, starts: np.ndarray) -> Iterator[Lattice]:
+        count, needed = len(self.attributes["shape"]), field.floor - PRIOR - MARGIN
+        # Three neighbouring types decide the context before the last of them, and that after the first.
+        lowest, highest = starts[0] - 2, min(starts[-1] + MAX_TOKENS + 2, len(self.types))
+        near = self.types[lowest:highest]
+        triples, seen = _distinct(_distinct(near[:-2] * count + near[1:-1])[0] * count + near[2:])
+        before, after = self._before(lowest + seen + 2), self._after(lowest + seen + 1)
+        before_scores, after_scores = field.summed(before), field.summed(after)
+        best_before, best_after = before_scores.max(axis=1)[triples], after_scores.max(axis=1)[triples]
+
+        spans, seen = _distinct(self._cues(starts))
+        span = dict.fromkeys(SPAN_FACTS, np.zeros(len(seen), np.uint64))
+        for extent in range(MAX_TOKENS):
+            inside = self.starts[starts + extent] >= 0
+            starts, shorter = starts[inside], spans[inside]
+            spans, seen = _distinct(shorter * count + self.types[starts + extent])
+            span = self._extend(span, shorter[seen], starts[seen], extent)
+            inner_scores = field.summed(inner := self._inner(span, starts[seen], extent))
+            left, right = starts - lowest - 2, starts - lowest + extent
+            hopeful = np.flatnonzero(inner_scores.max(axis=1)[spans] + best_before[left] + best_after[right] > needed)
+            own, left, right = spans[hopeful], triples[left[hopeful]], triples[right[hopeful]]
+            if (kept := (inner_scores[own] + before_scores[left] + after_scores[right] > needed).any(axis=1)).any():
+                features = np.hstack([inner[own[kept]], before[left[kept]], after[right[kept]]])
+                yield Lattice(starts[hopeful[kept]], np.full(len(features), extent), features)
+
+    def _of(self, name: str, places: np.ndarray) -> np.ndarray:
+        return self.attributes[name][self.types[places]]
+
+    def _cues(self, first: np.ndarray) -> np.ndarray:
+        return np.bitwise_or.reduce([self._of("role", first - back) for back in range(1, CONTEXT + 1)])
+
+    def _extend(self, spans: Facts, chosen: np.ndarray, first: np.ndarray, extent: int) -> Facts:
+        types = self.types[first + extent]
+        token = {name: values[types] for name, values in self.attributes.items()}
+        return _extended({name: values[chosen] for name, values in spans.items()}, token, extent)
+
+    def _inner(self, span: Facts, first: np.ndarray, extent: int) -> np.ndarray:
+        length, has_letters = np.uint64(extent), span["letters"] > 0
         templates = [
             (span["shape"],),
             (span["outline"],),
-            (span["outline"], cues),
+            (span["outline"], self._cues(first)),
             (span["marks"], has_letters, length),
             (span["marks"], has_letters, span["large"]),
             (span["roles"], length),
+            (span["roles"], span["signs"], has_letters),
             (span["digits"], span["even_sum"] % 10 == 0, has_letters),
-            (shape[first], outline[after - 1], span["roles"]),
-            (outline[first - 1], spaced[first], outline[first]),
-            (outline[first - 2], spaced[first - 1], outline[first - 1], spaced[first]),
-            (outline[after - 1], spaced[after], outline[after]),
-            (spaced[after], outline[after], spaced[after + 1], outline[after + 1]),
+            (self._of("shape", first), self._of("outline", first + extent), span["roles"]),
         ]
-        features = np.empty((len(first), len(templates)), np.int32)
-        for number, values in enumerate(templates):
-            hashes = np.full(len(first), number + 1, np.uint64)
-            for value in values:
-                hashes = (hashes * GOLDEN ^ hashes >> 29) + value
-            features[:, number] = hashes * GOLDEN >> 64 - FEATURE_BITS
-        return features
+        return _hashed(templates, 1)
+
+    def _before(self, first: np.ndarray) -> np.ndarray:
+        outline, spaced = ([self._of(name, first - back) for back in range(3)] for name in ("outline", "spaced"))
+        return _hashed([(outline[1], spaced[0], outline[0]), (outline[2], spaced[1], outline[1], spaced[0])], 10)
+
+    def _after(self, after: np.ndarray) -> np.ndarray:
+        outline, spaced = ([self._of(name, after + on) for on in (-1, 0, 1)] for name in ("outline", "spaced"))
+        return _hashed([(outline[0], spaced[1], outline[1]), (spaced[1], outline[1], spaced[2], outline[2])], 12)
+
+
+def _hashed(templates: Sequence[tuple], first_number: int) -> np.ndarray:
+    """One column of feature numbers per template."""
+    features = np.empty((len(templates), len(templates[0][0])), np.int32)
+    for number, (row, values) in enumerate(zip(features, templates), first_number):
+        hashes = np.full(len(row), number, np.uint64)
+        for value in values:
+            hashes = (hashes * GOLDEN ^ hashes >> 29) + value
+        row[:] = hashes * GOLDEN >> 64 - FEATURE_BITS
+    return features.T
 
 
-def _extended(span: dict[str, np.ndarray], token: dict[str, np.ndarray], extent: int) -> dict[str, np.ndarray]:
+def _extended(span: Facts, token: Facts, extent: int) -> Facts:
     """What is known about spans once each has taken in one more token."""
     gap, shifts = token["spaced"] * np.uint64(extent > 0), token["digits"] & 1 == 1
     marks = chain(span["marks"], token["mark"] * token["shape"] + gap)
@@ -137,6 +236,7 @@ def _extended(span: dict[str, np.ndarray], token: dict[str, np.ndarray], extent:
         "outline": chain(span["outline"], token["outline"] + gap),
         "marks": np.where(token["mark"] | gap, marks, span["marks"]),
         "roles": span["roles"] | token["role"],
+        "signs": span["signs"] | token["sign"],
         "large": span["large"] | token["large"],
         "digits": span["digits"] + token["digits"],
         "letters": span["letters"] + token["letters"],

@@ -43,20 +43,28 @@ class SemiMarkovField:
         """A field that finds nothing."""
         return cls(np.zeros((features, kinds), np.float32), np.zeros((kinds, kinds)))
 
+    @property
+    def floor(self) -> float:
+        """A span that scores no more than this cannot beat outside tokens, whatever its transitions."""
+        return -2 * max(0.0, self.transitions.max())
+
+    def summed(self, features: np.ndarray) -> np.ndarray:
+        """For each row of feature numbers, the sum of their weights for each kind."""
+        sums = np.zeros((len(features), len(self.transitions)), np.float32)
+        for column in features.T:
+            sums += self.weights.take(column, axis=0)
+        return sums
+
     def scores(self, lattice: Lattice) -> np.ndarray:
         """The score of each span as each kind."""
-        scores = np.full((len(lattice.starts), len(self.transitions)), PRIOR, np.float32)
-        for column in lattice.features.T:
-            scores += self.weights.take(column, axis=0)
-        return scores
+        return PRIOR + self.summed(lattice.features)
 
     def best_segments(self, lattices: Iterable[Lattice]) -> list[Segment]:
         """The entities of the best segmentation of one token sequence, whose lattice may come in parts.
 
-        Viterbi's algorithm chooses boundaries and kinds jointly. It skips only spans that score too low to beat
-        outside tokens even with the best transition on both sides.
+        Viterbi's algorithm chooses boundaries and kinds jointly. It skips only spans that do not exceed the ``floor``.
         """
-        floor, starting, ending = -2 * max(0.0, self.transitions.max()), defaultdict(list), defaultdict(dict)
+        floor, starting, ending = self.floor, defaultdict(list), defaultdict(dict)
         for lattice in lattices:
             scores = self.scores(lattice)
             spans, kinds = np.nonzero(scores > floor)
