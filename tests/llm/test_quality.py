@@ -51,6 +51,30 @@ def test_gradients_agree_with_finite_differences():
         assert loss(name, change) - loss(name, -change) == pytest.approx(2 * (gradients[name] * change).sum(), rel=1e-4)
 
 
+def plain_probability(weights, data):
+    evidence = []
+    for start in [*range(0, len(data) - 256, 251), max(len(data) - 256, 0)]:
+        chunk = data[start : start + 256].ljust(256, b"\xff")
+        echoes = [end >= 23 and chunk[end - 3 : end + 1] in chunk[end - 23 : end] for end in range(256)]
+        embedded = [weights["embedding"][byte] + echo * weights["echo"] for byte, echo in zip(chunk, echoes)]
+        peaks = np.max([weights["filters"] @ np.concatenate(embedded[at : at + 6]) for at in range(251)], axis=0)
+        hidden = np.maximum((peaks + weights["filter_bias"]) @ weights["hidden"] + weights["hidden_bias"], 0)
+        evidence.append(hidden @ weights["output"])
+    return 1 / (1 + np.exp(-np.mean(evidence) - weights["output_bias"][0]))
+
+
+def test_scores_equal_a_plain_pass_over_each_chunk(network):
+    texts = ["é", "ho " * 99, sample(Random(3), True, 400), sample(Random(3), True, 30) + sample(Random(4), False, 30)]
+    expected = [plain_probability(network.weights, text.encode()) for text in texts]
+    assert network.probabilities(Chunks.of(pa.array(texts))) == pytest.approx(expected, rel=1e-3)
+
+
+def test_the_sample_is_bounded_by_taking_fewer_texts_and_not_shorter_ones(spark, monkeypatch):
+    monkeypatch.setattr("tickloom.llm.quality.train", lambda chunks, *_: np.diff(chunks.bounds).tolist())
+    labels = local_table(spark, [(doc_id, 1) for doc_id in range(6)], LABELS)
+    assert fit_classifier(table(spark, ["x" * 25_100] * 5 + ["x" * 90_000]), labels, max_bytes=80_000) == [100] * 3
+
+
 def test_the_whole_text_counts(spark, network):
     random = Random(1)
     start, good, bad = sample(random, True, 2_000), sample(random, True, 20_000), sample(random, False, 20_000)
@@ -62,7 +86,7 @@ def test_an_untidy_table_is_scored_by_its_texts_alone(spark, network):
     good, bad = sample(Random(2), True), sample(Random(2), False)
     docs, texts = messy_table(spark, [good, bad, good])
     scores = by_id(score_quality(docs, network))
-    expected = network.probabilities(Chunks.of(pa.array(texts.values())))
+    expected = network.probabilities(Chunks.of(pa.array(texts.values()))) * list(map(bool, texts.values()))
     assert [scores[doc_id]["score"] for doc_id in texts] == pytest.approx(expected.tolist())
     assert 0 <= expected.min() <= expected[1] < 0.5 < expected[0] == expected[2] <= expected.max() <= 1
 

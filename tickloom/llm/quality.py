@@ -9,49 +9,50 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.llm.arrays import binary_column, flat, text_slices
-from tickloom.llm.byte_network import CHUNK, ByteNetwork, Chunks, train
-from tickloom.llm.corpus import documents, texts
-from tickloom.llm.parcels import Batches
+from tickloom.functions.arrow import local_table
+from tickloom.llm.arrays import text_slices
+from tickloom.llm.byte_network import ByteNetwork, Chunks, train
+from tickloom.llm.corpus import documents, stage, texts
 from tickloom.sources import filesystem
+from tickloom.sources.workspace import temporary_scope
 
 
 def fit_classifier(
     docs: DataFrame,
     labels: DataFrame,
     max_documents: int = 8_000,
-    max_chunks: int = 16,
+    max_bytes: int = 32 << 20,
     steps: int = 800,
     seed: int = 0,
 ) -> ByteNetwork:
     """Learn ``labels.quality`` (0 or 1, by ``doc_id``) from the texts alone.
 
-    The sample is bounded: the ``max_documents`` labelled documents with the smallest hashes, and of each at most
-    ``max_chunks`` chunks spread over its whole text, which makes 33 MB at most by default. Other label values and
-    documents with contradicting labels are ignored. Without any label, the network gives every text 0.5.
+    The sample is bounded: of the ``max_documents`` labelled documents with the smallest hashes, those that in this
+    order still fit into ``max_bytes``. Their texts are kept whole. Other label values and documents with contradicting
+    labels are ignored. Without any label, the network gives every text 0.5.
     """
     docs = texts(docs)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     usable = known.where("label IN (0, 1)").join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = usable.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(max_documents)
-
-    def cut(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
-            chunks = Chunks.of(rows["text"]).spread(np.arange(len(rows)), max_chunks)
-            packed = binary_column(chunks.rows.ravel(), chunks.bounds * CHUNK)
-            yield rows.drop_columns("text").append_column("chunks", packed)
-
-    sample = docs.join(F.broadcast(chosen), "doc_id").mapInArrow(cut, "doc_id long, label double, chunks binary")
-    sample = sample.toArrow().sort_by("doc_id")
-    data, bounds = flat(sample["chunks"].combine_chunks())
-    return train(Chunks(data.reshape(-1, CHUNK), bounds // CHUNK), sample["label"].to_numpy().astype(int), steps, seed)
+    lot = F.xxhash64("doc_id", F.lit(seed))
+    chosen = usable.orderBy(lot, "doc_id").limit(max_documents)
+    with temporary_scope():
+        drawn, fitting, room = stage(docs.join(F.broadcast(chosen), "doc_id")), [], max_bytes
+        for _, doc_id, size in sorted(drawn.select(lot, "doc_id", F.octet_length("text")).collect()):
+            if size <= room:
+                fitting.append((doc_id,))
+                room -= size
+        sample = drawn.join(F.broadcast(local_table(docs.sparkSession, fitting, "doc_id long")), "doc_id")
+        sample = sample.toArrow().sort_by("doc_id")
+    return train(Chunks.of(sample["text"].combine_chunks()), sample["label"].to_numpy().astype(int), steps, seed)
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork, threshold: float = 0.5) -> DataFrame:
     """Per document ``doc_id``, ``score`` (the probability of label 1) and ``predicted`` (1 from the threshold on).
 
-    Every byte of a text is seen, and nothing is shuffled. A null or empty text is scored as one chunk of padding. Rows
-    without an id are left out, a repeated id is one document, other columns are ignored, and no rows give no rows.
+    Every byte of a text is seen, however long it is, and nothing is shuffled. A null or empty text has nothing to learn
+    from, so a trained network scores it 0. Rows without an id are left out, a repeated id is one document, other
+    columns are ignored, and no rows give no rows.
     """
     scores = texts(docs).select("doc_id", _score(network).alias("score"))
     return scores.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
@@ -67,7 +68,9 @@ def _score(network: ByteNetwork) -> Column:
         slices = text_slices([pa.record_batch({"text": column})])
         return pa.array(np.concatenate([[], *(network.probabilities(Chunks.of(rows["text"])) for rows in slices)]))
 
-    return F.arrow_udf(score, "double")(F.coalesce(F.col("text").cast("string"), F.lit("")))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    scores, is_trained = F.arrow_udf(score, "double")(text), network.weights["output"].any()
+    return F.when(text == "", 0.0).otherwise(scores) if is_trained else scores
 
 
 def save_classifier(spark: SparkSession, network: ByteNetwork, path: str) -> None:
