@@ -23,6 +23,9 @@ ODD_TEXTS = [
     "WORD",
     "\n\nword\n",
     "É é non-breaking space \x00 \x1c \x85 😀 日本語",
+    # The second word was made to have the same quick fingerprint as the first.
+    "responsibilities",
+    "nbailpsb(?:=ff02",
     "x" * 70_000,
     "same " * 3_000,
 ]

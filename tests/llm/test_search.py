@@ -55,7 +55,7 @@ def test_blocks_are_skipped_without_losing_a_hit():
     queries = {number: " ".join(sorted(set(prose(random, 4, 300)))) for number in range(20)}
     shard = Shard.of(pa.record_batch({"doc_id": list(texts), "text": list(texts.values())}))
     bm25, words = Bm25(len(texts), shard.lengths.mean(), 1.2, 0.75), Words.of(pa.array(queries.values()))
-    terms = words.hashes().view(np.int64)
+    terms = words.identities().view(np.int64)
     batch = QueryBatch(terms, bm25.rarity(shard.list_lengths[shard.terms.searchsorted(terms)]), words.bounds, 3)
     batch.search(shard, bm25.saturation(shard), block=16)
     assert batch.results()[1].tolist() == [hit[2] for hit in brute_force(queries, texts, 3)]

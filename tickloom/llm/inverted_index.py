@@ -44,7 +44,7 @@ class Shard:
         and similar weights, which keeps the maxima of blocks low.
         """
         split = (Words.of(part["text"], lower=True) for part in text_slices([rows]))
-        hashes, lengths = map(np.concatenate, zip(*((words.hashes(), words.counts) for words in split)))
+        hashes, lengths = map(np.concatenate, zip(*((words.identities(), words.counts) for words in split)))
         encoded = pa.array(hashes.view(np.int64)).dictionary_encode()
         terms, ranks = np.unique(encoded.dictionary.to_numpy(), return_inverse=True)
         pairs = ranks[encoded.indices.to_numpy()] << 16 | owners(bounds_of(lengths))

@@ -42,8 +42,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = 80, busy_lines: int =
     ``percent`` of the union of their word sets, with A to Z in lower case. That is judged on the input: the earlier
     line may be removed itself. Lines without words stay.
 
-    A null text is an empty text, which is one blank line. Rows without an id are left out, a repeated id is one
-    document, other columns are ignored, and no rows give no rows.
+    Texts of any length are processed whole. A null text is an empty text, which is one blank line. Rows without an id
+    are left out, a repeated id is one document, other columns are ignored, and no rows give no rows.
     """
     check_percent(percent)
     docs = texts(docs)
@@ -91,7 +91,7 @@ class _TokenSets:
     @classmethod
     def of(cls, lines: pa.Array, rarity: np.ndarray | None = None) -> _TokenSets:
         words = Words.of(lines, lower=True)
-        tokens, worded = words.hashes() >> (64 - TOKEN_BITS), np.flatnonzero(words.counts)
+        tokens, worded = words.identities() >> (64 - TOKEN_BITS), np.flatnonzero(words.counts)
         if rarity is not None:
             tokens |= rarity[_slots(tokens)].astype(np.uint64) << TOKEN_BITS
         tokens, bounds = sorted_sets(tokens, bounds_of(words.counts[worded]))

@@ -28,7 +28,7 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """
     words = Words.of(texts, lower=True)
     lacking = np.where(words.counts > 0, np.maximum(width - words.counts, 0), 0)
-    padded = np.insert(words.hashes(), np.repeat(words.bounds[1:], lacking), 0)
+    padded = np.insert(words.identities(), np.repeat(words.bounds[1:], lacking), 0)
     counts = np.maximum(words.counts + lacking - width + 1, 0)
     shingles = gram_hashes(padded, width)[ranges(bounds_of(words.counts + lacking)[:-1], counts)]
     return sorted_sets(shingles, bounds_of(counts))

@@ -8,6 +8,7 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from importlib.metadata import version
 from pathlib import Path
 
@@ -18,12 +19,14 @@ import tokenizers
 from pyspark.sql import SparkSession
 
 from tickloom.llm.arrays import binary_column, bounds_of, even_cuts, flat, ranges
-from tickloom.llm.words import hash_spans
+from tickloom.llm.words import LOW_BYTES, chain, eight_bytes_at
 
 Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 MEMO_SLOTS = 1 << 22
+# A word is remembered by so many numbers, which hold its bytes and, in the last byte, its length.
+KEY_NUMBERS = 3
 MEMO_IDS = 1 << 23
 ENCODE_BYTES = 1 << 16
 
@@ -152,41 +155,51 @@ def _works_word_by_word(settings: dict) -> bool:
 class _WordMemo:
     """Asks the library only about words that it has not met lately, which most words of a corpus are not.
 
-    A word has one possible slot, by its 64-bit fingerprint. The memory is fixed: a full memo starts afresh.
+    A word has one possible slot, and is recognised there by all its bytes. One that is too long for a key is not
+    remembered. The memory is fixed: a full memo starts afresh.
     """
 
     def __init__(self, encode: Encoder):
         self.encode = encode
-        self.slots = np.zeros(MEMO_SLOTS, [("word", np.uint64), ("start", np.int32), ("length", np.int32)])
+        # Each slot has a key, and then where the word's ids start and how many they are, as two halves of a number.
+        self.slots = np.zeros((MEMO_SLOTS, KEY_NUMBERS + 1), np.uint64)
         self.ids, self.used = np.empty(MEMO_IDS, np.uint32), 0
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.used > MEMO_IDS:
-            self.slots["word"], self.ids, self.used = 0, np.empty(MEMO_IDS, np.uint32), 0
+            self.slots[:], self.ids, self.used = 0, np.empty(MEMO_IDS, np.uint32), 0
         data, text_bounds = flat(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[text_bounds] = is_cut[_word_ends(data)] = True
         cuts = np.flatnonzero(is_cut)
-        words = hash_spans(data, cuts[:-1], cuts[1:])
-        entries = self.slots.take(self._slot(words))
-        missing = np.flatnonzero(entries["word"] != words)
-        new_words, first, same = np.unique(words[missing], return_index=True, return_inverse=True)
-        spelled = binary_column(data, cuts).take(missing[first]).view(pa.string())
-        entries[missing] = self._learn(new_words, spelled).take(same)
-        lengths = entries["length"].astype(np.int64)
-        return self.ids[ranges(entries["start"], lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
-
-    @staticmethod
-    def _slot(words: np.ndarray) -> np.ndarray:
-        return words.view(np.int64) & (MEMO_SLOTS - 1)
-
-    def _learn(self, words: np.ndarray, spelled: pa.Array) -> np.ndarray:
-        ids, bounds = self.encode(spelled)
+        keys, fits = _keys(data, cuts), np.diff(cuts) < 8 * KEY_NUMBERS
+        slots = reduce(chain, keys).view(np.int64) & (MEMO_SLOTS - 1)
+        *stored, places = self.slots.take(slots, axis=0).T
+        missing = np.flatnonzero(~reduce(np.logical_and, map(np.equal, stored, keys), fits))
+
+        new = binary_column(data, cuts).take(missing).dictionary_encode()
+        places[missing] = self._learn(new.dictionary.view(pa.string()))[new.indices.to_numpy()]
+        kept = missing[fits[missing]]
+        self.slots[slots[kept]] = np.column_stack([*keys[:, kept], places[kept]])
+        starts, lengths = (places >> 32).view(np.int64), (places & 0xFFFFFFFF).view(np.int64)
+        return self.ids[ranges(starts, lengths)], bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        ids, bounds = self.encode(words)
         start, self.used = self.used, self.used + len(ids)
         if self.used > len(self.ids):
             self.ids = np.concatenate([self.ids[:start], ids])
         self.ids[start : self.used] = ids
-        entries = np.empty(len(words), self.slots.dtype)
-        entries["word"], entries["start"], entries["length"] = words, start + bounds[:-1], np.diff(bounds)
-        self.slots[self._slot(words)] = entries
-        return entries
+        return start + bounds[:-1] << 32 | np.diff(bounds)
+
+
+def _keys(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The key of each word between two cuts, as a column."""
+    eight_bytes, lengths = eight_bytes_at(data), np.diff(cuts)
+    keys, words = np.zeros((KEY_NUMBERS, len(lengths)), np.uint64), np.arange(len(lengths))
+    for done, key in zip(itertools.count(0, 8), keys):
+        left = lengths[words] - done
+        key[words] = eight_bytes[cuts[words] + done] & LOW_BYTES[np.minimum(left, 8)]
+        words = words[left > 8]
+    keys[-1] |= lengths.view(np.uint64) << 56
+    return keys

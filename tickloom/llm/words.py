@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
@@ -39,19 +40,28 @@ def chain(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * GOLDEN + right)
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A fingerprint of the bytes of each span."""
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    eight_bytes = np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
-    lengths = ends - starts
-    hashes = chain(lengths.view(np.uint64), eight_bytes[starts] & LOW_BYTES[np.minimum(lengths, 8)])
+def seal(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Like ``chain``, but both things enter twice, so that neither can be solved for a wanted result."""
+    return mix(chain(left, right) ^ right) + left
+
+
+def eight_bytes_at(data: np.ndarray) -> np.ndarray:
+    """For each position, up to the one after the last, the next eight bytes as a number; zeros follow the end."""
+    return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, one_way: bool = False) -> np.ndarray:
+    """A fingerprint of the bytes of each span. Unless it is ``one_way``, a span with a given one is easily made."""
+    eight_bytes, lengths, absorb = eight_bytes_at(data), ends - starts, seal if one_way else chain
+    hashes = absorb(lengths.view(np.uint64), eight_bytes[starts] & LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, SHORT_SPAN, 8):
         left = lengths[longer] - done
-        hashes[longer] = chain(hashes[longer], eight_bytes[starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)])
+        hashes[longer] = absorb(hashes[longer], eight_bytes[starts[longer] + done] & LOW_BYTES[np.minimum(left, 8)])
         longer = longer[left > 8]
     for span in longer.tolist():
-        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : ends[span]])
+        own = data[starts[span] : ends[span]]
+        hashes[span] = int.from_bytes(blake2b(own).digest()[:8]) if one_way else xxhash.xxh3_64_intdigest(own)
     return hashes
 
 
@@ -104,9 +114,13 @@ class Words:
         return np.diff(self.bounds)
 
     def hashes(self) -> np.ndarray:
-        """A fingerprint of each word."""
+        """A quick fingerprint of each word, for uses in which a collision costs only time."""
         return hash_spans(self.data, self.starts, self.ends)
 
+    def identities(self) -> np.ndarray:
+        """A one-way fingerprint of each word, for uses in which it stands for the word."""
+        return hash_spans(self.data, self.starts, self.ends, one_way=True)
+
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The first words of all runs of ``width`` words within one text, and each text's bounds among those."""
         counts = np.maximum(self.counts - width + 1, 0)
