@@ -7,7 +7,7 @@ from tests.llm.corpora import by_id, messy_table, table, words_of
 from tests.support import assert_same
 from tickloom.functions.arrow import local_table
 from tickloom.llm.mixing import LOCAL_CELLS, mix, rake, tempered_targets
-from tickloom.llm.queries import tempered_mixture
+from tickloom.llm.queries import source_mixture, tempered_mixture
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long"
 GRID = np.array([[0, 0], [0, 1], [1, 0], [1, 1]])
@@ -24,6 +24,20 @@ def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
     assert fitted == pytest.approx([40, 20, 20, 40])
 
 
+def test_the_jobs_probabilities_equal_those_of_a_plain_raking_loop(spark, larger_sample_dir):
+    rows = source_mixture(spark, larger_sample_dir).toArrow().to_pandas().fillna("none")
+    scales, budget = np.full(len(rows), 0.5), rows.n_tokens.sum() / 2
+    for _ in range(60):
+        for name in ("topic", "lang", "source"):
+            weights = rows.n_tokens.groupby(rows[name]).sum() ** 0.5
+            # A value with too few tokens gives them all, and the others share what is left.
+            scarce = weights**2 < budget * weights / weights.sum()
+            goals = (weights * (budget - (weights[scarce] ** 2).sum()) / weights[~scarce].sum()).mask(scarce, np.inf)
+            reached = (np.minimum(scales, 1) * rows.n_tokens).groupby(rows[name]).sum()
+            scales = scales * rows[name].map(goals / reached).to_numpy()
+    assert rows.probability.to_numpy() == pytest.approx(np.minimum(scales, 1), rel=1e-5)
+
+
 def test_a_scarce_value_gives_all_it_has_and_the_others_make_up_for_it():
     available, cells = np.array([10.0, 1_000, 1_000]), np.arange(3)[:, None]
     assert available * rake(cells, available, [np.array([2.0, 1, 3])], 410, 1) == pytest.approx([10, 100, 300])

@@ -37,6 +37,20 @@ def test_a_plan_has_one_place_for_each_item_and_does_not_grow_with_them(scale):
     assert plan.total() <= 1.01 * (histogram @ np.arange(257)) / 256 + 1
 
 
+def fewest_windows(sizes, capacity, filled=()):
+    if not sizes:
+        return len(filled)
+    (size, *rest), ways = sizes, [(*filled, sizes[0])]
+    ways += [(*filled[:i], used + size, *filled[i + 1 :]) for i, used in enumerate(filled) if used + size <= capacity]
+    return min(fewest_windows(rest, capacity, way) for way in {tuple(sorted(way)) for way in ways})
+
+
+def test_plans_of_small_cases_are_all_but_as_good_as_an_exhaustive_packing():
+    cases = [sorted(Random(seed).choices(range(1, 13), k=9), reverse=True) for seed in range(100)]
+    extra = [plan_windows(np.bincount(sizes, minlength=13), 3).total() - fewest_windows(sizes, 12) for sizes in cases]
+    assert set(extra) <= {0, 1} and sum(extra) <= 20
+
+
 def test_least_squares_beat_greedy_packing():
     histogram = np.bincount([4] * 60 + [3] * 120, minlength=11)
     assert plan_windows(histogram, depth=3) == {(4, 3, 3): 60}

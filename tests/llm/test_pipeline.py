@@ -4,6 +4,7 @@ import corpus_pipeline
 from tests.llm.corpora import by_id, messy_table, prose, table
 from tickloom.functions.arrow import local_table
 from tickloom.llm.corpus import stage
+from tickloom.llm.queries import read_documents, read_labels
 
 LABELS = "doc_id long, quality int"
 
@@ -39,6 +40,14 @@ def test_every_stage_takes_an_untidy_table(spark, tmp_path):
         result = step(spark, docs, str(tmp_path))
         assert result.dtypes == docs.dtypes
         assert {doc_id: row["text"] or "" for doc_id, row in by_id(result).items()}.items() <= texts.items()
+    assert {piece.doc_id for piece in corpus_pipeline.pack_sequences(spark, docs, "").collect()} == texts.keys()
+
+
+def test_the_pipeline_packs_about_half_of_a_sample_corpus(spark, larger_sample_dir):
+    packed = corpus_pipeline.run(spark, larger_sample_dir).select("doc_id").distinct()
+    kept = read_documents(spark, larger_sample_dir).join(packed, "doc_id")
+    assert 300 < kept.count() == kept.select("text").distinct().count() < 550
+    assert kept.join(read_labels(spark, larger_sample_dir), "doc_id").where("quality = 0").isEmpty()
 
 
 def test_no_documents(spark, tmp_path):

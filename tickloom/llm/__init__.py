@@ -1,6 +1,6 @@
 """Preparing a text corpus for training language models: filtering, deduplication, search, mixing and packing.
 
-Every operator takes a table with ``doc_id`` and ``text``, and treats odd input alike (see ``corpus.documents``):
+The operators on texts take a table with ``doc_id`` and ``text``, and treat odd input alike (``corpus.documents``):
 
 - a null text is an empty text, and texts of any length are processed whole;
 - a row without ``doc_id`` cannot be addressed and is left out, and rows that repeat a ``doc_id`` are one document;

@@ -41,8 +41,8 @@ def near_duplicates(
     ``percent`` of the union. No link is lost, whatever ``class_limits`` and ``tile_tokens``; shingles are compared by
     64-bit fingerprints. Documents with the same set are joined as one.
 
-    A null, empty or blank text has no shingles and is a component of its own. Rows without an id are left out, a
-    repeated id is one document, other columns are ignored, and no rows give no rows.
+    Texts of any length are processed whole. A null, empty or blank text has no shingles and is a component of its own.
+    Rows without an id are left out, a repeated id is one document, other columns are ignored, and no rows give no rows.
     """
     check_percent(percent)
     docs = texts(docs)

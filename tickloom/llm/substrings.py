@@ -52,8 +52,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, lane_visits: int
     same document. All occurrences go, so there are no ties to break. Spans are ranges of word numbers with the end
     excluded, and the white space around them stays as it was.
 
-    A null text is an empty text. Rows without an id are left out, a repeated id is one document, other columns are
-    ignored, and no rows give no rows.
+    Texts of any length are processed whole. A null text is an empty text. Rows without an id are left out, a repeated
+    id is one document, other columns are ignored, and no rows give no rows.
     """
     if window < 1:
         raise ValueError("A window holds one word at least")

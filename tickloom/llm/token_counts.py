@@ -40,8 +40,9 @@ def count_tokens(
     the same time. Without ``cache_dir`` the cache lasts for this call.
 
     Normalising makes a null text empty, which has no tokens. It changes nothing else, since that could change the
-    count, unless ``normalize`` is given; then its result is what is measured, digested and counted. Rows without an
-    id are left out, a repeated id is one document, other columns are ignored, and no rows give no rows.
+    count, unless ``normalize`` is given; then its result is what is measured, digested and counted. Texts of any
+    length are counted whole. Rows without an id are left out, a repeated id is one document, other columns are
+    ignored, and no rows give no rows.
     """
     spark, vocabulary, docs = docs.sparkSession, Vocabulary.read(tokenizer_file), texts(docs)
     cache_dir = cache_dir or temporary_folder(spark)
