@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences: quality filter, exact and near deduplication, mixing, packing.
 
 Each stage works on all that the one before kept, and all but the last return those documents with their columns
-unchanged. In every stage a null text counts as empty, a row without ``doc_id`` is left out, rows that repeat an id
-are one document, and no rows give no rows.
+unchanged. In every stage a null text counts as empty, a text of any length is processed whole, a row without
+``doc_id`` is left out, rows that repeat an id are one document, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tickloom.llm.queries import packing_manifest, read_documents, read_labels,
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier trained on the labels rejects; without labels all stay."""
+    """Drop the documents that a classifier trained on the labels rejects, empty ones too; without labels all stay."""
     return keep_good(docs, fit_classifier(docs, read_labels(spark, sf_dir)))
 
 
