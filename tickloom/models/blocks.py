@@ -29,6 +29,8 @@ BLOCKS_PER_TASK = 8
 UNIT_CELLS, MIN_BLOCKS = 100_000, 2
 # The edges of the bins are quantiles of a uniform sample of about so many training rows.
 EDGE_ROWS = 20_000
+# TCP holds back the end of a shorter input for 40 ms, which would double the time of a pass. Small blocks are padded.
+MIN_BLOCK_BYTES = 100_000
 
 
 class Block(TypedDict):
@@ -39,6 +41,7 @@ class Block(TypedDict):
     codes: np.ndarray
     labels: np.ndarray
     draws: np.ndarray
+    padding: bytes
     margins: NotRequired[dict[int, np.ndarray]]
 
 
@@ -154,6 +157,7 @@ def _unpack(row: Row, width: int) -> Block:
         "codes": np.frombuffer(row.codes, np.uint8).reshape(width, -1),
         "labels": np.frombuffer(row.labels, np.int8),
         "draws": np.frombuffer(row.draws, np.uint64),
+        "padding": bytes(max(MIN_BLOCK_BYTES - len(row.codes), 0)),
     }
 
 

@@ -31,8 +31,6 @@ DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # Over TCP, a small task waits some 40 ms for its input, which adds up in the passes of a boosted model.
-    "spark.python.unix.domain.socket.enabled": "true",
 }
 
 
