@@ -74,8 +74,8 @@ def test_negatives_equal_a_plain_search(spark, shard_cells):
 
 
 def test_odd_rows_take_no_part_or_are_padded(spark):
-    sound = [(0, [1.0, 0.0], 1), (1, [1.0], 1), (2, [0.9, 7.0, 7.0], 2), (3, [0.3, -0.001], 2), (4, [], 2), (5, [0.0], 1)]
-    sound += [(6, [-1.0, 0.5], 1), (7, [0.5, 0.5], 3), (2**62, [9e5, 1.0], 1), (9, [4e5, 3.0], 4)]
+    sound = [(0, [1.0, 0.0], 1), (1, [1.0], 1), (2, [0.9, 7.0, 7.0], 2), (3, [0.3, -0.001], 2), (4, [], 2)]
+    sound += [(5, [0.0], 1), (6, [-1.0, 0.5], 1), (7, [0.5, 0.5], 3), (2**62, [9e5, 1.0], 1), (9, [4e5, 3.0], 4)]
     unusable = [(10, None, 1), (11, [1.0], None), (None, [0.8], 2), (12, [0.8, None], 2), (13, [0.8, math.nan], 2)]
     unusable += [(14, [0.8, -math.inf], 2), (15, [0.8, 1e30], 2)]
     table = local_table(spark, [*unusable, *sound, sound[2], (7, [0.6, 0.6], 1)], SCHEMA)

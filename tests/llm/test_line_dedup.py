@@ -1,9 +1,11 @@
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import by_id, edited, is_match, messy_table, prose, table, words_of
-from tickloom.llm.line_dedup import remove_repeated_lines
+from tickloom.llm.line_dedup import SLOTS, _filter_bucket, _prefix_postings, _slots, _TokenSets, remove_repeated_lines
 
 
 def brute_force(texts, percent):
@@ -20,7 +22,7 @@ def brute_force(texts, percent):
     return result
 
 
-@pytest.mark.parametrize(("percent", "options"), [(80, {}), (60, {"busy_lines": 20})])
+@pytest.mark.parametrize(("percent", "options"), [(80, {}), (60, {"busy_lines": 20}), (80, {"busy_lines": 0})])
 def test_removes_what_brute_force_removes(spark, monkeypatch, percent, options):
     for name, size in {"BUCKET_POSTINGS": 2_000, "BUSY_PAIRS": 1_000, "PAIRS_AT_ONCE": 500}.items():
         monkeypatch.setattr(f"tickloom.llm.line_dedup.{name}", size)
@@ -35,6 +37,21 @@ def test_removes_what_brute_force_removes(spark, monkeypatch, percent, options):
     assert by_id(remove_repeated_lines(docs, percent, **options)) == brute_force(texts, percent)
 
 
+def test_all_three_filters_act_even_if_every_word_is_busy():
+    words, rarity = [f"w{number}" for number in range(200)], np.zeros(SLOTS, np.uint8)
+    rarity[_slots(_TokenSets.of(pa.array(words)).tokens)] = range(1, 201)
+
+    def meet(*lines):
+        rows = pa.record_batch({"text": [" ".join(line) for line in lines]})
+        found = pa.Table.from_batches(_filter_bucket(80, [_prefix_postings(rows, rarity, 0, 80, 1)]))
+        return len(found["signature"].unique()) < len(found)
+
+    line = words[20:60]
+    assert meet(line, words[20:58]) and meet(line, words[24:64])
+    # No word of the prefix in common; too long; and of a fitting length, but with too little left to share.
+    assert not meet(line, words[29:69]) and not meet(line, words[20:120]) and not meet(line, words[28:74])
+
+
 def test_only_an_earlier_match_removes_a_line(spark):
     # The first two lines each match the last, right at the threshold, but not each other.
     found = by_id(remove_repeated_lines(table(spark, ["a b c d\n\nb c d e", "\nE d c b a a\nother"])))

@@ -78,7 +78,8 @@ def test_what_counts_as_a_live_candidate(text, kinds):
 
 def test_spans_carry_a_digest_and_can_be_redacted(spark):
     docs = table(spark, [f"😀 {TOKEN}."])
-    (row,) = docs.join(found := find_secrets(docs), "doc_id").select("spans", redacted(docs.text, found.spans)).collect()
+    found = find_secrets(docs)
+    (row,) = docs.join(found, "doc_id").select("spans", redacted(docs.text, found.spans)).collect()
     assert row.spans[0].digest == hashlib.sha256(TOKEN.encode()).hexdigest() and row[1] == "😀 [random]."
 
 

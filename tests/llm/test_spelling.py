@@ -89,7 +89,7 @@ def test_an_untidy_corpus_gives_the_words_of_its_documents(spark):
 
 def test_odd_counts_are_left_out_and_repeated_words_add_up(spark):
     rows = [("house", 2), ("house", 2), ("mouse", 2), ("louse", None), ("douse", 0), (None, 9), ("use", 9)]
-    words = local_table(spark, [(*row, "clash", "clash") for row in rows], "word string, n int, form string, cell string")
+    words = local_table(spark, [(*row, "x", "y") for row in rows], "word string, n int, form string, cell string")
     assert grouped(words) == plain_variants({"house": 4, "mouse": 2})
     with pytest.raises(ValueError, match="more frequent"):
         spelling.group_variants(words, dominance=1)

@@ -29,8 +29,9 @@ TOKEN_BITS = 56
 SLOTS, STRIPE = 1 << 22, 1 << 14
 BUCKET_POSTINGS = 400_000
 # A word in more lines is never gathered in one task, and a list with more pairs is not filtered pair by pair.
-# Both go to the verification whole, which spreads them over tasks.
+# Both are split by the sizes that lengths and positions allow, and the verification spreads their parts over tasks.
 BUSY_LINES, BUSY_PAIRS = 400_000, 1 << 26
+SIZE_CLASSES_PER_DOUBLING = 12
 PAIRS_AT_ONCE = 1 << 18
 POSTING = {"word": "u4", "size": "i4", "rest": "i4", "key": "i8", "low_bits": "u8", "high_bits": "u8", "busy": "?"}
 
@@ -66,7 +67,8 @@ def _later_matches(docs: DataFrame, percent: int, busy_lines: int) -> DataFrame:
 
     line_counts = _summed_counts(census.where("bucket IS NOT NULL").select("bucket", "slots", "counts"))
     buckets = parts_of(int(line_counts.sum()) * (100 - percent) // 100 + lines.count(), BUCKET_POSTINGS)
-    rarity = docs.sparkSession.sparkContext.broadcast(_grade(line_counts))
+    # In a huge corpus, countless rare words fill all slots alike. What tells slots apart is what they have beyond that.
+    rarity = docs.sparkSession.sparkContext.broadcast(_grade(line_counts - line_counts.min()))
 
     def post(batches: Batches) -> Batches:
         for rows in text_slices(batches):
@@ -156,13 +158,28 @@ def _prefix_postings(
     return parcels(np.where(busy, keys[line], tokens.view(np.int64) >> 24) % buckets, **typed)
 
 
+def _sized_signatures(
+    percent: int, word: np.ndarray, size: np.ndarray, rest: np.ndarray, key: np.ndarray
+) -> pa.RecordBatch:
+    """Postings under their word and each class of sizes that the larger of them and a match could have.
+
+    Two lines share no more than the ``rest`` of either from their first common word on, and that must make up the
+    threshold of the larger one. This bounds both length and position, and no pair has to be looked at for it.
+    """
+    largest = rest.astype(np.int64) * 100 // percent
+    lowest, highest = (SIZE_CLASSES_PER_DOUBLING * np.log2([size, largest])).astype(np.int64)
+    classes = highest - lowest + 1
+    signatures = chain(word.repeat(classes).astype(np.uint64), ranges(lowest, classes).view(np.uint64))
+    return pa.record_batch({"key": key.repeat(classes), "signature": signatures.view(np.int64)})
+
+
 def _filter_bucket(percent: int, bucket: Batches) -> Batches:
     """Lines that may match get a common signature; the others get none."""
     held = []
     for rows in bucket:
         fields = {name: flat(rows[name], kind)[0] for name, kind in POSTING.items()}
         busy = fields.pop("busy")
-        yield pa.record_batch({"key": fields["key"][busy], "signature": fields["word"][busy].astype(np.int64)})
+        yield _sized_signatures(percent, *(fields[name][busy] for name in ("word", "size", "rest", "key")))
         held.append([values[~busy] for values in fields.values()])
     word, size, rest, key, low_bits, high_bits = map(np.concatenate, zip(*held))
     # Sort into lists by word and size. A few bits of the key bring the postings of a line's copies together.
@@ -178,8 +195,8 @@ def _filter_bucket(percent: int, bucket: Batches) -> Batches:
     partners = np.maximum(np.searchsorted(place, place >> 32 << 32 | largest << 12 | 0xFFF, "right") - number - 1, 0)
     lists = run_bounds(word)
     crowded = np.repeat(np.diff(bounds_of(partners)[lists]) > BUSY_PAIRS, np.diff(lists))
-    labels = np.where(crowded, np.repeat(lists[:-1], np.diff(lists)), number)
-    partners[crowded] = 0
+    yield _sized_signatures(percent, word[crowded], size[crowded], rest[crowded], key[crowded])
+    labels, partners[crowded] = number, 0
     for first, last in even_cuts(bounds_of(partners), PAIRS_AT_ONCE):
         counts = partners[first:last]
         left, right = np.repeat(number[first:last], counts), ranges(number[first:last] + 1, counts)

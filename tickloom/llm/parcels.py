@@ -42,11 +42,12 @@ def map_buckets(
     schema: str,
     order: Sequence[str] = (),
     buckets: int | None = None,
+    task_each: bool = False,
 ) -> DataFrame:
     """Call ``handle`` once per value of ``bucket``, with a stream of that bucket's rows in the given order.
 
     A bucket is never held whole unless ``handle`` does so. If there are so many ``buckets``, numbered from zero, they
-    are dealt out to the tasks in turn, which is more even than by hash.
+    are dealt out to the tasks in turn, which is more even than by hash; with ``task_each`` no two share a task.
     """
 
     def pieces(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -60,7 +61,7 @@ def map_buckets(
             yield from handle(piece for _, piece in bucket)
 
     if buckets:
-        partitions = min(buckets, shuffle_partitions(rows.sparkSession, per_core=2))
+        partitions = buckets if task_each else min(buckets, shuffle_partitions(rows.sparkSession, per_core=2))
         dealt = rows.repartitionById(partitions, (rows["bucket"] % partitions).cast("int"))
     else:
         dealt = rows.repartition("bucket")

@@ -53,7 +53,7 @@ def top_k(
     )
     grid = grid.selectExpr("*", f"group * {lanes} + lane AS bucket", "shard IS NOT NULL AS is_shard")
     schema, order = "query_id long, doc_id long, score double", ["is_shard", "leading_term"]
-    hits = map_buckets(grid, partial(_search_shards, bm25, k), schema, order, groups * lanes)
+    hits = map_buckets(grid, partial(_search_shards, bm25, k), schema, order, groups * lanes, task_each=True)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id"))
     return hits.select("query_id", rank.alias("rank"), "doc_id", "score").where(F.col("rank") <= k)
 
