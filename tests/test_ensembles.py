@@ -103,7 +103,8 @@ def test_a_forest_over_blocks_takes_the_best_gini_splits_of_its_bootstrap_sample
 
 def test_every_setting_changes_the_model(training):
     forest, boosted = Forest(4, 8, 2, 1), Boosted(4, 4)
-    changes = dict(trees=5, depth=3, learning_rate=0.5, min_gain=3, row_share=0.5, feature_share=0.4, l1=2, l2=9, seed=1)
+    changes = dict(trees=5, depth=3, learning_rate=0.5, row_share=0.5, feature_share=0.4, seed=1)
+    changes |= dict(min_gain=3, l1=2, l2=9)
     recipes = [boosted, *(replace(boosted, **{name: value}) for name, value in changes.items()), forest]
     changes = dict(trees=5, seed=1, features="all", depth=None, min_split=30, min_leaf=9)
     recipes += [replace(forest, **{name: value}) for name, value in changes.items()]
@@ -145,7 +146,7 @@ def test_elimination_bins_once_for_all_its_fits(training, monkeypatch):
     assert len(binnings) == 1 and ranking[0] == 1 and sorted(ranking[3:]) == [3, 4]
 
 
-@pytest.mark.parametrize("values", [[5.0], [0.0] * 999 + [1.0], [-1e308, 1e308], [1.0, np.nextafter(1, 2)], [*range(32)]])
+@pytest.mark.parametrize("values", [[5], [0] * 999 + [1], [-1e308, 1e308], [1, np.nextafter(1, 2)], [*range(32)]])
 def test_few_distinct_values_get_a_bin_each(values):
     assert len(set(blocks.bin_edges(np.float64(values)).searchsorted(values))) == len(set(values))
 

@@ -1,4 +1,4 @@
-"""Every node of a boosted model with the figures that decided it, so that each split and leaf can be checked by hand."""
+"""Every node of a boosted model with the figures that decided it, so that each split and leaf can be checked."""
 
 from __future__ import annotations
 

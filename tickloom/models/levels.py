@@ -120,7 +120,7 @@ class Team(ABC):
 
 
 class Passes:
-    """Grows teams by passes over blocks. The teams and their code reach each worker once, and a pass sends only nodes."""
+    """Grows teams by passes over blocks. The teams and their code reach each worker once; a pass sends only nodes."""
 
     def __init__(self, spark: SparkSession, teams: Sequence[Team]):
         self.teams, self._tasks = teams, _Tasks(teams)

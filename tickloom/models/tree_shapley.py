@@ -60,7 +60,7 @@ def leaf_boxes(spark: SparkSession, model: PooledModel) -> DataFrame:
 
 
 def _credit_table(width: int) -> np.ndarray:
-    """At [a, b]: the chance that a given one of ``a`` features comes last of them and yet before all of ``b`` others."""
+    """At [a, b]: the chance that a given one of ``a`` features comes last of them, yet before all of ``b`` others."""
     return np.array([[a and 1 / (a * math.comb(a + b, a)) for b in range(width + 1)] for a in range(width + 1)])
 
 
@@ -73,7 +73,7 @@ def _kinds(misses: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def box_credits(rows: np.ndarray, background: np.ndarray, width: int, table: np.ndarray) -> np.ndarray:
-    """Per row and feature of a box, its Shapley value for lying in the box. Rows come as the features that they miss."""
+    """Per row and feature of a box, its Shapley value for lying in the box. Rows come as the features they miss."""
     others, copies = np.unique(background, return_counts=True)
     own, foreign, places = np.bitwise_count(rows)[:, None], np.bitwise_count(others), np.arange(width)
     shares = (rows[:, None] & others == 0) * (copies / len(background))
@@ -82,7 +82,7 @@ def box_credits(rows: np.ndarray, background: np.ndarray, width: int, table: np.
 
 
 def _contributions(matrix: np.ndarray, background: np.ndarray, leaves: pa.Table) -> np.ndarray:
-    """What some leaves contribute, in ``UNITS``, per feature and row. Rows that miss a box alike are worked out once."""
+    """What some leaves contribute, in ``UNITS``, per feature and row. Rows that miss a box alike share the work."""
     columns, size = np.ascontiguousarray(np.concatenate([matrix, background]).T), len(matrix)
     totals, table = np.zeros(matrix.T.shape, np.int64), _credit_table(min(len(columns), MAX_PATH_FEATURES))
     boxes = [leaves[name].to_numpy() for name in ("value", "path", "lows", "highs")]
