@@ -108,14 +108,28 @@ def left_sums(codes: np.ndarray, entries: Entries, tried: np.ndarray, nodes: int
     return (np.tri(BINS - 1, BINS) @ histograms.swapaxes(2, 3)).reshape(2, -1, nodes)
 
 
+def _rough_scores(left: np.ndarray, sums: np.ndarray, limits: Limits) -> np.ndarray:
+    """What both sides of each candidate score. Single precision is enough to rank them, and halves the memory."""
+    pull, weight = sides = np.empty((2, 2, *left.shape[1:]), np.float32)
+    sides[:, 0] = left
+    np.subtract(sums.astype(np.float32)[:, None], sides[:, 0], out=sides[:, 1])
+    if limits.l1.any():
+        np.abs(pull, out=pull)
+        pull -= np.float32(limits.l1)
+        pull *= pull > 0
+    # A side that is allowed weighs at least 1, whatever rounding has made of it.
+    weight.clip(1, np.inf, out=weight)
+    weight += np.float32(limits.l2)
+    pull *= pull
+    pull /= weight
+    return np.add(*pull, out=pull[0])
+
+
 def best_splits(left: np.ndarray, sums: np.ndarray, limits: Limits, tried: np.ndarray) -> np.ndarray:
     """Per node its best allowed split: feature, bin, gain (0 if there is none), and the left side's pull and weight."""
-    right, nodes = sums[:, None] - left, np.arange(sums.shape[1])
-    allowed = np.minimum(left[1], right[1]) >= limits.min_leaf
-    # Single precision is enough to rank the candidates. The winner is then judged exactly.
-    rough = Limits(*np.float32(limits))
-    scores = rough.leaf(*left.astype(np.float32))[1] + rough.leaf(*right.astype(np.float32))[1]
-    best = (scores * allowed).argmax(axis=0)
+    allowed = (left[1] >= limits.min_leaf) & (left[1] <= sums[1] - limits.min_leaf)
+    scores, nodes = _rough_scores(left, sums, limits), np.arange(sums.shape[1])
+    best = np.multiply(scores, allowed, out=scores).argmax(axis=0)
     (slot, edge), chosen = np.divmod(best, BINS - 1), left[:, best, nodes]
     *sides, unsplit = limits.leaf(*np.stack([chosen, sums - chosen, sums], axis=1))[1]
     gain = sum(sides) - unsplit
