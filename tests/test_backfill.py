@@ -88,6 +88,7 @@ def test_a_range_opens_just_the_files_that_hold_its_rows(spark, tmp_path):
         store.upsert(local_table(spark, [(*rows[0][:2], 4), ("E", minute(0), 9)], schema), ["ticker", "ts"], "arrival")
     store, stored = open_store(spark, str(tmp_path)), [(*rows[0][:2], 4), *rows[1:], ("E", minute(0), 9)]
     assert len(store.files_for()) == len(store.read().inputFiles()) == 9
+    assert [Path(folder).name for folder in store.superseded_folders()] == [f"part={2021 * 12 + 2}", "ranges"]
 
     def opened(tickers, start, end):
         found = store.read(ticker=tickers, ts=Span(start, end))
