@@ -4,7 +4,7 @@ The rows stay in their blocks. A pass counts, per block, the histograms of all o
 up, and only the splits come back. What a tree draws depends on hashes of the row and the node, and all sums are exact,
 so the trees are the same however the rows are divided.
 
-Passes run on RDDs. A boosted model takes over a thousand of them, and planning each as a query would triple its time.
+Passes run on RDDs. A boosted model takes over a thousand of them, too many to plan each as a query.
 """
 
 from __future__ import annotations
