@@ -6,7 +6,7 @@ import pytest
 from tests.llm.corpora import by_id, messy_table, table, words_of
 from tests.support import assert_same
 from tickloom.functions.arrow import local_table
-from tickloom.llm.mixing import LOCAL_CELLS, mix, rake, tempered_targets
+from tickloom.llm.mixing import LOCAL_CELLS, MAX_SWEEPS, mix, rake, tempered_targets, tempered_within
 from tickloom.llm.queries import source_mixture, tempered_mixture
 
 SCHEMA = "doc_id long, source string, lang string, topic string, n_tokens long"
@@ -24,18 +24,53 @@ def test_raking_meets_the_margins_and_keeps_the_odds_ratio():
     assert fitted == pytest.approx([40, 20, 20, 40])
 
 
-def test_the_jobs_probabilities_equal_those_of_a_plain_raking_loop(spark, larger_sample_dir):
+def poured(budget, weights, limits):
+    """A budget divided by weights within limits, by bisection."""
+    low, high = 0.0, (limits / weights).max()
+    for _ in range(100):
+        level = (low + high) / 2
+        low, high = (level, high) if np.minimum(weights * level, limits).sum() < budget else (low, level)
+    return np.minimum(weights * high, limits)
+
+
+def test_the_jobs_probabilities_equal_those_of_a_plain_raking_loop(spark, larger_sample_dir, caplog):
     rows = source_mixture(spark, larger_sample_dir).toArrow().to_pandas().fillna("none")
-    scales, budget = np.full(len(rows), 0.5), rows.n_tokens.sum() / 2
-    for _ in range(60):
-        for name in ("topic", "lang", "source"):
-            weights = rows.n_tokens.groupby(rows[name]).sum() ** 0.5
-            # A value with too few tokens gives them all, and the others share what is left.
-            scarce = weights**2 < budget * weights / weights.sum()
-            goals = (weights * (budget - (weights[scarce] ** 2).sum()) / weights[~scarce].sum()).mask(scarce, np.inf)
-            reached = (np.minimum(scales, 1) * rows.n_tokens).groupby(rows[name]).sum()
-            scales = scales * rows[name].map(goals / reached).to_numpy()
+    sizes = {name: rows.n_tokens.groupby(rows[name]).sum() for name in ("topic", "lang", "source")}
+    scales, tokens, budget = np.full(len(rows), 0.5), rows.n_tokens.to_numpy(), rows.n_tokens.sum() / 2
+    goals = {name: poured(budget, sizes[name] ** 0.5, sizes[name]) for name in ("lang", "source")}
+    goals["topic"] = 0 * sizes["topic"]
+    for lang, own in rows.groupby("lang"):
+        limits = own.n_tokens.groupby(own.topic).sum()
+        shares = poured(goals["lang"][lang], limits / sizes["topic"][limits.index] ** 0.5, limits)
+        goals["topic"] = goals["topic"].add(shares, fill_value=0)
+    groups = [((rows[name] == value).to_numpy(), goal) for name in sizes for value, goal in goals[name].items()]
+    for _ in range(MAX_SWEEPS):
+        for own, goal in groups:
+            # A value with too few tokens gives them all.
+            floor = float(goal >= tokens[own].sum() * (1 - 1e-12))
+            scales[own] = np.maximum(scales[own] * goal / (np.minimum(scales[own], 1) @ tokens[own]), floor)
     assert rows.probability.to_numpy() == pytest.approx(np.minimum(scales, 1), rel=1e-5)
+    assert [rows.probability[own] @ tokens[own] for own, _ in groups] == pytest.approx([goal for _, goal in groups])
+    assert "cannot all be met" not in caplog.text
+
+
+def test_the_job_takes_a_callers_targets(spark, larger_sample_dir):
+    rows = source_mixture(spark, larger_sample_dir, {"lang": {"en": 1, "fr": 3}}, budget_share=0.08).toPandas()
+    shares = (rows.n_tokens * rows.probability).groupby(rows.lang).sum() / rows.n_tokens.sum()
+    assert shares.to_dict() == pytest.approx({"en": 0.02, "fr": 0.06, "de": 0, "es": 0})
+
+
+def test_topics_share_the_budget_of_their_language(spark):
+    cells = [("en", "x", 6_400), ("en", "y", 3_600), ("de", "z", 2_499), ("de", None, 1), ("fr", "x", 0)]
+    rows = local_table(spark, [(number, "a", *cell) for number, cell in enumerate(cells)], SCHEMA)
+    weights = dict(tempered_within(rows, "topic", "lang", budget_share=0.168).collect())
+    assert weights == pytest.approx({"x": 800, "y": 600, "z": 699, None: 1})
+
+
+def test_topics_that_ignore_the_language_are_tempered_as_usual(spark):
+    cells = [("en", "x", 900), ("en", "y", 100), (None, "x", 2_700), (None, "y", 300)]
+    rows = local_table(spark, [(number, "a", *cell) for number, cell in enumerate(cells)], SCHEMA)
+    assert dict(tempered_within(rows, "topic", "lang", 0.1).collect()) == pytest.approx({"x": 300, "y": 100})
 
 
 def test_a_scarce_value_gives_all_it_has_and_the_others_make_up_for_it():

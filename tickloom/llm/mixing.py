@@ -15,10 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.arrow import local_table
-from tickloom.llm.arrays import owners, text_slices
-from tickloom.llm.corpus import documents, stage, staged, texts
-from tickloom.llm.parcels import Batches
-from tickloom.llm.words import Words, hash_spans
+from tickloom.functions.formulas import derive, number, summarize
+from tickloom.llm.corpus import documents, stage, staged
+from tickloom.llm.topics import assign_topics
 from tickloom.session import size_limit
 from tickloom.sources.workspace import temporary_folder, temporary_scope
 
@@ -32,33 +31,20 @@ Targets = Mapping[str, Weights]
 DIMENSIONS = ("source", "lang", "topic")
 # So many cells are raked in memory, which spares several jobs per sweep. More are raked as a table, to the same rates.
 LOCAL_CELLS = 1_000_000
-CONTENT_WORD_BYTES = 6
 TOLERANCE, MAX_SWEEPS = 1e-9, 2_000
+# Dimensions that nearly coincide converge slowly. What the sweeps leave of that is no contradiction.
+REPORTED_MISS = 1e-4
 MISSED = "The targets cannot all be met; one is missed by %.2f%% of the budget"
 
 
 def describe(docs: DataFrame, topics: int = 8) -> DataFrame:
     """Per document ``doc_id``, ``source``, ``lang``, ``topic`` and ``n_tokens``, for a corpus that lacks the last two.
 
-    Tokens are words here. The topic is a lexical stand-in: the vocabulary of longer words is hashed into ``topics``
-    parts, and a document belongs to the part that it uses most, the first on a tie. Without such words, as in a null
-    or empty text, its topic is null.
+    Tokens are words here, and at most so many ``topics`` are learned by ``assign_topics``. Texts of any length are read
+    whole; a null or empty one has no tokens and a null topic.
     """
-    names = pa.array([f"topic_{number}" for number in range(topics)])
-
-    def read(batches: Batches) -> Batches:
-        for rows in text_slices(batches):
-            words = Words.of(rows["text"], lower=True)
-            content = np.flatnonzero(words.ends - words.starts >= CONTENT_WORD_BYTES)
-            parts = (hash_spans(words.data, words.starts[content], words.ends[content]) >> 32) * np.uint64(topics) >> 32
-            cells = owners(words.bounds)[content] * topics + parts.view(np.int64)
-            uses = np.bincount(cells, minlength=len(rows) * topics).reshape(-1, topics)
-            topic = names.take(pa.array(uses.argmax(axis=1), mask=~uses.any(axis=1)))
-            described = rows.drop_columns("text").append_column("topic", topic)
-            yield described.append_column("n_tokens", pa.array(words.counts))
-
-    labelled = texts(docs, *(F.col(name).cast("string") for name in ("source", "lang")))
-    return stage(labelled.mapInArrow(read, "doc_id long, source string, lang string, topic string, n_tokens long"))
+    found = assign_topics(docs, topics, *(F.col(name).cast("string") for name in ("source", "lang")))
+    return found.selectExpr("doc_id", "source", "lang", "concat('topic_', topic) AS topic", "n_words AS n_tokens")
 
 
 def _tokens(column: str) -> Column:
@@ -73,6 +59,33 @@ def tempered_targets(
     return {name: rows.groupBy(F.col(name).cast("string").alias("value")).agg(weight) for name in dimensions}
 
 
+def tempered_within(
+    rows: DataFrame, inner: str, outer: str, budget_share: float, temperature: float = 2.0, tokens: str = "n_tokens"
+) -> DataFrame:
+    """Tempered targets for a dimension that depends on an ``outer`` one, as learned topics do on the language.
+
+    Tempered apart, the two would contradict each other: a language with many topics would get more by them than by its
+    own target. Here each outer value's part of the budget is divided among its inner values, at rates that favour the
+    small ones and never exceed 1. For independent dimensions this gives the shares of ``tempered_targets``.
+    """
+    keys = F.col(outer).alias("parent"), F.col(inner).cast("string").alias("value")
+    cells = stage(rows.groupBy(*keys).agg(F.sum(_tokens(tokens)).alias("size")).where("size > 0"))
+    power, budget = number(1 / temperature), budget_share * (cells.agg(F.sum("size")).first()[0] or 0)
+    parents = summarize(cells, ["parent"], limit="sum(size)", weight=f"pow(sum(size), {power})")
+    level, siblings = number(_tokens_per_weight(parents, budget)), "PARTITION BY parent"
+    cells = derive(
+        cells,
+        goal=f"least(sum(size) OVER ({siblings}), {level} * pow(sum(size) OVER ({siblings}), {power}))",
+        favour=f"pow(sum(size) OVER (PARTITION BY value), {power} - 1)",
+    )
+    # The most favoured values run out first. Whichever number of them does, the right one leaves the rest the most.
+    taken = f"sum(size) OVER ({siblings} ORDER BY favour DESC, value DESC) - size"
+    rest = f"sum(size * favour) OVER ({siblings} ORDER BY favour, value)"
+    cells = derive(cells, scale=f"(goal - ({taken})) / {rest}")
+    cells = derive(cells, rate=f"least(1D, favour * max(scale) OVER ({siblings}))")
+    return summarize(cells, ["value"], weight="sum(size * rate)")
+
+
 @staged
 def mix(
     rows: DataFrame,
@@ -172,7 +185,7 @@ def rake(
             scales = np.clip(scales * factors[values], floor, max_rate / TOLERANCE)
         if error <= TOLERANCE * budget:
             break
-    else:
+    if error > REPORTED_MISS * budget:
         log.warning(MISSED, 100 * error / budget)
     return np.minimum(scales, max_rate)
 
@@ -218,7 +231,7 @@ def _rake_as_table(cells: DataFrame, axes: int, budget: float, max_rate: float)
             cells = spark.read.schema(cells.schema).parquet(path)
         if error <= TOLERANCE * budget:
             break
-    else:
+    if error > REPORTED_MISS * budget:
         log.warning(MISSED, 100 * error / budget)
     return cells.select(*_columns("value", axes), rate.alias("rate"))
 

@@ -55,16 +55,33 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def tempered_mixture(docs: DataFrame, budget_share: float = 0.5, temperature: float = 2.0) -> DataFrame:
+def tempered_mixture(
+    docs: DataFrame, budget_share: float = 0.5, temperature: float = 2.0, topics: int = 8
+) -> DataFrame:
     """Which documents to draw for a share of the words, with sources, languages and topics more even than they are."""
-    described = mixing.describe(docs)
-    return mixing.mix(described, mixing.tempered_targets(described, temperature=temperature), budget_share)
+    described = mixing.describe(docs, topics)
+    targets = mixing.tempered_targets(described, ["source", "lang"], temperature)
+    targets["topic"] = mixing.tempered_within(described, "topic", "lang", budget_share, temperature)
+    return mixing.mix(described, targets, budget_share)
+
 
+def source_mixture(
+    spark: SparkSession,
+    data_dir: str,
+    targets: mixing.Targets | None = None,
+    budget_share: float = 0.5,
+    topics: int = 8,
+) -> DataFrame:
+    """Every document's probability in a mixture of a share of the corpus, and whether it is drawn.
 
-def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability in a tempered mixture of half the corpus, and whether it is drawn."""
-    drawn = tempered_mixture(read_documents(spark, data_dir))
-    return drawn.selectExpr("doc_id", *mixing.DIMENSIONS, "n_tokens", "rate AS probability", "copies > 0 AS sampled")
+    ``targets`` weigh the values of any of ``source``, ``lang`` and ``topic``; without them all three are tempered.
+    """
+    docs = read_documents(spark, data_dir)
+    if targets is None:
+        drawn = tempered_mixture(docs, budget_share, topics=topics)
+    else:
+        drawn = mixing.mix(mixing.describe(docs, topics), targets, budget_share)
+    return drawn.selectExpr(*drawn.drop("rate", "copies").columns, "rate AS probability", "copies > 0 AS sampled")
 
 
 def similar_documents(spark: SparkSession, data_dir: str, k: int = 10, every: int = 20) -> DataFrame:
