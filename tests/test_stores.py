@@ -4,7 +4,7 @@ from tests.support import as_table, assert_same, daily_rows, day, land, specifie
 from tickloom.operators.features import FeatureSet, daily_features
 from tickloom.plans import stores
 from tickloom.sources import filesystem, results
-from tickloom.sources.store import Store, open_store
+from tickloom.sources.store import Store, open_store, published_in_order
 from tickloom.sources.tables import read_table
 from tickloom.sources.workspace import materialize, temporary_scope
 
@@ -91,6 +91,32 @@ def test_a_table_can_be_read_by_its_path_alone(spark, tmp_path):
         results.load_result(spark, str(tmp_path), "numbers")
 
 
+def test_held_batches_show_in_the_given_order_or_not_at_all(spark, tmp_path, monkeypatch):
+    first, second = tables = [Store(spark, f"{tmp_path}/{name}", "id bigint", "0") for name in ("first", "second")]
+    complete = results.complete_version
+
+    def sizes():
+        return [Store(spark, table.path, "id bigint", "0").read().count() for table in tables]
+
+    def stop_at_the_second(spark, path, manifest):
+        if "/second/" in path:
+            raise OSError("stopped")
+        complete(spark, path, manifest)
+
+    with pytest.raises(ValueError, match="already holds"), published_in_order(*tables):
+        for table in (first, second, first):
+            table.append(spark.range(5))
+    assert sizes() == [0, 0]
+    with monkeypatch.context() as patch, pytest.raises(OSError), published_in_order(*tables):
+        patch.setattr(results, "complete_version", stop_at_the_second)
+        second.append(spark.range(2))
+        first.append(spark.range(3))
+        assert sizes() == [0, 0] and first.is_empty
+    assert sizes() == [3, 0]
+    second.append(spark.range(2))
+    assert sizes() == [3, 2]
+
+
 def test_intermediate_tables_go_with_their_scope(spark):
     kept = materialize(spark.range(3))
     with temporary_scope():

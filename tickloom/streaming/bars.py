@@ -13,7 +13,7 @@ from tickloom.operators.quality import BAR_RULES
 from tickloom.operators.rolling import add_rolling
 from tickloom.operators.series import SO_FAR, Series, cut_series
 from tickloom.session import side_by_side
-from tickloom.sources.store import Store, by_bucket, by_hours, by_months, within_span
+from tickloom.sources.store import Store, by_bucket, by_hours, by_months, published_in_order, within_span
 from tickloom.sources.tables import PRICES, stream_table
 from tickloom.sources.workspace import materialize, output_folder
 from tickloom.streaming.runner import Pace, run_batches
@@ -109,20 +109,29 @@ def stream_hourly_bars(
     def in_months(rows: DataFrame, months: DataFrame) -> DataFrame:
         return derive(rows, month=month_start("hour_start")).join(months, MONTH, "semi")
 
-    def apply(messages: DataFrame, _: int) -> None:
-        bars.upsert(messages, ["ticker", "ts"], "msg_id")
+    def locate(messages: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The hours and the months that some messages touch, and the stored candles within reach of those."""
         hours = materialize(messages.selectExpr("ticker", f"{hour_start('ts')} AS hour_start").distinct())
-        moments = derive(hours, ts="hour_start", month=month_start("hour_start"))
+        touched = derive(hours, month=month_start("hour_start")).select(*MONTH).distinct()
+        reach = materialize(_months_in_reach(touched, counts.read_near(touched)))
+        return hours, touched, in_months(candles.read_near(derive(reach, hour_start="month")), reach)
+
+    def apply(messages: DataFrame, _: int) -> None:
+        land = partial(bars.upsert, messages, ["ticker", "ts"], "msg_id")
+        hours, touched, stored = side_by_side(spark, [partial(locate, messages), land])[0]
+        moments = derive(hours, ts="hour_start")
         nearby = bars.read_near(moments).where(within_span(moments, "ts", "ts + INTERVAL 1 HOUR"))
         rebuilt = hourly_candles(derive(nearby, hour_start=hour_start("ts"))).join(hours, HOUR, "semi")
 
-        touched = moments.select(*MONTH).distinct()
-        reach = materialize(_months_in_reach(touched, counts.read_near(touched)))
-        stored = in_months(candles.read_near(derive(reach, hour_start="month")), reach).select(*rebuilt.columns)
-        current = materialize(_with_averages(rebuilt.unionByName(stored.join(hours, HOUR, "anti")), hours))
+        others = stored.select(*rebuilt.columns).join(hours, HOUR, "anti")
+        current = materialize(_with_averages(rebuilt.unionByName(others), hours))
         changed = current.where("affected")
-        candles.replace(hours.unionByName(changed.select(*HOUR)), changed)
-        counts.replace(touched, summarize(in_months(current, touched), MONTH, candles="count(1)"))
+        writes = [
+            partial(candles.replace, hours.unionByName(changed.select(*HOUR)), changed),
+            partial(counts.replace, touched, summarize(in_months(current, touched), MONTH, candles="count(1)")),
+        ]
+        with published_in_order(candles, counts):
+            side_by_side(spark, writes)
 
     run_batches(stream_table(spark, data_dir, "intraday_bars", pace.files_per_batch), apply, output, pace)
     return candles.read()
