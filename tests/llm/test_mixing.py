@@ -151,6 +151,7 @@ def test_raking_as_a_table_takes_the_same_steps_as_in_memory(spark, monkeypatch,
     cells += [(None, "de", "y", 500), ("scarce", "en", "x", 1), ("scarce", "de", "y", 20), ("c", "de", None, None)]
     rows = local_table(spark, [(number, *cell) for number, cell in enumerate(cells)], SCHEMA)
     monkeypatch.setattr("tickloom.llm.mixing.MAX_SWEEPS", 4)
+    monkeypatch.setattr("tickloom.llm.mixing.REPORTED_MISS", 1e-9)
     in_memory = mix(rows, targets).toArrow()
     monkeypatch.setattr("tickloom.llm.mixing.LOCAL_CELLS", 0)
     assert_same(mix(rows, targets), in_memory, tolerance=1e-12)
