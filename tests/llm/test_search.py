@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpora import messy_table, prose, table, words_of
+from tickloom.llm import search
 from tickloom.llm.inverted_index import Shard, build_index
 from tickloom.llm.search import top_k
 from tickloom.llm.wand import Bm25, QueryBatch
@@ -43,6 +44,20 @@ def test_hits_are_those_of_brute_force_across_shards_and_query_groups(spark):
     assert_hits(top_k(docs, build_index(docs, shard_documents=20), 7, group_terms=4_000), brute_force(texts, texts, 7))
 
 
+def test_shards_are_read_one_by_one_and_never_shuffled(spark, monkeypatch, capsys):
+    random = Random(2)
+    texts = {doc_id: " ".join(prose(random, 30)) for doc_id in range(60)}
+    docs = table(spark, texts).coalesce(1)
+    index = build_index(docs, shard_documents=4)
+    assert len(index.inputFiles()) == index.count() > 10
+    monkeypatch.setattr(search, "BATCH_QUERIES", 7)
+    hits = top_k.__wrapped__(docs, index, 3, group_terms=600)
+    hits.explain()
+    plan = capsys.readouterr().out.partition("CartesianProduct")[2]
+    assert plan and "Exchange" not in plan[: plan.index("FileScan")]
+    assert_hits(hits, brute_force(texts, texts, 3))
+
+
 def test_shards_of_new_documents_can_be_added_to_an_index(spark):
     old, new, queries = {0: "a b", 1: "b c c"}, {2: "a a d", 3: ""}, {7: "A c unknown", 8: "unknown"}
     index = build_index(table(spark, old)).union(build_index(table(spark, new)))
