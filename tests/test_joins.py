@@ -1,6 +1,8 @@
 from tests.support import assert_same, size_limits
 from tickloom.functions.formulas import summarize
+from tickloom.operators.evaluation import label_predictions
 from tickloom.operators.joins import join_summary
+from tickloom.sources.workspace import materialize
 
 
 def test_a_summary_too_large_to_broadcast_spreads_its_busy_key_and_loses_no_row(spark):
@@ -14,3 +16,12 @@ def test_a_summary_too_large_to_broadcast_spreads_its_busy_key_and_loses_no_row(
     assert_same(joined, rows.join(summary, "key"))
     per_task = summarize(joined.selectExpr("spark_partition_id() AS task"), ["task"], held="count(1)").collect()
     assert max(task.held for task in per_task) < 60_000 / 6
+
+
+def test_neither_labels_nor_predictions_are_broadcast_however_small_their_files(spark, capsys):
+    days = spark.range(1_000).selectExpr("'A' AS ticker", "date_from_unix_date(int(id)) AS bar_date")
+    predictions, labels = (materialize(days.selectExpr("*", f"1 AS {name}")) for name in ("prediction", "label"))
+    scored = label_predictions(predictions, labels)
+    assert len(scored.collect()) == 1_000
+    scored.explain()
+    assert "Broadcast" not in capsys.readouterr().out
