@@ -55,6 +55,13 @@ def test_trees_and_scores_are_the_same_in_one_block_as_in_many(spark, training):
         assert_same(importances, one[2][1])
 
 
+def test_rows_are_binned_before_they_are_dealt_to_blocks(training, monkeypatch):
+    dealt, pack = [], blocks._pack
+    monkeypatch.setattr(blocks, "_pack", lambda rows, *others: dealt.append(rows) or pack(rows, *others))
+    with training.binned():
+        assert "features" not in dealt[0].columns and len(dealt[0].first().codes) == len(NAMES)
+
+
 def test_the_jvm_scores_as_the_tasks_do(training):
     rows, recipes = in_folds(training, 1), RECIPES[::2]
     with blocks.binned(rows, ["id"], NAMES, spread=False) as data:
