@@ -11,7 +11,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tests.support import assert_same, counted_jobs, size_limits
 from tests.test_trees import examples, exhaustive_tree
-from tickloom.models import blocks, ensembles, levels, selection
+from tickloom.models import blocks, ensembles, histograms, levels, selection
 from tickloom.models.forests import ForestTeam
 from tickloom.models.histograms import DEPTH, GAIN, TREE, WEIGHT
 from tickloom.models.pooled import TrainingSet, score
@@ -55,6 +55,21 @@ def test_trees_and_scores_are_the_same_in_one_block_as_in_many(spark, training):
         assert_same(importances, one[2][1])
 
 
+def test_large_blocks_are_routed_and_counted_like_small_ones(monkeypatch):
+    chance, size = np.random.default_rng(2), 30_000
+    codes, rows = chance.integers(0, 32, (5, size), np.uint8), np.arange(size)
+    amounts = [np.sign(codes[:3].sum(axis=0) + chance.normal(-46, 9, size)), np.ones(size)]
+    for depth in (1, 3, 6, 9):
+        limits, tried, roots = histograms.limits_of(Forest(depth=depth)), np.arange(5)[:, None], np.zeros_like(rows)
+        nodes = histograms.grow_from(histograms.plant([0]), codes, [rows, roots, *amounts], lambda _: limits, tried)
+        entries = [rows, histograms.descend(nodes, codes, rows, roots), *amounts]
+        assert_array_equal(np.bincount(entries[1], minlength=nodes.shape[1]), nodes[WEIGHT] * (nodes[GAIN] == 0))
+        counted = np.zeros((5, nodes.shape[1], 32), complex)
+        histograms.count_into(counted, codes, entries, tried)
+        left = histograms.sums_up_to_edges(np.array([counted.real, counted.imag]))
+        assert_array_equal(left, histograms.left_sums(codes, entries, tried, nodes.shape[1]))
+
+
 def test_rows_are_binned_before_they_are_dealt_to_blocks(training, monkeypatch):
     dealt, pack = [], blocks._pack
     monkeypatch.setattr(blocks, "_pack", lambda rows, *others: dealt.append(rows) or pack(rows, *others))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from itertools import accumulate
@@ -30,12 +31,16 @@ class BoostedTeam(Team):
         self.features = np.sort(self.draw_features(self.keys), axis=0)
 
     def entries(self, block: Block) -> Entries:
-        rows = np.flatnonzero(scramble(block["draws"] + self.keys) >> 11 < self.fit.recipe.row_share * 2**53)
-        guess = logistic(self.margins(block)[rows])
+        lots = scramble(block["draws"] + self.keys)
+        rows = np.flatnonzero(lots <= (math.ceil(self.fit.recipe.row_share * 2**53) << 11) - 1)
+        guess = logistic(self.margins(block).take(rows))
         # On this grid, no sum over the fit's rows is ever rounded.
         grid = 2.0 ** (self.fit.size.bit_length() - 52)
-        amounts = block["labels"][rows] - guess, guess * (1 - guess)
-        return [rows, np.zeros_like(rows), *(np.rint(amount / grid) * grid for amount in amounts)]
+        amounts = block["labels"].take(rows) - guess, guess * (1 - guess)
+        for amount in amounts:
+            amount *= 1 / grid
+            np.multiply(np.rint(amount, out=amount), grid, out=amount)
+        return [rows, np.zeros_like(rows), *amounts]
 
     def tried(self, nodes: np.ndarray) -> np.ndarray:
         return self.features

@@ -12,7 +12,6 @@ from __future__ import annotations
 import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from operator import add
 from typing import NamedTuple
 
 import numpy as np
@@ -27,17 +26,17 @@ from tickloom.models.histograms import (
     Entries,
     best_splits,
     branch,
+    count_into,
     descend,
     entries_of,
     grow_from,
-    left_sums,
     limits_of,
-    node_sums,
     plant,
     scramble,
+    sums_up_to_edges,
 )
 from tickloom.models.recipes import BINS, Recipe
-from tickloom.session import broadcast_with_code, shuffle_partitions, size_limit
+from tickloom.session import broadcast_with_code, size_limit
 
 # If all tasks together send no more bins than this, the driver adds them up, which spares the pass its shuffle.
 DRIVER_BINS = 1_000_000
@@ -99,6 +98,10 @@ class Team(ABC):
         """A block as later trees need it, once these have their nodes."""
         return block
 
+    def compact(self, histograms: np.ndarray) -> np.ndarray:
+        """Histograms in the narrowest type that holds them exactly."""
+        return histograms
+
     def roots(self) -> np.ndarray:
         """The table of nodes that the trees start from."""
         return plant(self.trees, self.keys)
@@ -125,7 +128,8 @@ class Passes:
     def __init__(self, spark: SparkSession, teams: Sequence[Team]):
         self.teams, self._tasks = teams, _Tasks(teams)
         self._shipped = broadcast_with_code(spark, self._tasks)
-        self._driver_bins, self._reducers = size_limit(spark, "driverBins", DRIVER_BINS), shuffle_partitions(spark)
+        self._driver_bins = size_limit(spark, "driverBins", DRIVER_BINS)
+        self._reducers = spark.sparkContext.defaultParallelism
 
     def grow(self, blocks: RDD[Block], numbers: Iterable[int]) -> dict[int, np.ndarray]:
         """The nodes of some of the teams, grown level by level until only leaves and light nodes are left."""
@@ -153,14 +157,23 @@ class Passes:
         shipped, fits = self._shipped, {number: self.teams[number].fit for number in searches}
 
         def count(number: int, together: list[Block]) -> Iterator[tuple[int, np.ndarray]]:
-            yield number, sum(shipped.value.count(searches, number, block) for block in together)
+            yield number, shipped.value.count(searches, number, together)
 
         counted = map_folds(blocks, [(fit.fold, number) for number, fit in fits.items()], count, lanes)
         histograms = sum(len(searches[number][1]) * fit.tried_features for number, fit in fits.items())
-        if histograms * BINS * blocks.getNumPartitions() <= self._driver_bins:
-            return [self._tasks.decide(searches, *total) for total in counted.reduceByKeyLocally(add).items()]
-        totals = counted.reduceByKey(add, min(len(searches), self._reducers))
-        return totals.map(lambda total: shipped.value.decide(searches, *total)).collect()
+        tasks = blocks.getNumPartitions()
+        if histograms * BINS * tasks <= self._driver_bins:
+            return [self._tasks.decide(searches, *total) for total in counted.reduceByKeyLocally(_add).items()]
+        totals = counted.reduceByKey(_add, min(len(searches), self._reducers), list(searches).index)
+        decisions = totals.map(lambda total: shipped.value.decide(searches, *total))
+        try:
+            return decisions.collect()
+        finally:
+            decisions.cleanShuffleDependencies()
+
+
+def _add(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return np.add(one, other, dtype=float)
 
 
 class _Tasks(NamedTuple):
@@ -168,19 +181,22 @@ class _Tasks(NamedTuple):
 
     teams: Sequence[Team]
 
-    def count(self, searches: Searches, number: int, block: Block) -> np.ndarray:
-        """A block's share of the sums of a team's searched nodes, followed by that of their ``left_sums``."""
-        team, (nodes, searched), codes = self.teams[number], searches[number], block["codes"]
-        rows, roots, *amounts = team.entries(block)
-        entries = entries_of([rows, descend(nodes, codes, rows, roots), *amounts], searched, nodes.shape[1])
-        left = left_sums(codes, entries, team.tried(nodes[:, searched]), len(searched))
-        return np.concatenate([node_sums(entries, len(searched))[:, None], left], axis=1)
+    def count(self, searches: Searches, number: int, blocks: Iterable[Block]) -> np.ndarray:
+        """Some blocks' pull and weight in a team's searched nodes, shaped (2, tried feature, node, bin)."""
+        team, (nodes, searched) = self.teams[number], searches[number]
+        tried = team.tried(nodes[:, searched])
+        histograms = np.zeros((len(tried), len(searched), BINS), complex)
+        for block in blocks:
+            codes, (rows, roots, *amounts) = block["codes"], team.entries(block)
+            entries = entries_of([rows, descend(nodes, codes, rows, roots), *amounts], searched, nodes.shape[1])
+            count_into(histograms, codes, entries, tried)
+        return team.compact(np.array([histograms.real, histograms.imag]))
 
     def decide(self, searches: Searches, number: int, counted: np.ndarray) -> Decision:
-        team, (nodes, searched) = self.teams[number], searches[number]
+        team, (nodes, searched), counted = self.teams[number], searches[number], np.asarray(counted, float)
         nodes = nodes[:, searched]
-        nodes[SUMS] = counted[:, 0]
-        splits = best_splits(counted[:, 1:], nodes[SUMS], team.limits, team.tried(nodes))
+        nodes[SUMS] = counted[:, 0].sum(axis=2)
+        splits = best_splits(sums_up_to_edges(counted), nodes[SUMS], team.limits, team.tried(nodes))
         # Whether a root may split is known only now that it has been weighed.
         return number, nodes[SUMS], splits * team.limits.may_split(nodes)
 
