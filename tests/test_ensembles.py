@@ -11,7 +11,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tests.support import assert_same, counted_jobs, size_limits
 from tests.test_trees import examples, exhaustive_tree
-from tickloom.models import blocks, ensembles, histograms, levels, selection
+from tickloom.models import blocks, ensembles, forests, histograms, levels, selection
 from tickloom.models.forests import ForestTeam
 from tickloom.models.histograms import DEPTH, GAIN, TREE, WEIGHT
 from tickloom.models.pooled import TrainingSet, score
@@ -55,6 +55,25 @@ def test_trees_and_scores_are_the_same_in_one_block_as_in_many(spark, training):
         assert_same(importances, one[2][1])
 
 
+def shuffle_files(spark):
+    folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+    return {path.name for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+
+
+def test_waves_of_deep_trees_give_the_same_and_leave_no_shuffle_files(spark, training):
+    recipes = [Forest(3, None, 2, 1), Forest(2, 15), Forest(2, 20)]
+    with blocks.binned(in_folds(training, 1), ["id"], NAMES) as data:
+        models, (scores, importances) = ensembles.grow_ensembles(data, recipes), ensembles.score_folds(data, recipes)
+        with size_limits(spark, waveBytes=1, driverBins=0):
+            assert len(forests.forest_waves(spark, data, ensembles._fits(data, recipes))) == 3
+            before = shuffle_files(spark)
+            np.testing.assert_equal(ensembles.grow_ensembles(data, recipes), models)
+            assert shuffle_files(spark) <= before
+            in_waves = ensembles.score_folds(data, recipes)
+    assert_same(in_waves[0], scores, tolerance=0)
+    assert_same(in_waves[1], importances)
+
+
 def test_large_blocks_are_routed_and_counted_like_small_ones(monkeypatch):
     chance, size = np.random.default_rng(2), 30_000
     codes, rows = chance.integers(0, 32, (5, size), np.uint8), np.arange(size)
