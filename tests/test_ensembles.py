@@ -55,6 +55,22 @@ def test_trees_and_scores_are_the_same_in_one_block_as_in_many(spark, training):
         assert_same(importances, one[2][1])
 
 
+def test_shallow_forests_move_no_rows_and_score_the_same(training, monkeypatch):
+    rows, recipes = in_folds(training, 2), [Forest(5, 2), Forest(3, 1, features="all")]
+    with blocks.binned(rows, ["id"], NAMES, spread=False) as data:
+        expected, _ = ensembles.score_folds(data, recipes)
+
+    def recorded(crown, *arguments):
+        create(crown, *arguments)
+        buds.append(len(crown.buds))
+
+    buds, create = [], forests._Crown.__init__
+    monkeypatch.setattr(forests, "_Crown", type("_Crown", (forests._Crown,), {"__init__": recorded}))
+    with blocks.binned(rows, ["id"], NAMES) as data:
+        assert_same(ensembles.score_folds(data, recipes)[0], expected, tolerance=0)
+    assert buds == [0] * 4
+
+
 def shuffle_files(spark):
     folders = spark._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
     return {path.name for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
