@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
+from pyspark import RDD
 
 from tests.support import assert_same, counted_jobs, size_limits
 from tests.test_trees import examples, exhaustive_tree
@@ -90,6 +91,22 @@ def test_waves_of_deep_trees_give_the_same_and_leave_no_shuffle_files(spark, tra
     assert_same(in_waves[1], importances)
 
 
+def test_the_driver_adds_up_no_large_histograms_of_many_blocks(spark, training, monkeypatch):
+    received, add_up = [], RDD.reduceByKeyLocally
+
+    def recorded(counted, add):
+        totals = add_up(counted, add)
+        received.append(sum(total[0].size for total in totals.values()) * data.blocks.getNumPartitions())
+        return totals
+
+    monkeypatch.setattr(RDD, "reduceByKeyLocally", recorded)
+    monkeypatch.setattr(blocks, "BLOCKS_PER_TASK", 1)
+    wide = TrainingSet(training.rows, ["id"], NAMES * 8)
+    with size_limits(spark, blockRows=300), wide.binned() as data:
+        (nodes,) = ensembles.grow_ensembles(data, [Boosted(1, 4)])
+    assert nodes[DEPTH].max() == 4 and max(received) <= 8_192
+
+
 def test_large_blocks_are_routed_and_counted_like_small_ones(monkeypatch):
     chance, size = np.random.default_rng(2), 30_000
     codes, rows = chance.integers(0, 32, (5, size), np.uint8), np.arange(size)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.arrow import key_schema, local_table, to_matrix, with_keys
 from tickloom.functions.formulas import derive, summarize
 from tickloom.models.recipes import BINS
-from tickloom.session import shuffle_partitions, size_limit
+from tickloom.session import size_limit
 from tickloom.sources.workspace import removable_folder
 
 BLOCK_ROWS = 131_072
@@ -107,7 +107,7 @@ def binned(
         packed = _pack(rows, width)
         packed.write.parquet(f"{folder}/blocks")
         packed = spark.read.schema(packed.schema).parquet(f"{folder}/blocks")
-        tasks = max(min(count, shuffle_partitions(spark)), math.ceil(count / BLOCKS_PER_TASK), 1)
+        tasks = max(min(count, spark.sparkContext.defaultParallelism), math.ceil(count / BLOCKS_PER_TASK), 1)
         neighbours = F.expr(f"int(bigint(block) * {tasks} DIV {max(count, 1)})")
         blocks = packed.drop("tested").repartitionById(tasks, neighbours).rdd.map(lambda row: _unpack(row, width))
         cleanup.callback(blocks.persist(StorageLevel.MEMORY_AND_DISK).unpersist)

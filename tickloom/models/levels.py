@@ -18,7 +18,7 @@ import numpy as np
 from pyspark import RDD
 from pyspark.sql import SparkSession
 
-from tickloom.models.blocks import Block, map_folds
+from tickloom.models.blocks import MIN_BLOCKS, Block, map_folds
 from tickloom.models.histograms import (
     PLACE,
     SUMS,
@@ -40,6 +40,9 @@ from tickloom.session import broadcast_with_code, size_limit
 
 # If all tasks together send no more bins than this, the driver adds them up, which spares the pass its shuffle.
 DRIVER_BINS = 1_000_000
+# That holds for the fewest tasks that a fit can have. More may send it only so many bins in all, so that what it
+# receives over a thousand passes does not grow with the rows.
+FEW_BINS = 8_192
 # Stands in the key of a ``Record`` in place of a block.
 NODES = -1
 
@@ -162,7 +165,8 @@ class Passes:
         counted = map_folds(blocks, [(fit.fold, number) for number, fit in fits.items()], count, lanes)
         histograms = sum(len(searches[number][1]) * fit.tried_features for number, fit in fits.items())
         tasks = blocks.getNumPartitions()
-        if histograms * BINS * tasks <= self._driver_bins:
+        most_bins = self._driver_bins if tasks <= MIN_BLOCKS else min(self._driver_bins, FEW_BINS)
+        if histograms * BINS * tasks <= most_bins:
             return [self._tasks.decide(searches, *total) for total in counted.reduceByKeyLocally(_add).items()]
         totals = counted.reduceByKey(_add, min(len(searches), self._reducers), list(searches).index)
         decisions = totals.map(lambda total: shipped.value.decide(searches, *total))
