@@ -5,18 +5,21 @@ the two. If each interval admits at least one of them, then a mixture ends in th
 explained row the features in which the background row misses the box, and from the background row those in which the
 explained row does. The Shapley values of such a game depend only on how many features there are of either kind, and
 those of the forest are their sum over leaves and their mean over background rows.
+
+Neighbouring leaves share most of their thresholds. These cut the space into cells whose rows all get the same from
+those leaves, so one row per cell is explained, and the others are gone through once for all the neighbours.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
-from tickloom.functions.arrow import key_schema, to_matrix
+from tickloom.functions.arrow import in_order, key_schema, to_matrix
 from tickloom.functions.formulas import derive, summarize
 from tickloom.models.fitting import with_vectors
 from tickloom.models.ml_format import read_nodes
@@ -25,18 +28,29 @@ from tickloom.session import size_limit
 from tickloom.sources.workspace import materialize
 
 # A tile, the work of one task, has at most about so many rows and leaves.
-TILE_ROWS, TILE_LEAVES = 20_000, 50_000
+TILE_ROWS, TILE_LEAVES = 100_000, 50_000
+# So many neighbouring leaves of a tree go to the same tile.
+RUN_LEAVES = 256
+# Cells are numbered in 16 bits, and are worth it if there are so many rows for each.
+MAX_CELLS, ROWS_PER_CELL = 2**16 - 1, 3
 # Contributions are added up in whole units, so they do not depend on how the leaves and rows are divided.
 UNITS = 2**60
 # The features in which a row misses a box are the bits of one number.
 MAX_PATH_FEATURES = 63
 # Up to so many features, rows are sorted into their kinds by counting.
 COUNTED_FEATURES = 12
-LEAF_SCHEMA = "tree int, node int, value double, path array<int>, lows array<double>, highs array<double>"
+LEAF_SCHEMA = "tree int, place int, value double, path array<int>, lows array<double>, highs array<double>"
+
+# A leaf's value, path, lows and highs.
+Box = tuple[float, np.ndarray, np.ndarray, np.ndarray]
+Thresholds = dict[int, set[float]]
 
 
 def leaf_boxes(spark: SparkSession, model: PooledModel) -> DataFrame:
-    """Per leaf, what it adds to the probability and the features on its ``path``, each with low < value <= high."""
+    """Per leaf, what it adds to the probability and the features on its ``path``, each with low < value <= high.
+
+    Leaves with consecutive ``place`` are neighbours in their tree.
+    """
     trees = model.recipe.trees
 
     def boxes(stored: pa.Table) -> pa.Table:
@@ -51,9 +65,9 @@ def leaf_boxes(spark: SparkSession, model: PooledModel) -> DataFrame:
                 pending.append((node["right"], box | {feature: (max(low, edge), high)}))
             else:
                 lows, highs = ([ends[side] for ends in box.values()] for side in (0, 1))
-                leaves.append((node["tree"], number, node["value"] / trees, list(box), lows, highs))
+                leaves.append((node["tree"], len(leaves), node["value"] / trees, list(box), lows, highs))
         kinds = [pa.int32(), pa.int32(), pa.float64(), pa.list_(pa.int32()), *[pa.list_(pa.float64())] * 2]
-        names = ["tree", "node", "value", "path", "lows", "highs"]
+        names = ["tree", "place", "value", "path", "lows", "highs"]
         return pa.table(list(map(pa.array, zip(*leaves), kinds)), names=names)
 
     return read_nodes(spark, model.folder, model.recipe.name).groupBy("tree").applyInArrow(boxes, LEAF_SCHEMA)
@@ -81,12 +95,60 @@ def box_credits(rows: np.ndarray, background: np.ndarray, width: int, table: np.
     return admitting - (shares * table[own, foreign]).sum(axis=1, keepdims=True) * (rows[:, None] >> places & 1)
 
 
+def _cell_count(thresholds: Thresholds) -> int:
+    return math.prod(len(own) + 1 for own in thresholds.values())
+
+
+def _neighbours(boxes: Iterable[Box], most_cells: int) -> Iterator[tuple[list[Box], Thresholds]]:
+    """Runs of boxes with their thresholds, which make at most so many cells unless the box is alone."""
+    run, thresholds = [], {}
+    for box in boxes:
+        sides = zip(*(array.tolist() for array in box[1:]))
+        own = {feature: {low, high} - {-math.inf, math.inf} for feature, low, high in sides}
+        wider = thresholds | {feature: ends.union(thresholds.get(feature, ())) for feature, ends in own.items()}
+        if run and _cell_count(wider) > most_cells:
+            yield run, thresholds
+            run, wider = [], own
+        run.append(box)
+        thresholds = wider
+    if run:
+        yield run, thresholds
+
+
+def _cells(columns: np.ndarray, thresholds: Thresholds) -> tuple[np.ndarray, np.ndarray]:
+    """One row of each cell that has any, and for every row which of those shares its cell."""
+    cells, examples = np.zeros(columns.shape[1], np.uint16), np.full(_cell_count(thresholds), -1)
+    for feature, own in thresholds.items():
+        cells *= len(own) + 1
+        for threshold in own:
+            cells += columns[feature] > threshold
+    cells = cells.astype(np.intp)
+    examples[cells] = np.arange(len(cells))
+    return examples[examples >= 0], ((examples >= 0).cumsum() - 1).take(cells, mode="clip")
+
+
 def _contributions(matrix: np.ndarray, background: np.ndarray, leaves: pa.Table) -> np.ndarray:
-    """What some leaves contribute, in ``UNITS``, per feature and row. Rows that miss a box alike share the work."""
+    """What some leaves contribute, in ``UNITS``, per feature and row."""
+    columns, leaves = np.ascontiguousarray(matrix.T), in_order(leaves, ["tree", "place"])
+    totals, table = np.zeros(columns.shape, np.int64), _credit_table(min(len(columns), MAX_PATH_FEATURES))
+    boxes = zip(*(leaves[name].to_numpy() for name in ("value", "path", "lows", "highs")))
+    most_cells, alone = min(len(matrix) // ROWS_PER_CELL, MAX_CELLS), []
+    for run, thresholds in _neighbours(boxes, most_cells):
+        if len(run) == 1:
+            alone += run
+            continue
+        examples, example_of_row = _cells(columns, thresholds)
+        shared = _from_boxes(matrix.take(examples, axis=0), background, run, table)
+        for feature in thresholds:
+            totals[feature] += shared[feature].take(example_of_row, mode="clip")
+    return totals + _from_boxes(matrix, background, alone, table)
+
+
+def _from_boxes(matrix: np.ndarray, background: np.ndarray, boxes: Iterable[Box], table: np.ndarray) -> np.ndarray:
+    """``_contributions`` box by box. Rows that miss a box alike share the work."""
     columns, size = np.ascontiguousarray(np.concatenate([matrix, background]).T), len(matrix)
-    totals, table = np.zeros(matrix.T.shape, np.int64), _credit_table(min(len(columns), MAX_PATH_FEATURES))
-    boxes = [leaves[name].to_numpy() for name in ("value", "path", "lows", "highs")]
-    for value, path, lows, highs in zip(*boxes):
+    totals = np.zeros(matrix.T.shape, np.int64)
+    for value, path, lows, highs in boxes:
         values, bits = columns[path], (1 << np.arange(len(path))).astype(np.min_scalar_type(2 ** len(path) - 1))
         outside = (values <= lows[:, None]) | (values > highs[:, None])
         misses = np.bitwise_or.reduce(outside * bits[:, None]).astype(np.int64)
@@ -128,7 +190,8 @@ def explain(rows: DataFrame, identity: Sequence[str], model: PooledModel, backgr
     vectors = with_vectors(rows, features).select(*identity, "features")
     own_block = f"pmod(xxhash64({', '.join(identity)}), {blocks})"
     row_tiles = in_tiles(vectors, own_block, f"explode(sequence(0, {shares - 1}))")
-    leaf_tiles = in_tiles(leaves, f"explode(sequence(0, {blocks - 1}))", f"pmod(xxhash64(tree, node), {shares})")
+    own_share = f"pmod(tree + place DIV {RUN_LEAVES}, {shares})"
+    leaf_tiles = in_tiles(leaves, f"explode(sequence(0, {blocks - 1}))", own_share)
     schema = ", ".join([key_schema(rows, identity), *(f"{name} bigint" for name in parts)])
     partial_sums = row_tiles.cogroup(leaf_tiles).applyInArrow(explain_tile, schema)
     sums = summarize(partial_sums, identity, **{name: f"sum({name})" for name in parts})
