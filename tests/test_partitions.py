@@ -4,7 +4,7 @@ import pytest
 
 from tests.support import assert_same, daily_rows, land, size_limits
 from tickloom.operators.features import FeatureSet
-from tickloom.plans import features
+from tickloom.plans import features, inputs
 
 
 @pytest.fixture(scope="module")
@@ -23,5 +23,9 @@ def assert_bounded(spark, build):
     assert_same(rows.drop_columns("task"), build(), tolerance=0)
 
 
+def test_the_runs_of_a_backtest_are_spread_by_the_size_of_the_input(spark, data_dir):
+    assert_bounded(spark, lambda: inputs.outside_feed(spark, data_dir))
+
+
 def test_the_tickers_of_a_feature_table_are_spread_by_the_size_of_the_input(spark, data_dir):
     assert_bounded(spark, lambda: features.feature_matrix(spark, data_dir, FeatureSet((5,), (1, 5), (1,), (5,))))
