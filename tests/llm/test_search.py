@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.corpora import messy_table, prose, table, words_of
 from tickloom.llm import search
-from tickloom.llm.inverted_index import Shard, build_index
+from tickloom.llm.inverted_index import ARRAYS, Shard, build_index
 from tickloom.llm.search import top_k
 from tickloom.llm.wand import Bm25, QueryBatch
 from tickloom.llm.words import Words
@@ -58,6 +58,15 @@ def test_shards_are_read_one_by_one_and_never_shuffled(spark, monkeypatch, capsy
     assert_hits(hits, brute_force(texts, texts, 3))
 
 
+def test_a_shard_passes_through_spark_in_under_half_of_its_size(spark):
+    random = Random(3)
+    texts = {doc_id: " ".join(prose(random, 200)) for doc_id in range(300)}
+    (rows,) = build_index(table(spark, texts).coalesce(1)).toArrow().to_batches()
+    read, built = Shard.read(rows, 0), Shard.of(pa.record_batch({"doc_id": list(texts), "text": list(texts.values())}))
+    assert all(np.array_equal(getattr(read, name), getattr(built, name)) for name in ARRAYS)
+    assert 2 * sum(len(rows[name][0].as_py()) for name in ARRAYS) < sum(getattr(read, name).nbytes for name in ARRAYS)
+
+
 def test_shards_of_new_documents_can_be_added_to_an_index(spark):
     old, new, queries = {0: "a b", 1: "b c c"}, {2: "a a d", 3: ""}, {7: "A c unknown", 8: "unknown"}
     index = build_index(table(spark, old)).union(build_index(table(spark, new)))
