@@ -1,10 +1,15 @@
 """The rows of one task stay bounded when the input outgrows the session's shuffle partitions."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_same, daily_rows, land, size_limits
+from tickloom.operators.bars import first_delivery, thin_out_repeats
 from tickloom.operators.features import FeatureSet
-from tickloom.plans import features, inputs
+from tickloom.operators.joins import salted_join
+from tickloom.plans import backtests, features, inputs, portfolios
+from tickloom.sources.workspace import materialize
 
 
 @pytest.fixture(scope="module")
@@ -29,3 +34,34 @@ def test_the_runs_of_a_backtest_are_spread_by_the_size_of_the_input(spark, data_
 
 def test_the_tickers_of_a_feature_table_are_spread_by_the_size_of_the_input(spark, data_dir):
     assert_bounded(spark, lambda: features.feature_matrix(spark, data_dir, FeatureSet((5,), (1, 5), (1,), (5,))))
+
+
+@pytest.mark.parametrize("read", [inputs.daily_bars, inputs.outside_predictions])
+def test_first_deliveries_are_found_in_tasks_of_bounded_size(spark, data_dir, read):
+    assert_bounded(spark, lambda: read(spark, data_dir))
+
+
+def test_a_salted_join_is_spread_by_the_size_of_the_input(spark, data_dir):
+    bars = spark.read.parquet(f"{data_dir}/daily_bars.parquet")
+    assert_bounded(spark, lambda: salted_join(bars, bars.select("ticker").distinct(), ["ticker"], ["bar_date"], 4))
+
+
+def test_a_busy_key_is_thinned_out_before_the_shuffle_and_keeps_its_first_row(spark):
+    rows = materialize(spark.range(200_000).selectExpr("least(id, 50) AS key", "id AS arrival", "-id AS value"))
+    with size_limits(spark, taskBytes=100_000):
+        assert thin_out_repeats(rows, ["key"], "arrival").count() < 20_000
+        assert sorted(first_delivery(rows, ["key"], "arrival").collect()) == [(key, key, -key) for key in range(51)]
+
+
+BACKTESTS = [
+    backtests.trade_ledger,
+]
+
+
+@pytest.mark.parametrize("job", BACKTESTS)
+def test_backtests_give_the_same_in_bounded_tasks(spark, odd_dir, job):
+    sizes = [Path(odd_dir, f"{name}.parquet/part-0.parquet").stat().st_size for name in ("daily_bars", "signal_feed")]
+    with size_limits(spark, taskBytes=min(sizes) // 9):
+        bounded = job(spark, odd_dir).toArrow()
+    assert len(bounded)
+    assert_same(bounded, job(spark, odd_dir))
