@@ -55,6 +55,7 @@ def test_a_busy_key_is_thinned_out_before_the_shuffle_and_keeps_its_first_row(sp
 
 BACKTESTS = [
     backtests.trade_ledger,
+    backtests.backtest_risk_stats,
 ]
 
 
