@@ -57,6 +57,7 @@ BACKTESTS = [
     backtests.trade_ledger,
     backtests.backtest_risk_stats,
     backtests.backtest_summary,
+    backtests.long_flat_backtest,
 ]
 
 
