@@ -58,6 +58,7 @@ BACKTESTS = [
     backtests.backtest_risk_stats,
     backtests.backtest_summary,
     backtests.long_flat_backtest,
+    backtests.trade_fills,
 ]
 
 
