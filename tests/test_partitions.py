@@ -59,6 +59,7 @@ BACKTESTS = [
     backtests.backtest_summary,
     backtests.long_flat_backtest,
     backtests.trade_fills,
+    backtests.slippage_sensitivity,
 ]
 
 
