@@ -60,6 +60,7 @@ BACKTESTS = [
     backtests.long_flat_backtest,
     backtests.trade_fills,
     backtests.slippage_sensitivity,
+    portfolios.shared_cash_backtest,
 ]
 
 
