@@ -61,6 +61,7 @@ BACKTESTS = [
     backtests.trade_fills,
     backtests.slippage_sensitivity,
     portfolios.shared_cash_backtest,
+    backtests.kelly_stakes,
 ]
 
 
