@@ -36,6 +36,8 @@ def _follow_bars_and_predictions(
     predictions = Store(spark, f"{output}/predictions", schema, partition, clock="bar_date")
 
     def apply(arrivals: DataFrame, _: int) -> None:
+        # A batch is read several times, and only a written one has a size by which its tasks can be bounded.
+        arrivals = materialize(arrivals.drop("loaded_at", "scored_at"))
         keep_bars = partial(bars.upsert, arrivals.where("is_bar"), BAR_KEYS, "row_id")
         keep_predictions = partial(predictions.upsert, arrivals.where("NOT is_bar"), PREDICTION_KEYS, "row_id")
         side_by_side(spark, [keep_bars, keep_predictions])
