@@ -30,16 +30,22 @@ def parse_dumps(lines: DataFrame, percent_encoded: bool = False) -> DataFrame:
     layouts = derive(layouts, lacking=names_where({name: f"{name}_at < 0" for name in DUMP_COLUMNS}))
     rows = derive(join_summary(lines.where("record_no > 0"), layouts, ["header"], "lines"), fields=fields_of("line"))
     text = {name: f"get(fields, {name}_at)" for name in DUMP_COLUMNS}
+    # Spark does not fuse steps that hold a lambda. Fused, these would make a method too long for the JVM to compile.
+    places = ", ".join(f"{name}_at" for name in PRICE_COLUMNS)
+    others = {name: kind for name, kind in TYPED_COLUMNS.items() if name not in PRICE_COLUMNS}
     rows = derive(
         rows,
+        prices=f"transform(array({places}), place -> try_cast(get(fields, place) AS double))",
         ticker=f"try_url_decode({text['ticker']})" if percent_encoded else text["ticker"],
-        **{name: f"try_cast({text[name]} AS {kind})" for name, kind in TYPED_COLUMNS.items()},
+        **{name: f"try_cast({text[name]} AS {kind})" for name, kind in others.items()},
     )
-    garbled = names_where({name: f"{name} IS NULL AND {text[name]} NOT IN {NULL_TEXTS}" for name in DUMP_COLUMNS})
+    rows = derive(rows, **{name: f"prices[{number}]" for number, name in enumerate(PRICE_COLUMNS)})
+    failed = (f"IF({name} IS NULL AND {text[name]} NOT IN {NULL_TEXTS}, '{name}', NULL)" for name in DUMP_COLUMNS)
+    rows = derive(rows, garbled=f"array_join(filter(array({', '.join(failed)}), name -> name IS NOT NULL), ',')")
     reason = f"""CASE
         WHEN lacking != '' THEN concat('header lacks ', lacking)
         WHEN size(fields) != width THEN 'field count differs from the header'
         WHEN ts IS NULL THEN 'missing or invalid time'
-        WHEN {garbled} != '' THEN concat('unreadable: ', {garbled})
+        WHEN garbled != '' THEN concat('unreadable: ', garbled)
     END AS reason"""
     return finite_only(rows.selectExpr(*DUMP_COLUMNS, "file_name", "line_no", "line", reason))

@@ -66,9 +66,12 @@ def _numbered(scanned: DataFrame) -> DataFrame:
         records="count(record_id)",
         first_line="min(line_id)",
         first_record="min(record_id)",
-        opening="min_by(line, record_id)",
     )
-    series = Series(splits, ["file_name"], ["split"])
+    # The first lines are looked up apart. To keep a text in an aggregation, Spark would sort all lines.
+    splits = materialize(splits)
+    openings = scanned.selectExpr("record_id AS first_record", "line AS opening")
+    openings = openings.join(splits.select("first_record"), "first_record", "semi")
+    series = Series(splits.join(openings, "first_record", "left"), ["file_name"], ["split"])
     offsets = series.result(
         "file_name",
         "split",
