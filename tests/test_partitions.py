@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same, daily_rows, land, size_limits
+from tickloom.operators import shared_cash
 from tickloom.operators.bars import first_delivery, thin_out_repeats
 from tickloom.operators.features import FeatureSet
 from tickloom.operators.joins import salted_join
+from tickloom.operators.strategy import Strategy
 from tickloom.plans import backtests, features, inputs, portfolios
 from tickloom.sources.workspace import materialize
 
@@ -46,6 +48,14 @@ def test_a_salted_join_is_spread_by_the_size_of_the_input(spark, data_dir):
     assert_bounded(spark, lambda: salted_join(bars, bars.select("ticker").distinct(), ["ticker"], ["bar_date"], 4))
 
 
+def test_the_runs_of_a_shared_account_are_packed_in_tasks_of_bounded_size(spark, data_dir):
+    bars = shared_cash.signal_bars(inputs.outside_feed(spark, data_dir), Strategy())
+    with size_limits(spark, taskBytes=100):
+        runs = shared_cash._packed_runs(bars, bars.where("enters"))
+        rows = runs.selectExpr("size(bars) AS bars", "spark_partition_id() AS task").toArrow()
+    assert rows["bars"].to_pylist() == [70] * 100 and rows["task"].to_pandas().value_counts().max() < 100 / 8
+
+
 def test_a_busy_key_is_thinned_out_before_the_shuffle_and_keeps_its_first_row(spark):
     rows = materialize(spark.range(200_000).selectExpr("least(id, 50) AS key", "id AS arrival", "-id AS value"))
     with size_limits(spark, taskBytes=100_000):

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.functions.arrow import in_order
 from tickloom.functions.formulas import derive, number, summarize
+from tickloom.operators.partitions import in_bounded_tasks
 from tickloom.operators.replay import RUN, with_returns
 from tickloom.operators.series import EARLIER, SO_FAR, Series
 from tickloom.operators.strategy import Strategy, exit_rule
@@ -35,13 +36,19 @@ def signal_bars(feed: DataFrame, rules: Strategy) -> DataFrame:
     return materialize(feed.selectExpr(*RUN, "bar_date", *prices, "prediction_proba", *signals))
 
 
+def _packed_runs(bars: DataFrame, signals: DataFrame) -> DataFrame:
+    """One row with the ``bars`` of each run that has one of the signals."""
+    packed = "sort_array(collect_list(struct(bar_date, open_price, close_price, enters, reverses)))"
+    # Spark would move a semi join ahead of the bounded tasks, into the session's partitions.
+    return summarize(in_bounded_tasks(bars, RUN).join(signals.select(*RUN).distinct(), RUN), RUN, bars=packed)
+
+
 def _contenders(bars: DataFrame, rules: Strategy, places: int) -> DataFrame:
     """Each model's best signals of each date, with the trade that each would make and the bars that it is ``held``."""
     order = "PARTITION BY model_name, bar_date ORDER BY prediction_proba DESC, ticker"
     best = derive(bars.where("enters"), turn=f"row_number() OVER ({order})").where(f"turn <= {places}")
     best = best.selectExpr(*RUN, "bar_date AS entry_date", "close_price AS entry_close", "turn", "stake")
-    packed = "sort_array(collect_list(struct(bar_date, open_price, close_price, enters, reverses)))"
-    runs = derive(summarize(bars.join(best, RUN, "semi"), RUN, bars=packed), dates="bars.bar_date")
+    runs = derive(_packed_runs(bars, best), dates="bars.bar_date")
 
     def setting(name: str) -> str:
         return number(getattr(rules, name))
