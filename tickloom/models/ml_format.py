@@ -9,11 +9,12 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.arrow import local_table
+from tickloom.functions.arrow import in_order, local_table
 from tickloom.models.boosting import BoostedTeam
 from tickloom.models.forests import ForestTeam
 from tickloom.models.histograms import BIN, FEATURE, GAIN, PULL, TREE, WEIGHT
 from tickloom.models.recipes import Recipe
+from tickloom.models.trees import Nodes
 from tickloom.sources import filesystem
 
 Fitted = RandomForestClassificationModel | GBTClassificationModel
@@ -82,6 +83,16 @@ def load_trees(spark: SparkSession, folder: str, kind: str) -> Fitted:
     return FITTED_TYPES[kind].read().session(spark).load(folder)
 
 
+def flat_nodes(spark: SparkSession, folder: str, kind: str) -> Nodes:
+    """What a ``TreeModel`` needs of a stored model's nodes to score rows."""
+    steps = (f"coalesce({side} - node, 0) AS {side}" for side in ("left", "right"))
+    splits = "coalesce(feature, 0) AS feature", "coalesce(threshold, 0D) AS threshold"
+    table = read_nodes(spark, folder, kind).selectExpr("tree", "node", *steps, *splits, "value").toArrow()
+    table = in_order(table, ["tree", "node"])
+    columns = {name: table[name].to_numpy() for name in ("left", "right", "feature", "threshold", "value")}
+    return {"is_root": table["node"].to_numpy() == 0, **columns}
+
+
 def read_nodes(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     """A stored model's nodes. A row goes ``right`` if its ``feature`` exceeds the ``threshold``; leaves have neither.
 

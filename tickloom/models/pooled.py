@@ -1,4 +1,4 @@
-"""Models of all rows together: grown from blocks of rows that stay on the executors, and applied in the JVM.
+"""Models of all rows together: grown from blocks of rows that stay on the executors, and applied there too.
 
 ``identity`` columns tell rows apart and decide what each tree draws, so fits repeat.
 """
@@ -12,9 +12,10 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.formulas import derive, number
@@ -22,8 +23,8 @@ from tickloom.models import ensembles, ml_format
 from tickloom.models.blocks import MIN_BLOCKS, UNIT_CELLS, BinnedFolds, binned
 from tickloom.models.fitting import PREDICTION
 from tickloom.models.recipes import Recipe
-from tickloom.models.trees import StackedModel, tree_models
-from tickloom.session import side_by_side
+from tickloom.models.trees import StackedModel, TreeModel, tree_models
+from tickloom.session import broadcast_with_code, side_by_side
 from tickloom.sources.workspace import cached, temporary_folder
 
 CERTAIN_LOG_ODDS = 700.0
@@ -101,12 +102,18 @@ class TrainingSet:
         return [fitted.intercept, *fitted.coefficients.toArray().tolist()]
 
 
-def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Add each model's probability of class 1 under its name. Rows, of a batch or a stream, need all its features."""
+def score(rows: DataFrame, models: Mapping[str, Model], in_batches: bool = False) -> DataFrame:
+    """Add each model's probability of class 1 under its name. Rows, of a batch or a stream, need all its features.
+
+    The JVM applies the trees row by row. ``in_batches``, Python workers apply forests, which is faster for many rows.
+    """
     # Trees that several models share are applied once.
     trees = {id(part): part for model in models.values() for part in tree_models(model)}
     columns = {key: f"_score_{index}" for index, key in enumerate(trees)}
     for key, part in trees.items():
+        if in_batches and part.recipe.name == "forest":
+            rows = rows.withColumn(columns[key], _forest_probability(rows.sparkSession, part))
+            continue
         applied = part.fitted.copy().setFeaturesCol("_vector").setProbabilityCol("_classes")
         applied = applied.setRawPredictionCol("").setPredictionCol("")
         rows = applied.transform(rows.withColumn("_vector", feature_vector(part.features)))
@@ -118,6 +125,19 @@ def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     return derive(rows, **formulas).drop(*columns.values())
 
 
+def _forest_probability(spark: SparkSession, forest: PooledModel) -> Column:
+    """Score a batch of rows at a time. A forest outgrows the processor's cache, so a lone row waits for every node."""
+    nodes = ml_format.flat_nodes(spark, forest.folder, forest.recipe.name)
+    shipped = broadcast_with_code(spark, TreeModel(forest.recipe, forest.features, nodes))
+
+    def apply(*features: pa.Array) -> pa.Array:
+        # As in Spark ML, a null is refused, and NaN goes right.
+        matrix = np.column_stack([values.to_numpy(zero_copy_only=True) for values in features])
+        return pa.array(shipped.value.probability(np.where(np.isnan(matrix), np.inf, matrix)))
+
+    return F.arrow_udf(apply, "double")(*(F.expr(f"double({name})") for name in forest.features))
+
+
 def _logistic_formula(weights: Sequence[float], inputs: Sequence[str]) -> str:
     margin = " + ".join(f"{number(weight)} * {term}" for weight, term in zip(weights, ["1", *inputs]))
     return f"1 / (1 + exp(-({margin})))"

@@ -43,7 +43,7 @@ def stream_model_scoring(
 
     rows = stream_table(spark, data_dir, "training_rows", pace.files_per_batch)
     identity, complete = ["sample_id", "ticker", "bar_date"], all_present(model.features)
-    scored = score(rows.where(complete), {"probability": model}).selectExpr(
+    scored = score(rows.where(complete), {"probability": model}, in_batches=True).selectExpr(
         *identity, f"{PREDICTION} AS prediction", "probability", f"probability >= {number(prob_threshold)} AS may_enter"
     )
     missing = names_where({name: f"{name} IS NULL" for name in model.features})
