@@ -38,6 +38,34 @@ def passes(monkeypatch):
     return seen
 
 
+@pytest.mark.parametrize("recipe", [Boosted(2, 4, min_gain=1), Forest(3, 3, min_split=300, features="all")])
+def test_only_the_lighter_sibling_is_counted_and_the_trees_are_the_same(spark, training, passes, recipe):
+    with training.binned() as data, size_limits(spark, driverBins=0):
+        grown = ensembles.grow_ensembles(data, [recipe])
+        below_roots = [(nodes, searched, counted) for nodes, searched, counted, _ in passes if searched[0] > 0]
+        with size_limits(spark, keptBins=0):
+            np.testing.assert_equal(ensembles.grow_ensembles(data, [recipe]), grown)
+    assert below_roots
+    for nodes, searched, counted in below_roots:
+        roots = np.count_nonzero(nodes[DEPTH] == 0)
+        siblings = roots + ((counted - roots) ^ 1)
+        assert (nodes[WEIGHT, counted] <= nodes[WEIGHT, siblings]).all() and not set(counted) & set(siblings)
+        assert set(searched) <= {*counted, *siblings}
+
+
+def test_the_histograms_kept_by_the_driver_are_bounded_however_many_blocks_and_fits(spark, training, passes):
+    def kept_bins(recipes):
+        passes.clear()
+        with training.binned() as data:
+            ensembles.grow_ensembles(data, recipes)
+        return sum(kept[0].size for *_, kept in passes if kept is not None)
+
+    few = kept_bins([Boosted(1, 4)])
+    with size_limits(spark, blockRows=100):
+        assert 0 < kept_bins([Boosted(1, 4)]) == few <= levels.KEPT_BINS
+    assert kept_bins([Boosted(1, 4)] * (1 + levels.KEPT_BINS // (8 * 4 * 32))) == 0
+
+
 @pytest.mark.parametrize("shared", [True, False])
 def test_a_single_amount_is_counted_like_one_of_two(shared):
     chance, size = np.random.default_rng(3), 9_000
