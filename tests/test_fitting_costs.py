@@ -66,6 +66,12 @@ def test_the_histograms_kept_by_the_driver_are_bounded_however_many_blocks_and_f
     assert kept_bins([Boosted(1, 4)] * (1 + levels.KEPT_BINS // (8 * 4 * 32))) == 0
 
 
+def test_workers_exempt_their_imports_from_garbage_collection(spark):
+    parts = spark.sparkContext.parallelize([{"fold": 0}] * 2, 2)
+    assert all(blocks.map_folds(parts, [(0, None)], lambda *_: [gc.get_freeze_count() > 0]).collect())
+    assert not gc.get_freeze_count()
+
+
 @pytest.mark.parametrize("shared", [True, False])
 def test_a_single_amount_is_counted_like_one_of_two(shared):
     chance, size = np.random.default_rng(3), 9_000
@@ -92,3 +98,10 @@ def test_a_forest_scores_whole_batches_just_as_spark_ml_scores_each_row(spark, t
     for in_batches in (False, True):
         with pytest.raises(Exception, match="(?i)null"):
             score(incomplete, {"p": fitted}, in_batches).collect()
+
+
+def test_predictions_apply_a_forest_in_batches(training):
+    models = {"forest": training.fit([Forest(3, 3)])[0]}
+    predicted = predict(training.rows, models, ["id"]).select("id", "probability")
+    assert "ArrowEvalPython" in predicted._jdf.queryExecution().executedPlan().toString()
+    assert_same(predicted, score(training.rows, models).selectExpr("id", "forest AS probability"), tolerance=0)
