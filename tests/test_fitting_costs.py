@@ -105,3 +105,12 @@ def test_predictions_apply_a_forest_in_batches(training):
     predicted = predict(training.rows, models, ["id"]).select("id", "probability")
     assert "ArrowEvalPython" in predicted._jdf.queryExecution().executedPlan().toString()
     assert_same(predicted, score(training.rows, models).selectExpr("id", "forest AS probability"), tolerance=0)
+
+
+def test_shapley_mixtures_are_scored_in_batches(training):
+    (model,), sample = training.fit([Forest(3, 3)]), uniform_sample(training.rows, ["id"], 6)
+    values = shapley.explain(sample, model, sample, draws=6)
+    assert "ArrowEvalPython" in values._jdf.queryExecution().executedPlan().toString()
+    probabilities = score(sample, {"p": model}).toArrow().sort_by("sample_no")["p"].to_numpy()
+    totals = values.groupBy("sample_no").sum("contribution").toArrow().sort_by("sample_no")[1]
+    np.testing.assert_allclose(totals, probabilities - probabilities.mean(), atol=1e-9)
